@@ -7,7 +7,7 @@ from stockflow.functions.times import month_start
 from stockflow.operators.series import drop_null_keys
 from stockflow.schemas import CAPTURED, PRODUCT, VARIANT
 
-# 2^14 registers give a standard error of 0.8%, in at most 8 KB per sketch.
+# 2^14 registers give a standard error of 0.8%, in at most 16 KB per sketch.
 SKETCH_BITS = 14
 
 PERCENTS = [10, 25, 50, 75, 90, 99]

@@ -42,12 +42,11 @@ def compact_history(history: DataFrame) -> DataFrame:
 
 def dense_daily_stock(history: DataFrame) -> DataFrame:
     """Each variant's stock on every date from its first to its last, carried across gaps."""
-    days_held = F.coalesce(F.datediff(F.lead("sale_date").over(in_order("sale_date")), "sale_date"), F.lit(1))
+    days_held = F.coalesce(F.datediff("next_date", "sale_date"), F.lit(1))
     stock_date = F.date_add("sale_date", F.col("days_since_seen")).alias("stock_date")
     return (
         daily_close(collapse_snapshots(history))
-        .withColumn("days_held", days_held)
-        .withColumn("days_since_seen", F.explode(F.sequence(F.lit(0), F.col("days_held") - 1)))
+        .withColumn("days_since_seen", F.explode(F.sequence(F.lit(0), days_held - 1)))
         .select(*VARIANT, stock_date, "variant_qty", "days_since_seen")
     )
 

@@ -114,6 +114,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     spark = SparkSession.builder.appName("stockflow").getOrCreate()
     if job in STREAM_JOBS.values():
-        job(spark, **options).start(interval).awaitTermination()
+        job(spark, **options).run(interval)
     else:
         job(spark, **options)

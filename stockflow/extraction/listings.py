@@ -8,13 +8,13 @@ from stockflow.functions.markup import CARD_ELEMENT, parse_listing
 from stockflow.functions.urls import resolve_url
 from stockflow.operators.chains import follow_chains
 from stockflow.schemas import PAGE
-from stockflow.session import materialize
+from stockflow.session import materialize, spread
 
 
 def read_listings(pages: DataFrame, card_element: str = CARD_ELEMENT, **readings: Column) -> DataFrame:
     """One row per page with its ``fetch_error``, its parsed ``listing`` and any further readings."""
     listing = parse_listing(page_text(), card_element)
-    return read_pages(pages, fetch_error=F.col("fetch_error"), listing=listing, **readings)
+    return read_pages(spread(pages), fetch_error=F.col("fetch_error"), listing=listing, **readings)
 
 
 def is_valid_card(card: Column) -> Column:

@@ -19,6 +19,8 @@ from stockflow.session import materialize
 
 PERIOD_DAYS = 14
 
+_ACTIVITY = ["units", "days", "units_in_stock", "days_in_stock", "damped_units", "closes", "closes_out", "sellouts"]
+
 # How many fortnights each group of features looks back.
 _LOOKBACKS = {"14d": 1, "28d": 2, "84d": 6, "ever": None}
 _LOOKBACK_FEATURES = ["rate", "in_stock_rate", "steady_rate", "cover", "out_share", "sellout_rate"]
@@ -68,25 +70,33 @@ def build_examples(history: DataFrame, horizon_days: int, held_out_days: int) ->
     last_date = drop_null_keys(history).select(local_date(F.max(CAPTURED))).first()[0]
     cutoff = F.date_sub(F.lit(last_date).cast("date"), held_out_days)
     ahead = in_order("period").rowsBetween(1, horizon)
+    sums = _fortnights(history, cutoff).select(
+        *VARIANT,
+        "period",
+        "stock",
+        "last_date",
+        _sum_back("units", horizon).alias("past_units"),
+        F.sum("units").over(ahead).alias("future_units"),
+        (F.sum("closes_out").over(ahead) > 0).alias("sold_out"),
+        (F.sum("closes").over(ahead) > 0).alias("is_seen_again"),
+        *[
+            F.struct([_sum_back(name, periods).cast("double").alias(name) for name in _ACTIVITY]).alias(span)
+            for span, periods in _LOOKBACKS.items()
+        ],
+    )
     days_unseen = F.datediff(cutoff, "last_date") + F.col("period") * PERIOD_DAYS
     return (
-        _fortnights(history, cutoff)
+        sums.filter(F.col("period") <= 0)
         .select(
-            *VARIANT,
-            "period",
-            "stock",
-            _sum_back("units", horizon).alias("past_units"),
-            F.sum("units").over(ahead).alias("future_units"),
-            (F.sum("closes_out").over(ahead) > 0).alias("sold_out"),
-            (F.sum("closes").over(ahead) > 0).alias("is_seen_again"),
+            "*",
             F.log1p(F.greatest("stock", F.lit(0))).alias("log_stock"),
             (F.col("stock") <= 0).cast("double").alias("is_out"),
             F.log1p(days_unseen).alias("log_days_unseen"),
-            F.log1p(_sum_back("days", None)).alias("log_days_tracked"),
-            (1 / _sum_back("closes", None)).alias("newness"),
-            *[feature for span, periods in _LOOKBACKS.items() for feature in _lookback_features(span, periods)],
+            F.log1p("ever.days").alias("log_days_tracked"),
+            (1 / F.col("ever.closes")).alias("newness"),
+            *[feature for span in _LOOKBACKS for feature in _lookback_features(span)],
         )
-        .filter(F.col("period") <= 0)
+        .drop("last_date", *_LOOKBACKS)
     )
 
 
@@ -124,9 +134,11 @@ def _sum_back(name: str, periods: int | None) -> Column:
     return F.sum(name).over(in_order("period").rowsBetween(first, 0))
 
 
-def _lookback_features(span: str, periods: int | None) -> list[Column]:
+def _lookback_features(span: str) -> list[Column]:
+    sums = F.col(span)
+
     def per_month(amount: str, days: str) -> Column:
-        return 28 * _sum_back(amount, periods) / (_sum_back(days, periods) + 1)
+        return 28 * sums[amount] / (sums[days] + 1)
 
     in_stock_rate = per_month("units_in_stock", "days_in_stock")
     features = {
@@ -134,7 +146,7 @@ def _lookback_features(span: str, periods: int | None) -> list[Column]:
         "in_stock_rate": F.log1p(in_stock_rate),
         "steady_rate": F.log1p(per_month("damped_units", "days_in_stock")),
         "cover": in_stock_rate / (in_stock_rate + 2 * F.greatest("stock", F.lit(1))),
-        "out_share": _sum_back("closes_out", periods) / (_sum_back("closes", periods) + 1),
+        "out_share": sums["closes_out"] / (sums["closes"] + 1),
         "sellout_rate": F.log1p(per_month("sellouts", "days")),
     }
     return [features[name].alias(f"{name}_{span}") for name in _LOOKBACK_FEATURES]

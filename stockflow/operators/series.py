@@ -105,15 +105,16 @@ def snapshot_changes(stock: DataFrame, key: Sequence[str] = VARIANT) -> DataFram
 
 
 def daily_close(stock: DataFrame, carry: Sequence[str] = (), key: Sequence[str] = VARIANT) -> DataFrame:
-    """One row per variant and observed date, with that date's last stock and non-null values."""
-    # Partitioning by series lets this grouping and the windows after it share one shuffle.
+    """One row per variant and observed date, with its last stock and non-null values, and the ``next_date``."""
+    # Sorting by date first lets later windows over the dates reuse this sort.
+    next_date = F.lead("sale_date").over(in_order(["sale_date", CAPTURED], key))
+    same_date = in_order("sale_date", key).rangeBetween(Window.currentRow, Window.currentRow)
     return (
-        stock.repartition(*key)
-        .groupBy(*key, local_date(F.col(CAPTURED)).alias("sale_date"))
-        .agg(
-            F.max_by("variant_qty", CAPTURED).alias("variant_qty"),
-            *[last_non_null(name, CAPTURED) for name in carry],
-        )
+        stock.withColumn("sale_date", local_date(F.col(CAPTURED)))
+        .withColumn("next_date", next_date)
+        .withColumns({name: last_non_null(name, CAPTURED, over=same_date) for name in carry})
+        .filter(~F.col("sale_date").eqNullSafe(F.col("next_date")))
+        .select(*key, "sale_date", "next_date", "variant_qty", *carry)
     )
 
 

@@ -1,7 +1,9 @@
 """Choose, replace and number whole snapshots.
 
 A shop or a single snapshot may hold much of a table, so none of these puts one in a window. The
-winner is found with an aggregate and joined back, which Spark can split when a key is hot.
+winner is found with an aggregate and joined back, which Spark can split when a key is hot. Where
+the other side is a whole history, the aggregate is written out first: Spark then knows its size,
+and broadcasts it if that is small instead of shuffling the history.
 """
 
 from datetime import date
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.times import month_start
 from stockflow.operators.series import in_order
-from stockflow.schemas import CAPTURED, MONTH, SNAPSHOT
+from stockflow.schemas import CAPTURED, MONTH, SHOP_MONTH, SNAPSHOT
 from stockflow.session import materialize
 
 _ROWS_PER_PART = 2**40
@@ -28,14 +30,14 @@ def keep_greatest(rows: DataFrame, group: list[str], order: list[str]) -> DataFr
 
 def newest_snapshots(rows: DataFrame) -> DataFrame:
     """The rows of each shop's newest snapshot."""
-    newest = rows.groupBy("shop_id").agg(F.max(CAPTURED).alias(CAPTURED))
+    newest = materialize(rows.groupBy("shop_id").agg(F.max(CAPTURED).alias(CAPTURED)))
     return rows.join(newest, SNAPSHOT, "left_semi").select(rows.columns)
 
 
 def winning_runs(deliveries: DataFrame) -> DataFrame:
-    """The rows of each snapshot's greatest run, with rows delivered twice taken once."""
+    """The rows of each snapshot's greatest run, with exact copies taken once."""
     numbered = deliveries.filter(F.isnotnull("run_no"))
-    return keep_greatest(numbered, SNAPSHOT, ["run_no"]).dropDuplicates([*SNAPSHOT, "row_seq"])
+    return keep_greatest(numbered, SNAPSHOT, ["run_no"]).distinct()
 
 
 def union_snapshots(*parts: DataFrame) -> DataFrame:
@@ -45,7 +47,7 @@ def union_snapshots(*parts: DataFrame) -> DataFrame:
 
 def overlay_snapshots(older: DataFrame, newer: DataFrame) -> DataFrame:
     """Both sets of snapshots. Where both have one for a shop and minute, ``newer`` wins whole."""
-    kept = older.join(newer.select(SNAPSHOT).distinct(), SNAPSHOT, "left_anti")
+    kept = older.join(materialize(newer.select(SNAPSHOT).distinct()), SNAPSHOT, "left_anti")
     return union_snapshots(kept, newer)
 
 
@@ -82,6 +84,11 @@ def with_month(rows: DataFrame) -> DataFrame:
     return rows if MONTH in rows.columns else rows.withColumn(MONTH, month_start(F.col(CAPTURED)))
 
 
+def shop_months(rows: DataFrame) -> DataFrame:
+    """The shop months that the rows touch, each with its earliest capture as ``changed_from``."""
+    return materialize(with_month(rows).groupBy(SHOP_MONTH).agg(F.min(CAPTURED).alias("changed_from")))
+
+
 def months_of(rows: DataFrame) -> list[date]:
     """The months in which the rows were captured, oldest first."""
     return sorted(row[MONTH] for row in with_month(rows).select(MONTH).distinct().collect())

@@ -7,7 +7,7 @@ from stockflow.extraction.crawls import WalkedCrawls, failed_links, scraped_rows
 from stockflow.extraction.values import SHOP_ZONE, malformed_prices, type_rows, value_errors
 from stockflow.operators.snapshots import newest_snapshots, number_snapshot_rows, overlay_snapshots, with_month
 from stockflow.schemas import CRAWLS, EXTRACTED_SIGHTING, MONTH, SCRAPED_VARIANTS, SHOP_PAGES, SIGHTING, SNAPSHOT
-from stockflow.session import materialize
+from stockflow.session import materialize, spread
 from stockflow.sources.stored import StoredTable, publish
 from stockflow.sources.tables import read_path, snapshot_table
 
@@ -30,7 +30,7 @@ def extract_snapshots(
         scraped = materialize(scraped_rows(walked))
         faults = malformed_prices(scraped, ["crawl_id", *SNAPSHOT])
         rejections = StoredTable(spark, f"{output}/rejected_crawls", faults.schema, key=["crawl_id"])
-        accepted = scraped.join(rejections.upsert(faults, run_id, keys=walked.crawls), "crawl_id", "left_anti")
+        accepted = spread(scraped).join(rejections.upsert(faults, run_id, keys=walked.crawls), "crawl_id", "left_anti")
 
         numbered = number_snapshot_rows(type_rows(accepted, zone), walked.crawls, "crawl_id", "row_no")
         snapshots = archive.upsert(with_month(numbered), run_id)
@@ -70,7 +70,7 @@ def type_snapshots(spark: SparkSession, scraped: str, output: str, zone: str = S
     quarantine = StoredTable(spark, f"{output}/quarantine", SCRAPED_VARIANTS, key=SNAPSHOT)
     quarantine.upsert(rows.join(rejected, SNAPSHOT, "left_semi"), keys=rows)
     snapshots = snapshot_table(spark, f"{output}/snapshots", SIGHTING)
-    snapshots.upsert(with_month(type_rows(rows.join(rejected, SNAPSHOT, "left_anti"), zone)))
+    snapshots.upsert(with_month(type_rows(spread(rows).join(rejected, SNAPSHOT, "left_anti"), zone)))
     return snapshots.read().drop(MONTH)
 
 

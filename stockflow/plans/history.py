@@ -31,6 +31,7 @@ from stockflow.sources.ordered_export import publish_ordered
 from stockflow.sources.snapshot_files import (
     FILE_PREFIX,
     impossible_stamps,
+    many_small_files,
     scan_snapshots,
     snapshot_records,
     stamp_snapshots,
@@ -55,7 +56,9 @@ def build_history(
     is a snapshot, the stored history is left as it is.
     """
     history = snapshot_table(spark, f"{output}/history", FILED_SIGHTING)
-    if not (run_id and history.has(run_id)):
+    if run_id and history.has(run_id):
+        return history.read().drop(MONTH)
+    with many_small_files(spark):
         files = scan_snapshots(spark, folder, prefix, shop_id)
         names = materialize(files.drop("content"))
         if skipped := publish(impossible_stamps(names, prefix), f"{output}/impossible_stamps", run_id).count():

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.analytics.segments import CALENDAR, INVENTORY, SegmentedReport
-from stockflow.operators.snapshots import in_months, months_of, overlay_snapshots, winning_runs, with_month
+from stockflow.operators.snapshots import in_months, months_of, overlay_snapshots, shop_months, winning_runs, with_month
 from stockflow.schemas import INCOMING_SNAPSHOTS, SHOP_MONTH, SIGHTING, VARIANT, subset
+from stockflow.session import materialize
 from stockflow.sources.stored import StoredTable, no_rows
 from stockflow.sources.tables import read_path, scan_history, snapshot_table
 
@@ -59,12 +60,13 @@ class IncrementalReport:
         if self._report.table.has(label):
             return
         batch = self._deliveries.append(with_month(deliveries), label)
-        changed, months = batch.select(SHOP_MONTH).distinct(), months_of(batch)
+        changed = shop_months(batch)
+        months = months_of(changed)
         stored, delivered = (
             in_months(rows, months).join(changed, SHOP_MONTH, "left_semi")
             for rows in (self._history, self._deliveries.read())
         )
-        self._report.update(changed, overlay_snapshots(stored, winning_runs(delivered)), label)
+        self._report.update(changed, overlay_snapshots(stored, materialize(winning_runs(delivered))), label)
 
     def read(self) -> DataFrame:
         """The report as it stands."""

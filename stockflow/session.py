@@ -3,6 +3,9 @@
 import sys
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +14,8 @@ from stockflow.sources.filesystem import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scratch_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def local_session(cores: int | str = "*", memory: str = "8g", partitions: int = 8) -> SparkSession:
     """A session sized for one machine. On a cluster, use the one ``spark-submit`` configures."""
@@ -30,18 +35,44 @@ def local_session(cores: int | str = "*", memory: str = "8g", partitions: int =
     )
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those of the settings that the user has left unset."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder that every executor can reach and that lasts as long as the application."""
+    """Make a new folder that every executor can reach.
+
+    It lasts until the enclosing :func:`scratch_scope` ends, or else as long as the application.
+    """
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         root = tempfile.gettempdir()
     folder = Folder(spark, root) / f"stockflow-{purpose}-{uuid.uuid4().hex}"
-    folder.create_temporary()
+    remove = folder.create_temporary()
+    if scope := _scratch_scope.get():
+        scope.callback(remove)
     return folder.path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, as long-running jobs must."""
+    with ExitStack() as scope:
+        scope.callback(_scratch_scope.reset, _scratch_scope.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared scratch space and read them from there.
 
@@ -54,6 +85,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a scan over all cores if its few file splits would leave most of them idle.
+
+    Text compresses so well that one small file can hold minutes of parsing. An input of any
+    real size has enough splits and is returned as it is, without a shuffle.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 < cores else rows
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's Python helpers along with each task, so executors need no installed copy."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

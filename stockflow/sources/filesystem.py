@@ -1,5 +1,6 @@
 """The few folder operations that jobs need, on any file system Spark can reach."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
@@ -33,14 +34,23 @@ class Folder:
         system, path = (self / name)._resolve()
         system.createNewFile(path)
 
-    def create_temporary(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
+    def create_temporary(self) -> Callable[[], None]:
+        """Create the folder, which must be new, and return the function that removes it.
+
+        If that is never called, the folder is removed when the application ends.
+        """
         system, path = self._resolve()
         if system.exists(path):
             raise FileExistsError(self.path)
         system.mkdirs(path)
         system.deleteOnExit(path)
 
+        def remove() -> None:
+            system.delete(path, True)
+            system.cancelDeleteOnExit(path)
+
+        return remove
+
     def _resolve(self) -> tuple[JavaObject, JavaObject]:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

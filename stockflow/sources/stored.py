@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from stockflow.schemas import subset
+from stockflow.session import materialize
 from stockflow.sources.filesystem import Folder
 from stockflow.sources.versions import APPEND, FULL, REPLACE, Version, VersionedFolder
 
@@ -89,10 +90,14 @@ class StoredTable:
         ``scope`` is a filter that every stored row of those keys passes. It lets the scan skip
         the files that the batch cannot touch.
         """
-        keys = batch.select(self.key).distinct()
-        stored = self.read() if scope is None else self.read().filter(scope)
-        rivals = stored.join(keys, self.key, "left_semi")
-        self.upsert(resolve(rivals.unionByName(batch.select(self.schema.names))), label)
+        if label and self.has(label):
+            return
+        rivals = batch.select(self.schema.names)
+        if self.versions.live():
+            stored = self.read() if scope is None else self.read().filter(scope)
+            keys = materialize(batch.select(self.key).distinct())
+            rivals = rivals.unionByName(stored.join(keys, self.key, "left_semi"))
+        self.upsert(resolve(rivals), label)
 
     def compact(self) -> None:
         """Fold all changes into one full version, after which no older folder is read."""

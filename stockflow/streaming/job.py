@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from stockflow.session import scratch_scope
 from stockflow.sources.stored import StoredTable
 
 
@@ -42,20 +43,24 @@ class StreamJob(ABC):
         return self.table.read()
 
     def start(self, interval: str | None = None) -> StreamingQuery:
-        """Run a batch every ``interval``, such as ``"1 minute"``, or else stop once caught up."""
+        """Resume from the checkpoint, with a batch every ``interval`` or else only until caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.source()
-            .writeStream.foreachBatch(lambda batch, number: self.apply(batch, f"batch-{number}"))
+            .writeStream.foreachBatch(self._process)
             .option("checkpointLocation", f"{self.output}/checkpoint")
             .trigger(**trigger)
             .start()
         )
 
-    def catch_up(self) -> None:
-        """Resume from the checkpoint, process whatever has landed since, and stop."""
-        self.start().awaitTermination()
+    def run(self, interval: str | None = None) -> None:
+        """:meth:`start` the job and wait for it to end."""
+        self.start(interval).awaitTermination()
 
     def watch_parquet(self) -> DataFrame:
         """The Parquet files that land in the inbox, however old they are."""
         return self.spark.readStream.schema(self.schema).option("maxFileAge", "36500d").parquet(self.inbox)
+
+    def _process(self, batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            self.apply(batch, f"batch-{number}")

@@ -22,7 +22,7 @@ def _folders(spark: SparkSession) -> tuple[str, str]:
 def _replay(job: StreamJob, data_dir: str, table: str, arrival: str) -> DataFrame:
     for batch in time_slices(read_table(job.spark, data_dir, table), arrival).values():
         batch.select(job.schema.names).write.mode("append").parquet(job.inbox)
-        job.catch_up()
+        job.run()
     return job.result()
 
 
@@ -31,7 +31,7 @@ def stream_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
     job = SnapshotFileStream(spark, *_folders(spark))
     for files in time_slices(read_table(spark, data_dir, "snapshot_files"), "modified_at").values():
         unpack_files(files, job.inbox)
-        job.catch_up()
+        job.run()
     return job.result().drop("row_seq")
 
 

@@ -9,6 +9,7 @@ from stockflow.schemas import CAPTURED, FILED_SIGHTING, INCOMING_SNAPSHOTS, MONT
 from stockflow.sources.snapshot_files import (
     FILE_PREFIX,
     impossible_stamps,
+    many_small_files,
     snapshot_records,
     stamp_snapshots,
     watch_snapshots,
@@ -43,6 +44,10 @@ class SnapshotFileStream(StreamJob):
         numbered = number_snapshot_rows(records, known, "file_path", "record_no", ["seen_at", "file_path"])
         self.table.append(with_month(numbered), label)
 
+    def run(self, interval: str | None = None) -> None:
+        with many_small_files(self.spark):
+            super().run(interval)
+
     def result(self) -> DataFrame:
         return self.table.read().drop(MONTH)
 
@@ -64,4 +69,4 @@ class LatestSnapshotStream(StreamJob):
 
     @staticmethod
     def _newest_run(rivals: DataFrame) -> DataFrame:
-        return keep_greatest(rivals, ["shop_id"], [CAPTURED, "run_no"]).dropDuplicates(["row_seq", "shop_id"])
+        return keep_greatest(rivals, ["shop_id"], [CAPTURED, "run_no"]).distinct()

@@ -10,7 +10,7 @@ from stockflow.analytics.stock import stock_alerts
 from stockflow.analytics.trends import shop_daily_sales
 from stockflow.functions.times import local_date, month_start
 from stockflow.operators.series import collapse_snapshots, drop_null_keys, latest_stock, snapshot_changes
-from stockflow.operators.snapshots import in_months, months_of, with_month
+from stockflow.operators.snapshots import in_months, months_of, shop_months, with_month
 from stockflow.plans.incremental import MaintainedReport
 from stockflow.schemas import CAPTURED, MONTH, SHOP_MONTH, SIGHTING, SNAPSHOT, VARIANT, subset
 from stockflow.sources.stored import StoredTable, no_rows
@@ -33,9 +33,8 @@ class InventoryReportStream(StreamJob):
         return with_month(drop_null_keys(self.watch_parquet()))
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        new = self._sightings.append(batch, label)
-        changed = new.select(SHOP_MONTH).distinct()
-        sightings = in_months(self._sightings.read(), months_of(new)).join(changed, SHOP_MONTH, "left_semi")
+        changed = shop_months(self._sightings.append(batch, label))
+        sightings = in_months(self._sightings.read(), months_of(changed)).join(changed, SHOP_MONTH, "left_semi")
         self._report.update(changed, sightings, label)
 
 
@@ -61,11 +60,11 @@ class _SeriesStream(StreamJob):
         return with_month(drop_null_keys(self.watch_parquet()))
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        new = self._sightings.append(batch, label)
-        months = months_of(new)
+        changed = shop_months(self._sightings.append(batch, label))
+        months = months_of(changed)
         if not months:
             return
-        shops = new.groupBy("shop_id").agg(F.min(CAPTURED).alias("changed_from"))
+        shops = changed.groupBy("shop_id").agg(F.min("changed_from").alias("changed_from"))
         is_recent = F.col(MONTH) >= month_start(F.col("changed_from"))
         recent = self._sightings.read().filter(F.col(MONTH) >= months[0]).join(shops, "shop_id").filter(is_recent)
         earlier = self._month_ends.read().join(shops, "shop_id").filter(~is_recent)
