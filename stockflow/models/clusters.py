@@ -1,6 +1,9 @@
 """Cluster products by the weekdays on which they sell."""
 
-from pyspark.ml.clustering import KMeans
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,13 +28,19 @@ def weekday_profiles(history: DataFrame, min_units: int = 30) -> DataFrame:
     )
 
 
-def assign_clusters(profiles: DataFrame, clusters: int = 4, seed: int = 0) -> DataFrame:
-    """Add each profile's k-means ``cluster_id``."""
+def assign_clusters(profiles: DataFrame, clusters: int = 4, restarts: int = 4) -> DataFrame:
+    """Add each profile's ``cluster_id``, from the tightest of several k-means runs made side by side."""
     if profiles.isEmpty():
         return profiles.withColumn("cluster_id", F.lit(0))
     vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    model = KMeans(k=clusters, seed=seed, predictionCol="cluster_id", maxIter=50, tol=1e-3).fit(vectors)
-    return model.transform(vectors).drop("features")
+
+    @inheritable_thread_target(profiles.sparkSession)
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=clusters, seed=seed, predictionCol="cluster_id", maxIter=50, tol=1e-3).fit(vectors)
+
+    with ThreadPoolExecutor(restarts) as pool:
+        tightest = min(pool.map(fit, range(restarts)), key=lambda model: model.summary.trainingCost)
+    return tightest.transform(vectors).drop("features")
 
 
 def cluster_weekday_patterns(spark: SparkSession, history: str, output: str, clusters: int = 4) -> DataFrame:

@@ -12,14 +12,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions.aggregates import total
+from stockflow.functions.stock import units_sold
 from stockflow.functions.times import local_date
-from stockflow.operators.series import daily_sales, drop_null_keys, in_order
+from stockflow.operators.series import before_now, daily_sales, drop_null_keys, in_order
 from stockflow.schemas import CAPTURED, VARIANT
 from stockflow.session import materialize
 
 PERIOD_DAYS = 14
 
-_ACTIVITY = ["units", "days", "units_in_stock", "days_in_stock", "damped_units", "closes", "closes_out", "sellouts"]
+_ACTIVITY = "units days units_in_stock days_in_stock damped_units closes closes_out closes_unread sellouts".split()
 
 # How many fortnights each group of features looks back.
 _LOOKBACKS = {"14d": 1, "28d": 2, "84d": 6, "ever": None}
@@ -31,6 +32,8 @@ FEATURES = [
     "log_days_unseen",
     "log_days_tracked",
     "newness",
+    "log_recent_closes",
+    "unread_share",
     *[f"{name}_{span}" for span in _LOOKBACKS for name in _LOOKBACK_FEATURES],
 ]
 
@@ -94,6 +97,8 @@ def build_examples(history: DataFrame, horizon_days: int, held_out_days: int) ->
             F.log1p(days_unseen).alias("log_days_unseen"),
             F.log1p("ever.days").alias("log_days_tracked"),
             (1 / F.col("ever.closes")).alias("newness"),
+            F.log1p("28d.closes").alias("log_recent_closes"),
+            (F.col("ever.closes_unread") / (F.col("ever.closes") + 10)).alias("unread_share"),
             *[feature for span in _LOOKBACKS for feature in _lookback_features(span)],
         )
         .drop("last_date", *_LOOKBACKS)
@@ -101,23 +106,31 @@ def build_examples(history: DataFrame, horizon_days: int, held_out_days: int) ->
 
 
 def _fortnights(history: DataFrame, cutoff: Column) -> DataFrame:
-    """Each variant's activity per fortnight, with empty fortnights filling its gaps."""
-    sold, had_stock, is_out = F.col("qty_sold"), F.col("previous_qty") > 0, F.col("variant_qty") <= 0
+    """Each variant's activity per fortnight, with empty fortnights filling its gaps.
+
+    A missing or repeated quantity looks like a huge sale, so demand while in stock is measured on
+    single readings, and the dates without a reading are counted as a signal of their own.
+    """
+    previous_reading = F.last("reading", ignorenulls=True).over(before_now("sale_date"))
+    daily = daily_sales(history.withColumn("reading", F.col("variant_qty")), ["reading"])
+    daily = daily.withColumn("previous_reading", previous_reading)
+    sold, gap = units_sold(F.col("reading") - F.col("previous_reading")), F.col("gap_days")
+    had_stock, is_out = F.col("previous_reading") > 0, F.col("variant_qty") <= 0
     activity = {
-        "units": F.sum(sold),
-        "days": total("gap_days"),
+        "units": F.sum("qty_sold"),
+        "days": total(gap),
         "units_in_stock": total(sold, where=had_stock),
-        "days_in_stock": total("gap_days", where=had_stock),
-        # Logarithms damp the bulk orders and capture faults that would dominate a plain sum.
-        "damped_units": total(F.log1p(sold / F.col("gap_days")) * F.col("gap_days"), where=had_stock),
+        "days_in_stock": total(gap, where=had_stock),
+        # Logarithms damp the bulk orders and write-offs that would dominate a plain sum.
+        "damped_units": total(F.log1p(sold / gap) * gap, where=had_stock),
         "closes": F.count("*"),
         "closes_out": F.count_if(is_out),
+        "closes_unread": F.count_if(F.isnull("reading")),
         "sellouts": F.count_if(had_stock & is_out),
     }
     next_observed = F.coalesce(F.lead("observed").over(in_order("observed")), F.col("observed") + 1)
     return (
-        daily_sales(history)
-        .groupBy(*VARIANT, F.ceil(F.datediff("sale_date", cutoff) / PERIOD_DAYS).alias("observed"))
+        daily.groupBy(*VARIANT, F.ceil(F.datediff("sale_date", cutoff) / PERIOD_DAYS).alias("observed"))
         .agg(
             F.max_by("variant_qty", "sale_date").alias("stock"),
             F.max("sale_date").alias("last_date"),

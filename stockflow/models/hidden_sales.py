@@ -12,6 +12,7 @@ from stockflow.functions.aggregates import total
 from stockflow.functions.times import minutes_between, month_start
 from stockflow.operators.series import clean_snapshots, snapshot_changes
 from stockflow.schemas import CAPTURED, VARIANT
+from stockflow.session import materialize
 
 # A month's rate is blended with this many days at the variant's overall rate.
 PRIOR_DAYS = 14
@@ -28,28 +29,36 @@ def hidden_sales_estimate(history: DataFrame, max_return_units: int = 2) -> Data
     is_restock, is_return = rise > max_return_units, rise.between(1, max_return_units)
     on_sale = ~is_restock & (F.col("previous_qty") > 0)
     intervals = _with_demand(snapshot_changes(clean_snapshots(history)), is_restock)
-
-    # A return shows only in an interval without a sale. Dividing the returns seen by the demand
-    # of such intervals gives returns per unit; one unit is added so that thin evidence counts less.
     no_sale = F.exp(-demand)
-    return_rate = F.least(
-        total(rise, where=on_sale & is_return) / (total(demand * no_sale, where=on_sale) + 1), F.lit(1)
-    )
-    return (
-        intervals.groupBy(VARIANT)
-        .agg(
+    variants = materialize(
+        intervals.groupBy(VARIANT).agg(
             F.sum("units_sold").alias("observed_sales"),
             F.count_if(is_restock).alias("restocks"),
             F.count_if(is_return).alias("returns"),
             F.max("daily_rate").alias("daily_rate"),
             total(_sold_around_restock(), where=is_restock).alias("hidden_by_restocks"),
-            (return_rate * total(demand * (1 - no_sale), where=on_sale)).alias("hidden_by_returns"),
-        )
-        .withColumn(
-            "estimated_sales", F.col("observed_sales") + F.col("hidden_by_restocks") + F.col("hidden_by_returns")
+            total(rise, where=on_sale & is_return).alias("returned_units"),
+            total(demand * no_sale, where=on_sale).alias("quiet_demand"),
+            total(demand * (1 - no_sale), where=on_sale).alias("busy_demand"),
         )
     )
 
+    # A return shows only in an interval without a sale, which fast sellers hardly have. So returns
+    # per unit are measured over the whole shop; the added unit damps shops with little evidence.
+    return_rate = F.least(F.sum("returned_units") / (F.sum("quiet_demand") + 1), F.lit(1))
+    shops = variants.groupBy("shop_id").agg(return_rate.alias("return_rate"))
+    hidden_by_returns = F.col("return_rate") * F.col("busy_demand")
+    return variants.join(shops, "shop_id").select(
+        *VARIANT,
+        "observed_sales",
+        "restocks",
+        "returns",
+        "daily_rate",
+        "hidden_by_restocks",
+        hidden_by_returns.alias("hidden_by_returns"),
+        (F.col("observed_sales") + F.col("hidden_by_restocks") + hidden_by_returns).alias("estimated_sales"),
+    )
+
 
 def _with_demand(changes: DataFrame, is_restock: Column) -> DataFrame:
     """Add the units expected in each interval: ``demand`` if in stock, ``backorders`` if not."""

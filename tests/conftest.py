@@ -1,12 +1,15 @@
 """Fixtures shared by all tests."""
 
 import os
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from stockflow.session import local_session
+from stockflow.sources.filesystem import Folder
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -27,3 +30,22 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def data_dir(request: pytest.FixtureRequest) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], request.config.getoption("--dataset")))
+
+
+@pytest.fixture
+def stop_at(monkeypatch: pytest.MonkeyPatch) -> Callable[[str], AbstractContextManager]:
+    """Expect a job to die after writing its files below a path, but before publishing them."""
+    touch = Folder.touch
+
+    @contextmanager
+    def stopping(path_part: str) -> Iterator[None]:
+        def touch_or_die(folder: Folder, name: str) -> None:
+            if path_part in folder.path:
+                raise OSError("simulated stop")
+            touch(folder, name)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="simulated stop"):
+            patch.setattr(Folder, "touch", touch_or_die)
+            yield
+
+    return stopping

@@ -1,7 +1,8 @@
 """Build small inputs and compare results."""
 
+import uuid
 from collections.abc import Iterable
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
@@ -47,6 +48,14 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def write_table(folder: Path, name: str, rows: list[dict]) -> str:
+    """Write one input table to a new file below ``folder`` and return its path."""
+    folder.mkdir(parents=True, exist_ok=True)
+    path = str(folder / f"{name}-{uuid.uuid4().hex}.parquet")
+    pq.write_table(arrow_table(TABLES[name], rows), path)
+    return path
+
+
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 
@@ -57,6 +66,16 @@ def sighting(when: str, qty: int | None, **columns: object) -> dict:
     return {**usual, "snapshot_timestamp": at(when), "variant_qty": qty, **columns}
 
 
+def series(start: str, quantities: Iterable[int | None], days: float = 1, **columns: object) -> list[dict]:
+    """History rows of one variant at even steps."""
+    steps = enumerate(quantities)
+    return [sighting(str(at(start) + timedelta(days=days * step)), qty, **columns) for step, qty in steps]
+
+
+def history_of(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
+    return frame(spark, TABLES["stock_history"], numbered(rows))
+
+
 def numbered(rows: Iterable[dict], column: str = "row_seq") -> list[dict]:
     """The rows, numbered from 1 where they have no number of their own."""
     return [{column: number, **row} for number, row in enumerate(rows, 1)]
