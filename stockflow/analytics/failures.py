@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockflow.operators.joins import splittable_join
 from stockflow.operators.series import in_order
 from stockflow.operators.snapshots import shop_captures
 from stockflow.schemas import CAPTURED, PRODUCT, SNAPSHOT
@@ -53,10 +54,11 @@ def explain_missing_products(failures: DataFrame, history: DataFrame) -> DataFra
     """Explain each hole in a product's history by the failures of the pages it was last seen on."""
     holes = materialize(product_holes(history, shop_captures(history, failures)))
     pages = history.select(*PRODUCT, F.col(CAPTURED).alias("last_seen"), F.col("product_page").alias("product_link"))
+    gap = [*PRODUCT, "last_seen"]
     findings = (
-        pages.join(holes, [*PRODUCT, "last_seen"], "left_semi")
+        splittable_join(pages, holes, gap, "left_semi")
         .distinct()
-        .join(holes, [*PRODUCT, "last_seen"])
+        .join(holes, gap)
         .join(_failing_links(failures), [*LINK, CAPTURED])
         .groupBy(*PRODUCT, CAPTURED)
         .agg(F.when(F.bool_or("had_error"), "fetch_error").otherwise("no_block").alias("reason"))

@@ -7,8 +7,9 @@ from stockflow.analytics.catalog import renamed_variant_chains
 from stockflow.functions.text import OPTION_SEPARATOR, words
 from stockflow.functions.unicode import fold_text
 from stockflow.operators.components import connected_components, link_by_evidence
+from stockflow.operators.joins import splittable_join, tiled_join
 from stockflow.operators.series import clean_snapshots, drop_null_keys, latest_values, snapshot_changes
-from stockflow.operators.similarity import similar_sets, tiled_join
+from stockflow.operators.similarity import similar_sets
 from stockflow.schemas import PRODUCT, VARIANT
 from stockflow.session import materialize
 
@@ -38,7 +39,6 @@ def similar_product_titles(history: DataFrame, threshold: float = 0.7) -> DataFr
     identical = sets.filter(F.col("count") > 1).select("set_id", F.col("set_id").alias("other_set_id"), F.lit(1.0))
     set_pairs = similar_sets(sets, threshold).union(identical)
 
-    # A set's products are many only if its partners are read many times, so both joins are tiled.
     members = products.select("set_id", "product")
     halves = materialize(tiled_join(members, set_pairs, "set_id"))
     pairs = tiled_join(halves, members.toDF("other_set_id", "other"), "other_set_id")
@@ -73,7 +73,8 @@ def _identity_keys(title: Column, handle: Column) -> Column:
         return F.when(code.rlike(_MODEL_CODE), F.concat_ws(":", F.lit("model"), brand, code))
 
     stem = F.filter(handle, lambda term: ~is_suffix(term))
-    return F.array_distinct(F.array_compact(F.array(model_key(title), model_key(stem), name_key(title), name_key(stem))))
+    keys = F.array(model_key(title), model_key(stem), name_key(title), name_key(stem))
+    return F.array_distinct(F.array_compact(keys))
 
 
 def resolve_goods(listings: DataFrame) -> DataFrame:
@@ -120,14 +121,11 @@ def match_products_across_shops(history: DataFrame, glossary: DataFrame | None =
     variants = _option_keys(renamed_variant_chains(history), glossary).join(sales, VARIANT, "left")
     catalogue = materialize(variants.fillna({"units_sold": 0}).join(goods, PRODUCT))
 
-    def market(key: list[str], level: str) -> DataFrame:
-        return catalogue.groupBy(key).agg(
+    form = ["good_id", "good_variant"]
+    result = catalogue
+    for level, key in (("good", ["good_id"]), ("variant", form)):
+        market = catalogue.groupBy(key).agg(
             F.count_distinct("shop_id").alias(f"{level}_shops"), F.sum("units_sold").alias(f"{level}_units")
         )
-
-    form = ["good_id", "good_variant"]
-    return (
-        catalogue.join(market(["good_id"], "good"), "good_id")
-        .join(market(form, "variant"), form)
-        .select(*VARIANT, *form, "units_sold", "good_shops", "good_units", "variant_shops", "variant_units")
-    )
+        result = splittable_join(result, market, key)
+    return result.select(*VARIANT, *form, "units_sold", "good_shops", "good_units", "variant_shops", "variant_units")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stockflow.functions.aggregates import total
 from stockflow.functions.text import title_key
 from stockflow.functions.times import month_start
+from stockflow.operators.joins import splittable_join
 from stockflow.operators.ranking import BLOCK, running_totals
 from stockflow.operators.series import before_now, daily_sales, drop_null_keys, in_order, movements, so_far
 from stockflow.operators.snapshots import newest_snapshots
@@ -93,8 +94,6 @@ def cross_shop_prices(history: DataFrame) -> DataFrame:
 
     middle = (F.col("shops_total") + 1) / 2
     median = ((price_at(F.floor(middle)) + price_at(F.ceil(middle))) / 2).alias("median_price")
-    return (
-        offers.join(ranked, [*good, "price"])
-        .join(ranked.groupBy(good).agg(median), good)
-        .select(*good, "shop_id", "price", F.col("shops_total").alias("shop_count"), "median_price", "price_rank")
-    )
+    compared = splittable_join(offers.join(ranked, [*good, "price"]), ranked.groupBy(good).agg(median), good)
+    shop_count = F.col("shops_total").alias("shop_count")
+    return compared.select(*good, "shop_id", "price", shop_count, "median_price", "price_rank")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stockflow.functions.aggregates import last_non_null, total
 from stockflow.functions.stock import units_added, units_sold
 from stockflow.functions.times import local_date, minutes_between
+from stockflow.operators.joins import splittable_join
 from stockflow.operators.series import (
     before_now,
     collapse_snapshots,
@@ -122,9 +123,9 @@ def restated_daily_sales(history: DataFrame, deliveries: DataFrame) -> DataFrame
     late = materialize(late)
     shops = late.select("shop_id", "published_until").distinct()
 
-    old = collapse_snapshots(history.join(shops, "shop_id", "left_semi")).join(late, SNAPSHOT, "left")
+    old = collapse_snapshots(splittable_join(history, shops, ["shop_id"], "left_semi")).join(late, SNAPSHOT, "left")
     old = old.withColumns({"before": F.lit(True), "after": F.isnull("published_until")}).drop("published_until")
-    new = collapse_snapshots(winning_runs(deliveries.join(late, SNAPSHOT, "left_semi")))
+    new = collapse_snapshots(winning_runs(splittable_join(deliveries, late, SNAPSHOT, "left_semi")))
     new = new.withColumns({"before": F.lit(False), "after": F.lit(True)})
 
     def close(side: str) -> Column:

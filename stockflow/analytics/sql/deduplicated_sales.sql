@@ -1,5 +1,6 @@
 WITH clean AS (
-    SELECT *, qty - lag(qty) OVER (PARTITION BY shop_id, product_id, variant_title ORDER BY snapshot_timestamp) AS change
+    SELECT *,
+           qty - lag(qty) OVER (PARTITION BY shop_id, product_id, variant_title ORDER BY snapshot_timestamp) AS change
     FROM (
         SELECT shop_id, product_id, variant_title, snapshot_timestamp, max_by(variant_qty, row_seq) AS qty
         FROM sightings WHERE variant_qty IS NOT NULL GROUP BY ALL

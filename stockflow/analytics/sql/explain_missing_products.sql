@@ -9,7 +9,10 @@ gaps AS (
 SELECT shop_id, product_id, snapshot_timestamp, last_seen,
        CASE WHEN count(error) > 0 THEN 'fetch_error' WHEN count(product_handle) > 0 THEN 'no_block'
             ELSE 'unexplained' END AS reason
-FROM (SELECT * FROM gaps JOIN captures USING (shop_id) WHERE snapshot_timestamp > last_seen AND snapshot_timestamp < next_seen)
+FROM (
+    SELECT * FROM gaps JOIN captures USING (shop_id)
+    WHERE snapshot_timestamp > last_seen AND snapshot_timestamp < next_seen
+)
 JOIN seen USING (shop_id, product_id, last_seen)
 LEFT JOIN link_failures USING (shop_id, snapshot_timestamp, product_link)
 GROUP BY ALL

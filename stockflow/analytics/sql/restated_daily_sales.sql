@@ -1,5 +1,6 @@
 WITH merged_closes AS (
-    SELECT shop_id, product_id, variant_title, snapshot_timestamp::DATE AS sale_date, max_by(qty, snapshot_timestamp) AS qty
+    SELECT shop_id, product_id, variant_title, snapshot_timestamp::DATE AS sale_date,
+           max_by(qty, snapshot_timestamp) AS qty
     FROM (
         SELECT shop_id, product_id, variant_title, snapshot_timestamp, coalesce(sum(variant_qty), 0)::BIGINT AS qty
         FROM merged_history WHERE product_id IS NOT NULL AND variant_title <> '' GROUP BY ALL
@@ -7,7 +8,8 @@ WITH merged_closes AS (
     GROUP BY ALL
 ),
 merged_daily AS (
-    SELECT *, greatest(lag(qty) OVER (PARTITION BY shop_id, product_id, variant_title ORDER BY sale_date) - qty, 0) AS units
+    SELECT *,
+           greatest(lag(qty) OVER (PARTITION BY shop_id, product_id, variant_title ORDER BY sale_date) - qty, 0) AS units
     FROM merged_closes
 )
 SELECT shop_id, product_id, variant_title, sale_date, coalesce(sold, 0) AS units_before,

@@ -7,6 +7,7 @@ from stockflow.extraction.pages import page_text, read_pages
 from stockflow.functions.markup import CARD_ELEMENT, parse_listing
 from stockflow.functions.urls import resolve_url
 from stockflow.operators.chains import follow_chains
+from stockflow.operators.joins import splittable_join
 from stockflow.schemas import PAGE
 from stockflow.session import materialize, spread
 
@@ -42,7 +43,7 @@ def next_page_links(crawls: DataFrame, listings: DataFrame) -> DataFrame:
     """The edge from each page to its next one. Links resolve against the site root, not the page."""
     href = F.col("listing.next_href")
     next_url = resolve_url(F.col("base_url"), href).alias("next_url")
-    return listings.filter(href != "").join(crawls, "crawl_id").select(*PAGE, next_url)
+    return splittable_join(listings.filter(href != ""), crawls, ["crawl_id"]).select(*PAGE, next_url)
 
 
 def walk_listings(crawls: DataFrame, listings: DataFrame) -> DataFrame:

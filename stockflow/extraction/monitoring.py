@@ -1,4 +1,4 @@
-"""Judge individual fetches: how they went, and which links they left unserved."""
+"""Follow individual fetches: how they went, and which links they left unserved."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -1,7 +1,7 @@
 """Read the variants of a product block by its nesting rather than by pattern.
 
 A block is a JavaScript object literal. Its tokens are rewritten as JSON, so that the standard JSON
-reader can judge the structure.
+reader can check the structure.
 """
 
 import json

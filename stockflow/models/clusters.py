@@ -48,5 +48,6 @@ def cluster_weekday_patterns(spark: SparkSession, history: str, output: str, clu
     assigned = assign_clusters(materialize(weekday_profiles(scan_history(spark, history))), clusters)
     products = publish(assigned, f"{output}/products")
     centre = F.array([F.avg(F.col("profile")[weekday]) for weekday in range(7)])
-    publish(products.groupBy("cluster_id").agg(F.count("*").alias("products"), centre.alias("centre")), f"{output}/centres")
+    centres = products.groupBy("cluster_id").agg(F.count("*").alias("products"), centre.alias("centre"))
+    publish(centres, f"{output}/centres")
     return products.drop("profile")

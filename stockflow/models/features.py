@@ -23,7 +23,7 @@ PERIOD_DAYS = 14
 _ACTIVITY = "units days units_in_stock days_in_stock damped_units closes closes_out closes_unread sellouts".split()
 
 # How many fortnights each group of features looks back.
-_LOOKBACKS = {"14d": 1, "28d": 2, "84d": 6, "ever": None}
+_LOOKBACKS = {"28d": 2, "84d": 6, "ever": None}
 _LOOKBACK_FEATURES = ["rate", "in_stock_rate", "steady_rate", "cover", "out_share", "sellout_rate"]
 
 FEATURES = [
@@ -128,6 +128,7 @@ def _fortnights(history: DataFrame, cutoff: Column) -> DataFrame:
         "closes_unread": F.count_if(F.isnull("reading")),
         "sellouts": F.count_if(had_stock & is_out),
     }
+    is_observed = F.col("period") == F.col("observed")
     next_observed = F.coalesce(F.lead("observed").over(in_order("observed")), F.col("observed") + 1)
     return (
         daily.groupBy(*VARIANT, F.ceil(F.datediff("sale_date", cutoff) / PERIOD_DAYS).alias("observed"))
@@ -138,7 +139,7 @@ def _fortnights(history: DataFrame, cutoff: Column) -> DataFrame:
         )
         .withColumn("next_observed", next_observed)
         .withColumn("period", F.explode(F.sequence("observed", F.col("next_observed") - 1)))
-        .withColumns({name: F.when(F.col("period") == F.col("observed"), F.col(name)).otherwise(0) for name in activity})
+        .withColumns({name: F.when(is_observed, F.col(name)).otherwise(0) for name in activity})
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.aggregates import total
 from stockflow.functions.times import minutes_between, month_start
+from stockflow.operators.joins import splittable_join
 from stockflow.operators.series import clean_snapshots, snapshot_changes
 from stockflow.schemas import CAPTURED, VARIANT
 from stockflow.session import materialize
@@ -48,7 +49,7 @@ def hidden_sales_estimate(history: DataFrame, max_return_units: int = 2) -> Data
     return_rate = F.least(F.sum("returned_units") / (F.sum("quiet_demand") + 1), F.lit(1))
     shops = variants.groupBy("shop_id").agg(return_rate.alias("return_rate"))
     hidden_by_returns = F.col("return_rate") * F.col("busy_demand")
-    return variants.join(shops, "shop_id").select(
+    return splittable_join(variants, shops, ["shop_id"]).select(
         *VARIANT,
         "observed_sales",
         "restocks",

@@ -28,7 +28,9 @@ def fit_risk(training: DataFrame) -> PipelineModel:
     labelled = _in_stock(training).withColumn("label", F.col("sold_out").cast("double"))
     if labelled.select("label").distinct().count() < 2:
         return PipelineModel([SQLTransformer(statement="SELECT *, cover_28d AS risk FROM __THIS__")])
-    regression = GeneralizedLinearRegression(family="binomial", regParam=0.01, maxIter=6, tol=1e-3, predictionCol="risk")
+    regression = GeneralizedLinearRegression(
+        family="binomial", regParam=0.01, maxIter=6, tol=1e-3, predictionCol="risk"
+    )
     return Pipeline(stages=[assembler(), regression]).fit(labelled)
 
 

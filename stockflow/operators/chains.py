@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockflow.operators.joins import splittable_join
 from stockflow.session import materialize
 
 # The most edges of one group that are gathered into a single row.
@@ -27,7 +28,7 @@ def follow_chains(
         return _walk_in_row(starts, edges, group)
 
     def split(how: str) -> tuple[DataFrame, DataFrame]:
-        return starts.join(large, group, how), edges.join(large, group, how)
+        return splittable_join(starts, large, group, how), splittable_join(edges, large, group, how)
 
     short = _walk_in_row(*split("left_anti"), group)
     return short.unionByName(_walk_by_doubling(*split("left_semi"), group))
@@ -63,6 +64,8 @@ def _walk_by_doubling(starts: DataFrame, edges: DataFrame, group: list[str]) ->
         unfinished = visited.filter(F.col("depth") == stride - 1).select(group)
         if unfinished.isEmpty():
             return visited.select(*group, "start", "depth", "node")
-        first_leg = jumps.join(unfinished, group, "left_semi").withColumnRenamed("successor", "via")
+        first_leg = splittable_join(jumps, unfinished.distinct(), group, "left_semi").withColumnRenamed(
+            "successor", "via"
+        )
         second_leg = jumps.withColumnRenamed("node", "via")
         jumps = materialize(first_leg.join(second_leg, [*group, "via"]).drop("via"))

@@ -8,6 +8,7 @@ in practice, and neighbours are reduced with ``min`` rather than collected, so h
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockflow.operators.joins import splittable_join
 from stockflow.session import materialize
 
 
@@ -17,8 +18,8 @@ def link_by_evidence(members: DataFrame, evidence: list[str]) -> DataFrame:
     A group of n nodes gives n - 1 edges, not all of its pairs.
     """
     least = members.groupBy(evidence).agg(F.min("node").alias("leader"), F.count("*").alias("members"))
-    shared = least.filter(F.col("members") > 1)
-    return members.join(shared, evidence).filter(F.col("node") != F.col("leader")).select("node", "leader")
+    linked = splittable_join(members, least.filter(F.col("members") > 1), evidence)
+    return linked.filter(F.col("node") != F.col("leader")).select("node", "leader")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -42,13 +43,15 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move every edge on from its smaller end to that end's least neighbour."""
     onward = _least_neighbours(edges).withColumnRenamed("node", "leader")
-    return edges.join(onward, "leader", "left").select("node", F.coalesce("least", "leader").alias("leader"))
+    return splittable_join(edges, onward, ["leader"], "left").select(
+        "node", F.coalesce("least", "leader").alias("leader")
+    )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Connect every node, and each of its smaller neighbours, to the least of them."""
     moved = F.when(F.col("leader") == F.col("least"), F.col("node")).otherwise(F.col("leader"))
-    joined = edges.join(_least_neighbours(edges), "node")
+    joined = splittable_join(edges, _least_neighbours(edges), ["node"])
     return joined.select(moved.alias("node"), F.col("least").alias("leader")).distinct()
 
 

@@ -11,30 +11,13 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockflow.operators.joins import splittable_join, tiled_join
 from stockflow.session import materialize
 
-# The most rows of one key that a task takes from the left side of a many-to-many join.
-TILE_ROWS = 500
-
 # Longer sets have too many token pairs, and are looked up by single tokens.
 MAX_SIZE_FOR_PAIRS = 24
 
 
-def tiled_join(left: DataFrame, right: DataFrame, on: str, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """An inner join that spreads each crowded key over many tasks.
-
-    Spark splits skewed joins by the size of their input, and so misses keys whose output alone is
-    huge. Here the left rows of a key are dealt into tiles and the right rows are sent to each.
-    """
-    tiles = left.groupBy(on).agg(F.ceil(F.count("*") / tile_rows).alias("tiles"))
-    dealt = left.join(tiles, on).withColumn("tile", F.pmod(F.xxhash64(*left.columns), "tiles"))
-    copied = right.join(tiles, on).withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    # A stated partition count keeps adaptive execution from packing the tiles together again.
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt, copied = (side.drop("tiles").repartition(partitions, on, "tile") for side in (dealt, copied))
-    return dealt.join(copied, [on, "tile"]).drop("tile")
-
-
 def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     """Every pair of sets whose Jaccard similarity reaches ``threshold``, once.
 
@@ -64,7 +47,7 @@ def _share_of(size: Column, share: Fraction) -> Column:
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
     tokens = sets.select("set_id", F.explode("tokens").alias("token"))
-    counted = tokens.join(tokens.groupBy("token").count(), "token")
+    counted = splittable_join(tokens, tokens.groupBy("token").count(), ["token"])
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "token")))
     return counted.groupBy("set_id").agg(by_rarity["token"].alias("tokens"))
 

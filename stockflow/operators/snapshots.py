@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.times import month_start
+from stockflow.operators.joins import splittable_join
 from stockflow.operators.series import in_order
 from stockflow.schemas import CAPTURED, MONTH, SHOP_MONTH, SNAPSHOT
 from stockflow.session import materialize
@@ -24,14 +25,13 @@ _ROWS_PER_PART = 2**40
 def keep_greatest(rows: DataFrame, group: list[str], order: list[str]) -> DataFrame:
     """All rows of each group that share its greatest value of the ``order`` columns."""
     winners = rows.groupBy(group).agg(F.max(F.struct(order)).alias("winner"))
-    kept = rows.join(winners.select(*group, "winner.*"), [*group, *order], "left_semi")
-    return kept.select(rows.columns)
+    return splittable_join(rows, winners.select(*group, "winner.*"), [*group, *order], "left_semi")
 
 
 def newest_snapshots(rows: DataFrame) -> DataFrame:
     """The rows of each shop's newest snapshot."""
     newest = materialize(rows.groupBy("shop_id").agg(F.max(CAPTURED).alias(CAPTURED)))
-    return rows.join(newest, SNAPSHOT, "left_semi").select(rows.columns)
+    return splittable_join(rows, newest, SNAPSHOT, "left_semi")
 
 
 def winning_runs(deliveries: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def union_snapshots(*parts: DataFrame) -> DataFrame:
 
 def overlay_snapshots(older: DataFrame, newer: DataFrame) -> DataFrame:
     """Both sets of snapshots. Where both have one for a shop and minute, ``newer`` wins whole."""
-    kept = older.join(materialize(newer.select(SNAPSHOT).distinct()), SNAPSHOT, "left_anti")
+    kept = splittable_join(older, materialize(newer.select(SNAPSHOT).distinct()), SNAPSHOT, "left_anti")
     return union_snapshots(kept, newer)
 
 
@@ -63,7 +63,7 @@ def number_snapshot_rows(
     ranked = parts.select(part, parts_before.alias("parts_before"))
     further = materialize(ranked.filter(F.col("parts_before") > 0))
     row_seq = F.coalesce("parts_before", F.lit(0)) * _ROWS_PER_PART + F.col(position)
-    return rows.join(further, part, "left").select(row_seq.alias("row_seq"), *rows.columns)
+    return splittable_join(rows, further, [part], "left").select(row_seq.alias("row_seq"), *rows.columns)
 
 
 def shop_captures(*tables: DataFrame) -> DataFrame:

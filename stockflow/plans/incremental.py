@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.analytics.segments import CALENDAR, INVENTORY, SegmentedReport
+from stockflow.operators.joins import splittable_join
 from stockflow.operators.snapshots import in_months, months_of, overlay_snapshots, shop_months, winning_runs, with_month
 from stockflow.schemas import INCOMING_SNAPSHOTS, SHOP_MONTH, SIGHTING, VARIANT, subset
 from stockflow.session import materialize
@@ -30,7 +31,7 @@ class MaintainedReport:
         ``sightings`` are all the rows that those shop months now hold.
         """
         new = self._segments.upsert(self._definition.summarise(sightings), label, keys=changed)
-        old = self._segments.read(before=label).join(changed, SHOP_MONTH, "left_semi")
+        old = splittable_join(self._segments.read(before=label), changed, SHOP_MONTH, "left_semi")
         affected = new.select(VARIANT).union(old.select(VARIANT)).distinct()
         segments = self._segments.read().join(affected, VARIANT, "left_semi")
         self.table.upsert(self._definition.combine(segments), label, keys=affected)
@@ -63,7 +64,7 @@ class IncrementalReport:
         changed = shop_months(batch)
         months = months_of(changed)
         stored, delivered = (
-            in_months(rows, months).join(changed, SHOP_MONTH, "left_semi")
+            splittable_join(in_months(rows, months), changed, SHOP_MONTH, "left_semi")
             for rows in (self._history, self._deliveries.read())
         )
         self._report.update(changed, overlay_snapshots(stored, materialize(winning_runs(delivered))), label)

@@ -128,9 +128,10 @@ def export_ordered_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replay_deliveries(spark: SparkSession, data_dir: str, definition: SegmentedReport) -> DataFrame:
-    report = IncrementalReport(read_table(spark, data_dir, "stock_history"), scratch_folder(spark, "report"), definition)
+    stored, incoming = (read_table(spark, data_dir, name) for name in ("stock_history", "incoming_snapshots"))
+    report = IncrementalReport(stored, scratch_folder(spark, "report"), definition)
     report.start()
-    for batch_id, batch in time_slices(read_table(spark, data_dir, "incoming_snapshots"), "arrived_at", 2).items():
+    for batch_id, batch in time_slices(incoming, "arrived_at", count=2).items():
         report.apply(batch, batch_id)
     return report.read()
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from stockflow.operators.joins import splittable_join
 from stockflow.schemas import subset
 from stockflow.session import materialize
 from stockflow.sources.filesystem import Folder
@@ -53,9 +54,8 @@ class StoredTable:
             return no_rows(self.spark, self.schema)
         rows = self._scan("rows", live, self.schema)
         if upserts := [version for version in live if version.kind == REPLACE]:
-            keys = self._scan("replaced", upserts, subset(self.schema, self.key))
-            same_key = [rows[name] == keys[name] for name in self.key]
-            rows = rows.join(keys, [*same_key, rows.version < keys.version], "left_anti")
+            keys = self._scan("replaced", upserts, subset(self.schema, self.key)).toDF(*self.key, "replaced_in")
+            rows = splittable_join(rows, keys, self.key, "left_anti", F.col("version") < F.col("replaced_in"))
         return rows.select(self.schema.names)
 
     def overwrite(self, rows: DataFrame, label: str | None = None) -> DataFrame:
@@ -96,7 +96,7 @@ class StoredTable:
         if self.versions.live():
             stored = self.read() if scope is None else self.read().filter(scope)
             keys = materialize(batch.select(self.key).distinct())
-            rivals = rivals.unionByName(stored.join(keys, self.key, "left_semi"))
+            rivals = rivals.unionByName(splittable_join(stored, keys, self.key, "left_semi"))
         self.upsert(resolve(rivals), label)
 
     def compact(self) -> None:

@@ -5,10 +5,17 @@ from abc import abstractmethod
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.extraction.monitoring import RETRY_WAIT_SECONDS, fetch_outcomes, hourly_health, shown_links, unserved_links
+from stockflow.extraction.monitoring import (
+    RETRY_WAIT_SECONDS,
+    fetch_outcomes,
+    hourly_health,
+    shown_links,
+    unserved_links,
+)
 from stockflow.extraction.pages import latest_fetch
 from stockflow.extraction.products import BLOCK, page_products, variant_rows
 from stockflow.functions.times import utc_day
+from stockflow.operators.joins import splittable_join
 from stockflow.schemas import CRAWLS, PAGE, SHOP_PAGES
 from stockflow.sources.stored import StoredTable, no_rows
 from stockflow.sources.tables import read_path
@@ -59,7 +66,8 @@ class _FetchLogStream(StreamJob):
     def __init__(self, spark: SparkSession, inbox: str, output: str, crawls: str) -> None:
         super().__init__(spark, inbox, output)
         self._crawls = read_path(spark, crawls, CRAWLS)
-        self._log = StoredTable(spark, f"{output}/fetches", self._entries(no_rows(spark, SHOP_PAGES)).schema, partition_by=DAY)
+        entries = self._entries(no_rows(spark, SHOP_PAGES))
+        self._log = StoredTable(spark, f"{output}/fetches", entries.schema, partition_by=DAY)
 
     @staticmethod
     @abstractmethod
@@ -92,7 +100,8 @@ class FetchHealthStream(_FetchLogStream):
     def apply(self, batch: DataFrame, label: str) -> None:
         new = self._log.append(batch, label)
         hours = new.select(self.table.key).distinct()
-        self.table.upsert(hourly_health(self._logged_near(new).join(hours, self.table.key, "left_semi")), label)
+        fetches = splittable_join(self._logged_near(new), hours, self.table.key, "left_semi")
+        self.table.upsert(hourly_health(fetches), label)
 
 
 class RetryQueueStream(_FetchLogStream):
@@ -115,8 +124,9 @@ class RetryQueueStream(_FetchLogStream):
             _shifted(F.min("fetched_at"), -RETRY_WAIT_SECONDS).alias("earliest"),
             _shifted(F.max("fetched_at"), RETRY_WAIT_SECONDS).alias("latest"),
         )
-        nearby = self._logged_near(new, 2 * RETRY_WAIT_SECONDS).join(reach, "crawl_id")
-        showings = nearby.filter((F.size("links") > 0) & F.col("fetched_at").between(F.col("earliest"), F.col("latest")))
+        nearby = splittable_join(self._logged_near(new, 2 * RETRY_WAIT_SECONDS), reach, ["crawl_id"])
+        is_in_reach = F.col("fetched_at").between(F.col("earliest"), F.col("latest"))
+        showings = nearby.filter(is_in_reach & (F.size("links") > 0))
         self.table.upsert(unserved_links(showings, nearby), label, keys=showings)
 
 

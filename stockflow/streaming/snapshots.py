@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, TimestampType
 
 from stockflow.operators.snapshots import keep_greatest, number_snapshot_rows, with_month
-from stockflow.schemas import CAPTURED, FILED_SIGHTING, INCOMING_SNAPSHOTS, MONTH, SIGHTING, struct_of, subset
+from stockflow.schemas import CAPTURED, FILED_SIGHTING, INCOMING_SNAPSHOTS, MONTH, SIGHTING, SNAPSHOT, struct_of, subset
 from stockflow.sources.snapshot_files import (
     FILE_PREFIX,
     impossible_stamps,
@@ -39,9 +39,10 @@ class SnapshotFileStream(StreamJob):
         names = self._files.append(batch.withColumn("seen_at", F.current_timestamp()), label)
         self._impossible.append(impossible_stamps(names, self._prefix), label)
         # Files that share a snapshot are numbered as they came, so stored rows keep their numbers.
-        known = stamp_snapshots(self._files.read(), self._prefix).filter(F.isnotnull(CAPTURED))
+        known, new = (stamp_snapshots(files, self._prefix) for files in (self._files.read(), names))
+        parts = known.join(new.select(SNAPSHOT).distinct(), SNAPSHOT, "left_semi")
         records = snapshot_records(batch, self._prefix)
-        numbered = number_snapshot_rows(records, known, "file_path", "record_no", ["seen_at", "file_path"])
+        numbered = number_snapshot_rows(records, parts, "file_path", "record_no", ["seen_at", "file_path"])
         self.table.append(with_month(numbered), label)
 
     def run(self, interval: str | None = None) -> None:

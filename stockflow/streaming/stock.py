@@ -9,6 +9,7 @@ from stockflow.analytics.segments import INVENTORY, SEGMENT
 from stockflow.analytics.stock import stock_alerts
 from stockflow.analytics.trends import shop_daily_sales
 from stockflow.functions.times import local_date, month_start
+from stockflow.operators.joins import splittable_join
 from stockflow.operators.series import collapse_snapshots, drop_null_keys, latest_stock, snapshot_changes
 from stockflow.operators.snapshots import in_months, months_of, shop_months, with_month
 from stockflow.plans.incremental import MaintainedReport
@@ -34,8 +35,8 @@ class InventoryReportStream(StreamJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         changed = shop_months(self._sightings.append(batch, label))
-        sightings = in_months(self._sightings.read(), months_of(changed)).join(changed, SHOP_MONTH, "left_semi")
-        self._report.update(changed, sightings, label)
+        sightings = in_months(self._sightings.read(), months_of(changed))
+        self._report.update(changed, splittable_join(sightings, changed, SHOP_MONTH, "left_semi"), label)
 
 
 class _SeriesStream(StreamJob):
@@ -66,8 +67,9 @@ class _SeriesStream(StreamJob):
             return
         shops = changed.groupBy("shop_id").agg(F.min("changed_from").alias("changed_from"))
         is_recent = F.col(MONTH) >= month_start(F.col("changed_from"))
-        recent = self._sightings.read().filter(F.col(MONTH) >= months[0]).join(shops, "shop_id").filter(is_recent)
-        earlier = self._month_ends.read().join(shops, "shop_id").filter(~is_recent)
+        sightings = self._sightings.read().filter(F.col(MONTH) >= months[0])
+        recent = splittable_join(sightings, shops, ["shop_id"]).filter(is_recent)
+        earlier = splittable_join(self._month_ends.read(), shops, ["shop_id"]).filter(~is_recent)
 
         stock = collapse_snapshots(recent)
         series = stock.select(self.schema.names).unionByName(self._last_stock(earlier, VARIANT))

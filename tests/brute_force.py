@@ -162,7 +162,9 @@ def extract_snapshot(database: Database) -> list[dict]:
 
 
 def stream_retry_queue(database: Database) -> list[dict]:
-    fetches = fetch(database, "SELECT DISTINCT * FROM shop_pages JOIN crawls USING (crawl_id) WHERE fetch_error IS NULL")
+    fetches = fetch(
+        database, "SELECT DISTINCT * FROM shop_pages JOIN crawls USING (crawl_id) WHERE fetch_error IS NULL"
+    )
     times = defaultdict(list)
     for row in fetches:
         times[row["crawl_id"], row["url"]].append(row["fetched_at"])
@@ -208,7 +210,9 @@ def nested_variants(database: Database) -> list[dict]:
         except (ValueError, IndexError):
             continue
         for position, variant in enumerate([] if tokens else variants):
-            values = {name: variant[key] if type(variant.get(key)) is kind else None for name, (key, kind) in own_keys.items()}
+            values = {
+                name: variant[key] if type(variant.get(key)) is kind else None for name, (key, kind) in own_keys.items()
+            }
             result.append(pick(row, "crawl_id", "url", "block_pos") | {"variant_pos": position} | values)
     return result
 
@@ -251,7 +255,8 @@ def snapshot_file_audit(database: Database) -> list[dict]:
 
 def refresh_shop_reports(database: Database) -> list[dict]:
     snapshots = {}
-    for source in fetch(database, "FROM stock_history ORDER BY row_seq"), build_history(database), extract_snapshot(database):
+    stored = fetch(database, "FROM stock_history ORDER BY row_seq")
+    for source in stored, build_history(database), extract_snapshot(database):
         found = defaultdict(list)
         for row in numbered(source):
             found[row["shop_id"], row["snapshot_timestamp"]].append(row)

@@ -42,7 +42,13 @@ def block(handle: str, *variants: str, product_id: int = 10000001) -> str:
 
 
 def crawl(crawl_id: int, when: str = "2025-07-30 09:00", shop_id: int = 1) -> dict:
-    return {"crawl_id": crawl_id, "shop_id": shop_id, "captured_at": at(when), "base_url": SITE, "start_url": f"{SITE}/all"}
+    return {
+        "crawl_id": crawl_id,
+        "shop_id": shop_id,
+        "captured_at": at(when),
+        "base_url": SITE,
+        "start_url": f"{SITE}/all",
+    }
 
 
 def page(path: str, html: str | None, crawl_id: int = 1, minute: float = 0, **columns: object) -> dict:
@@ -92,7 +98,9 @@ def _history_tables(dice: random.Random) -> dict[str, list[dict]]:
             if dice.random() < 0.9:
                 history += _snapshot(dice, shop_id, moment, titles)
             for run_no in dice.choice([[]] * 8 + [[0], [1, 3]]):
-                incoming += [row | {"run_no": run_no} for row in _snapshot(dice, shop_id, moment, [*titles[1:], f"r{run_no}"])]
+                incoming += [
+                    row | {"run_no": run_no} for row in _snapshot(dice, shop_id, moment, [*titles[1:], f"r{run_no}"])
+                ]
             for link in dice.choices([f"{SITE}/a", f"{SITE}/2", f"{SITE}/7"], k=dice.randrange(4)):
                 failure = {"product_handle": "h", "product_link": link, "error": dice.choice([None, "", "timeout"])}
                 failures.append({"shop_id": shop_id, "snapshot_timestamp": moment, **failure})
@@ -109,7 +117,9 @@ def _pages() -> list[dict]:
         [
             page("/all", listing(card("stale")), minute=-200),
             page("/all", listing(card("bag"), "<product-card></product-card>", card("bag"), next_href="/all?p=2")),
-            page("/all?p=2", listing(*map(card, ["plain", "gone", "down", "null", "pair"]), next_href="/all"), minute=1),
+            page(
+                "/all?p=2", listing(*map(card, ["plain", "gone", "down", "null", "pair"]), next_href="/all"), minute=1
+            ),
             page("/products/bag", bag + block("empty"), minute=30, http_status=404),
             page("/products/plain", "<p>Nothing here</p>", minute=31.01),
             page("/products/down", bag, minute=-29),
@@ -165,17 +175,30 @@ def _files(dice: random.Random) -> list[dict]:
         "a/shop_products_latest.csv": content(usual),
     }
     return [
-        {"file_path": path, "shop_id": 1, "content": text, "modified_at": at("2025-08-01 00:00Z") - timedelta(days=9 * age)}
+        {
+            "file_path": path,
+            "shop_id": 1,
+            "content": text,
+            "modified_at": at("2025-08-01 00:00Z") - timedelta(days=9 * age),
+        }
         for age, (path, text) in enumerate(contents.items())
     ]
 
 
 def _scraped(dice: random.Random) -> list[dict]:
     values = {
-        **dict.fromkeys(["product_id", "variant_qty"], ["-0", "007", "+1", " 1", "1\n", "1.0", "٣", str(2**63), "", None]),
+        **dict.fromkeys(
+            ["product_id", "variant_qty"], ["-0", "007", "+1", " 1", "1\n", "1.0", "٣", str(2**63), "", None]
+        ),
         **dict.fromkeys(["product_available", "variant_available"], ["true", "false", "True", "yes", "", None]),
         **dict.fromkeys(["price_max", "price_min", "variant_price"], ["1,299.90", ".5", "5.", None] * 9 + ["1e3", ","]),
-        "published_at": ["2024-03-29T00:30:00Z", "2024-03-10 02:30:00", "2024-07-01 14:00:11 -0330", "2024-02-30 00:00:00", ""],
+        "published_at": [
+            "2024-03-29T00:30:00Z",
+            "2024-03-10 02:30:00",
+            "2024-07-01 14:00:11 -0330",
+            "2024-02-30 00:00:00",
+            "",
+        ],
         "tags": ["a, b", "a,,\t\N{NO-BREAK SPACE}b ", "", None],
     }
     return numbered(
@@ -194,5 +217,10 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
         "crawls": [crawl(1), crawl(2), crawl(3, "2025-07-31 09:00"), crawl(4, shop_id=2), crawl(5, shop_id=2)],
         "snapshot_files": _files(dice),
         "scraped_variants": _scraped(dice),
-        "shops": [{"shop_id": -3}, {"shop_id": 1}, {"shop_id": 5, "segment": "Toys"}, {"shop_id": 9, "segment": "Toys "}],
+        "shops": [
+            {"shop_id": -3},
+            {"shop_id": 1},
+            {"shop_id": 5, "segment": "Toys"},
+            {"shop_id": 9, "segment": "Toys "},
+        ],
     }

@@ -100,7 +100,9 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | l
 
     floats = [field.name for field in schema if pa.types.is_floating(field.type)]
     order = ", ".join(f'"{name}"' for name in sorted(schema.names, key=lambda name: name in floats))
-    actual, expected = (duckdb.from_arrow(side.cast(schema)).order(order).to_arrow_table() for side in (actual, expected))
+    actual, expected = (
+        duckdb.from_arrow(side.cast(schema)).order(order).to_arrow_table() for side in (actual, expected)
+    )
     for name in schema.names:
         if name in floats:
             np.testing.assert_allclose(actual[name].to_numpy(), expected[name].to_numpy(), 1e-9, 1e-12, err_msg=name)

@@ -95,7 +95,9 @@ def test_sold_out_variants_get_the_higher_risk(spark, data_dir, history_path, tm
     sold_out, others = (np.array(rows_of(predictions.filter(test), "risk")) for test in ("sold_out", "NOT sold_out"))
     area = np.mean(np.sign(sold_out - others.T)) / 2 + 0.5
     assert area > 0.75
-    assert rows_of(open_table(spark, f"{tmp_path}/metrics").read(), "area_under_roc") == [(pytest.approx(area, abs=0.01),)]
+    assert rows_of(open_table(spark, f"{tmp_path}/metrics").read(), "area_under_roc") == [
+        (pytest.approx(area, abs=0.01),)
+    ]
     assert not stockout.score_stockout_risk(spark, history_path, str(tmp_path), f"{tmp_path}/next").isEmpty()
 
 
@@ -103,7 +105,9 @@ def test_sold_out_variants_get_the_higher_risk(spark, data_dir, history_path, tm
 def test_models_learn_nothing_from_after_the_cutoff(history, horizon):
     day = F.col("snapshot_timestamp").cast("date")
     is_held_out = day > history.select(F.max(day)).first()[0] - timedelta(horizon)
-    altered = history.withColumn("variant_qty", F.when(is_held_out, F.col("row_seq") % 9).otherwise(F.col("variant_qty")))
+    altered = history.withColumn(
+        "variant_qty", F.when(is_held_out, F.col("row_seq") % 9).otherwise(F.col("variant_qty"))
+    )
     one, other = split_examples(history, horizon), split_examples(altered, horizon)
     assert_same(one.training, other.training)
     assert_same(one.test.select(*VARIANT, *FEATURES), other.test.select(*VARIANT, *FEATURES))
@@ -139,7 +143,9 @@ def test_hidden_sales_close_most_of_the_gap_to_known_sales(spark):
                 readings.append(int(stock))
         rows += series("2024-01-01", readings, days=2, product_id=product)
     rows += series("2024-01-01", [9, None, 7, 7, 1], shop_id=2, product_id=40) * 2
-    *found, never_restocked = rows_of(hidden_sales_estimate(history_of(spark, rows)), "product_id", "observed_sales", "estimated_sales")
+    *found, never_restocked = rows_of(
+        hidden_sales_estimate(history_of(spark, rows)), "product_id", "observed_sales", "estimated_sales"
+    )
     _, observed, estimated = np.array(found).T
     truth = np.array(list(true_sales.values()))
     assert np.abs(estimated - truth).sum() < 0.3 * np.abs(observed - truth).sum()

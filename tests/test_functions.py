@@ -20,7 +20,8 @@ from tests.support import at, frame
 
 def evaluate(spark, function, inputs, kind="string") -> list:
     rows = frame(spark, f"position int, value {kind}", enumerate(inputs))
-    return rows.select("position", function(F.col("value")).alias("result")).toArrow().sort_by("position")[1].to_pylist()
+    results = rows.select("position", function(F.col("value")).alias("result")).toArrow()
+    return results.sort_by("position")["result"].to_pylist()
 
 
 def check(spark, function, cases: dict, kind="string"):
@@ -33,7 +34,9 @@ def test_integers(spark):
 
 
 def test_flags(spark):
-    check(spark, parsing.parse_flag, {"true": True, "false": False} | dict.fromkeys(["True", " true", "yes", "1", None]))
+    check(
+        spark, parsing.parse_flag, {"true": True, "false": False} | dict.fromkeys(["True", " true", "yes", "1", None])
+    )
 
 
 def test_prices(spark):
@@ -50,7 +53,14 @@ def test_instants(spark):
         "2024-07-01T14:00:11-00:45": at("2024-07-01 14:45:11Z"),
         "1969-12-31T23:59:59-03:30": at("1970-01-01 03:29:59Z"),
     }
-    junk = ["2023-02-29 10:00:00", "2024-07-01 24:00:00", "2024-07-01 10:00:60", "2024-07-01", "2024-07-01 10:00:00 ", "soon"]
+    junk = [
+        "2023-02-29 10:00:00",
+        "2024-07-01 24:00:00",
+        "2024-07-01 10:00:60",
+        "2024-07-01",
+        "2024-07-01 10:00:00 ",
+        "soon",
+    ]
     check(spark, parsing.parse_instant, readable | dict.fromkeys(junk))
 
 
@@ -106,7 +116,9 @@ def test_urls(spark):
 
 
 @settings(max_examples=15, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.lists(st.lists(st.text('a ,"\r\n\\ש', max_size=5), min_size=1, max_size=4), max_size=4), min_size=20))
+@given(
+    st.lists(st.lists(st.lists(st.text('a ,"\r\n\\ש', max_size=5), min_size=1, max_size=4), max_size=4), min_size=20)
+)
 def test_csv_splitting_inverts_a_standard_writer(spark, files):
     def written(records):
         content = io.StringIO()
@@ -114,18 +126,24 @@ def test_csv_splitting_inverts_a_standard_writer(spark, files):
         return content.getvalue()
 
     def split(content):
-        return F.transform(csv_text.split_records(content), lambda line: F.transform(csv_text.split_fields(line), csv_text.unquote))
+        return F.transform(
+            csv_text.split_records(content), lambda line: F.transform(csv_text.split_fields(line), csv_text.unquote)
+        )
 
     assert evaluate(spark, split, map(written, files)) == files
 
 
 def test_a_huge_csv_field_does_not_overflow_the_stack(spark):
     field = '"' + 'a""\n' * 200_000 + '"'
-    assert evaluate(spark, lambda content: F.size(csv_text.split_records(content)), [f"h\n{field}\n" + "," * 100_000]) == [3]
+    assert evaluate(spark, lambda content: F.size(csv_text.split_records(content)), [f"h\n{field}\n" + "," * 100_000]) == [
+        3
+    ]
 
 
 def test_flat_variants_borrow_flags_and_lose_untracked_stock(spark):
-    page = block("bag", variant("A", -2), variant("B", "null", available="true"), variant("C", 0, "1,299.90"), variant("D", 1))
+    page = block(
+        "bag", variant("A", -2), variant("B", "null", available="true"), variant("C", 0, "1,299.90"), variant("D", 1)
+    )
     [found] = evaluate(spark, lambda html: blocks.block_variants(blocks.page_blocks(html)[0]["block"]), [page])
     assert [tuple(row.values()) for row in found] == [
         ("true", "-2", "9.90", "ILS", "A"),
@@ -181,6 +199,8 @@ def test_nested_variants_read_their_own_keys(body, expected):
     assert [found and tuple(found.values()) for found in variants] == expected
 
 
-@pytest.mark.parametrize("literal", ["{a: `cut }", "{a: [}", "{a: 1 2}", "{a: [,]}", "{a: [1,,]}", "{a: f()}", "{a: NaN}", "{}{}"])
+@pytest.mark.parametrize(
+    "literal", ["{a: `cut }", "{a: [}", "{a: 1 2}", "{a: [,]}", "{a: [1,,]}", "{a: f()}", "{a: NaN}", "{}{}"]
+)
 def test_malformed_literals(literal):
     assert read_variants(literal) is None

@@ -21,7 +21,8 @@ def crawled(folder: Path, crawl_id: int, when: str, **products: str | None) -> t
     """The paths of one crawl that lists the given products; those without HTML were not fetched."""
     pages = [page(f"/products/{handle}", html, crawl_id) for handle, html in products.items() if html]
     pages.append(page("/all", listing(*map(card, products)), crawl_id))
-    return write_table(folder, "crawls", [crawl(crawl_id, when)]), write_table(folder, "shop_pages", numbered(pages, "fetch_id"))
+    crawls = write_table(folder, "crawls", [crawl(crawl_id, when)])
+    return crawls, write_table(folder, "shop_pages", numbered(pages, "fetch_id"))
 
 
 def snapshot_file(folder: Path, name: str, qty: int) -> None:
@@ -53,7 +54,9 @@ def test_no_failure_log_is_written_when_nothing_failed(spark, tmp_path):
 
 
 def test_malformed_blocks_are_quarantined(spark, tmp_path):
-    _, pages = crawled(tmp_path, 1, "2025-07-30 09:00", bag=block("bag", variant("Black", "null")) + block("cut", variant("});", 1)))
+    _, pages = crawled(
+        tmp_path, 1, "2025-07-30 09:00", bag=block("bag", variant("Black", "null")) + block("cut", variant("});", 1))
+    )
     variants = extract.extract_nested_variants(spark, pages, str(tmp_path))
     assert rows_of(variants, "variant_title", "variant_available", "variant_qty") == [("Black", False, None)]
     assert stored(spark, tmp_path / "quarantine", "product_handle") == [("cut",)]
@@ -61,7 +64,9 @@ def test_malformed_blocks_are_quarantined(spark, tmp_path):
 
 def test_a_malformed_price_quarantines_its_whole_snapshot(spark, tmp_path):
     prices = [(1, "5"), (1, "1.249.90"), (2, "1,249.90")]
-    rows = numbered({"shop_id": shop, "snapshot_timestamp": at("2025-07-25 10:00"), "price_min": price} for shop, price in prices)
+    rows = numbered(
+        {"shop_id": shop, "snapshot_timestamp": at("2025-07-25 10:00"), "price_min": price} for shop, price in prices
+    )
     typed = extract.type_snapshots(spark, write_table(tmp_path, "scraped_variants", rows), str(tmp_path))
     assert rows_of(typed, "price_min") == [(1249.9,)]
     assert stored(spark, tmp_path / "quarantine", "price_min") == [("1.249.90",), ("5",)]
@@ -104,17 +109,26 @@ def test_merging_survives_a_stop_and_ignores_earlier_runs(spark, tmp_path, stop_
 def test_an_incremental_report_resumes_after_any_write(spark, tmp_path, stop_at, stage):
     rows = numbered([*series("2025-01-15", [9, 8, 7], days=60), sighting("2025-03-16", 1, variant_title="Ghost")])
     incoming = numbered([sighting("2025-03-16", 20, run_no=1), sighting("2025-02-01", 2, run_no=1)])
-    paths = write_table(tmp_path, "stock_history", rows), write_table(tmp_path, "incoming_snapshots", incoming), str(tmp_path)
-    incremental.update_inventory_report(spark, paths[0], write_table(tmp_path, "incoming_snapshots", []), paths[2], "none")
+    base = write_table(tmp_path, "stock_history", rows)
+
+    def update(deliveries: list[dict], batch_id: str):
+        batch = write_table(tmp_path, "incoming_snapshots", deliveries)
+        return incremental.update_inventory_report(spark, base, batch, str(tmp_path), batch_id)
+
+    update([], "none")
     with stop_at(f"/{stage}/"):
-        incremental.update_inventory_report(spark, *paths, "late")
+        update(incoming, "late")
     for batch_id in ("late", "late", "late-again"):
-        report = incremental.update_inventory_report(spark, *paths, batch_id)
+        report = update(incoming, batch_id)
         assert rows_of(report, "variant_title", "total_sales", "total_added") == [("Black", 20, 18)]
 
 
 def test_current_stock_counts_a_retried_batch_once(spark, tmp_path):
-    batches = {"first": sighting("2025-06-02", 5), "rest": sighting("2025-06-02", 2), "late": sighting("2025-06-01", 50)}
+    batches = {
+        "first": sighting("2025-06-02", 5),
+        "rest": sighting("2025-06-02", 2),
+        "late": sighting("2025-06-01", 50),
+    }
     for batch_id in ("first", "rest", "late", "rest"):
         batch = write_table(tmp_path, "stock_history", numbered([batches[batch_id]]))
         table = current_stock.upsert_current_stock(spark, batch, str(tmp_path), batch_id)
@@ -149,7 +163,9 @@ def test_ordered_export_files_are_in_order_by_name(spark, tmp_path):
     rows = [row for product in range(30, 0, -1) for row in series("2025-06-01", range(5), product_id=product)]
     history.export_ordered_series(spark, write_table(tmp_path, "stock_history", numbered(rows)), str(tmp_path / "out"))
     files = sorted((tmp_path / "out").glob("*/*.parquet"))
-    found = [(row["product_id"], row["variant_qty"]) for file in files for row in pq.ParquetFile(file).read().to_pylist()]
+    found = [
+        (row["product_id"], row["variant_qty"]) for file in files for row in pq.ParquetFile(file).read().to_pylist()
+    ]
     assert len(files) > 1 and len(found) == len(rows) and found == sorted(found)
 
 

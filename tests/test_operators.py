@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from stockflow.operators.chains import follow_chains
 from stockflow.operators.components import connected_components
+from stockflow.operators.joins import splittable_join, tiled_join
 from stockflow.operators.ranking import BLOCK, running_totals
-from stockflow.operators.similarity import similar_sets, tiled_join
+from stockflow.operators.similarity import similar_sets
+from stockflow.session import default_settings
 from tests.support import assert_same, frame, rows_of
 
 
@@ -32,7 +34,11 @@ def test_chains_end_at_gaps_and_loops(spark, max_edges_in_row):
             path.append(successors[path[-1]])
         expected += [(name, 0, depth, node) for depth, node in enumerate(path)]
     starts = frame(spark, "graph string, start int", [(name, 0) for name in graphs])
-    edges = frame(spark, "graph string, node int, successor int", [(name, *edge) for name in graphs for edge in graphs[name].items()])
+    edges = frame(
+        spark,
+        "graph string, node int, successor int",
+        [(name, *edge) for name in graphs for edge in graphs[name].items()],
+    )
     assert rows_of(follow_chains(starts, edges, ["graph"], max_edges_in_row)) == sorted(expected)
 
 
@@ -51,13 +57,32 @@ def test_components_of_a_long_path_a_hub_and_random_edges(spark):
 
 def test_running_totals_equal_a_window_over_the_whole_group(spark):
     dice = random.Random(2)
-    rows = frame(spark, "shop int, item int, amount long", [(dice.choice([1, 1, 1, 2]), item, dice.randrange(-5, 9)) for item in range(300)])
+    rows = frame(
+        spark,
+        "shop int, item int, amount long",
+        [(dice.choice([1, 1, 1, 2]), item, dice.randrange(-5, 9)) for item in range(300)],
+    )
     blocked = rows.withColumn(BLOCK, F.floor(F.col("item") / 7))
     whole = Window.partitionBy("shop")
-    expected = rows.select("item", F.sum("amount").over(whole.orderBy("item")).alias("sum"), F.sum("amount").over(whole).alias("sum_total"))
+    expected = rows.select(
+        "item", F.sum("amount").over(whole.orderBy("item")).alias("sum"), F.sum("amount").over(whole).alias("sum_total")
+    )
     assert_same(running_totals(blocked, ["shop"], ["item"], sum=F.col("amount")).select(expected.columns), expected)
 
 
+def test_a_hot_key_is_split_when_its_summary_is_too_large_to_broadcast(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    rows = spark.range(100_000).withColumn("key", F.least("id", F.lit(10_000)))
+    with default_settings(spark, settings):
+        joined = splittable_join(rows, rows.groupBy("key").count(), ["key"]).withColumn("task", F.spark_partition_id())
+        assert joined.toPandas().groupby("task").size().max() < 30_000
+
+
 def test_tiled_join_spreads_one_key_and_loses_nothing(spark):
     left = frame(spark, "key int, a int", [(min(row, 3), row) for row in range(200)])
     right = frame(spark, "key int, b int", [(min(row, 3), row) for row in range(1, 40)])
@@ -70,7 +95,10 @@ def test_tiled_join_spreads_one_key_and_loses_nothing(spark):
 def test_similar_sets_misses_no_pair(spark, threshold):
     dice = random.Random(3)
     bases = [dice.sample(range(60), dice.choice([1, 2, 3, 5, 7, 10, 18, 24, 30, 50])) for _ in range(40)]
-    copies = (dice.sample(base, len(base) - dice.randrange(1 + len(base) // 3)) + dice.sample(range(60), dice.randrange(3)) for base in bases * 8)
+    copies = (
+        dice.sample(base, len(base) - dice.randrange(1 + len(base) // 3)) + dice.sample(range(60), dice.randrange(3))
+        for base in bases * 8
+    )
     sets = list(enumerate({frozenset(copy) for copy in copies}))
     expected = [
         (one, other, len(a & b) / len(a | b))

@@ -59,8 +59,27 @@ def test_a_label_cannot_lead_out_of_the_table(spark, table):
 
 def test_csv_keeps_awkward_text(spark, tmp_path):
     # Made up to upset CSV readers.
-    texts = [" a ", '"', '""', '\\"', "\\", "a,b", "\n", "a\n\nb", "\r", "a\r\nb", "#", "None", "null", "\t", "שלום", "x" * 100_000]
-    rows = frame(spark, "first string, tags array<string>, last string", [(text, [text, None, ""], text) for text in texts])
+    texts = [
+        " a ",
+        '"',
+        '""',
+        '\\"',
+        "\\",
+        "a,b",
+        "\n",
+        "a\n\nb",
+        "\r",
+        "a\r\nb",
+        "#",
+        "None",
+        "null",
+        "\t",
+        "שלום",
+        "x" * 100_000,
+    ]
+    rows = frame(
+        spark, "first string, tags array<string>, last string", [(text, [text, None, ""], text) for text in texts]
+    )
     publish_csv(rows, str(tmp_path))
     assert_same(read_csv(spark, str(tmp_path), rows.schema), rows)
 
