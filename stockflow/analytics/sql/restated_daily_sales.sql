@@ -9,7 +9,8 @@ WITH merged_closes AS (
 ),
 merged_daily AS (
     SELECT *,
-           greatest(lag(qty) OVER (PARTITION BY shop_id, product_id, variant_title ORDER BY sale_date) - qty, 0) AS units
+           greatest(lag(qty) OVER (PARTITION BY shop_id, product_id, variant_title ORDER BY sale_date) - qty, 0)
+               AS units
     FROM merged_closes
 )
 SELECT shop_id, product_id, variant_title, sale_date, coalesce(sold, 0) AS units_before,

@@ -37,4 +37,4 @@ def running_totals(
         *[F.sum(name).over(whole_group).alias(f"{name}_total") for name in amounts],
     )
     shifted = {name: F.col(name) + F.sum(value).over(in_block) for name, value in amounts.items()}
-    return rows.join(offsets, [*group, BLOCK]).withColumns(shifted).drop(BLOCK)
+    return rows.join(offsets, [*group, BLOCK]).withColumns(shifted)

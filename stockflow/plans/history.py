@@ -28,14 +28,8 @@ from stockflow.schemas import (
 from stockflow.session import materialize
 from stockflow.sources import csv_export
 from stockflow.sources.ordered_export import publish_ordered
-from stockflow.sources.snapshot_files import (
-    FILE_PREFIX,
-    impossible_stamps,
-    many_small_files,
-    scan_snapshots,
-    snapshot_records,
-    stamp_snapshots,
-)
+from stockflow.sources.snapshot_files import FILE_PREFIX, impossible_stamps, snapshot_records, stamp_snapshots
+from stockflow.sources.snapshot_folders import many_small_files, scan_snapshots
 from stockflow.sources.stored import publish
 from stockflow.sources.tables import read_path, scan_history, snapshot_table
 
@@ -65,7 +59,7 @@ def build_history(
             logger.warning("Skipped %d files with impossible stamps; see %s/impossible_stamps", skipped, output)
         snapshots = stamp_snapshots(names, prefix).filter(F.isnotnull(CAPTURED))
         if not snapshots.isEmpty():
-            records = number_snapshot_rows(snapshot_records(files, prefix), snapshots, "file_path", "record_no")
+            records = number_snapshot_rows(snapshot_records(files, names, prefix), snapshots, "file_path", "record_no")
             history.overwrite(with_month(records), run_id)
     return history.read().drop(MONTH)
 

@@ -13,7 +13,7 @@ from stockflow.plans.incremental import IncrementalReport
 from stockflow.schemas import CAPTURED, INCOMING_SNAPSHOTS, SNAPSHOT_COLUMNS
 from stockflow.session import scratch_folder
 from stockflow.sources.replay import time_slices
-from stockflow.sources.snapshot_files import unpack_files
+from stockflow.sources.snapshot_folders import unpack_files
 from stockflow.sources.tables import read_table, snapshot_table, table_path
 
 

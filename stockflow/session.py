@@ -27,6 +27,7 @@ def local_session(cores: int | str = "*", memory: str = "8g", partitions: int =
         .config("spark.buffer.pageSize", "4m")
         .config("spark.sql.shuffle.partitions", partitions)
         .config("spark.sql.files.openCostInBytes", "512k")
+        .config("spark.sql.codegen.cache.maxEntries", 2000)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.python.sql.dataFrameDebugging.enabled", False)
         .config("spark.ui.enabled", False)

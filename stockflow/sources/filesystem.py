@@ -1,5 +1,6 @@
 """The few folder operations that jobs need, on any file system Spark can reach."""
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -7,6 +8,11 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def escape_glob(text: str) -> str:
+    """Shield the characters that Spark would read as wildcards in a path."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", text)
+
+
 @dataclass(frozen=True)
 class Folder:
     """A folder on a local disk, HDFS or an object store."""
@@ -17,6 +23,12 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, with the file system that Spark resolves it to."""
+        system, path = self._resolve()
+        return system.makeQualified(path).toUri().toASCIIString()
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it is not a folder."""
         system, path = self._resolve()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.session import scratch_folder
 from stockflow.sources.replay import time_slices
-from stockflow.sources.snapshot_files import unpack_files
+from stockflow.sources.snapshot_folders import unpack_files
 from stockflow.sources.tables import read_table, table_path
 from stockflow.streaming.fetches import FetchHealthStream, PageExtractionStream, RetryQueueStream
 from stockflow.streaming.job import StreamJob

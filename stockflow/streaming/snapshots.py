@@ -6,18 +6,15 @@ from pyspark.sql.types import LongType, StringType, TimestampType
 
 from stockflow.operators.snapshots import keep_greatest, number_snapshot_rows, with_month
 from stockflow.schemas import CAPTURED, FILED_SIGHTING, INCOMING_SNAPSHOTS, MONTH, SIGHTING, SNAPSHOT, struct_of, subset
-from stockflow.sources.snapshot_files import (
-    FILE_PREFIX,
-    impossible_stamps,
-    many_small_files,
-    snapshot_records,
-    stamp_snapshots,
-    watch_snapshots,
-)
+from stockflow.sources.snapshot_files import FILE_PREFIX, impossible_stamps, snapshot_records, stamp_snapshots
+from stockflow.sources.snapshot_folders import many_small_files, watch_snapshots
 from stockflow.sources.stored import StoredTable
 from stockflow.sources.tables import snapshot_table
 from stockflow.streaming.job import StreamJob
 
+_SEEN_FILE = struct_of(file_path=StringType(), shop_id=LongType(), uri=StringType(), seen_at=TimestampType())
+_IMPOSSIBLE_STAMP = struct_of(file_path=StringType(), shop_id=LongType(), stamp=StringType())
+
 
 class SnapshotFileStream(StreamJob):
     """Append each CSV snapshot that lands in a folder to the history, exactly once."""
@@ -27,9 +24,8 @@ class SnapshotFileStream(StreamJob):
     ) -> None:
         super().__init__(spark, inbox, output)
         self._prefix, self._shop_id = prefix, shop_id
-        file = {"file_path": StringType(), "shop_id": LongType()}
-        self._files = StoredTable(spark, f"{output}/files", struct_of(**file, seen_at=TimestampType()))
-        self._impossible = StoredTable(spark, f"{output}/impossible_stamps", struct_of(**file, stamp=StringType()))
+        self._files = StoredTable(spark, f"{output}/files", _SEEN_FILE)
+        self._impossible = StoredTable(spark, f"{output}/impossible_stamps", _IMPOSSIBLE_STAMP)
         self.table = snapshot_table(spark, f"{output}/history", FILED_SIGHTING)
 
     def source(self) -> DataFrame:
@@ -41,7 +37,7 @@ class SnapshotFileStream(StreamJob):
         # Files that share a snapshot are numbered as they came, so stored rows keep their numbers.
         known, new = (stamp_snapshots(files, self._prefix) for files in (self._files.read(), names))
         parts = known.join(new.select(SNAPSHOT).distinct(), SNAPSHOT, "left_semi")
-        records = snapshot_records(batch, self._prefix)
+        records = snapshot_records(batch, names, self._prefix)
         numbered = number_snapshot_rows(records, parts, "file_path", "record_no", ["seen_at", "file_path"])
         self.table.append(with_month(numbered), label)
 

@@ -134,10 +134,9 @@ def test_csv_splitting_inverts_a_standard_writer(spark, files):
 
 
 def test_a_huge_csv_field_does_not_overflow_the_stack(spark):
-    field = '"' + 'a""\n' * 200_000 + '"'
-    assert evaluate(spark, lambda content: F.size(csv_text.split_records(content)), [f"h\n{field}\n" + "," * 100_000]) == [
-        3
-    ]
+    long_field, many_fields = '"' + 'a""\n' * 200_000 + '"', "," * 100_000
+    content = "\n".join(["header", long_field, many_fields])
+    assert evaluate(spark, lambda column: F.size(csv_text.split_records(column)), [content]) == [3]
 
 
 def test_flat_variants_borrow_flags_and_lose_untracked_stock(spark):

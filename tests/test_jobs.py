@@ -8,9 +8,12 @@ import pytest
 from stockflow import cli
 from stockflow.plans import current_stock, extract, history, incremental, maintenance, reports
 from stockflow.schemas import SNAPSHOT_HEADER
+from stockflow.session import default_settings
+from stockflow.sources import snapshot_folders
 from stockflow.sources.stored import open_table
-from tests.odd_tables import SITE, block, card, crawl, listing, page, variant
-from tests.support import at, numbered, rows_of, series, sighting, write_table
+from tests import brute_force
+from tests.odd_tables import SITE, block, card, crawl, listing, odd_tables, page, variant
+from tests.support import assert_same, at, connect, numbered, rows_of, series, sighting, write_table, write_tables
 
 
 def stored(spark, path: Path, *columns: str) -> list[tuple]:
@@ -82,6 +85,15 @@ def test_a_folder_without_snapshots_leaves_the_history_alone(spark, tmp_path):
     assert stored(spark, tmp_path / "impossible_stamps", "stamp") == [("2025-13-28_09-00",)]
 
 
+@pytest.mark.parametrize("query", ["build_history", "stream_snapshot_files"])
+def test_large_files_read_in_splits_give_the_same_records(spark, tmp_path, monkeypatch, query):
+    monkeypatch.setattr(snapshot_folders, "MAX_BYTES_IN_ROW", 1000)
+    data_dir = write_tables(tmp_path, snapshot_files=odd_tables()["snapshot_files"])
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        result = cli.QUERIES[query](spark, data_dir)
+    assert_same(result, brute_force.build_history(connect(data_dir)))
+
+
 def test_a_file_of_no_known_shop_is_an_error(spark, tmp_path):
     snapshot_file(tmp_path / "in", "shop_products_2025-06-28_09-00.csv", 3)
     with pytest.raises(Exception, match="Not below a shop_id"):
