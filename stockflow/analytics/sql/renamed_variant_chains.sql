@@ -4,14 +4,16 @@ WITH RECURSIVE steps AS (
     FROM (SELECT DISTINCT shop_id, product_id, snapshot_timestamp FROM stock)
 ),
 renames AS (
-    SELECT shop_id, product_id, min(old_title) AS variant_title, min(new_title) AS next_title
+    SELECT shop_id, product_id, variant_title, next_title
     FROM steps
-    JOIN (SELECT shop_id, product_id, last_seen, variant_title AS old_title FROM totals)
-        USING (shop_id, product_id, last_seen)
-    JOIN (SELECT shop_id, product_id, first_seen, variant_title AS new_title FROM totals)
-        USING (shop_id, product_id, first_seen)
-    GROUP BY shop_id, product_id, last_seen
-    HAVING count(*) = 1
+    JOIN (
+        SELECT shop_id, product_id, last_seen, min(variant_title) AS variant_title
+        FROM totals GROUP BY shop_id, product_id, last_seen HAVING count(*) = 1
+    ) USING (shop_id, product_id, last_seen)
+    JOIN (
+        SELECT shop_id, product_id, first_seen, min(variant_title) AS next_title
+        FROM totals GROUP BY shop_id, product_id, first_seen HAVING count(*) = 1
+    ) USING (shop_id, product_id, first_seen)
 ),
 paths AS (
     SELECT shop_id, product_id, variant_title, variant_title AS origin, 0 AS length FROM totals

@@ -12,7 +12,7 @@ from stockflow.functions.blocks import STOREFRONT, BlockPatterns, has_block
 from stockflow.functions.markup import CARD_ELEMENT
 from stockflow.operators.ranking import BLOCK, running_totals
 from stockflow.schemas import CAPTURED, PAGE, SCRAPED_COLUMNS, SNAPSHOT
-from stockflow.session import materialize
+from stockflow.session import materialize, spread
 
 PAGE_NOT_CAPTURED = "page not captured"
 
@@ -50,7 +50,7 @@ def walk_crawls(
 
 def walked_links(walked: WalkedCrawls) -> DataFrame:
     """Every valid card on the listing pages that were reached. Repeated cards stay."""
-    return valid_links(walked.visits.join(walked.crawls, "crawl_id"), ["crawl_id", *SNAPSHOT, "depth"])
+    return valid_links(spread(walked.visits).join(walked.crawls, "crawl_id"), ["crawl_id", *SNAPSHOT, "depth"])
 
 
 def attach_pages(links: DataFrame, pages: DataFrame) -> DataFrame:

@@ -58,7 +58,7 @@ def variant_rows(pages: DataFrame, keep: list[str]) -> DataFrame:
 
 def parse_nested(blocks: DataFrame) -> DataFrame:
     """Read blocks as nested objects. The text is kept only of those that are not well formed."""
-    parsed = blocks.withColumn("variants", parse_variants("block"))
+    parsed = blocks.withColumn("variants", parse_variants(F.col("block")))
     return parsed.withColumn("block", F.when(F.isnull("variants"), F.col("block")))
 
 

@@ -23,6 +23,9 @@ _LISTING = pa.struct({"cards": pa.list_(_CARD), "next_href": pa.string()})
 # HTML elements that have no content and no end tag.
 _VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
+# In ``?page=2&section=1`` the ``&sect`` is plain text, though older Pythons would decode it.
+_QUERY_SEPARATOR = re.compile(r"&(?=[\w.-]+=)")
+
 ship_with_tasks(__name__)
 
 
@@ -71,7 +74,7 @@ def read_listing(html: str, card_element: str = CARD_ELEMENT) -> dict:
     """The page's cards, complete or not, and the ``href`` of its first ``<link rel="next">``."""
     reader = _ListingReader(card_element.lower())
     # The reader is not closed: a tag or comment that a cut-off page leaves open stays unread.
-    reader.feed(html)
+    reader.feed(_QUERY_SEPARATOR.sub("&amp;", html))
     return {"cards": reader.cards, "next_href": reader.next_href}
 
 

@@ -8,6 +8,7 @@ import json
 import re
 
 import pyarrow as pa
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -73,7 +74,11 @@ def read_variants(block: str) -> list[dict | None] | None:
     ]
 
 
-@F.arrow_udf(from_arrow_type(_VARIANTS))
-def parse_variants(blocks: pa.Array) -> pa.Array:
+def parse_variants(block: Column) -> Column:
     """:func:`read_variants` as an array column."""
-    return pa.array([read_variants(block.as_py() or "") for block in blocks], _VARIANTS)
+
+    @F.arrow_udf(from_arrow_type(_VARIANTS))
+    def variants(blocks: pa.Array) -> pa.Array:
+        return pa.array([read_variants(text.as_py() or "") for text in blocks], _VARIANTS)
+
+    return variants(block)

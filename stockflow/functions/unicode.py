@@ -2,16 +2,17 @@
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from stockflow.session import ship_with_tasks
 
-ship_with_tasks(__name__)
+def fold_text(text: Column | str) -> Column:
+    """Text in lower case and one Unicode form, without accents, vowel points or trademark signs."""
 
+    @F.arrow_udf(StringType())
+    def fold(texts: pa.Array) -> pa.Array:
+        decomposed = pc.utf8_normalize(pc.replace_substring_regex(texts, r"\p{So}", ""), "NFKD")
+        return pc.utf8_lower(pc.replace_substring_regex(decomposed, r"\p{M}", ""))
 
-@F.arrow_udf(StringType())
-def fold_text(texts: pa.Array) -> pa.Array:
-    """Text in lower case and one Unicode form, without accents, vowel points or trademark signs."""
-    decomposed = pc.utf8_normalize(pc.replace_substring_regex(texts, r"\p{So}", ""), "NFKD")
-    return pc.utf8_lower(pc.replace_substring_regex(decomposed, r"\p{M}", ""))
+    return fold(text)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stockflow.analytics.catalog import product_attribute_versions
 from stockflow.analytics.stock import compact_history
 from stockflow.functions.aggregates import total
-from stockflow.operators.series import collapse_snapshots
+from stockflow.operators.series import ATTRIBUTES, collapse_snapshots
 from stockflow.operators.snapshots import (
     months_of,
     newest_snapshots,
@@ -27,6 +27,7 @@ from stockflow.schemas import (
 )
 from stockflow.session import materialize
 from stockflow.sources import csv_export
+from stockflow.sources.filesystem import Folder
 from stockflow.sources.ordered_export import publish_ordered
 from stockflow.sources.snapshot_files import FILE_PREFIX, impossible_stamps, snapshot_records, stamp_snapshots
 from stockflow.sources.snapshot_folders import many_small_files, scan_snapshots
@@ -113,6 +114,18 @@ def publish_compact_history(spark: SparkSession, history: str, output: str) -> D
     return publish(compact_history(scan_history(spark, history)), output)
 
 
+def bucket_stock_series(spark: SparkSession, history: str, table: str, output: str, buckets: int = 256) -> DataFrame:
+    """Save the collapsed history as a new catalog table, bucketed by variant, and return it.
+
+    It stands in for the history in any report that needs only stock, price, handle, title and
+    availability. The shuffles are paid once here, and those reports then build their series without any.
+    """
+    stock = collapse_snapshots(scan_history(spark, history), ATTRIBUTES).withColumn("row_seq", F.lit(1).cast("long"))
+    writer = stock.repartition(buckets, *VARIANT).write.bucketBy(buckets, *VARIANT)
+    writer.saveAsTable(table, "parquet", path=Folder(spark, output).full_path)
+    return spark.table(table)
+
+
 def publish_attribute_versions(spark: SparkSession, history: str, output: str) -> DataFrame:
     """Publish the validity periods of each product's handle, title and tags."""
     return publish(product_attribute_versions(scan_history(spark, history)), output)

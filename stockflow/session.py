@@ -17,23 +17,24 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _scratch_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
-def local_session(cores: int | str = "*", memory: str = "8g", partitions: int = 8) -> SparkSession:
+def local_session(
+    cores: int | str = "*", memory: str = "8g", partitions: int = 8, settings: dict[str, str] | None = None
+) -> SparkSession:
     """A session sized for one machine. On a cluster, use the one ``spark-submit`` configures."""
-    return (
-        SparkSession.builder.master(f"local[{cores}]")
-        .appName("stockflow")
-        .config("spark.driver.memory", memory)
-        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
-        .config("spark.buffer.pageSize", "4m")
-        .config("spark.sql.shuffle.partitions", partitions)
-        .config("spark.sql.files.openCostInBytes", "512k")
-        .config("spark.sql.codegen.cache.maxEntries", 2000)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.python.sql.dataFrameDebugging.enabled", False)
-        .config("spark.ui.enabled", False)
-        .config("spark.ui.showConsoleProgress", False)
-        .getOrCreate()
-    )
+    usual = {
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.buffer.pageSize": "4m",
+        "spark.sql.shuffle.partitions": partitions,
+        "spark.sql.files.openCostInBytes": "512k",
+        "spark.sql.codegen.cache.maxEntries": 2000,
+        "spark.sql.session.timeZone": "UTC",
+        "spark.python.sql.dataFrameDebugging.enabled": False,
+        "spark.ui.enabled": False,
+        "spark.ui.showConsoleProgress": False,
+    }
+    builder = SparkSession.builder.master(f"local[{cores}]").appName("stockflow")
+    return builder.config(map=usual | (settings or {})).getOrCreate()
 
 
 @contextmanager

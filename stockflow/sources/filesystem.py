@@ -24,10 +24,10 @@ class Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     @property
-    def uri(self) -> str:
-        """The folder's full address, with the file system that Spark resolves it to."""
+    def full_path(self) -> str:
+        """The folder's absolute path, with the file system that Spark resolves it to."""
         system, path = self._resolve()
-        return system.makeQualified(path).toUri().toASCIIString()
+        return system.makeQualified(path).toString()
 
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it is not a folder."""

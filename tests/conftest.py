@@ -19,10 +19,13 @@ def pytest_addoption(parser: pytest.Parser) -> None:
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A session in a zone with daylight saving and a half-hour offset, which must change nothing."""
-    session = local_session(memory="4g", partitions=4)
-    session.conf.set("spark.sql.session.timeZone", "America/St_Johns")
+    settings = {
+        "spark.sql.session.timeZone": "America/St_Johns",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+    }
+    session = local_session(memory="4g", partitions=4, settings=settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

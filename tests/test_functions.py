@@ -161,6 +161,7 @@ def test_a_block_whose_variants_all_lack_titles_is_given_up_quickly(spark):
     [
         ('<PRODUCT-CARD HANDLE=a><a>x</a><A title=">" HREF=\'/a&amp;b\'></A><a href="/c">', [("a", "/a&b")]),
         ('<product-card handle="a"></product-card><a href="/outside">', [("a", None)]),
+        ('<product-card handle="a"><a href="?b=1&section=2&#38;c=3">', [("a", "?b=1&section=2&c=3")]),
         ('<product-card handle="a"><img><a href></product-card>', [("a", "")]),
         ('<product-card handle="a"><product-card handle="b"><a href="/b">', [("a", "/b"), ("b", "/b")]),
         ('<product-card handle="a"><product-card></product-card><a href="/a">', [("a", "/a"), (None, None)]),

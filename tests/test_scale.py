@@ -11,8 +11,9 @@ from stockflow.analytics.reports import calendar_report, inventory_report
 from stockflow.extraction.products import product_blocks
 from stockflow.operators.series import collapse_snapshots
 from stockflow.operators.snapshots import in_months, newest_snapshots
-from stockflow.sources.tables import read_table
-from tests.support import at
+from stockflow.plans.history import bucket_stock_series
+from stockflow.sources.tables import read_table, table_path
+from tests.support import assert_same, at
 
 
 def plan(rows: DataFrame) -> str:
@@ -70,6 +71,13 @@ def test_a_variant_with_a_third_of_all_sightings_is_reduced_before_the_shuffle(s
     assert collapse_snapshots(sightings).filter("product_id = 0").count() == 100
 
 
+def test_reports_over_the_bucketed_series_need_no_shuffle(spark, data_dir, history, tmp_path):
+    bucketed = bucket_stock_series(spark, table_path(data_dir, "stock_history"), "series", f"{tmp_path}/series", 4)
+    for report in (inventory_report, calendar_report):
+        assert shuffled_columns(report(bucketed)) == []
+        assert_same(report(bucketed), report(history))
+
+
 def test_the_top_ten_are_chosen_before_the_shuffle(spark, data_dir):
     assert "row_number(), 10, Partial" in plan(analytics.top_sellers(spark, data_dir))
 
