@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from stockflow.functions.aggregates import last_non_null
 from stockflow.functions.times import month_start, wall_seconds
 from stockflow.operators.chains import follow_chains
-from stockflow.operators.components import connected_components, link_by_evidence
-from stockflow.operators.joins import splittable_join
+from stockflow.operators.components import connected_components, link_by_evidence, sized_groups
 from stockflow.operators.series import collapse_snapshots, drop_null_keys, in_order, number_runs, so_far
 from stockflow.operators.snapshots import shop_captures
 from stockflow.schemas import CAPTURED, PRODUCT, SNAPSHOT, VARIANT
@@ -114,9 +113,4 @@ def shared_stock_groups(history: DataFrame, min_levels: int = 5) -> DataFrame:
         .select(F.struct(VARIANT).alias("node"), "shop_id", F.sha2(F.col("trace").cast("string"), 256).alias("digest"))
     )
     members = connected_components(link_by_evidence(traces, ["shop_id", "digest"]))
-    return splittable_join(members, members.groupBy("leader").count(), ["leader"]).select(
-        "node.*",
-        F.col("leader.product_id").alias("leader_product_id"),
-        F.col("leader.variant_title").alias("leader_variant_title"),
-        F.col("count").alias("group_size"),
-    )
+    return sized_groups(members, ["product_id", "variant_title"])

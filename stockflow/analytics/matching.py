@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stockflow.analytics.catalog import renamed_variant_chains
 from stockflow.functions.text import OPTION_SEPARATOR, words
 from stockflow.functions.unicode import fold_text
-from stockflow.operators.components import connected_components, link_by_evidence
+from stockflow.operators.components import connected_components, link_by_evidence, sized_groups
 from stockflow.operators.joins import splittable_join, tiled_join
 from stockflow.operators.series import clean_snapshots, drop_null_keys, latest_values, snapshot_changes
 from stockflow.operators.similarity import similar_sets
@@ -22,19 +22,36 @@ PLACEHOLDER_OPTIONS = ["default", "default title", "standard"]
 _MODEL_CODE = r"\A[a-z]{1,4}[0-9]+[a-z]?\z"
 
 
-def similar_product_titles(history: DataFrame, threshold: float = 0.7) -> DataFrame:
-    """Every pair of products whose latest titles share at least ``threshold`` of their words.
-
-    Products with the same words are compared once, as one set, and only multiplied out at the
-    end, over as many tasks as their number calls for.
-    """
+def _title_sets(history: DataFrame) -> DataFrame:
+    """Each ``product`` with the distinct words of its latest title as ``tokens``, and their ``set_id``."""
     titles = latest_values(history.filter(F.isnotnull("product_id")), ["product_title_he"], PRODUCT)
     tokens = F.sort_array(F.array_distinct(words(F.col("product_title_he"))))
-    products = materialize(
+    return materialize(
         titles.select(F.struct(PRODUCT).alias("product"), tokens.alias("tokens"))
         .filter(F.size("tokens") > 0)
         .withColumn("set_id", F.unhex(F.sha2(F.array_join("tokens", " "), 224)))
     )
+
+
+def similar_title_groups(history: DataFrame, threshold: float = 0.7) -> DataFrame:
+    """Group the products that similar titles connect, each under its group's least product.
+
+    This gives one row per product where :func:`similar_product_titles` gives one per pair, so it
+    stays small when very many products share a title.
+    """
+    products = _title_sets(history).withColumnRenamed("product", "node")
+    sets = products.groupBy("tokens").agg(F.min("node").alias("set_id"))
+    near = similar_sets(sets, threshold).select("set_id", "other_set_id")
+    return sized_groups(connected_components(link_by_evidence(products, ["set_id"]).union(near)), PRODUCT)
+
+
+def similar_product_titles(history: DataFrame, threshold: float = 0.7) -> DataFrame:
+    """Every pair of products whose latest titles share at least ``threshold`` of their words.
+
+    Products with the same words are compared once, as one set, and only multiplied out at the
+    end, over as many tasks as their number calls for.
+    """
+    products = _title_sets(history)
     sets = products.groupBy("set_id", "tokens").count()
     identical = sets.filter(F.col("count") > 1).select("set_id", F.col("set_id").alias("other_set_id"), F.lit(1.0))
     set_pairs = similar_sets(sets, threshold).union(identical)

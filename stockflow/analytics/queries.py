@@ -192,6 +192,11 @@ def similar_product_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.similar_product_titles(_history(spark, data_dir))
 
 
+def similar_title_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of products that nearly equal titles connect, one row per product."""
+    return matching.similar_title_groups(_history(spark, data_dir))
+
+
 def match_products_across_shops(spark: SparkSession, data_dir: str) -> DataFrame:
     """One catalogue of real goods, with market-wide sales totals."""
     return matching.match_products_across_shops(_history(spark, data_dir))

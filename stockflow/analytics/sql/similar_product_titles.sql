@@ -1,13 +1 @@
-WITH titles AS (
-    SELECT shop_id, product_id, list_distinct(
-               regexp_extract_all(lower(max_by(product_title_he, (snapshot_timestamp, row_seq))), '[^\s\v\x85\pZ]+')
-           ) AS words
-    FROM stock_history WHERE product_id IS NOT NULL GROUP BY ALL
-),
-postings AS (SELECT shop_id, product_id, len(words) AS size, unnest(words) AS word FROM titles)
-SELECT one.shop_id, one.product_id, two.shop_id AS other_shop_id, two.product_id AS other_product_id,
-       count(*) / (max(one.size + two.size) - count(*)) AS similarity
-FROM postings one JOIN postings two USING (word)
-WHERE (one.shop_id, one.product_id) < (two.shop_id, two.product_id)
-GROUP BY 1, 2, 3, 4
-HAVING similarity >= 0.7
+SELECT * FROM similar_titles WHERE (shop_id, product_id) < (other_shop_id, other_product_id)

@@ -47,6 +47,7 @@ BATCH_JOBS = [
     history.merge_snapshots,
     history.publish_latest_snapshot,
     history.publish_compact_history,
+    history.bucket_stock_series,
     history.publish_attribute_versions,
     history.import_history_csv,
     history.export_history_csv,

@@ -36,6 +36,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return stars.unionByName(leaders)
 
 
+def sized_groups(members: DataFrame, leader_fields: list[str]) -> DataFrame:
+    """Flatten components of struct nodes to the node's fields, its leader's, and ``group_size``."""
+    sizes = members.groupBy("leader").agg(F.count("*").alias("group_size"))
+    leader = [F.col("leader")[name].alias(f"leader_{name}") for name in leader_fields]
+    return splittable_join(members, sizes, ["leader"]).select("node.*", *leader, "group_size")
+
+
 def _least_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("leader").alias("least"))
 

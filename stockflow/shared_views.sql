@@ -86,6 +86,24 @@ calendar AS (
     ) JOIN attributes USING (shop_id, product_id, variant_title)
     GROUP BY ALL
 ),
+-- The pairs of products whose latest titles share at least seven tenths of their words.
+title_words AS (
+    SELECT shop_id, product_id, len(words) AS size, unnest(words) AS word
+    FROM (
+        SELECT shop_id, product_id, list_distinct(regexp_extract_all(
+                   lower(max_by(product_title_he, (snapshot_timestamp, row_seq))), '[^\s\v\x85\pZ]+'
+               )) AS words
+        FROM stock_history WHERE product_id IS NOT NULL GROUP BY ALL
+    )
+),
+similar_titles AS (
+    SELECT one.shop_id, one.product_id, two.shop_id AS other_shop_id, two.product_id AS other_product_id,
+           count(*) / (max(one.size + two.size) - count(*)) AS similarity
+    FROM title_words one JOIN title_words two USING (word)
+    WHERE (one.shop_id, one.product_id) <> (two.shop_id, two.product_id)
+    GROUP BY 1, 2, 3, 4
+    HAVING similarity >= 0.7
+),
 -- Every capture of a shop that left a trace in the history or in the failure logs.
 captures AS (
     SELECT *, row_number() OVER (PARTITION BY shop_id ORDER BY snapshot_timestamp) AS capture_no

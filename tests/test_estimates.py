@@ -5,6 +5,7 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from stockflow.analytics.profiles import active_variants, activity_sketches, price_quantiles
@@ -150,3 +151,17 @@ def test_hidden_sales_close_most_of_the_gap_to_known_sales(spark):
     truth = np.array(list(true_sales.values()))
     assert np.abs(estimated - truth).sum() < 0.3 * np.abs(observed - truth).sum()
     assert never_restocked == (40, 8, 8)
+
+
+def test_hidden_sales_make_up_for_held_out_snapshots(history):
+    def totals(rows) -> tuple[float, float]:
+        return hidden_sales_estimate(rows).agg(F.sum("observed_sales"), F.sum("estimated_sales")).first()
+
+    # Both histories must span the same time: sales outside a series are unseen, not hidden.
+    moment, whole_series = F.col("snapshot_timestamp"), Window.partitionBy(VARIANT)
+    kept = F.when(F.xxhash64(moment) % 2 == 0, moment)
+    in_span = moment.between(F.min(kept).over(whole_series), F.max(kept).over(whole_series))
+    observed, estimated = totals(history.withColumn("in_span", in_span).filter("in_span"))
+    sparse_observed, sparse_estimated = totals(history.filter(kept.isNotNull()))
+    assert sparse_observed < observed < estimated
+    assert abs(sparse_estimated - estimated) < 0.5 * (observed - sparse_observed)
