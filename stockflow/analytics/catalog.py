@@ -56,7 +56,7 @@ def catalog_changes(history: DataFrame) -> DataFrame:
     return (
         seen.select(*VARIANT, CAPTURED)
         .distinct()
-        .join(shop_captures(seen), SNAPSHOT)
+        .join(materialize(shop_captures(seen)), SNAPSHOT)
         .withColumns({"seen_before": F.lag(now).over(in_order()), "seen_after": F.lead(now).over(in_order())})
         .filter(arrives | leaves)
         .select(*VARIANT, F.inline(F.array_compact(F.array(F.when(arrives, arrival), F.when(leaves, departure)))))

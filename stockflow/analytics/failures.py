@@ -52,7 +52,8 @@ def product_holes(history: DataFrame, captures: DataFrame) -> DataFrame:
 
 def explain_missing_products(failures: DataFrame, history: DataFrame) -> DataFrame:
     """Explain each hole in a product's history by the failures of the pages it was last seen on."""
-    holes = materialize(product_holes(history, shop_captures(history, failures)))
+    captures = materialize(shop_captures(history, failures))
+    holes = materialize(product_holes(history, captures))
     pages = history.select(*PRODUCT, F.col(CAPTURED).alias("last_seen"), F.col("product_page").alias("product_link"))
     gap = [*PRODUCT, "last_seen"]
     findings = (

@@ -1,12 +1,13 @@
 """Follow individual fetches: how they went, and which links they left unserved."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.extraction.listings import is_valid_card
 from stockflow.functions.markup import parse_listing
 from stockflow.functions.times import utc_hour
 from stockflow.functions.urls import resolve_url
+from stockflow.operators.joins import splittable_join
 
 FAILURE_KINDS = ["fetch_errors", "http_errors", "empty_pages"]
 RETRY_WAIT_SECONDS = 30 * 60
@@ -50,26 +51,36 @@ def shown_links(crawls: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
-def unserved_links(showings: DataFrame, fetches: DataFrame, wait_seconds: int = RETRY_WAIT_SECONDS) -> DataFrame:
+def _slot(instant: str) -> Column:
+    """Time is cut into slots as long as the wait."""
+    return F.floor(F.unix_seconds(instant) / RETRY_WAIT_SECONDS)
+
+
+def _with_adjacent_slots(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("slot", F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)))
+
+
+def showings_near(showings: DataFrame, fetches: DataFrame) -> DataFrame:
+    """The fetches with links that lie in or next to a slot in which their crawl has one of ``fetches``."""
+    slots = _with_adjacent_slots(fetches.select("crawl_id", _slot("fetched_at").alias("slot")).distinct())
+    slotted = showings.filter(F.size("links") > 0).withColumn("slot", _slot("fetched_at"))
+    return splittable_join(slotted, slots, ["crawl_id", "slot"], "left_semi").drop("slot")
+
+
+def unserved_links(showings: DataFrame, fetches: DataFrame) -> DataFrame:
     """The links in ``showings`` that the crawl did not fetch within the wait, before or after.
 
-    Time is cut into slots as long as the wait, and a URL's fetches are reduced to the first and
-    last of each slot. A link then meets three rows at most, however often its URL was fetched.
+    A URL's fetches are reduced to the first and last of each time slot. A link then meets three
+    rows at most, however often its URL was fetched.
     """
-    wait = wait_seconds * 1_000_000
-    fetched, listed = F.unix_micros("fetched_at"), F.unix_micros("listed_at")
-    served = (
-        fetches.groupBy(F.col("crawl_id").alias("crawl"), "url", F.floor(fetched / wait).alias("own_slot"))
-        .agg((F.min(fetched) - wait).alias("since"), (F.max(fetched) + wait).alias("until"))
-        .withColumn("slot", F.explode(F.sequence(F.col("own_slot") - 1, F.col("own_slot") + 1)))
+    fetched, wait = F.unix_micros("fetched_at"), RETRY_WAIT_SECONDS * 1_000_000
+    key = ["crawl_id", "product_link", "slot"]
+    spans = fetches.groupBy("crawl_id", F.col("url").alias("product_link"), _slot("fetched_at").alias("slot")).agg(
+        (F.min(fetched) - wait).alias("since"), (F.max(fetched) + wait).alias("until")
     )
     links = showings.select(
         "fetch_id", F.explode("links").alias("product_link"), "crawl_id", F.col("fetched_at").alias("listed_at")
     )
-    is_served = [
-        F.col("crawl_id") == F.col("crawl"),
-        F.col("product_link") == F.col("url"),
-        F.floor(listed / wait) == F.col("slot"),
-        listed.between(F.col("since"), F.col("until")),
-    ]
-    return links.join(served, is_served, "left_anti").distinct()
+    is_served = F.unix_micros("listed_at").between(F.col("since"), F.col("until"))
+    slotted = links.withColumn("slot", _slot("listed_at"))
+    return splittable_join(slotted, _with_adjacent_slots(spans), key, "left_anti", is_served).drop("slot").distinct()

@@ -19,7 +19,7 @@ _VARIANTS = pa.list_(
 )
 _TOKEN = re.compile(
     r"""\s*+(?:
-        (?P<key>[A-Za-z_$][\w$]*+(?=\s*:))
+        (?P<key>[\w$]++(?=\s*:))
       | (?P<string>`(?:[^`\\]++|\\.)*+` | "(?:[^"\\]++|\\.)*+" | '(?:[^'\\]++|\\.)*+')
       | (?P<integer>-?[0-9]{1,19}(?![0-9.eE]))
       | (?P<number>-?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)

@@ -9,22 +9,8 @@ from stockflow.analytics.catalog import product_attribute_versions
 from stockflow.analytics.stock import compact_history
 from stockflow.functions.aggregates import total
 from stockflow.operators.series import ATTRIBUTES, collapse_snapshots
-from stockflow.operators.snapshots import (
-    months_of,
-    newest_snapshots,
-    number_snapshot_rows,
-    winning_runs,
-    with_month,
-)
-from stockflow.schemas import (
-    CAPTURED,
-    FILED_SIGHTING,
-    INCOMING_SNAPSHOTS,
-    MONTH,
-    SIGHTING,
-    SNAPSHOT,
-    VARIANT,
-)
+from stockflow.operators.snapshots import months_of, newest_snapshots, number_snapshot_rows, winning_runs, with_month
+from stockflow.schemas import CAPTURED, FILED_SIGHTING, INCOMING_SNAPSHOTS, MONTH, SIGHTING, SNAPSHOT, VARIANT
 from stockflow.session import materialize
 from stockflow.sources import csv_export
 from stockflow.sources.filesystem import Folder

@@ -20,10 +20,11 @@ class MaintainedReport:
         self._segments = StoredTable(spark, f"{path}/segments", segments.schema, key=SHOP_MONTH)
         self.table = StoredTable(spark, f"{path}/report", definition.combine(segments).schema, key=VARIANT)
 
-    def build(self, history: DataFrame, label: str) -> None:
-        """Compute the report from a whole history."""
-        segments = self._segments.overwrite(self._definition.summarise(history), label)
-        self.table.overwrite(self._definition.combine(segments), label)
+    def start(self, history: DataFrame) -> None:
+        """Compute the report from a whole history, unless there is one already."""
+        if not self.table.versions.live():
+            segments = self._segments.overwrite(self._definition.summarise(history), "start")
+            self.table.overwrite(self._definition.combine(segments), "start")
 
     def update(self, changed: DataFrame, sightings: DataFrame, label: str) -> None:
         """Insert, update and delete the variants that some ``changed`` shop months affect.
@@ -53,7 +54,7 @@ class IncrementalReport:
 
     def start(self) -> None:
         """Store the report of the history alone, unless that has been done."""
-        self._report.build(self._history, "start")
+        self._report.start(self._history)
 
     def apply(self, deliveries: DataFrame, batch_id: str) -> None:
         """Take in one batch. A batch that was applied is skipped, and one that was cut short resumes."""

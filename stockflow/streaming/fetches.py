@@ -2,13 +2,14 @@
 
 from abc import abstractmethod
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.extraction.monitoring import (
     RETRY_WAIT_SECONDS,
     fetch_outcomes,
     hourly_health,
+    showings_near,
     shown_links,
     unserved_links,
 )
@@ -82,8 +83,8 @@ class _FetchLogStream(StreamJob):
 
     def _logged_near(self, new: DataFrame, seconds: int = 0) -> DataFrame:
         """The log of the days within ``seconds``, less than a day, of any new fetch."""
-        moments = F.array([_shifted(F.col("fetched_at"), shift) for shift in (-seconds, 0, seconds)])
-        days = new.select(F.explode(F.transform(moments, utc_day))).distinct().collect()
+        moments = (F.timestamp_seconds(F.unix_seconds("fetched_at") + shift) for shift in (-seconds, 0, seconds))
+        days = new.select(F.explode(F.array(*map(utc_day, moments)))).distinct().collect()
         return self._log.read().filter(F.col(DAY).isin([day for (day,) in days]))
 
 
@@ -120,15 +121,8 @@ class RetryQueueStream(_FetchLogStream):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         new = self._log.append(batch, label)
-        reach = new.groupBy("crawl_id").agg(
-            _shifted(F.min("fetched_at"), -RETRY_WAIT_SECONDS).alias("earliest"),
-            _shifted(F.max("fetched_at"), RETRY_WAIT_SECONDS).alias("latest"),
-        )
-        nearby = splittable_join(self._logged_near(new, 2 * RETRY_WAIT_SECONDS), reach, ["crawl_id"])
-        is_in_reach = F.col("fetched_at").between(F.col("earliest"), F.col("latest"))
-        showings = nearby.filter(is_in_reach & (F.size("links") > 0))
+        # A new fetch may serve showings in the slots next to its own, and whether those are
+        # served depends on fetches up to one slot further out.
+        nearby = self._logged_near(new, 3 * RETRY_WAIT_SECONDS)
+        showings = showings_near(nearby, new)
         self.table.upsert(unserved_links(showings, nearby), label, keys=showings)
-
-
-def _shifted(instant: Column, seconds: int) -> Column:
-    return F.timestamp_micros(F.unix_micros(instant) + seconds * 1_000_000)

@@ -1,5 +1,6 @@
 """What the batch jobs leave on disk, also when they are stopped, restarted and run again."""
 
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -135,6 +136,21 @@ def test_an_incremental_report_resumes_after_any_write(spark, tmp_path, stop_at,
         assert rows_of(report, "variant_title", "total_sales", "total_added") == [("Black", 20, 18)]
 
 
+def test_an_incremental_report_is_not_rebuilt_once_its_first_folders_have_expired(spark, tmp_path):
+    base = write_table(tmp_path, "stock_history", numbered(series("2025-01-15", [9, 8])))
+
+    def update(output: str, when: str, qty: int) -> list[tuple]:
+        batch = write_table(tmp_path, "incoming_snapshots", [sighting(when, qty, run_no=1, row_seq=qty)])
+        report = incremental.update_inventory_report(spark, base, batch, str(tmp_path / output), when)
+        return rows_of(report, "total_sales")
+
+    update("kept", "2025-02-01", 2)
+    for table in ("segments", "report"):
+        maintenance.compact_table(spark, str(tmp_path / "kept" / table))
+    shutil.copytree(tmp_path / "kept", tmp_path / "expired", ignore=shutil.ignore_patterns("*-full-start"))
+    assert update("expired", "2025-03-01", 5) == [(7,)]
+
+
 def test_current_stock_counts_a_retried_batch_once(spark, tmp_path):
     batches = {
         "first": sighting("2025-06-02", 5),
