@@ -79,7 +79,10 @@ def nested_variants(parsed: DataFrame) -> DataFrame:
 def changed_product_pages(
     crawls: DataFrame, pages: DataFrame, patterns: BlockPatterns = STOREFRONT
 ) -> DataFrame:
-    """How often each product page's data, as opposed to its markup, changed between crawls."""
+    """How often each product page's data, as opposed to its markup, changed between crawls.
+
+    Only a digest of the data is shuffled, and a page's timeline has one row per crawl of its shop.
+    """
     block_json = F.to_json(page_blocks(page_text(), patterns))
     timeline = Window.partitionBy("shop_id", "url").orderBy("captured_at", "crawl_id")
     return (

@@ -164,6 +164,7 @@ def _files(dice: random.Random) -> list[dict]:
         "a/shop_products_2024-03-10_02-30.csv": content(usual),
         "a b+%20/c=d/shop_products_2024-03-10_02-30.csv": content(usual[::-1], "\n"),
         "a/shop_products_2025-07-01_00-00.csv": content(["Variant_Qty", "product_id", "Zed", "Variant_Title"]).rstrip(),
+        "_old/.10:30 [%5F]/../shop_products_2024-03-10_02-30.csv": content(usual),
         "a/shop_products_2025-07-30_09-00.csv": content(usual),
         "a/shop_products_2025-07-02_00-00.csv": "",
         "a/shop_products_2025-07-03_00-00.csv": ",".join(usual) + "\n\n",

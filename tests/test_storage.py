@@ -1,6 +1,7 @@
 """Stored tables, CSV exports and the scratch space."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql.types import StructType
@@ -101,6 +102,13 @@ def test_scratch_folders_are_shared_and_end_with_their_scope(spark, tmp_path):
         assert lasting.parent == Path(spark.conf.get(CHECKPOINT_SETTING))
 
 
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match=CHECKPOINT_SETTING):
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "test")
+
+
 def test_default_settings_yield_to_the_user_and_leave_no_trace(spark):
     chosen, unset = "spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes"
     with default_settings(spark, {chosen: "77", unset: "1m"}):
