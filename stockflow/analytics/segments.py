@@ -8,7 +8,7 @@ report follows from the segments and the stock changes between them.
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.analytics.reports import (
@@ -16,7 +16,7 @@ from stockflow.analytics.reports import (
     INVENTORY_ATTRIBUTES,
     calendar_columns,
     inventory_columns,
-    sales_by_bucket,
+    sum_into_buckets,
     with_latest,
 )
 from stockflow.functions.aggregates import last_non_null, sums_by_weekday
@@ -30,7 +30,7 @@ SEGMENT = [*VARIANT, MONTH]
 
 @dataclass(frozen=True)
 class SegmentedReport:
-    """How to ``summarise`` sightings into segments and ``combine`` those into a report."""
+    """A report's ``attributes``, how to ``measure`` its segments, and how to ``combine`` them."""
 
     attributes: list[str]
     measure: Callable[[DataFrame], DataFrame]
@@ -77,28 +77,23 @@ def _measure_calendar(history: DataFrame) -> DataFrame:
             F.weekday(F.min("sale_date")).alias("opening_weekday"),
             F.min_by("variant_qty", "sale_date").alias("opening_qty"),
             F.max_by("variant_qty", "sale_date").alias("variant_qty"),
+            F.sum("qty_sold").alias("units"),
             sums_by_weekday("qty_sold", "sale_date").alias("weekday_units"),
         )
     )
 
 
-def _first_in_month(weekday: Column) -> Column:
-    return F.date_add(MONTH, F.pmod(weekday - F.weekday(MONTH), F.lit(7)))
-
-
 def _combine_calendar(segments: DataFrame) -> DataFrame:
-    weekday = F.col("weekday")
-    latest = {name: last_non_null(name, MONTH, over=Window.partitionBy(VARIANT)) for name in CALENDAR_ATTRIBUTES}
-    opening_sales = F.when(weekday == F.col("opening_weekday"), units_sold(F.col("carry_over"))).otherwise(0)
-    # All of a month's Mondays fall in the same two buckets, so its first Monday stands for them.
-    days = (
-        _with_carry_over(segments)
-        .withColumns(latest)
-        .select("*", F.posexplode("weekday_units").alias("weekday", "units"))
-        .filter(F.isnotnull("units"))
-        .withColumns({"sale_date": _first_in_month(weekday), "qty_sold": F.col("units") + opening_sales})
-    )
-    return calendar_columns(sales_by_bucket(days, keep=CALENDAR_ATTRIBUTES))
+    opening_sales = units_sold(F.col("carry_over"))
+    units = {
+        "Weekday": [
+            F.col("weekday_units")[weekday] + F.when(F.col("opening_weekday") == weekday, opening_sales).otherwise(0)
+            for weekday in range(7)
+        ],
+        "Month": [F.when(F.month(MONTH) == month, F.col("units") + opening_sales) for month in range(1, 13)],
+    }
+    latest = [last_non_null(name, MONTH) for name in CALENDAR_ATTRIBUTES]
+    return calendar_columns(sum_into_buckets(_with_carry_over(segments), units, *latest))
 
 
 INVENTORY = SegmentedReport(INVENTORY_ATTRIBUTES, _measure_inventory, _combine_inventory)
