@@ -46,6 +46,16 @@ class Folder:
         system, path = (self / name)._resolve()
         system.createNewFile(path)
 
+    def move_to(self, target: "Folder") -> None:
+        """Give this folder or file a path that nothing has yet."""
+        system, path = self._resolve()
+        _, new_path = target._resolve()
+        if system.exists(new_path):
+            raise FileExistsError(target.path)
+        system.mkdirs(new_path.getParent())
+        if not system.rename(path, new_path):
+            raise OSError(f"Could not move {self.path} to {target.path}.")
+
     def create_temporary(self) -> Callable[[], None]:
         """Create the folder, which must be new, and return the function that removes it.
 
