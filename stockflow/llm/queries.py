@@ -5,7 +5,19 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.llm import chat, exact_duplicates, mixing, nearest, packing, tokens, url_filter, warc
+from stockflow.llm import (
+    chat,
+    exact_duplicates,
+    html_text,
+    mixing,
+    near_duplicates,
+    nearest,
+    packing,
+    tokens,
+    toxicity,
+    url_filter,
+    warc,
+)
 from stockflow.llm.tables import read_corpus
 from stockflow.llm.url_filter import ALLOW, BLOCK
 from stockflow.session import materialize, scratch_folder
@@ -18,6 +30,8 @@ SOURCE_WEIGHTS = (3, 1, 2)
 MIX_VOLUME = 1.5
 MAX_EPOCHS = 2
 
+TOXIC_SCORE = 0.7
+
 EMBEDDING_SCALE = 1024
 QUERY_STRIDE = 100
 
@@ -42,11 +56,27 @@ def mix_documents(docs: DataFrame) -> mixing.Mix:
     return mixing.mix_sources(docs, mixing.cyclic_weights(SOURCE_WEIGHTS), MIX_VOLUME, MAX_EPOCHS)
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The classifier learned from the labelled documents of a data folder that are not held out."""
+    labels = read_corpus(spark, data_dir, "labels").filter(~_held_out())
+    return toxicity.fit_toxicity(read_corpus(spark, data_dir, "documents"), labels)
+
+
+def _held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 4,096 tokens."""
     return pack_documents(read_corpus(spark, data_dir, "documents"))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    texts = html_text.main_text(read_corpus(spark, data_dir, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page as it comes back from deduplicated WARC archives, with revisits resolved."""
     folder = f"{scratch_folder(spark, 'warc')}/archives"
@@ -63,11 +93,24 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its group of documents that share four fifths of their word pairs."""
+    similarity = near_duplicates.Similarity(shingle_words=2)
+    return near_duplicates.near_duplicates(read_corpus(spark, data_dir, "documents"), similarity)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document the training mix takes."""
     return mix_documents(read_corpus(spark, data_dir, "documents")).usage()
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being toxic, with the labelled examples that say so."""
+    scored = toxicity.score_toxicity(read_corpus(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int")
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted.alias("predicted"), "evidence")
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the one that stays of those equal to it but for white space."""
     groups = exact_duplicates.exact_duplicates(read_corpus(spark, data_dir, "documents"))

@@ -34,10 +34,17 @@ def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
 
 def split_words(texts: pa.Array) -> Words:
     """Cut texts at ASCII white space."""
-    return encode_words(pc.ascii_split_whitespace(texts))
+    return _number_words(pc.ascii_split_whitespace(texts))
 
 
-def encode_words(lists: pa.ListArray) -> Words:
+def replace_words(words: Words, replacements: pa.ListArray) -> Words:
+    """Put in place of every word the list of words given for its entry of the vocabulary."""
+    parts = _number_words(replacements)
+    sizes = np.diff(parts.bounds)[words.ids]
+    return Words(parts.vocabulary, parts.ids[ranges(parts.bounds[words.ids], sizes)], bounds_of(sizes)[words.bounds])
+
+
+def _number_words(lists: pa.ListArray) -> Words:
     """Number the distinct strings of the lists, leaving out empty ones."""
     strings = lists.flatten()
     bounds = bounds_of(lists.value_lengths().to_numpy())
