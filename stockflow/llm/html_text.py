@@ -47,13 +47,13 @@ _ENDS = {
 } | dict.fromkeys(_HEADINGS, _HEADINGS)
 
 # The elements, ARIA roles and words in a class or id that mark page furniture.
-_FURNITURE_TAGS = set("aside button dialog footer form header menu nav select textarea".split())
+_FURNITURE_TAGS = set("aside button dialog footer form menu nav select textarea".split())
 _FURNITURE_ROLES = set("alert alertdialog banner complementary contentinfo dialog form menu navigation search".split())
 _FURNITURE_WORDS = set(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
-    "copyright disclaimer foot footer gdpr header masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe "
-    "toolbar topbar widget".split()
+    "ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment comments consent "
+    "cookie cookies copyright disclaimer foot footer gdpr login masthead menu modal nav navbar navigation newsletter "
+    "notice pagination popup promo recommended related replies reply share sharing side sidebar signup social "
+    "sponsor sponsored subscribe toolbar topbar widget".split()
 )
 # A class such as "has-sidebar" or "tag-social" describes the page, not the element.
 _QUALIFIERS = set("category has no tag with without".split())
@@ -66,7 +66,7 @@ _HEADLINE_SHARE = 0.1
 _WRAPPER_SHARE = 0.5
 # The share of the greatest density sum that a part unlike the article's core must have.
 _PART_SHARE = 0.5
-# The share of link text from which a block of several links is a menu.
+# The share of link text from which a block of links is a menu.
 _MENU_SHARE = 2 / 3
 
 
@@ -103,6 +103,7 @@ class Node:
     place: int = 0
     classes: str = ""
     furniture: bool = False
+    is_header: bool = False
     content: "list[Node | str]" = field(default_factory=list)
     tags: int = 0
     link_tags: int = 0
@@ -146,14 +147,17 @@ class _TreeBuilder(HTMLParser):
         self.open_blocks = ["body"]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in ("html", "head", "body"):
+        named = {name: value or "" for name, value in attrs}
+        if tag in ("html", "head", "body") or tag == "a" and "href" not in named:
             return
         while tag in _BLOCKS and (self.open_blocks[-1] == "p" or self.open_blocks[-1] in _ENDS.get(tag, ())):
             self.handle_endtag(self.open_blocks[-1])
         if tag == "a":
             self.handle_endtag("a")
-        named = {name: value or "" for name, value in attrs}
-        node = Node(tag, self.current, len(self.nodes), named.get("class", ""), _is_furniture(tag, named))
+        words = set() if tag in _HEADINGS or self.open_tags["pre"] else _name_words(named)
+        # By the standard, an article within an article is a comment on it.
+        furniture = _is_furniture(tag, named, words) or tag == "article" and self.open_tags[tag] > 0
+        node = Node(tag, self.current, len(self.nodes), named.get("class", ""), furniture, "header" in {tag, *words})
         self.nodes.append(node)
         self.current.content.append(node)
         if tag not in _VOID:
@@ -179,13 +183,16 @@ class _TreeBuilder(HTMLParser):
         return self.parse_bogus_comment(start, report)
 
 
-def _is_furniture(tag: str, attributes: dict[str, str]) -> bool:
-    if tag in _FURNITURE_TAGS or attributes.get("role") in _FURNITURE_ROLES or "hidden" in attributes:
-        return True
+def _name_words(attributes: dict[str, str]) -> set[str]:
     names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
-    words = [set(map(str.lower, _NAME_WORD.findall(name))) for name in names]
-    named = tag not in _HEADINGS and any(name & _FURNITURE_WORDS and not name & _QUALIFIERS for name in words)
-    return named or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+    by_name = (set(map(str.lower, _NAME_WORD.findall(name))) for name in names)
+    return {word for words in by_name if not words & _QUALIFIERS for word in words}
+
+
+def _is_furniture(tag: str, attributes: dict[str, str], words: set[str]) -> bool:
+    is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
+    is_named = tag in _FURNITURE_TAGS or attributes.get("role") in _FURNITURE_ROLES or words & _FURNITURE_WORDS
+    return bool(is_hidden or is_named)
 
 
 def parse_nodes(html: str) -> list[Node]:
@@ -195,23 +202,32 @@ def parse_nodes(html: str) -> list[Node]:
     # A tag or comment that the end of the page cuts off is no text.
     if not _MARKUP_START.match(builder.rawdata):
         builder.close()
-    _acquit_wrappers(builder.nodes)
+    _judge_by_context(builder.nodes)
     return builder.nodes
 
 
-def _acquit_wrappers(nodes: list[Node]) -> None:
-    """A form or "sidebar-layout" around the headline and most prose is no furniture, nor is an article's header."""
-    prose, has_headline, in_article = [0] * len(nodes), [False] * len(nodes), [False] * len(nodes)
+def _judge_by_context(nodes: list[Node]) -> None:
+    """Settle what a name alone cannot.
+
+    A form or "sidebar-layout" around the headline and most of the prose is no furniture. A header is
+    furniture unless it heads an article, or holds a headline without links below the top level.
+    """
+    prose, holds = [0] * len(nodes), [{node.tag} & {"a", "main", *_HEADINGS} for node in nodes]
     for node in reversed(nodes):
         prose[node.place] = 0 if node.tag == "a" or node.tag in _HEADINGS else prose[node.place] + node.own_chars
-        has_headline[node.place] |= node.tag in ("h1", "main")
         if node.parent:
             prose[node.parent.place] += prose[node.place]
-            has_headline[node.parent.place] |= has_headline[node.place]
+            holds[node.parent.place] |= holds[node.place]
+    in_article = [False] * len(nodes)
     for node in nodes[1:]:
-        in_article[node.place] = node.tag in ("article", "main") or in_article[node.parent.place]
-        if has_headline[node.place] and (in_article[node.place] or prose[node.place] > _WRAPPER_SHARE * prose[0]):
+        held, is_article = holds[node.place], node.tag in ("article", "main")
+        in_article[node.place] = is_article or in_article[node.parent.place]
+        if held & {"h1", "main"} and (is_article or prose[node.place] > _WRAPPER_SHARE * prose[0]):
             node.furniture = False
+        elif node.is_header and in_article[node.place]:
+            node.furniture |= not held & _HEADINGS
+        elif node.is_header:
+            node.furniture |= "h1" not in held or "a" in held or node.parent is nodes[0]
 
 
 def composite_density(chars: int, tags: int, link_chars: int, link_tags: int, page_link_share: float) -> float:
@@ -256,24 +272,24 @@ def _select(nodes: list[Node]) -> set[Node]:
         core = scope = article
     threshold = min(node.density for node in scope.peak.path())
 
+    around = set(core.path()) - {nodes[0]}
     chosen, candidates = {core, headline or core}, [scope]
     while candidates:
         node = candidates.pop()
-        continues = node.parent is core.parent and (
-            node.tag in _TEXT_BLOCKS and node.parent.tag != "body"
-            or (node.tag, node.classes) == (core.tag, core.classes) and (core.classes or core.tag == "section")
-        )
-        if continues or node.density >= threshold and node.peak is node and _rivals(node, scope.peak):
+        is_dense = node.density >= threshold
+        rivals = node.peak is node and node.density_sum >= _PART_SHARE * scope.peak.density_sum
+        leads = headline and node.parent in around and headline.place < node.place < core.place - node.tags
+        # Short paragraphs are never dense, so those that stand with the core, or are built like it, are exempt.
+        is_alike = (node.parent, node.tag, node.classes) == (core.parent, core.tag, core.classes)
+        is_part = is_alike and (node.classes or node.tag == "section")
+        continues = is_part or node.parent in around and node.tag in _TEXT_BLOCKS
+        if (continues or is_dense and (rivals or leads)) and not _is_menu(node):
             chosen.add(node)
-        elif node.density >= threshold:
+        elif is_dense:
             candidates.extend(node.children)
     return chosen
 
 
-def _rivals(node: Node, peak: Node) -> bool:
-    return node.density_sum >= _PART_SHARE * peak.density_sum
-
-
 def _headline_and_scope(nodes: list[Node]) -> tuple[Node | None, Node]:
     """The page's headline and the smallest subtree in which prose follows it; without one, the body."""
     headline, place = None, 0
@@ -308,5 +324,5 @@ def _blocks(body: Node, chosen: set[Node]) -> Iterator[str]:
 
 def _is_menu(node: Node) -> bool:
     linked = node.link_chars - sum(child.chars for child in node.children if child.furniture)
-    is_list = node.tag in _BLOCKS and node.tag != "p" and node.link_tags > 1
+    is_list = node.tag in _BLOCKS - {"p"} and node.link_tags > (0 if node.tag == "div" else 1)
     return is_list and linked >= _MENU_SHARE * (linked + node.prose)

@@ -22,7 +22,12 @@ LAYOUTS = {
     "<h1>{title}</h1>{first}{menu}{rest}</div><div class=k5>{comments}</div></div><div class=k6>{note}{menu}</div>",
     "split": "<div>{menu}</div><div><h1>{title}</h1><div class=part>{first}</div><div><a href=#>{note}</a></div>"
     "<div class=part>{rest}</div></div><div>{menu}</div>",
-    "table": "<form><table><tr><td>{menu}<td><h1>{title}</h1>{first}{rest}<td>{menu}<tr><td>{short} {menu}</table></form>",
+    "table": "<form><table><tr><td>{menu}<td><h1>{title}</h1>{first}{rest}<td>{menu}"
+    "<tr><td>{short} {menu}</table></form>",
+    "lead": "<header><h1>{short}</h1></header>{menu}<div><div class=post-header><h1>{title}</h1></div>{first}"
+    "<div><a href=#>{note}</a></div><div class=text><a name=top>{rest}</div></div><div class=site-footer>{note}</div>",
+    "nested": "{menu}<article class=comments-open><h1>{title}</h1><section>{first}</section><section>{rest}</section>"
+    "<aside><h1>{short}</h1>{note}</aside><article>{comments}</article></article>",
     "untitled": "<div>{menu}</div><div><div><h2>{title}</h2>{first}{rest}</div><div>{short}{menu}</div></div>",
 }
 
@@ -30,7 +35,8 @@ LAYOUTS = {
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_is_found_in_many_layouts(layout):
     def is_exact(chance: random.Random) -> bool:
-        title, blocks = prose(chance, 6), [prose(chance, chance.choice([3, 30, 60, 120])) for _ in range(chance.randint(3, 9))]
+        title = prose(chance, 6)
+        blocks = [prose(chance, chance.choice([3, 30, 60, 120])) for _ in range(chance.randint(3, 9))]
         marked = ["<p><em>{}</em> <a href=#>{}</a>\n {}</p>".format(*block.split(" ", 2)) for block in blocks]
         comment = "<div><a href=#>{}</a><p>{}</p><a href=#>reply</a></div>"
         page = LAYOUTS[layout].format(
@@ -50,8 +56,14 @@ def test_the_article_is_found_in_many_layouts(layout):
 @pytest.mark.parametrize(
     "html, text",
     [
-        ("<title>t</title><script>a='</p>'</script><style>p{}</style><p>a&amp;b &#233;&#x41;&nbsp;<!-- c -->d", "a&b éA d"),
-        ("<article><h1>T</h1><p><b>bold<br><p>un<i>bro</i>ken\n\t text<ul><li>one<li>two</ul>tail", "T\nbold\nunbroken text\none\ntwo\ntail"),
+        (
+            "<title>t</title><script>a='</p>'</script><style>p{}</style><p>a&amp;b &#233;&#x41;&nbsp;<!-- c -->d",
+            "a&b éA d",
+        ),
+        (
+            "<article><h1>T</h1><p><b>bold<br><p>un<i>bro</i>ken\n\t text<ul><li>one<li>two</ul>tail",
+            "T\nbold\nunbroken text\none\ntwo\ntail",
+        ),
         ("<div class=ad>A much longer advert than the article.</div><article><p>Hi.</article>", "Hi."),
         ("<div><p>seen</p><p hidden>no</p><p style='display: none'>no</p></div>", "seen"),
         ("<nav><a href=/>only</a> a menu</nav>", ""),
@@ -66,12 +78,16 @@ def test_blocks_references_and_broken_markup(html, text):
 def test_links_lower_the_density_and_the_greatest_sum_marks_the_article():
     assert composite_density(100, 4, 0, 0, 0.2) > composite_density(100, 4, 50, 2, 0.2) > 0
     assert composite_density(100, 4, 100, 4, 0.2) == 0
-    nodes = parse_nodes(f"<div>{'<a>some link text</a>' * 30}</div><section>{'<p>some plain text</p>' * 3}</section>")
+    nodes = parse_nodes(f"<div>{'<a href>some link text</a>' * 30}</div><section>{'<p>some plain text</p>' * 3}</section>")
     measure_densities(nodes)
     assert nodes[0].peak.tag == "section"
 
 
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <a> <li> <td> <h1> <article> <nav> <![ <!-- & &#9999999; x <".split())))
+@given(
+    st.lists(
+        st.sampled_from("<p> </p> <div> </div> <a/href> <header> <li> <td> <h1> <article> <nav> <![ <!-- & &#9999999; x <".split())
+    )
+)
 def test_no_markup_raises(pieces):
     assert "\n\n" not in extract_article("".join(pieces))
 
