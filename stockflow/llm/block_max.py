@@ -63,5 +63,6 @@ class BlockMaxIndex:
         postings = ranges(self.starts[cells], sizes)
         block, term = np.divmod(np.arange(len(cells)), len(terms))
         places = np.repeat(block * self.block_entries, sizes) + self.places[postings]
-        sums = np.bincount(places, np.repeat(weights[term], sizes) * self.weights[postings], len(blocks) * self.block_entries)
+        products = np.repeat(weights[term], sizes) * self.weights[postings]
+        sums = np.bincount(places, products, len(blocks) * self.block_entries)
         return sums.round(_DIGITS).reshape(len(blocks), -1)

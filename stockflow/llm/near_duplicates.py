@@ -107,7 +107,7 @@ def _identity() -> Column:
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's ``doc_id, digest, n_shingles, component_id``. A ``node`` is a distinct text."""
     texts = spread(docs.select("doc_id", "text")).select(_identity(), "text")
-    rows = materialize(texts.select("identity", _sketch("text", similarity).alias("sketch")).select("identity", "sketch.*"))
+    rows = materialize(texts.withColumn("sketch", _sketch("text", similarity)).select("identity", "sketch.*"))
     first_copy = [F.min(name).alias(name) for name in rows.columns]
     distinct = rows.filter(F.col("n_shingles") > 0).groupBy("identity.digest").agg(*first_copy).drop("digest")
     nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
@@ -144,7 +144,8 @@ def _bucket_followers(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """``bucket, band, node, head`` for all members of a bucket but its head, which is the least."""
     band, rows = F.col("band"), similarity.band_rows
     bands = nodes.withColumn("band", F.explode(F.lit(np.arange(similarity.bands, dtype=np.int32))))
-    banded = bands.select(F.xxhash64(band, F.substring("signature", band * rows + 1, rows)).alias("bucket"), band, "node")
+    bucket = F.xxhash64(band, F.substring("signature", band * rows + 1, rows))
+    banded = bands.select(bucket.alias("bucket"), band, "node")
     counted = banded.groupBy("bucket").agg(F.min("node").alias("head"), F.max("node").alias("last"))
     heads = counted.filter(F.col("head") != F.col("last")).drop("last")
     return splittable_join(banded, heads, ["bucket"]).filter(F.col("node") != F.col("head"))

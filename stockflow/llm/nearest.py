@@ -169,7 +169,8 @@ def _group_bounds(queries: DataFrame, pivots: np.ndarray, summaries: _Summaries,
             sure = np.partition(floors, -depth, axis=1)[:, [-depth]] - slack
             least = np.minimum(least, np.where(summaries.longest >= sure, sure - along, np.inf).min(axis=0))
         cells = np.flatnonzero(least <= summaries.radius)
-        return pa.table({"group": pa.repeat(group["group"][0], len(cells)), "cell": cells, "least_distance": least[cells]})
+        number = pa.repeat(group["group"][0], len(cells))
+        return pa.table({"group": number, "cell": cells, "least_distance": least[cells]})
 
     groups = deal(queries.select("group", "vector"), "group").groupBy("group")
     return groups.applyInArrow(bound, "group long, cell long, least_distance double")

@@ -217,12 +217,12 @@ def _calibrate(model: ToxicityModel, entries: DataFrame) -> ToxicityModel:
     def leave_one_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             votes = [
-                {"vote": model.ballot((row["terms"], row["counts"]), (row["entry"], label))[0], "label": label, "n": n}
+                (model.ballot((row["terms"], row["counts"]), without=(row["entry"], label))[0], label, n)
                 for row in batch.to_pylist()
                 for label, n in enumerate([row["examples"] - row["toxic"], row["toxic"]])
                 if n
             ]
-            yield pa.RecordBatch.from_pylist(votes, pa.schema({"vote": pa.float64(), "label": pa.int64(), "n": pa.int64()}))
+            yield pa.record_batch(list(zip(*votes)), ["vote", "label", "n"])
 
     votes = spread(entries).mapInArrow(leave_one_out, "vote double, label long, n long")
     tallies = votes.groupBy(F.round("vote", _VOTE_DIGITS), "label").sum("n").collect()

@@ -15,12 +15,15 @@ def rendered(spark, turns: list[tuple], *settings) -> dict[tuple, tuple[str, lis
     views = defaultdict(lambda: ("", []))
     for row in rotate_perspectives(table.repartition(3), *settings).orderBy("first_turn", "lane").collect():
         text, masked = views[row.conv_id, row.speaker]
-        views[row.conv_id, row.speaker] = text + row.text, masked + [row.text[start:end] for start, end in row.loss_spans]
+        spans = [row.text[start:end] for start, end in row.loss_spans]
+        views[row.conv_id, row.speaker] = text + row.text, masked + spans
     return dict(views)
 
 
 def test_each_participant_becomes_the_assistant_once(spark):
-    turns = [(1, 3, "cy", "😀?"), (1, 0, "system", "Be brief."), (1, 1, "al", "Hi"), (1, 2, "bo", "Yo"), (1, 4, "al", "Bye")]
+    turns = [
+        (1, 3, "cy", "😀?"), (1, 0, "system", "Be brief."), (1, 1, "al", "Hi"), (1, 2, "bo", "Yo"), (1, 4, "al", "Bye")
+    ]
     assert rendered(spark, turns, SHORT) == {
         (1, "al"): ("S:Be brief.$|A:Hi$|bo:Yo$|cy:😀?$|A:Bye$|", ["Hi$", "Bye$"]),
         (1, "bo"): ("S:Be brief.$|al:Hi$|A:Yo$|cy:😀?$|al:Bye$|", ["Yo$"]),

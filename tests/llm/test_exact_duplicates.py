@@ -39,7 +39,9 @@ def test_groups_follow_the_content_whatever_the_digest(spark, digest):
 
 def test_the_digest_is_that_of_the_text_without_white_space(spark):
     result = exact_duplicates(documents(spark, [(1, " é\nb "), (2, None)]))
-    assert rows_of(result, "doc_id", "digest") == [(1, hashlib.sha256("éb".encode()).digest()), (2, hashlib.sha256().digest())]
+    assert rows_of(result, "doc_id", "digest") == [
+        (1, hashlib.sha256("éb".encode()).digest()), (2, hashlib.sha256().digest())
+    ]
 
 
 def test_an_empty_table_gives_no_rows(spark):

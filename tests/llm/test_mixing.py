@@ -23,7 +23,8 @@ def corpus() -> list[tuple]:
 def resharing(sizes: dict, weights: dict, total: float) -> dict:
     full = set()
     while True:
-        left, open_weight = total - sum(2 * sizes[name] for name in full), sum(weights[name] for name in sizes.keys() - full)
+        left = total - sum(2 * sizes[name] for name in full)
+        open_weight = sum(weights[name] for name in sizes.keys() - full)
         targets = {name: 2 * sizes[name] if name in full else left * weights[name] / open_weight for name in sizes}
         if not (over := {name for name in sizes if targets[name] > 2 * sizes[name]}):
             return targets

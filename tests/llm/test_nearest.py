@@ -19,7 +19,11 @@ def brute_force(queries: list[tuple], data: list[tuple], k: int, skip_own: bool)
     queries, data = ([row for row in rows if None not in row and None not in row[1]] for rows in (queries, data))
     found = Counter()
     for query_id, query in queries:
-        scores = [(-sum(map(int.__mul__, query, other)), vec_id) for vec_id, other in data if not skip_own or vec_id != query_id]
+        scores = [
+            (-sum(map(int.__mul__, query, other)), vec_id)
+            for vec_id, other in data
+            if not skip_own or vec_id != query_id
+        ]
         found.update((query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(sorted(scores)[:k], 1))
     return found
 

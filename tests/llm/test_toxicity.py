@@ -49,7 +49,9 @@ def test_block_max_search_is_exact_and_skips_blocks(monkeypatch):
     vectors = [(np.flatnonzero(row), row[row > 0]) for row in dense]
     index, scored = BlockMaxIndex(vectors, 40, block_entries=8), []
     score_blocks = index._score_blocks
-    monkeypatch.setattr(index, "_score_blocks", lambda query, blocks: scored.extend(blocks) or score_blocks(query, blocks))
+    monkeypatch.setattr(
+        index, "_score_blocks", lambda query, blocks: scored.extend(blocks) or score_blocks(query, blocks)
+    )
 
     for query in range(0, 3000, 10):
         products = (dense @ dense[query]).round(12)
@@ -91,7 +93,9 @@ def test_odd_rows_are_scored_and_only_toxic_ones_dropped(spark, model):
 
 def test_the_model_keeps_its_bounds(spark):
     labels = labels_of(spark, [(doc_id, toxic) for doc_id, _, toxic in ROWS])
-    small = fit_toxicity(documents(spark, [row[:2] for row in ROWS]), labels, Settings(max_terms=3, max_examples=300, max_postings=20))
+    small = fit_toxicity(
+        documents(spark, [row[:2] for row in ROWS]), labels, Settings(max_terms=3, max_examples=300, max_postings=20)
+    )
     assert len(small.terms) == 3 and 0 < small.examples.sum() <= 300 and len(small.index.weights) <= 20
 
 

@@ -23,7 +23,9 @@ RULES = [
     (None, "test", "/fr/"),
     *[("block", f"site{number}.example", "/") for number in range(600)],
 ]
-HOSTS = ["test", "shop.test", "WWW.Shop.TEST", "m.shop.test", "myshop.test", "shop.test:80", "É.invalid", "", "site7.example"]
+HOSTS = [
+    "test", "shop.test", "WWW.Shop.TEST", "m.shop.test", "myshop.test", "shop.test:80", "É.invalid", "", "site7.example"
+]
 PATHS = ["", "/", "/en", "/en/", "/EN/", "/en/abc", "/fr/?/en/", "?x=/en/", "#/en/", "/en/a\nb#c"]
 URLS = [None, "", "shop.test/en/", "a://b://shop.test/en/", f"x://{'a.' * 20_000}shop.test{'/en' * 20_000}"]
 URLS += [f"https://{host}{path}" for host, path in product(HOSTS, PATHS)]

@@ -38,7 +38,9 @@ def test_every_payload_comes_back_although_copies_are_stored_once(spark, tmp_pat
         expected[page_id, "response" if original == page_id else "revisit", original, payload] += 1
     found = resolved.selectExpr("page_id", "record_type", "original.page_id AS original_id", "original.payload")
     assert Counter(rows_of(found)) == expected
-    assert rows_of(records.filter("record_type = 'revisit'").select("payload", "captured_at").distinct()) == [(b"", WHEN)]
+    assert rows_of(
+        records.filter("record_type = 'revisit'").select("payload", "captured_at").distinct()
+    ) == [(b"", WHEN)]
 
 
 def test_files_follow_the_standard(spark, tmp_path):
