@@ -14,25 +14,28 @@ class BlockPatterns:
 
     Override some of them for a shop with another theme. In all of them character classes are
     Unicode-wide and only a line feed ends a line.
+
+    They take linear time on damaged pages too. Where the nearest occurrence of a key leads to no
+    match, no later one can, so each search is atomic. For the same reason ``block`` and ``variant``
+    give up by taking the rest of the text, in a match that lacks its first or second group and is ignored.
     """
 
-    block: str = r"(?s)aco_allProducts\.set\(`([^`]+)`\s*,\s*(\{.*?\})\);"
-    product_id: str = r"""\n\s*id\s*:\s*["'](\d{8,})["']"""
-    title: str = r"title\s*:\s*`(.*?)`[\s\S]*?variants\s*:"
+    block: str = r"(?s)aco_allProducts\.set\(`([^`]+)`\s*,\s*(?:(\{.*?\})\);|\{.*+)"
+    product_id: str = r"""\n[^\S\n]*id\s*:\s*["'](\d{8,})["']"""
+    title: str = r"(?s)\A(?>.*?title\s*:\s*`([^`\n]*)`).*?variants\s*:"
     available: str = r"availableForSale\s*:\s*(true|false)"
     price_range: str = (
         r"priceRange\s*:\s*\{\s*maxVariantPrice\s*:\s*\{\s*amount\s*:\s*`?([\d.,]+)`?\s*\},"
         r"\s*minVariantPrice\s*:\s*\{\s*amount\s*:\s*`?([\d.,]+)"
     )
     published_at: str = r"publishedAt\s*:\s*`(.*?)`"
-    tags: str = r"tags\s*:\s*\[([^\]]*)\]"
-    # Each search for the next field is atomic. If its nearest occurrence leads to no match, neither
-    # does a later one, and trying them all takes polynomial time on a damaged block.
+    tags: str = r"(?s)\A(?>.*?tags\s*:\s*\[)([^\]]*+)\]"
     variant: str = (
-        r"(?s)\{\s*availableForSale\s*:\s*(true|false)"
+        r"(?s)\{\s*availableForSale\s*:\s*(?:(true|false)"
         r"(?>.*?quantityAvailable\s*:\s*(-?\d+))"
         r"(?>.*?price\s*:\s*\{\s*amount\s*:\s*`?([\d.,]+)`,\s*currencyCode\s*:\s*`?(\w+)`)"
         r"(?>.*?title\s*:\s*`)(.*?)`"
+        r"|(?:true|false).*+)"
     )
 
 
@@ -40,28 +43,44 @@ STOREFRONT = BlockPatterns()
 
 _FLAGS = "(?Ud)"
 
+# Two Unicode noncharacters, which mark the matches in a text and the groups in a match.
+_MATCH_MARK, _GROUP_MARK = "\ufdd0", "\ufdd1"
+
+
+def _find_all(text: Column, pattern: str, groups: int) -> Column:
+    """The matches, each as an array that starts with its groups.
+
+    Spark extracts one group per search. Marking all groups in place takes a single search, and is
+    done unless the text holds a mark of its own.
+    """
+    numbers = range(1, groups + 1)
+    template = _MATCH_MARK + "".join(f"${number}{_GROUP_MARK}" for number in numbers)
+    marked = F.split(F.regexp_replace(text, _FLAGS + pattern, template), _MATCH_MARK)
+    at_once = F.transform(F.filter(marked, lambda _, index: index > 0), lambda match: F.split(match, _GROUP_MARK))
+
+    by_group = F.arrays_zip(*[F.regexp_extract_all(text, F.lit(_FLAGS + pattern), n).alias(str(n)) for n in numbers])
+    one_by_one = F.transform(by_group, lambda match: F.array(*[match[str(number)] for number in numbers]))
+    return F.when(text.contains(_MATCH_MARK) | text.contains(_GROUP_MARK), one_by_one).otherwise(at_once)
 
-def _find_all(text: Column, pattern: str, group: int = 1) -> Column:
-    return F.regexp_extract_all(text, F.lit(_FLAGS + pattern), group)
+
+def _complete_matches(text: Column, pattern: str, groups: int) -> Column:
+    return F.filter(_find_all(text, pattern, groups), lambda match: (match[0] != "") & (match[1] != ""))
 
 
 def _find_first(text: Column, pattern: str, group: int = 1) -> Column:
-    """Unlike ``regexp_extract`` alone, this tells no match (null) from an empty one."""
-    return F.when(text.rlike(_FLAGS + pattern), F.regexp_extract(text, _FLAGS + pattern, group))
+    """Unlike ``regexp_extract``, this tells no match (null) from an empty one. The first match takes the rest."""
+    return F.get(F.regexp_extract_all(text, F.lit(f"{_FLAGS}(?:{pattern})(?s:.*+)"), group), 0)
 
 
 def has_block(html: Column, patterns: BlockPatterns = STOREFRONT) -> Column:
     """Whether a page holds any block. Never null."""
-    return F.coalesce(html.rlike(_FLAGS + patterns.block), F.lit(False))
+    return F.coalesce(F.regexp_extract(html, _FLAGS + patterns.block, 2) != "", F.lit(False))
 
 
 def page_blocks(html: Column, patterns: BlockPatterns = STOREFRONT) -> Column:
     """A page's blocks in order, each a ``product_handle`` and the verbatim ``block``."""
-    text = F.coalesce(html, F.lit(""))
-    return F.arrays_zip(
-        _find_all(text, patterns.block, 1).alias("product_handle"),
-        _find_all(text, patterns.block, 2).alias("block"),
-    )
+    matches = _complete_matches(F.coalesce(html, F.lit("")), patterns.block, 2)
+    return F.transform(matches, lambda groups: F.struct(groups[0].alias("product_handle"), groups[1].alias("block")))
 
 
 def block_fields(block: Column, patterns: BlockPatterns = STOREFRONT) -> list[Column]:
@@ -85,14 +104,13 @@ def block_variants(block: Column, patterns: BlockPatterns = STOREFRONT) -> Colum
     Nesting is ignored. If a block opens with the product's own availability, the first variant
     takes that flag, and a variant without a numeric quantity is lost and lends its flag to the next.
     """
-    found = F.arrays_zip(*[_find_all(block, patterns.variant, group).alias(str(group)) for group in range(1, 6)])
     return F.transform(
-        found,
+        _complete_matches(block, patterns.variant, 5),
         lambda groups: F.struct(
-            groups["1"].alias("variant_available"),
-            groups["2"].alias("variant_qty"),
-            remove_commas(groups["3"]).alias("variant_price"),
-            groups["4"].alias("variant_currency"),
-            groups["5"].alias("variant_title"),
+            groups[0].alias("variant_available"),
+            groups[1].alias("variant_qty"),
+            remove_commas(groups[2]).alias("variant_price"),
+            groups[3].alias("variant_currency"),
+            groups[4].alias("variant_title"),
         ),
     )

@@ -3,6 +3,9 @@
 import csv
 import io
 import math
+import random
+import re
+import time
 from datetime import date
 
 import pytest
@@ -156,6 +159,51 @@ def test_a_block_whose_variants_all_lack_titles_is_given_up_quickly(spark):
     assert evaluate(spark, blocks.block_variants, [damaged]) == [[]]
 
 
+@pytest.mark.parametrize(
+    "page, variants",
+    [
+        (block("bag", *[variant("x", 1)] * 2000).replace("title: `Day bag `,", "").replace("\n", " "), 2000),
+        (block("bag", *[variant("x", 1).replace("title", "name")] * 20_000), 0),
+        (block("bag", "tags: [" * 100_000 + "\n" * 200_000).replace("]", ""), 0),
+        (block("bag").removesuffix("});</script>") * 20_000, 0),
+    ],
+    ids=["no product title", "no variant titles", "open tags and blank lines", "blocks cut off"],
+)
+def test_damaged_pages_take_linear_time(spark, page, variants):
+    def read(found):
+        return F.struct(*blocks.block_fields(found["block"]), F.size(blocks.block_variants(found["block"])).alias("n"))
+
+    started = time.perf_counter()
+    [products] = evaluate(spark, lambda html: F.transform(blocks.page_blocks(html), read), [page])
+    assert sum(product["n"] for product in products) == variants
+    assert time.perf_counter() - started < 10
+
+
+@pytest.mark.parametrize(
+    "field, plain, pieces",
+    [
+        ("title", r"title\s*:\s*`(.*?)`[\s\S]*?variants\s*:", ["title:", "title: `", "`", "variants :"]),
+        ("tags", r"tags\s*:\s*\[([^\]]*)\]", ["tags:", "tags: [", "[", "]"]),
+        ("product_id", r"""\n\s*id\s*:\s*["'](\d{8,})["']""", ["id: '12345678'", "id:\n'87654321\"", "id:", "\r"]),
+    ],
+)
+def test_linear_patterns_find_what_the_plain_ones_do(spark, field, plain, pieces):
+    dice = random.Random(0)
+    texts = ["".join(dice.choices([*pieces, "\n", " ", "x"], k=dice.randrange(14))) for _ in range(20_000)]
+    found = evaluate(spark, lambda block: blocks._find_first(block, getattr(blocks.STOREFRONT, field)), texts)
+    assert found == [match and match[1] for match in map(re.compile(plain).search, texts)]
+
+
+def test_blocks_are_found_alike_in_text_that_holds_noncharacters(spark):
+    dice, plain = random.Random(0), r"(?s)aco_allProducts\.set\(`([^`]+)`\s*,\s*(\{.*?\})\);"
+    pieces = ["aco_allProducts.set(`h`, {", "aco_allProducts.set(`", "`,{", "});", "$1\\", "x\n"] * 4
+    pieces += ["\ufdd0", "\ufdd1"]
+    pages = ["".join(dice.choices(pieces, k=10)) for _ in range(5000)]
+    found = [[tuple(one.values()) for one in page] for page in evaluate(spark, blocks.page_blocks, pages)]
+    assert found == [re.findall(plain, page) for page in pages]
+    assert evaluate(spark, blocks.has_block, pages) == list(map(bool, found))
+
+
 @pytest.mark.parametrize(
     ("html", "cards"),
     [
