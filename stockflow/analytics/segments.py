@@ -1,14 +1,14 @@
 """Both reports in a form that can be kept current piece by piece.
 
 A *segment* sums up one variant's series within one calendar month, together with its stock at both
-ends. Whatever changes in a month, only that month's segments need rebuilding from sightings; the
-report follows from the segments and the stock changes between them.
+ends. Later stretches of the series are spliced onto it without its sightings being read again, and
+the report follows from the segments and the stock changes between them.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.analytics.reports import (
@@ -21,7 +21,7 @@ from stockflow.analytics.reports import (
 )
 from stockflow.functions.aggregates import last_non_null, sums_by_weekday
 from stockflow.functions.stock import units_added, units_sold
-from stockflow.operators.series import daily_sales, in_order, movement_totals
+from stockflow.operators.series import daily_sales, in_order, movements
 from stockflow.operators.snapshots import with_month
 from stockflow.schemas import CAPTURED, MONTH, VARIANT
 
@@ -30,10 +30,14 @@ SEGMENT = [*VARIANT, MONTH]
 
 @dataclass(frozen=True)
 class SegmentedReport:
-    """A report's ``attributes``, how to ``measure`` its segments, and how to ``combine`` them."""
+    """A report's ``attributes``, and how to ``measure`` stretches, ``splice`` them into segments and ``combine`` those.
+
+    Stretches can be spliced if their spans from ``first_seen`` to ``last_seen`` do not meet.
+    """
 
     attributes: list[str]
     measure: Callable[[DataFrame], DataFrame]
+    splice: Callable[[DataFrame], DataFrame]
     combine: Callable[[DataFrame], DataFrame]
 
     @property
@@ -47,54 +51,75 @@ class SegmentedReport:
         return with_latest(self.measure(dated), dated, self.attributes, SEGMENT)
 
 
-def _with_carry_over(segments: DataFrame) -> DataFrame:
-    """Add the change in stock from the end of the previous segment to the start of this one."""
-    return segments.withColumn("carry_over", F.col("opening_qty") - F.lag("variant_qty").over(in_order(MONTH)))
+def _with_carry_over(stretches: DataFrame, key: list[str]) -> DataFrame:
+    """Add the change in stock from the end of the key's previous stretch to the start of this one."""
+    previous_qty = F.lag("variant_qty").over(in_order("first_seen", key))
+    return stretches.withColumn("carry_over", F.col("opening_qty") - previous_qty)
+
+
+def _ends(first: str, last: str, opening_qty: str) -> list[Column]:
+    return [
+        F.min(first).alias("first_seen"),
+        F.max(last).alias("last_seen"),
+        F.min_by(opening_qty, first).alias("opening_qty"),
+        F.max_by("variant_qty", last).alias("variant_qty"),
+    ]
+
+
+def _spliced(attributes: list[str]) -> list[Column]:
+    return _ends("first_seen", "last_seen", "opening_qty") + [last_non_null(name, "last_seen") for name in attributes]
 
 
 def _measure_inventory(history: DataFrame) -> DataFrame:
-    return movement_totals(history, key=SEGMENT)
+    totals = F.sum("units_sold").alias("total_sales"), F.sum("units_added").alias("total_added")
+    return movements(history, key=SEGMENT).groupBy(SEGMENT).agg(*totals, *_ends(CAPTURED, CAPTURED, "variant_qty"))
 
 
-def _combine_inventory(segments: DataFrame) -> DataFrame:
+def _splice_inventory(stretches: DataFrame, key: list[str] = SEGMENT) -> DataFrame:
     carry_over = F.col("carry_over")
-    return inventory_columns(
-        _with_carry_over(segments)
-        .groupBy(VARIANT)
+    return (
+        _with_carry_over(stretches, key)
+        .groupBy(key)
         .agg(
             F.sum(F.col("total_sales") + units_sold(carry_over)).alias("total_sales"),
             F.sum(F.col("total_added") + units_added(carry_over)).alias("total_added"),
-            *[last_non_null(name, MONTH) for name in ("variant_qty", *INVENTORY_ATTRIBUTES)],
+            *_spliced(INVENTORY_ATTRIBUTES),
         )
     )
 
 
+def _combine_inventory(segments: DataFrame) -> DataFrame:
+    return inventory_columns(_splice_inventory(segments, VARIANT))
+
+
 def _measure_calendar(history: DataFrame) -> DataFrame:
-    return (
-        daily_sales(history, key=SEGMENT)
-        .groupBy(SEGMENT)
-        .agg(
-            F.weekday(F.min("sale_date")).alias("opening_weekday"),
-            F.min_by("variant_qty", "sale_date").alias("opening_qty"),
-            F.max_by("variant_qty", "sale_date").alias("variant_qty"),
-            F.sum("qty_sold").alias("units"),
-            sums_by_weekday("qty_sold", "sale_date").alias("weekday_units"),
-        )
-    )
+    units = F.sum("qty_sold").alias("units"), sums_by_weekday("qty_sold", "sale_date").alias("weekday_units")
+    days = daily_sales(history, key=SEGMENT)
+    return days.groupBy(SEGMENT).agg(*units, *_ends("sale_date", "sale_date", "variant_qty"))
+
+
+def _calendar_units() -> tuple[Column, list[Column]]:
+    """A stretch's units in all and by weekday, including those of its first date."""
+    opening = units_sold(F.col("carry_over"))
+    by_weekday = [
+        F.col("weekday_units")[weekday] + F.when(F.weekday("first_seen") == weekday, opening).otherwise(0)
+        for weekday in range(7)
+    ]
+    return F.col("units") + opening, by_weekday
+
+
+def _splice_calendar(stretches: DataFrame) -> DataFrame:
+    units, by_weekday = _calendar_units()
+    sums = F.sum(units).alias("units"), F.array(*map(F.sum, by_weekday)).alias("weekday_units")
+    return _with_carry_over(stretches, SEGMENT).groupBy(SEGMENT).agg(*sums, *_spliced(CALENDAR_ATTRIBUTES))
 
 
 def _combine_calendar(segments: DataFrame) -> DataFrame:
-    opening_sales = units_sold(F.col("carry_over"))
-    units = {
-        "Weekday": [
-            F.col("weekday_units")[weekday] + F.when(F.col("opening_weekday") == weekday, opening_sales).otherwise(0)
-            for weekday in range(7)
-        ],
-        "Month": [F.when(F.month(MONTH) == month, F.col("units") + opening_sales) for month in range(1, 13)],
-    }
+    units, by_weekday = _calendar_units()
+    buckets = {"Weekday": by_weekday, "Month": [F.when(F.month(MONTH) == month, units) for month in range(1, 13)]}
     latest = [last_non_null(name, MONTH) for name in CALENDAR_ATTRIBUTES]
-    return calendar_columns(sum_into_buckets(_with_carry_over(segments), units, *latest))
+    return calendar_columns(sum_into_buckets(_with_carry_over(segments, VARIANT), buckets, *latest))
 
 
-INVENTORY = SegmentedReport(INVENTORY_ATTRIBUTES, _measure_inventory, _combine_inventory)
-CALENDAR = SegmentedReport(CALENDAR_ATTRIBUTES, _measure_calendar, _combine_calendar)
+INVENTORY = SegmentedReport(INVENTORY_ATTRIBUTES, _measure_inventory, _splice_inventory, _combine_inventory)
+CALENDAR = SegmentedReport(CALENDAR_ATTRIBUTES, _measure_calendar, _splice_calendar, _combine_calendar)

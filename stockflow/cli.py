@@ -20,6 +20,7 @@ from stockflow.plans import queries as plan_queries
 from stockflow.sources.stored import publish
 from stockflow.streaming import fetches, snapshots, stock
 from stockflow.streaming import queries as stream_queries
+from stockflow.streaming.job import BATCH_BYTES
 
 QUERIES = {
     name: function
@@ -51,9 +52,12 @@ BATCH_JOBS = [
     history.publish_attribute_versions,
     history.import_history_csv,
     history.export_history_csv,
+    history.export_snapshot_files,
     history.export_ordered_series,
     reports.publish_inventory_report,
     reports.publish_calendar_report,
+    reports.publish_reports,
+    reports.report_history_csv,
     reports.publish_activity_sketches,
     reports.refresh_reports,
     incremental.update_inventory_report,
@@ -105,16 +109,18 @@ def build_parser() -> argparse.ArgumentParser:
         _add_options(command, job)
         if name in STREAM_JOBS:
             command.add_argument("--interval", help="such as '1 minute'; by default, catch up and stop")
+            command.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="default: %(default)s")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the command line names."""
     options = vars(build_parser().parse_args(arguments))
-    job, interval = options.pop("job"), options.pop("interval", None)
+    job = options.pop("job")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     spark = SparkSession.builder.appName("stockflow").getOrCreate()
     if job in STREAM_JOBS.values():
-        job(spark, **options).run(interval)
+        pace = options.pop("interval"), options.pop("batch_bytes")
+        job(spark, **options).run(*pace)
     else:
         job(spark, **options)

@@ -13,12 +13,14 @@ from string import Template
 _PACKAGE = Path(__file__).parent
 
 
-def sql_definitions() -> dict[str, str]:
-    """Each statement by query name, complete with the shared views. Tables go by their names."""
+def with_shared_views(statement: str, history: str = "stock_history") -> str:
+    """A statement complete with the shared views, which describe the given history."""
     views = Template((_PACKAGE / "shared_views.sql").read_text(encoding="utf-8"))
+    named = re.match(r"-- history: (\w+)", statement)
+    return views.substitute(history=named[1] if named else history) + f"SELECT * FROM (\n{statement})"
 
-    def complete(statement: str) -> str:
-        history = re.match(r"-- history: (\w+)", statement)
-        return views.substitute(history=history[1] if history else "stock_history") + f"SELECT * FROM (\n{statement})"
 
-    return {file.stem: complete(file.read_text(encoding="utf-8")) for file in sorted(_PACKAGE.glob("*/sql/*.sql"))}
+def sql_definitions() -> dict[str, str]:
+    """Each complete statement by query name. Tables go by their names."""
+    files = sorted(_PACKAGE.glob("*/sql/*.sql"))
+    return {file.stem: with_shared_views(file.read_text(encoding="utf-8")) for file in files}

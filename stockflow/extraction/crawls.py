@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockflow.extraction.listings import read_listings, valid_links, walk_listings
 from stockflow.extraction.pages import page_text
-from stockflow.extraction.products import page_products, variant_rows
+from stockflow.extraction.products import page_products, page_variants
 from stockflow.functions.blocks import STOREFRONT, BlockPatterns, has_block
 from stockflow.functions.markup import CARD_ELEMENT
 from stockflow.operators.ranking import BLOCK, running_totals
@@ -16,8 +16,8 @@ from stockflow.session import materialize, spread
 
 PAGE_NOT_CAPTURED = "page not captured"
 
-# Listing pages whose rows are numbered together in one task.
-_PAGES_PER_BLOCK = 64
+# Cards of one listing page that are numbered together in one task.
+_CARDS_PER_BLOCK = 1024
 
 
 @dataclass(frozen=True)
@@ -40,10 +40,13 @@ def walk_crawls(
 
     ``with_products`` also cuts out the product data, which :func:`scraped_rows` needs.
     """
-    readings = {"has_block": has_block(page_text(), patterns)}
     if with_products:
-        readings["products"] = page_products(patterns)
-    parsed = materialize(read_listings(pages, card_element, **readings))
+        sizes = F.aggregate("products", F.lit(0), lambda count, product: count + F.size(product["variants"]))
+        parsed = read_listings(pages, card_element, products=page_products(patterns))
+        parsed = parsed.withColumns({"has_block": F.size("products") > 0, "variant_count": sizes})
+    else:
+        parsed = read_listings(pages, card_element, has_block=has_block(page_text(), patterns))
+    parsed = materialize(parsed)
     visits = walk_listings(crawls, parsed).select(*PAGE, "depth", "status", "listing")
     return WalkedCrawls(crawls.withColumnRenamed("captured_at", CAPTURED), parsed, materialize(visits))
 
@@ -64,14 +67,14 @@ def scraped_rows(walked: WalkedCrawls) -> DataFrame:
     Nothing is de-duplicated: a product that is linked or embedded twice appears twice.
     """
     linked = attach_pages(walked_links(walked), walked.pages).withColumnRenamed("product_link", "product_page")
-    rows = variant_rows(linked, ["crawl_id", *SNAPSHOT, "depth", "card_pos", "product_page"])
-    numbered = running_totals(
-        rows.withColumn(BLOCK, F.floor(F.col("depth") / _PAGES_PER_BLOCK)),
-        group=["crawl_id"],
-        order=["depth", "card_pos", "block_pos", "variant_pos"],
-        row_no=F.lit(1),
-    )
-    return numbered.select("crawl_id", "row_no", *SNAPSHOT, *SCRAPED_COLUMNS)
+    # Cards are counted through before they are flattened, so the totals need no product data.
+    block = F.struct("depth", F.floor(F.col("card_pos") / _CARDS_PER_BLOCK))
+    cards = linked.filter(F.col("variant_count") > 0).withColumn(BLOCK, block)
+    counted = running_totals(cards, ["crawl_id"], ["card_pos"], rows_through=F.col("variant_count"))
+    rows = counted.select("*", F.posexplode(page_variants(F.col("products"))).alias("position", "found"))
+    row_no = F.col("rows_through") - F.col("variant_count") + F.col("position") + 1
+    flat = rows.drop("product_handle").select("*", "found.product.*", "found.variant.*")
+    return flat.select("crawl_id", row_no.alias("row_no"), *SNAPSHOT, *SCRAPED_COLUMNS)
 
 
 def failed_links(walked: WalkedCrawls) -> DataFrame:

@@ -45,6 +45,16 @@ def page_products(patterns: BlockPatterns = STOREFRONT, with_fields: bool = True
     return F.transform(page_blocks(page_text(), patterns), product)
 
 
+def page_variants(products: Column) -> Column:
+    """All variants of a page's products in order, each as a ``variant`` beside its ``product``."""
+
+    def variants_of(product: Column) -> Column:
+        fields = product.dropFields("variants").alias("product")
+        return F.transform(product["variants"], lambda variant: F.struct(fields, variant.alias("variant")))
+
+    return F.flatten(F.transform(products, variants_of))
+
+
 def variant_rows(pages: DataFrame, keep: list[str]) -> DataFrame:
     """Flatten a ``products`` column to one row per variant, repeating the product's fields."""
     return (
@@ -57,13 +67,13 @@ def variant_rows(pages: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def parse_nested(blocks: DataFrame) -> DataFrame:
-    """Read blocks as nested objects. The text is kept only of those that are not well formed."""
-    parsed = blocks.withColumn("variants", parse_variants(F.col("block")))
-    return parsed.withColumn("block", F.when(F.isnull("variants"), F.col("block")))
+    """Read blocks as nested objects. The text is kept only of those that have a ``reason`` to be unreadable."""
+    parsed = blocks.withColumn("read", parse_variants(F.col("block"))).select(*blocks.columns, "read.*")
+    return parsed.withColumn("block", F.when(F.isnotnull("reason"), F.col("block")))
 
 
 def malformed_blocks(parsed: DataFrame) -> DataFrame:
-    """The blocks that :func:`parse_nested` could not read."""
+    """The blocks that :func:`parse_nested` could not read, with the ``reason``."""
     return parsed.filter(F.isnotnull("block")).drop("variants")
 
 

@@ -17,6 +17,7 @@ from stockflow.session import ship_with_tasks
 _VARIANTS = pa.list_(
     pa.struct({"variant_title": pa.string(), "variant_available": pa.bool_(), "variant_qty": pa.int64()})
 )
+_READING = pa.struct({"variants": _VARIANTS, "reason": pa.string()})
 _TOKEN = re.compile(
     r"""\s*+(?:
         (?P<key>[\w$]++(?=\s*:))
@@ -60,7 +61,7 @@ def read_variants(block: str) -> list[dict | None] | None:
     """An entry per element of the top-level ``variants`` array; none for a malformed block."""
     try:
         product = json.loads(_TOKEN.sub(_as_json, block))
-    except (ValueError, RecursionError):
+    except ValueError:
         return None
     return [
         {
@@ -74,11 +75,19 @@ def read_variants(block: str) -> list[dict | None] | None:
     ]
 
 
+def _reading(block: str) -> dict:
+    try:
+        variants = read_variants(block)
+    except RecursionError:
+        return {"reason": "nested too deeply"}
+    return {"reason": "malformed"} if variants is None else {"variants": variants}
+
+
 def parse_variants(block: Column) -> Column:
-    """:func:`read_variants` as an array column."""
+    """A struct of the ``variants`` that :func:`read_variants` finds, or the ``reason`` why there are none."""
 
-    @F.arrow_udf(from_arrow_type(_VARIANTS))
+    @F.arrow_udf(from_arrow_type(_READING))
     def variants(blocks: pa.Array) -> pa.Array:
-        return pa.array([read_variants(text.as_py() or "") for text in blocks], _VARIANTS)
+        return pa.array([_reading(text.as_py() or "") for text in blocks], _READING)
 
     return variants(block)

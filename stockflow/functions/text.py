@@ -26,6 +26,19 @@ def split_tags(tags: Column) -> Column:
     return F.coalesce(F.transform(F.split(tags, ","), lambda tag: strip(tag)), F.array())
 
 
+def format_list(texts: Column) -> Column:
+    """An array of texts as Python writes a list: ``['eco', 'gift idea']``."""
+
+    def literal(text: Column) -> Column:
+        for character in "\\\n\r\t":
+            text = F.replace(text, F.lit(character), F.lit(repr(character)[1:-1]))
+        in_single_quotes = F.concat(F.lit("'"), F.replace(text, F.lit("'"), F.lit("\\'")), F.lit("'"))
+        in_double_quotes = F.concat(F.lit('"'), text, F.lit('"'))
+        return F.when(text.contains("'") & ~text.contains('"'), in_double_quotes).otherwise(in_single_quotes)
+
+    return F.concat(F.lit("["), F.array_join(F.transform(texts, literal), ", ", "None"), F.lit("]"))
+
+
 def words(text: Column) -> Column:
     """The lower-case pieces between runs of white space, in order."""
     return F.array_remove(F.split(F.lower(text), f"[{WHITE_SPACE}]+"), "")

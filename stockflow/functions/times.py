@@ -80,3 +80,12 @@ def month_name(day: Column) -> Column:
 def format_stamp(moment: Column) -> Column:
     """A wall-clock minute as ``YYYY-MM-DD_HH-MM``, the stamp under which snapshots are filed."""
     return F.translate(F.substring(moment.cast("string"), 1, 16), " :", "_-")
+
+
+def format_instant(instant: Column, zone: str) -> Column:
+    """An instant as clocks in ``zone`` showed it, with their offset: ``2024-09-21 10:09:41+03:00``."""
+    minutes = ((wall_seconds(to_local_time(instant, zone)) - F.unix_seconds(instant)) / 60).cast("int")
+    local = from_wall_seconds(F.unix_micros(instant).cast("decimal(19, 0)") / 1_000_000 + minutes * 60)
+    hours = (F.abs(minutes) / 60).cast("int")
+    offset = F.format_string("%s%02d:%02d", F.when(minutes < 0, "-").otherwise("+"), hours, F.abs(minutes) % 60)
+    return F.concat(local.cast("string"), offset)

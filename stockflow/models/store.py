@@ -13,7 +13,7 @@ def save_model(spark: SparkSession, model: PipelineModel, output: str) -> None:
 
 def load_model(spark: SparkSession, output: str) -> PipelineModel:
     """The model last published below ``<output>/model``."""
-    versions = VersionedFolder(spark, f"{output}/model").live()
-    if not versions:
+    version = VersionedFolder(spark, f"{output}/model").newest()
+    if not version:
         raise FileNotFoundError(f"No model has been saved below {output}")
-    return PipelineModel.load(versions[-1].path)
+    return PipelineModel.load(version.path)

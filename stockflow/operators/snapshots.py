@@ -6,6 +6,7 @@ the other side is a whole history, the aggregate is written out first: Spark the
 and broadcasts it if that is small instead of shuffling the history.
 """
 
+from collections.abc import Callable
 from datetime import date
 from functools import reduce
 from operator import or_
@@ -16,10 +17,10 @@ from pyspark.sql import functions as F
 from stockflow.functions.times import month_start
 from stockflow.operators.joins import splittable_join
 from stockflow.operators.series import in_order
-from stockflow.schemas import CAPTURED, MONTH, SHOP_MONTH, SNAPSHOT
+from stockflow.schemas import CAPTURED, MONTH, SNAPSHOT
 from stockflow.session import materialize
 
-_ROWS_PER_PART = 2**40
+ROWS_PER_PART = 2**40
 
 
 def keep_greatest(rows: DataFrame, group: list[str], order: list[str]) -> DataFrame:
@@ -62,7 +63,7 @@ def number_snapshot_rows(
     parts_before = F.row_number().over(in_order(part_order or part, SNAPSHOT)) - 1
     ranked = parts.select(part, parts_before.alias("parts_before"))
     further = materialize(ranked.filter(F.col("parts_before") > 0))
-    row_seq = F.coalesce("parts_before", F.lit(0)) * _ROWS_PER_PART + F.col(position)
+    row_seq = F.coalesce("parts_before", F.lit(0)) * ROWS_PER_PART + F.col(position)
     return splittable_join(rows, further, [part], "left").select(row_seq.alias("row_seq"), *rows.columns)
 
 
@@ -84,14 +85,18 @@ def with_month(rows: DataFrame) -> DataFrame:
     return rows if MONTH in rows.columns else rows.withColumn(MONTH, month_start(F.col(CAPTURED)))
 
 
-def shop_months(rows: DataFrame) -> DataFrame:
-    """The shop months that the rows touch, each with its earliest capture as ``changed_from``."""
-    return materialize(with_month(rows).groupBy(SHOP_MONTH).agg(F.min(CAPTURED).alias("changed_from")))
+def reach_of(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A filter for scans of sightings: the months of the keys, and their span of shops and of any capture times."""
+    spanned = [name for name in SNAPSHOT if name in keys.columns]
+    ends = [F.array(F.min(name), F.max(name)).cast("array<string>") for name in spanned]
+    months, *spans = with_month(keys).agg(F.collect_set(MONTH), *ends).first()
 
+    def narrowed(rows: DataFrame) -> DataFrame:
+        for name, span in zip(spanned, spans):
+            rows = rows.filter(F.col(name).between(*(F.lit(end).cast(keys.schema[name].dataType) for end in span)))
+        return in_months(rows, sorted(months))
 
-def months_of(rows: DataFrame) -> list[date]:
-    """The months in which the rows were captured, oldest first."""
-    return sorted(row[MONTH] for row in with_month(rows).select(MONTH).distinct().collect())
+    return narrowed
 
 
 def in_months(rows: DataFrame, months: list[date]) -> DataFrame:

@@ -9,7 +9,7 @@ from stockflow.operators.series import collapse_snapshots, latest_stock
 from stockflow.schemas import SIGHTING, VARIANT, struct_of, subset
 from stockflow.session import materialize
 from stockflow.sources.stored import StoredTable
-from stockflow.sources.tables import scan_history
+from stockflow.sources.tables import SHOP_BUCKETS, scan_history, shop_table
 
 CURRENT_STOCK = StructType(
     [
@@ -19,9 +19,9 @@ CURRENT_STOCK = StructType(
 )
 
 
-def current_stock_table(spark: SparkSession, path: str) -> StoredTable:
+def current_stock_table(spark: SparkSession, path: str, buckets: int = SHOP_BUCKETS) -> StoredTable:
     """The table at ``path``: one row per variant ever seen."""
-    return StoredTable(spark, path, CURRENT_STOCK, key=VARIANT)
+    return shop_table(spark, path, CURRENT_STOCK, VARIANT, buckets)
 
 
 def apply_sightings(table: StoredTable, sightings: DataFrame, batch_id: str) -> None:
@@ -45,8 +45,10 @@ def _newest_stock(rivals: DataFrame) -> DataFrame:
     )
 
 
-def upsert_current_stock(spark: SparkSession, batch: str, output: str, batch_id: str) -> DataFrame:
+def upsert_current_stock(
+    spark: SparkSession, batch: str, output: str, batch_id: str, buckets: int = SHOP_BUCKETS
+) -> DataFrame:
     """Upsert a batch of history rows into the table of current stock, and return the table."""
-    table = current_stock_table(spark, output)
+    table = current_stock_table(spark, output, buckets)
     apply_sightings(table, scan_history(spark, batch), batch_id)
     return table.read()

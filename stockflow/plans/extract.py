@@ -1,13 +1,25 @@
 """Jobs that turn crawled pages and scraped text into archived snapshots."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockflow.extraction import products
 from stockflow.extraction.crawls import WalkedCrawls, failed_links, scraped_rows, walk_crawls
 from stockflow.extraction.values import SHOP_ZONE, malformed_prices, type_rows, value_errors
-from stockflow.operators.snapshots import newest_snapshots, number_snapshot_rows, overlay_snapshots, with_month
-from stockflow.schemas import CRAWLS, EXTRACTED_SIGHTING, MONTH, SCRAPED_VARIANTS, SHOP_PAGES, SIGHTING, SNAPSHOT
-from stockflow.session import materialize, spread
+from stockflow.operators.joins import splittable_join
+from stockflow.operators.snapshots import number_snapshot_rows
+from stockflow.schemas import (
+    CAPTURED,
+    CRAWLS,
+    EXTRACTED_SIGHTING,
+    MONTH,
+    SCRAPED_VARIANTS,
+    SHOP_PAGES,
+    SIGHTING,
+    SNAPSHOT,
+    subset,
+)
+from stockflow.session import materialize, side_by_side, spread
 from stockflow.sources.stored import StoredTable, publish
 from stockflow.sources.tables import read_path, snapshot_table
 
@@ -17,41 +29,57 @@ def extract_snapshots(
 ) -> DataFrame:
     """Turn the stored pages of each crawl into a typed snapshot, and return the archive.
 
-    Four tables are kept below ``output``: ``archive`` (a rerun replaces its shop and minute),
-    ``latest`` (each shop's newest snapshot), ``failed_links``, and ``rejected_crawls`` (those with
-    a malformed price). A restart with the same ``run_id`` skips the writes that were completed.
+    These tables are kept below ``output``: ``archive``, ``latest`` (each shop's newest snapshot) with
+    its ``latest_stamps``, ``failed_links``, and ``rejected_crawls`` (those with a malformed price).
+    An accepted rerun replaces its shop and minute even if it found no variant; a rejected one
+    leaves the earlier snapshot. A restart with the same ``run_id`` skips the completed writes.
     """
     archive = snapshot_table(spark, f"{output}/archive", EXTRACTED_SIGHTING)
     latest = StoredTable(spark, f"{output}/latest", EXTRACTED_SIGHTING, key=["shop_id"])
     if not (run_id and latest.has(run_id)):
         walked = walk_crawls(read_path(spark, crawls, CRAWLS), read_path(spark, pages, SHOP_PAGES), with_products=True)
-        _write_failures(walked, f"{output}/failed_links", run_id)
+        (snapshots, stamps), _ = side_by_side(
+            spark,
+            lambda: _archive_accepted(walked, archive, output, zone, run_id),
+            lambda: _write_failures(walked, f"{output}/failed_links", run_id),
+        )
+        latest.upsert(splittable_join(snapshots, stamps, SNAPSHOT, "left_semi"), run_id, keys=stamps)
+    return archive.read().drop(MONTH)
 
-        scraped = materialize(scraped_rows(walked))
-        faults = malformed_prices(scraped, ["crawl_id", *SNAPSHOT])
-        rejections = StoredTable(spark, f"{output}/rejected_crawls", faults.schema, key=["crawl_id"])
-        accepted = spread(scraped).join(rejections.upsert(faults, run_id, keys=walked.crawls), "crawl_id", "left_anti")
 
-        numbered = number_snapshot_rows(type_rows(accepted, zone), walked.crawls, "crawl_id", "row_no")
-        snapshots = archive.upsert(with_month(numbered), run_id)
-        previous = latest.read().join(snapshots.select("shop_id").distinct(), "shop_id", "left_semi")
-        latest.upsert(newest_snapshots(overlay_snapshots(previous, snapshots)), run_id)
-    return archive.read().drop(MONTH)
+def _archive_accepted(
+    walked: WalkedCrawls, archive: StoredTable, output: str, zone: str, label: str | None
+) -> list[DataFrame]:
+    """Returns the archived rows, and those stamps of the accepted crawls that are now their shop's newest."""
+    scraped = materialize(scraped_rows(walked))
+    faults = malformed_prices(scraped, ["crawl_id", *SNAPSHOT])
+    rejections = StoredTable(archive.spark, f"{output}/rejected_crawls", faults.schema, key=["crawl_id"])
+    rejected = rejections.upsert(faults, label, keys=walked.crawls)
+    accepted, rows = (side.join(rejected, "crawl_id", "left_anti") for side in (walked.crawls, spread(scraped)))
+
+    stamps = StoredTable(archive.spark, f"{output}/latest_stamps", subset(SIGHTING, SNAPSHOT), key=["shop_id"])
+    newest = accepted.select(SNAPSHOT).union(stamps.read()).groupBy("shop_id").agg(F.max(CAPTURED).alias(CAPTURED))
+
+    def write_archive() -> DataFrame:
+        numbered = number_snapshot_rows(type_rows(rows, zone), walked.crawls, "crawl_id", "row_no")
+        return archive.upsert(numbered, label, keys=accepted)
+
+    return side_by_side(
+        archive.spark, write_archive, lambda: stamps.upsert(newest.join(accepted, SNAPSHOT, "left_semi"), label)
+    )
 
 
 def log_failed_links(spark: SparkSession, crawls: str, pages: str, output: str) -> DataFrame:
     """Log the product links whose page is missing, failed or has no data, and return the log."""
     walked = walk_crawls(read_path(spark, crawls, CRAWLS), read_path(spark, pages, SHOP_PAGES))
-    return _write_failures(walked, output).read()
+    return _write_failures(walked, output).read().drop(MONTH)
 
 
 def _write_failures(walked: WalkedCrawls, path: str, label: str | None = None) -> StoredTable:
     """Replace the log of each crawled shop and minute. Nothing is written if nothing changes."""
-    failures = failed_links(walked)
-    log = StoredTable(failures.sparkSession, path, failures.schema, key=SNAPSHOT)
-    failures = materialize(failures)
-    outdated = log.read().join(walked.crawls, SNAPSHOT, "left_semi")
-    if not (failures.isEmpty() and outdated.isEmpty()):
+    failures = materialize(failed_links(walked))
+    log = snapshot_table(failures.sparkSession, path, failures.schema)
+    if not (failures.isEmpty() and log.lookup(walked.crawls, SNAPSHOT).isEmpty()):
         log.upsert(failures, label, keys=walked.crawls)
     return log
 
@@ -70,7 +98,7 @@ def type_snapshots(spark: SparkSession, scraped: str, output: str, zone: str = S
     quarantine = StoredTable(spark, f"{output}/quarantine", SCRAPED_VARIANTS, key=SNAPSHOT)
     quarantine.upsert(rows.join(rejected, SNAPSHOT, "left_semi"), keys=rows)
     snapshots = snapshot_table(spark, f"{output}/snapshots", SIGHTING)
-    snapshots.upsert(with_month(type_rows(spread(rows).join(rejected, SNAPSHOT, "left_anti"), zone)))
+    snapshots.upsert(type_rows(spread(rows).join(rejected, SNAPSHOT, "left_anti"), zone))
     return snapshots.read().drop(MONTH)
 
 

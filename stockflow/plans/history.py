@@ -7,18 +7,20 @@ from pyspark.sql import functions as F
 
 from stockflow.analytics.catalog import product_attribute_versions
 from stockflow.analytics.stock import compact_history
+from stockflow.extraction.values import SHOP_ZONE
 from stockflow.functions.aggregates import total
 from stockflow.operators.series import ATTRIBUTES, collapse_snapshots
-from stockflow.operators.snapshots import months_of, newest_snapshots, number_snapshot_rows, winning_runs, with_month
+from stockflow.operators.snapshots import newest_snapshots, number_snapshot_rows, winning_runs, with_month
 from stockflow.schemas import CAPTURED, FILED_SIGHTING, INCOMING_SNAPSHOTS, MONTH, SIGHTING, SNAPSHOT, VARIANT
-from stockflow.session import materialize
-from stockflow.sources import csv_export
+from stockflow.session import materialize, side_by_side
+from stockflow.sources import csv_export, history_csv
 from stockflow.sources.filesystem import Folder
 from stockflow.sources.ordered_export import publish_ordered
 from stockflow.sources.snapshot_files import FILE_PREFIX, impossible_stamps, snapshot_records, stamp_snapshots
-from stockflow.sources.snapshot_folders import many_small_files, scan_snapshots
+from stockflow.sources.snapshot_folders import many_small_files, scan_snapshots, write_snapshots
 from stockflow.sources.stored import publish
 from stockflow.sources.tables import read_path, scan_history, snapshot_table
+from stockflow.sources.versions import RETENTION
 
 logger = logging.getLogger(__name__)
 
@@ -34,7 +36,8 @@ def build_history(
     """Rebuild ``<output>/history`` from a folder of stamped CSV snapshots, and return it.
 
     Files stamped with an impossible time are listed in ``<output>/impossible_stamps``. If no file
-    is a snapshot, the stored history is left as it is.
+    is a snapshot, the stored history is left as it is. Snapshots that it already holds unchanged
+    are not written again.
     """
     history = snapshot_table(spark, f"{output}/history", FILED_SIGHTING)
     if run_id and history.has(run_id):
@@ -47,7 +50,7 @@ def build_history(
         snapshots = stamp_snapshots(names, prefix).filter(F.isnotnull(CAPTURED))
         if not snapshots.isEmpty():
             records = number_snapshot_rows(snapshot_records(files, names, prefix), snapshots, "file_path", "record_no")
-            history.overwrite(with_month(records), run_id)
+            history.synchronize(with_month(records), run_id)
     return history.read().drop(MONTH)
 
 
@@ -64,29 +67,35 @@ def merge_deliveries(deliveries: DataFrame, table: str, label: str | None = None
     one run may come in several deliveries, and more than once.
     """
     stored = snapshot_table(deliveries.sparkSession, table, INCOMING_SNAPSHOTS)
-    stored.merge(with_month(deliveries), winning_runs, label, scope=F.col(MONTH).isin(months_of(deliveries)))
+    stored.merge(with_month(deliveries), winning_runs, label)
 
 
 def merge_snapshots(spark: SparkSession, incoming: str, table: str, run_id: str | None = None) -> DataFrame:
-    """Upsert new, late and rerun snapshots into a stored history, and tell what became of each."""
+    """Upsert new, late and rerun snapshots into a stored history, and tell what became of each.
+
+    A snapshot is ``inserted`` or ``replaced`` if this delivery has it, whichever run wins, and else ``kept``.
+    """
     stored = snapshot_table(spark, table, INCOMING_SNAPSHOTS)
     before = stored.read(before=run_id)
     deliveries = read_path(spark, incoming, INCOMING_SNAPSHOTS)
     merge_deliveries(deliveries, table, run_id)
-    return _merge_summary(before, stored.read())
+    return _merge_summary(before, deliveries, stored.read())
 
 
-def _merge_summary(before: DataFrame, after: DataFrame) -> DataFrame:
-    old = before.groupBy(SNAPSHOT).agg(F.max("run_no").alias("run_before"), F.count("*").alias("rows_before"))
+def _merge_summary(before: DataFrame, deliveries: DataFrame, after: DataFrame) -> DataFrame:
+    old = before.groupBy(SNAPSHOT).agg(F.count("*").alias("rows_before"))
+    delivered = deliveries.groupBy(SNAPSHOT).agg(F.count("run_no").alias("delivered"))
     new = after.groupBy(SNAPSHOT).agg(
         F.max("run_no").alias("run_no"), F.count("*").alias("rows_after"), total("variant_qty").alias("total_qty")
     )
-    unchanged = F.col("run_no").eqNullSafe(F.col("run_before")) & (F.col("rows_after") == F.col("rows_before"))
-    action = F.when(F.col("rows_before") == 0, "inserted").when(unchanged, "kept").otherwise("replaced")
+    is_delivered = F.col("delivered") > 0
+    action = F.when(~is_delivered, "kept").when(F.col("rows_before") == 0, "inserted").otherwise("replaced")
     return (
         new.join(old, SNAPSHOT, "left")
-        .fillna({"rows_before": 0})
-        .select(*SNAPSHOT, action.alias("merge_action"), "run_no", "rows_before", "rows_after", "total_qty")
+        .join(delivered, SNAPSHOT, "left")
+        .fillna({"rows_before": 0, "delivered": 0})
+        .withColumns({"merge_action": action, "run_no": F.when(is_delivered, F.col("run_no"))})
+        .select(*SNAPSHOT, "merge_action", "run_no", "rows_before", "rows_after", "total_qty")
     )
 
 
@@ -117,16 +126,38 @@ def publish_attribute_versions(spark: SparkSession, history: str, output: str) -
     return publish(product_attribute_versions(scan_history(spark, history)), output)
 
 
-def export_history_csv(spark: SparkSession, history: str, output: str) -> DataFrame:
-    """Replace the CSV export of the history, and return it as read back."""
-    csv_export.publish_csv(read_path(spark, history, SIGHTING), output)
+def export_history_csv(spark: SparkSession, history: str, output: str, retention: int = RETENTION) -> DataFrame:
+    """Replace a folder with the history as CSV, and return it as read back."""
+    csv_export.publish_csv(read_path(spark, history, SIGHTING), output, retention=retention)
     return csv_export.read_csv(spark, output, SIGHTING)
 
 
-def import_history_csv(spark: SparkSession, csv: str, shop_id: int, output: str) -> DataFrame:
-    """Store a history that was kept as one shop's single CSV file."""
-    rows = with_month(csv_export.import_history_csv(spark, csv, shop_id))
-    return snapshot_table(spark, output, SIGHTING).upsert(rows).drop(MONTH)
+def export_snapshot_files(
+    spark: SparkSession, snapshots: str, output: str, prefix: str = FILE_PREFIX, zone: str = SHOP_ZONE
+) -> None:
+    """Write each snapshot of an archive or history, and each shop's latest, as a file that ``build-history`` reads."""
+    sightings = read_path(spark, snapshots, SIGHTING)
+    if not sightings.isEmpty():
+        with many_small_files(spark):
+            write_snapshots(sightings, output, prefix, zone)
+
+
+def import_history_csv(spark: SparkSession, csv: str, output: str, shop_id: int | None = None) -> DataFrame:
+    """Merge the snapshots of a history CSV file, or a folder of them, into ``<output>/history``, and return that.
+
+    Values that cannot be typed become null and are listed in ``<output>/untypable_values``. A record
+    without a readable shop or capture time belongs to no snapshot, and appears only there.
+    """
+    texts = materialize(history_csv.read_history_text(spark, csv, shop_id))
+    history = snapshot_table(spark, f"{output}/history", SIGHTING)
+    faults, _ = side_by_side(
+        spark,
+        lambda: publish(history_csv.untypable_values(texts), f"{output}/untypable_values").count(),
+        lambda: history.upsert(history_csv.type_history(texts).dropna(subset=SNAPSHOT)),
+    )
+    if faults:
+        logger.warning("Could not type %d values; see %s/untypable_values", faults, output)
+    return history.read().drop(MONTH)
 
 
 def export_ordered_series(spark: SparkSession, history: str, output: str) -> DataFrame:

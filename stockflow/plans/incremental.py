@@ -1,56 +1,78 @@
 """Keep a stored report current while new, late and rerun snapshots arrive."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stockflow.analytics.segments import CALENDAR, INVENTORY, SegmentedReport
+from stockflow.analytics.segments import CALENDAR, INVENTORY, SEGMENT, SegmentedReport
 from stockflow.operators.joins import splittable_join
-from stockflow.operators.snapshots import in_months, months_of, overlay_snapshots, shop_months, winning_runs, with_month
-from stockflow.schemas import INCOMING_SNAPSHOTS, SHOP_MONTH, SIGHTING, VARIANT, subset
+from stockflow.operators.series import drop_null_keys
+from stockflow.operators.snapshots import overlay_snapshots, reach_of, union_snapshots, winning_runs, with_month
+from stockflow.schemas import CAPTURED, INCOMING_SNAPSHOTS, SIGHTING, SNAPSHOT, VARIANT, subset
 from stockflow.session import materialize
-from stockflow.sources.stored import StoredTable, no_rows
-from stockflow.sources.tables import read_path, scan_history, snapshot_table
+from stockflow.sources.stored import no_rows
+from stockflow.sources.tables import SHOP_BUCKETS, read_path, scan_history, shop_table, snapshot_table
+
+# Takes keys of segments, and returns at least all the sightings that those now have.
+Recall = Callable[[DataFrame], DataFrame]
 
 
 class MaintainedReport:
-    """A report in ``<path>/report``, with the monthly segments it is made from in ``<path>/segments``."""
+    """A report in ``<path>/report``, with the monthly segments it is made from in ``<path>/segments``.
+
+    An update reads only the buckets of its shops and writes only its variants. Sightings that follow
+    a segment's end extend it. Only one that falls within a segment has that variant's month read again.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, definition: SegmentedReport) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, definition: SegmentedReport, buckets: int = SHOP_BUCKETS
+    ) -> None:
         self._definition = definition
         segments = definition.summarise(no_rows(spark, SIGHTING))
-        self._segments = StoredTable(spark, f"{path}/segments", segments.schema, key=SHOP_MONTH)
-        self.table = StoredTable(spark, f"{path}/report", definition.combine(segments).schema, key=VARIANT)
+        self._segments = shop_table(spark, f"{path}/segments", segments.schema, SEGMENT, buckets)
+        self.table = shop_table(spark, f"{path}/report", definition.combine(segments).schema, VARIANT, buckets)
 
     def start(self, history: DataFrame) -> None:
         """Compute the report from a whole history, unless there is one already."""
-        if not self.table.versions.live():
+        if not self.table.versions.newest():
             segments = self._segments.overwrite(self._definition.summarise(history), "start")
             self.table.overwrite(self._definition.combine(segments), "start")
 
-    def update(self, changed: DataFrame, sightings: DataFrame, label: str) -> None:
-        """Insert, update and delete the variants that some ``changed`` shop months affect.
-
-        ``sightings`` are all the rows that those shop months now hold.
-        """
-        new = self._segments.upsert(self._definition.summarise(sightings), label, keys=changed)
-        old = splittable_join(self._segments.read(before=label), changed, SHOP_MONTH, "left_semi")
-        affected = new.select(VARIANT).union(old.select(VARIANT)).distinct()
-        segments = self._segments.read().join(affected, VARIANT, "left_semi")
-        self.table.upsert(self._definition.combine(segments), label, keys=affected)
+    def update(self, added: DataFrame, recall: Recall, label: str, withdrawn: DataFrame | None = None) -> None:
+        """Insert, update and delete the variants of the ``added`` and of any ``withdrawn`` sightings."""
+        fresh = materialize(self._definition.summarise(added))
+        revised = (fresh.limit(0) if withdrawn is None else with_month(drop_null_keys(withdrawn))).select(SEGMENT)
+        changed = fresh.select(SEGMENT).union(revised)
+        if not self._segments.has(label):
+            self._segments.upsert(self._changed_segments(fresh, revised, recall), label, keys=changed)
+        self.table.upsert(self._definition.combine(self._segments.lookup(changed, VARIANT)), label, keys=changed)
+
+    def _changed_segments(self, fresh: DataFrame, revised: DataFrame, recall: Recall) -> DataFrame:
+        stored = self._segments.lookup(fresh, SEGMENT)
+        ends = stored.select(*SEGMENT, F.col("last_seen").alias("end"))
+        overlapped = fresh.join(ends, SEGMENT).filter(F.col("first_seen") <= F.col("end"))
+        reopened = materialize(overlapped.select(SEGMENT).union(revised).distinct())
+        stretches = stored.unionByName(fresh)
+        if not reopened.isEmpty():
+            rebuilt = self._definition.summarise(splittable_join(recall(reopened), reopened, SEGMENT, "left_semi"))
+            stretches = stretches.join(reopened, SEGMENT, "left_anti").unionByName(rebuilt)
+        return self._definition.splice(stretches)
 
 
 class IncrementalReport:
     """A report over a fixed history and the deliveries that have been applied on top of it.
 
-    The history is neither copied nor changed. A delivery makes it read again only for the shops
-    and months that the delivery touches.
+    The history is neither copied nor changed, and every scan of it is narrowed to the shops and
+    times that a delivery concerns.
     """
 
-    def __init__(self, history: DataFrame, path: str, definition: SegmentedReport) -> None:
+    def __init__(self, history: DataFrame, path: str, definition: SegmentedReport, buckets: int = SHOP_BUCKETS) -> None:
         spark = history.sparkSession
         delivered = subset(INCOMING_SNAPSHOTS, [*definition.input_columns, "run_no"])
-        self._history = history
+        self._history = history.select(definition.input_columns)
         self._deliveries = snapshot_table(spark, f"{path}/deliveries", delivered)
-        self._report = MaintainedReport(spark, path, definition)
+        self._report = MaintainedReport(spark, path, definition, buckets)
 
     def start(self) -> None:
         """Store the report of the history alone, unless that has been done."""
@@ -61,34 +83,42 @@ class IncrementalReport:
         label = f"batch-{batch_id}"
         if self._report.table.has(label):
             return
-        batch = self._deliveries.append(with_month(deliveries), label)
-        changed = shop_months(batch)
-        months = months_of(changed)
-        stored, delivered = (
-            splittable_join(in_months(rows, months), changed, SHOP_MONTH, "left_semi")
-            for rows in (self._history, self._deliveries.read())
-        )
-        self._report.update(changed, overlay_snapshots(stored, materialize(winning_runs(delivered))), label)
+        snapshots = materialize(self._deliveries.append(deliveries, label).select(SNAPSHOT).distinct())
+        narrowed = reach_of(snapshots)
+
+        def touched(rows: DataFrame) -> DataFrame:
+            return splittable_join(narrowed(rows), snapshots, SNAPSHOT, "left_semi")
+
+        earlier = union_snapshots(touched(self._history), touched(self._deliveries.read(before=label)))
+        withdrawn = materialize(earlier.select(*VARIANT, CAPTURED).distinct())
+        self._report.update(winning_runs(touched(self._deliveries.read())), self._merged, label, withdrawn)
 
     def read(self) -> DataFrame:
         """The report as it stands."""
         return self._report.table.read()
 
+    def _merged(self, segments: DataFrame) -> DataFrame:
+        narrowed = reach_of(segments)
+        return overlay_snapshots(narrowed(self._history), materialize(winning_runs(narrowed(self._deliveries.read()))))
 
-def _update(
-    definition: SegmentedReport, spark: SparkSession, history: str, incoming: str, output: str, batch_id: str
-) -> DataFrame:
-    report = IncrementalReport(scan_history(spark, history), output, definition)
+
+def _update(report: IncrementalReport, deliveries: DataFrame, batch_id: str) -> DataFrame:
     report.start()
-    report.apply(read_path(spark, incoming, INCOMING_SNAPSHOTS), batch_id)
+    report.apply(deliveries, batch_id)
     return report.read()
 
 
-def update_inventory_report(spark: SparkSession, history: str, incoming: str, output: str, batch_id: str) -> DataFrame:
+def update_inventory_report(
+    spark: SparkSession, history: str, incoming: str, output: str, batch_id: str, buckets: int = SHOP_BUCKETS
+) -> DataFrame:
     """Apply one batch of incoming snapshots to the stored inventory report."""
-    return _update(INVENTORY, spark, history, incoming, output, batch_id)
+    report = IncrementalReport(scan_history(spark, history), output, INVENTORY, buckets)
+    return _update(report, read_path(spark, incoming, INCOMING_SNAPSHOTS), batch_id)
 
 
-def update_calendar_report(spark: SparkSession, history: str, incoming: str, output: str, batch_id: str) -> DataFrame:
+def update_calendar_report(
+    spark: SparkSession, history: str, incoming: str, output: str, batch_id: str, buckets: int = SHOP_BUCKETS
+) -> DataFrame:
     """Apply one batch of incoming snapshots to the stored calendar report."""
-    return _update(CALENDAR, spark, history, incoming, output, batch_id)
+    report = IncrementalReport(scan_history(spark, history), output, CALENDAR, buckets)
+    return _update(report, read_path(spark, incoming, INCOMING_SNAPSHOTS), batch_id)

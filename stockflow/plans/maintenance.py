@@ -1,26 +1,38 @@
 """Jobs that work on any published table."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.functions.times import format_stamp
 from stockflow.schemas import CAPTURED
 from stockflow.sources.csv_export import publish_csv
-from stockflow.sources.stored import open_table
+from stockflow.sources.stored import FILE_BYTES, open_table
+from stockflow.sources.versions import RETENTION
+
+logger = logging.getLogger(__name__)
+
 
+def compact_table(
+    spark: SparkSession, table: str, file_bytes: int = FILE_BYTES, retention: int = RETENTION
+) -> DataFrame:
+    """Merge a table's small files and upserts, and expire what its last ``retention`` states do not need.
 
-def compact_table(spark: SparkSession, table: str) -> DataFrame:
-    """Fold a table's appends and upserts into one version, to make it cheaper to read."""
+    No row changes, and parts that need no work are not rewritten. Expired folders are removed if
+    this run made them; those of other runs are logged as safe to remove.
+    """
     stored = open_table(spark, table)
-    stored.compact()
+    stored.compact(file_bytes)
+    for path in stored.expire(retention):
+        logger.warning("No longer needed, and safe to remove: %s", path)
     return stored.read()
 
 
-def export_table_csv(spark: SparkSession, table: str, output: str, by_snapshot: bool = False) -> str:
-    """Export a table as CSV, optionally in a folder per shop and minute stamp. Returns the folder."""
-    rows = open_table(spark, table).read()
-    if not by_snapshot:
-        return publish_csv(rows, output)
-    folders = ["shop_id", "snapshot_id"]
-    stamped = rows.withColumn("snapshot_id", format_stamp(F.col(CAPTURED))).hint("rebalance", *folders)
-    return publish_csv(stamped, output, partition_by=folders)
+def export_table_csv(spark: SparkSession, table: str, output: str, by_snapshot: bool = False) -> None:
+    """Replace a folder with a table as CSV, optionally in a folder per shop and minute stamp."""
+    rows, folders = open_table(spark, table).read(), None
+    if by_snapshot:
+        folders = ["shop_id", "snapshot_id"]
+        rows = rows.withColumn("snapshot_id", format_stamp(F.col(CAPTURED))).hint("rebalance", *folders)
+    publish_csv(rows, output, folders)

@@ -3,17 +3,21 @@
 Every function does the whole job, writing to a new scratch folder, and returns what was stored.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.analytics.segments import CALENDAR, INVENTORY, SegmentedReport
+from stockflow.functions.aggregates import total
 from stockflow.functions.times import format_stamp
-from stockflow.plans import current_stock, extract, history, reports
+from stockflow.operators.snapshots import overlay_snapshots, winning_runs
+from stockflow.plans import current_stock, extract, history, maintenance, reports
 from stockflow.plans.incremental import IncrementalReport
-from stockflow.schemas import CAPTURED, INCOMING_SNAPSHOTS, SNAPSHOT_COLUMNS
-from stockflow.session import scratch_folder
+from stockflow.schemas import CAPTURED, INCOMING_SNAPSHOTS, MONTH, SNAPSHOT_COLUMNS, STOCK_HISTORY, VARIANT
+from stockflow.session import materialize, scratch_folder
+from stockflow.sources.csv_export import read_csv
 from stockflow.sources.replay import time_slices
 from stockflow.sources.snapshot_folders import unpack_files
+from stockflow.sources.stored import open_table
 from stockflow.sources.tables import read_table, snapshot_table, table_path
 
 
@@ -41,6 +45,24 @@ def calendar_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.publish_calendar_report(spark, _history_path(data_dir), scratch_folder(spark, "calendar"))
 
 
+def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a plain CSV reader finds of both reports after two published runs and an unfinished third."""
+    output = scratch_folder(spark, "reports")
+    folders = f"{output}/inventory", f"{output}/calendar"
+    stored, incoming = (read_table(spark, data_dir, name) for name in ("stock_history", "incoming_snapshots"))
+    for sightings in (stored, overlay_snapshots(stored, winning_runs(incoming))):
+        reports.replace_reports(sightings, *folders, retention=0)
+    reports.draft_reports(stored, *folders)
+
+    inventory, calendar = (read_csv(spark, f"{at}/csv", open_table(spark, f"{at}/table").schema) for at in folders)
+    buckets = calendar.groupBy(VARIANT).agg(
+        F.count("*").alias("calendar_rows"),
+        total("qty_sold_total", where=F.col("type") == "Weekday").alias("weekday_units"),
+        total("qty_sold_total", where=F.col("type") == "Month").alias("month_units"),
+    )
+    return inventory.join(buckets, VARIANT, "left").select(*inventory.columns, *buckets.drop(*VARIANT).columns)
+
+
 def approx_active_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct products and variants, from sketches stored per shop and month."""
     return reports.publish_activity_sketches(spark, _history_path(data_dir), scratch_folder(spark, "sketches"))
@@ -95,6 +117,40 @@ def archive_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("row_seq", "shop_id", stamp, "run_no", *SNAPSHOT_COLUMNS)
 
 
+def export_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived snapshots as the history builder reads them back from their named CSV files."""
+    archive, folder = scratch_folder(spark, "archive"), scratch_folder(spark, "files")
+    history.merge_deliveries(read_table(spark, data_dir, "incoming_snapshots"), archive)
+    history.export_snapshot_files(spark, archive, folder)
+    return history.build_history(spark, folder, scratch_folder(spark, "history")).drop("row_seq")
+
+
+def maintain_history_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shop's months in a history that was appended in batches, compacted, and sent its last batch again."""
+    table = snapshot_table(spark, scratch_folder(spark, "store"), STOCK_HISTORY)
+    shop_month = ["shop_id", F.col(MONTH).alias("month_start")]
+
+    def per_month(*figures: Column) -> DataFrame:
+        return table.read().withColumn("file", F.input_file_name()).groupBy(shop_month).agg(*figures)
+
+    batches = time_slices(read_table(spark, data_dir, "stock_history"), "arrived_at", count=4)
+    for label, batch in batches.items():
+        table.append(batch, label)
+    before = materialize(per_month(F.count_distinct("file").alias("files_before")))
+    if batches:
+        maintenance.compact_table(spark, table.path, retention=0)
+        label, batch = batches.popitem()
+        table.append(batch, label)
+    after = per_month(
+        F.count("*").alias("stored_rows"),
+        F.count_distinct(CAPTURED).alias("snapshots"),
+        total("variant_qty").alias("total_qty"),
+        F.max("arrived_at").alias("last_arrived_at"),
+        F.count_distinct("file").alias("files_after"),
+    )
+    return after.join(before, ["shop_id", "month_start"]).select(*after.columns[:-1], "files_before", "files_after")
+
+
 def merge_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each snapshot when the incoming ones were merged into the stored history."""
     table = scratch_folder(spark, "merged")
@@ -119,12 +175,12 @@ def product_attribute_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_history_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history as it comes back from its CSV export."""
-    return history.export_history_csv(spark, _history_path(data_dir), scratch_folder(spark, "csv"))
+    return history.export_history_csv(spark, _history_path(data_dir), f"{scratch_folder(spark, 'export')}/csv")
 
 
 def export_ordered_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stock series in one total order."""
-    return history.export_ordered_series(spark, _history_path(data_dir), scratch_folder(spark, "series"))
+    return history.export_ordered_series(spark, _history_path(data_dir), f"{scratch_folder(spark, 'export')}/series")
 
 
 def _replay_deliveries(spark: SparkSession, data_dir: str, definition: SegmentedReport) -> DataFrame:

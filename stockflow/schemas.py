@@ -23,7 +23,6 @@ CAPTURED = "snapshot_timestamp"
 MONTH = "snapshot_month"
 
 SNAPSHOT = ["shop_id", CAPTURED]
-SHOP_MONTH = ["shop_id", MONTH]
 PRODUCT = ["shop_id", "product_id"]
 VARIANT = [*PRODUCT, "variant_title"]
 PAGE = ["crawl_id", "url"]
@@ -109,6 +108,7 @@ LINK_FAILURES = struct_of(
     error=StringType(),
 )
 SHOPS = struct_of(shop_id=LongType(), shop_name=StringType(), segment=StringType())
+OPTION_GLOSSARY = struct_of(entry_id=LongType(), shop_id=LongType(), term=StringType(), english=StringType())
 
 TABLES = {
     "stock_history": STOCK_HISTORY,
@@ -119,4 +119,5 @@ TABLES = {
     "shop_pages": SHOP_PAGES,
     "link_failures": LINK_FAILURES,
     "shops": SHOPS,
+    "option_glossary": OPTION_GLOSSARY,
 }

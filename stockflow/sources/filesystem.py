@@ -1,4 +1,8 @@
-"""The few folder operations that jobs need, on any file system Spark can reach."""
+"""The few folder operations that jobs need, on any file system Spark can reach.
+
+Only what this run of the application made can be removed, so no path in an argument, a setting or
+the data can ever lead a job to delete anything else.
+"""
 
 import re
 from collections.abc import Callable
@@ -7,6 +11,8 @@ from dataclasses import dataclass
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_made_in_this_run: set[str] = set()
+
 
 def escape_glob(text: str) -> str:
     """Shield the characters that Spark would read as wildcards in a path."""
@@ -29,50 +35,82 @@ class Folder:
         system, path = self._resolve()
         return system.makeQualified(path).toString()
 
+    def exists(self) -> bool:
+        """Whether anything has this path."""
+        system, path = self._resolve()
+        return system.exists(path)
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it is not a folder."""
-        system, path = self._resolve()
-        if not system.isDirectory(path):
-            return []
-        return sorted(entry.getPath().getName() for entry in system.listStatus(path))
+        return sorted(entry.getPath().getName() for entry in self._entries())
 
-    def contains(self, name: str) -> bool:
-        """Whether the folder has an entry of that name."""
-        system, path = (self / name)._resolve()
-        return system.exists(path)
+    def file_sizes(self, suffix: str) -> list[int]:
+        """The bytes of each of the folder's files whose name ends in ``suffix``."""
+        return [entry.getLen() for entry in self._entries() if entry.getPath().getName().endswith(suffix)]
 
     def touch(self, name: str) -> None:
         """Add an empty file, leaving any file of that name as it is."""
         system, path = (self / name)._resolve()
         system.createNewFile(path)
 
+    def write_text(self, name: str, text: str) -> None:
+        """Add a small new file."""
+        system, path = (self / name)._resolve()
+        stream = system.create(path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_text(self, name: str) -> str:
+        """The text of a small file."""
+        system, path = (self / name)._resolve()
+        stream = system.open(path)
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
     def move_to(self, target: "Folder") -> None:
         """Give this folder or file a path that nothing has yet."""
-        system, path = self._resolve()
-        _, new_path = target._resolve()
-        if system.exists(new_path):
+        if target.exists():
             raise FileExistsError(target.path)
-        system.mkdirs(new_path.getParent())
-        if not system.rename(path, new_path):
+        system, path = self._resolve()
+        if not system.rename(path, target._resolve()[1]):
             raise OSError(f"Could not move {self.path} to {target.path}.")
 
-    def create_temporary(self) -> Callable[[], None]:
+    def claim(self) -> "Folder":
+        """Record that this run is about to make the folder, which must not exist yet."""
+        if self.exists():
+            raise FileExistsError(self.path)
+        _made_in_this_run.add(self.full_path)
+        return self
+
+    def remove_if_own(self) -> bool:
+        """Remove the folder if this run claimed it or its parent, and tell whether it did."""
+        full_path = self.full_path
+        if _made_in_this_run.isdisjoint([full_path, full_path.rpartition("/")[0]]):
+            return False
+        system, path = self._resolve()
+        system.delete(path, True)
+        system.cancelDeleteOnExit(path)
+        _made_in_this_run.discard(full_path)
+        return True
+
+    def create_temporary(self) -> Callable[[], bool]:
         """Create the folder, which must be new, and return the function that removes it.
 
         If that is never called, the folder is removed when the application ends.
         """
-        system, path = self._resolve()
-        if system.exists(path):
-            raise FileExistsError(self.path)
+        system, path = self.claim()._resolve()
         system.mkdirs(path)
         system.deleteOnExit(path)
+        return self.remove_if_own
 
-        def remove() -> None:
-            system.delete(path, True)
-            system.cancelDeleteOnExit(path)
-
-        return remove
+    def _entries(self) -> list[JavaObject]:
+        system, path = self._resolve()
+        return list(system.listStatus(path)) if system.isDirectory(path) else []
 
     def _resolve(self) -> tuple[JavaObject, JavaObject]:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockflow.sources.versions import VersionedFolder
+from stockflow.sources.versions import FixedFolder
 
 # Spark numbers its files with five digits; beyond that, name order would not be row order.
 MAX_FILES = 100_000
@@ -18,9 +18,9 @@ def publish_ordered(rows: DataFrame, path: str, order: list[str]) -> DataFrame:
     spark = rows.sparkSession
     files = min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_FILES)
     writer = rows.repartitionByRange(files, *order).sortWithinPartitions(order).write.option("maxRecordsPerFile", 0)
-    export = VersionedFolder(spark, path).publish(lambda version: writer.parquet(version.path))
+    FixedFolder(spark, path).publish(writer.parquet)
 
-    written = spark.read.schema(rows.schema).parquet(export.path)
+    written = spark.read.schema(rows.schema).parquet(path)
     located = written.select("*", "_metadata.file_name", "_metadata.row_index")
     earlier_files = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
     rows_before = F.coalesce(F.sum("count").over(earlier_files), F.lit(0)).alias("rows_before")

@@ -1,7 +1,11 @@
 """Parquet tables that jobs overwrite, append to and upsert into, one atomic write at a time."""
 
-from collections.abc import Callable
+import json
+import math
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,24 +13,39 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from stockflow.operators.joins import splittable_join
 from stockflow.schemas import subset
-from stockflow.session import materialize
+from stockflow.session import default_settings, materialize
 from stockflow.sources.filesystem import Folder
-from stockflow.sources.versions import APPEND, FULL, REPLACE, Version, VersionedFolder
+from stockflow.sources.versions import FULL, RETENTION, Version, VersionedFolder, remove_own
 
-# Upserts that an unpartitioned table gathers before it is rewritten. Partitioned tables are too
-# large to rewrite in passing and are compacted only on request.
+# The writes that a partition gathers before the next write compacts it, and the file size aimed at.
 COMPACT_AFTER = 24
+FILE_BYTES = 128 * 2**20
 
+_ROWS, _REPLACED = "rows", "replaced"
+_CONTENTS = "_contents.json"
+# Spark lists more than 32 folders with a job of one task each, which takes longer than listing them.
+_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "512"}
 
-@dataclass(frozen=True)
+
+class Part(NamedTuple):
+    """The folder of rows or replaced keys that one write made for one partition."""
+
+    area: str
+    version: str
+    partition: str
+
+
+@dataclass(frozen=True, eq=False)
 class StoredTable:
     """A table whose writes lie in ``<path>/rows`` and whose replaced keys in ``<path>/replaced``.
 
     An upsert writes only the new rows and the keys they stand for, so its cost follows the size
     of the batch. Reading anti-joins older rows against those keys. A key may stand for one row or
-    for a whole group, such as a snapshot.
+    for a whole group, such as a snapshot. Each write lists the parts that make up the table after it.
 
-    Every write takes an optional ``label`` and is skipped if that label was applied before.
+    A partition is a date or a number that follows from the key; ``partition_of`` derives it for rows
+    that lack the column. Every write takes an optional ``label`` and is skipped if that label was
+    applied before.
     """
 
     spark: SparkSession
@@ -34,49 +53,58 @@ class StoredTable:
     schema: StructType
     key: list[str] | None = None
     partition_by: str | None = None
+    partition_of: Column | None = None
 
     @property
     def versions(self) -> VersionedFolder:
         """The writes made to the table."""
-        return VersionedFolder(self.spark, f"{self.path}/rows")
+        return VersionedFolder(self.spark, f"{self.path}/{_ROWS}")
 
     def has(self, label: str) -> bool:
         """Whether the write with this label was completed."""
         return self.versions.find(label) is not None
 
-    def read(self, before: str | None = None) -> DataFrame:
+    def parts(self, before: str | None = None) -> list[Part]:
+        """The folders that a reader needs, now or just before a labelled write."""
+        parts = self._parts_after(self.versions.newest(before))
+        if parts and parts[0].partition.partition("=")[0] != (self.partition_by or ""):
+            raise ValueError(f"{self.path} is not partitioned by {self.partition_by}.")
+        return parts
+
+    def read(self, before: str | None = None, touching: DataFrame | None = None) -> DataFrame:
         """The rows as they stand, or as they stood before a labelled write.
 
-        The result is unaffected by later writes.
+        With ``touching``, only the partitions in which those rows belong are opened. The result is
+        unaffected by later writes for as long as the retention lasts.
         """
-        live = self.versions.live(before)
-        if not live:
-            return no_rows(self.spark, self.schema)
-        rows = self._scan("rows", live, self.schema)
-        if upserts := [version for version in live if version.kind == REPLACE]:
-            keys = self._scan("replaced", upserts, subset(self.schema, self.key)).toDF(*self.key, "replaced_in")
-            rows = splittable_join(rows, keys, self.key, "left_anti", F.col("version") < F.col("replaced_in"))
-        return rows.select(self.schema.names)
+        parts = self.parts(before)
+        if parts and self.partition_by and touching is not None:
+            values = self._placed(touching).select(self.partition_by).distinct().collect()
+            wanted = {f"{self.partition_by}={value}" for (value,) in values}
+            parts = [part for part in parts if part.partition in wanted]
+        return self._resolve(parts).select(self.schema.names)
+
+    def lookup(self, keys: DataFrame, on: list[str], before: str | None = None) -> DataFrame:
+        """The rows that match ``keys``, read from their partitions alone."""
+        return splittable_join(self.read(before, keys), keys.select(on), on, "left_semi")
 
     def overwrite(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Replace the whole table. Returns the rows as written."""
-        return self._publish(rows, FULL, label)
+        written = self._publish(rows, FULL, label, kept=[])
+        self.expire()
+        return written
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows. Returns them as written."""
-        return self._publish(rows, APPEND, label)
+        return self._publish(rows, "append", label, self._tidied(label))
 
     def upsert(self, rows: DataFrame, label: str | None = None, keys: DataFrame | None = None) -> DataFrame:
         """Put ``rows`` in place of whatever is stored under their keys. Returns them as written.
 
         To delete as well, pass all ``keys`` to clear, including those left without rows.
         """
-        live = self.versions.live()
-        if not live:
-            return self.overwrite(rows, label)
-        if len(live) > COMPACT_AFTER and not self.partition_by:
-            self.compact()
-        return self._publish(rows, REPLACE, label, keys)
+        kept = self._tidied(label)
+        return self._publish(rows, "replace" if kept else FULL, label, kept, keys)
 
     def merge(
         self,
@@ -88,40 +116,136 @@ class StoredTable:
         """Upsert: ``resolve`` turns the stored and new rows of the batch's keys into those to keep.
 
         ``scope`` is a filter that every stored row of those keys passes. It lets the scan skip
-        the files that the batch cannot touch.
+        further files that the batch cannot touch.
         """
         if label and self.has(label):
             return
         rivals = batch.select(self.schema.names)
-        if self.versions.live():
-            stored = self.read() if scope is None else self.read().filter(scope)
-            keys = materialize(batch.select(self.key).distinct())
-            rivals = rivals.unionByName(splittable_join(stored, keys, self.key, "left_semi"))
+        if self.parts():
+            stored = self.lookup(materialize(batch.select(self.key).distinct()), self.key)
+            rivals = rivals.unionByName(stored if scope is None else stored.filter(scope))
         self.upsert(resolve(rivals), label)
 
-    def compact(self) -> None:
-        """Fold all changes into one full version, after which no older folder is read."""
-        rows = self.read()
-        self.overwrite(rows.hint("rebalance", *([self.partition_by] if self.partition_by else [])))
+    def synchronize(self, rows: DataFrame, label: str | None = None) -> None:
+        """Make the table hold exactly ``rows``, writing only the keys whose checksums differ."""
+        changed = None
+        if self.parts() and not (label and self.has(label)):
+            exact = {"timestampFormat": "yyyyMMddHHmmss.SSSSSSX", "timestampNTZFormat": "yyyyMMddHHmmss.SSSSSS"}
+            checksum = F.xxhash64(F.to_json(F.struct(self.schema.names), exact)).cast("decimal(20, 0)")
+            both = rows.select(*self.key, checksum.alias("checksum")).union(self.read().select(*self.key, -checksum))
+            changed = materialize(both.groupBy(self.key).agg(F.sum("checksum").alias("balance")).filter("balance != 0"))
+            rows = splittable_join(rows, changed, self.key, "left_semi")
+        self.upsert(rows, label, changed)
+
+    def compact(self, file_bytes: int = FILE_BYTES, after_writes: int = 0) -> None:
+        """Merge small files, and fold in replaced keys, in the partitions of more than ``after_writes`` writes.
+
+        Folders of well-sized files that no key replaces are left as they are.
+        """
+        parts, partitions, merged, file_counts = self.parts(), defaultdict(list), [], {}
+        for part in parts:
+            partitions[part.partition].append(part)
+        for partition, own in partitions.items():
+            if len({part.version for part in own}) > after_writes:
+                sizes = {part: self._folder(part).file_sizes(".parquet") for part in own}
+                has_keys = any(part.area == _REPLACED for part in own)
+                small = [part for part in own if has_keys or 2 * sum(sizes[part]) < file_bytes * len(sizes[part])]
+                files = [size for part in small for size in sizes[part]]
+                if has_keys or len(files) > math.ceil(sum(files) / file_bytes):
+                    merged += small
+                    file_counts[partition.partition("=")[2]] = math.ceil(sum(files) / file_bytes)
+        if merged:
+            value = F.col(self.partition_by).cast("string") if self.partition_by else F.lit("")
+            counts = F.map_from_arrays(F.lit(list(file_counts)), F.lit(list(file_counts.values())))
+            file = F.pmod(F.xxhash64(*self.schema.names), counts[value])
+            rows = self._resolve(merged).repartition(sum(file_counts.values()), value, file)
+            self._publish(rows, "merged", None, kept=sorted(set(parts) - set(merged)))
+
+    def expire(self, retention: int = RETENTION) -> list[str]:
+        """Remove this run's folders that neither the table nor its last ``retention`` states need.
+
+        Returns the paths of such folders that other runs made.
+        """
+        return remove_own(self._unneeded(self.versions.published()[-1 - retention :]))
+
+    def _unneeded(self, retained: list[Version]) -> Iterator[Folder]:
+        needed = {part for version in retained for part in self._parts_after(version)}
+        in_use, names = {part[:2] for part in needed}, {version.name for version in retained}
+        for area in (_ROWS, _REPLACED):
+            for version in (Folder(self.spark, self.path) / area).names():
+                if version.startswith("version=") and version not in names:
+                    parts = self._written(area, version) if (area, version) in in_use else [Part(area, version, "")]
+                    yield from (self._folder(part) for part in parts if part not in needed)
+
+    def _tidied(self, label: str | None) -> list[Part]:
+        """The parts to build on. A write that is being retried still needs the earlier ones as they were."""
+        parts = self.parts()
+        if len({part.version for part in parts}) > COMPACT_AFTER and not (label and self.has(label)):
+            self.compact(after_writes=COMPACT_AFTER)
+            if self.parts() != parts:
+                self.expire()
+                return self.parts()
+        return parts
 
     def _publish(
-        self, rows: DataFrame, kind: str, label: str | None, keys: DataFrame | None = None
+        self, rows: DataFrame, kind: str, label: str | None, kept: list[Part], keys: DataFrame | None = None
     ) -> DataFrame:
         def write(version: Version) -> None:
-            rows.select(self.schema.names).write.parquet(version.path, partitionBy=self.partition_by)
-            if kind == REPLACE:
-                replaced = self._rows_of(version) if keys is None else keys
-                replaced.select(self.key).distinct().write.parquet(f"{self.path}/replaced/{version.name}")
+            self._write(rows, self.schema.names, version.path, gather=kind != "merged")
+            parts = self._written(_ROWS, version.name)
+            if kind == "replace":
+                replaced = self._placed(self._resolve(parts) if keys is None else keys)
+                distinct = replaced.select(self._with_partition(self.key)).distinct()
+                self._write(distinct, self.key, self._folder(Part(_REPLACED, version.name, "")).claim().path)
+                occupied = {part.partition for part in kept}
+                parts += [part for part in self._written(_REPLACED, version.name) if part.partition in occupied]
+            layout = {"schema": self.schema.jsonValue(), "key": self.key, "partition_by": self.partition_by}
+            Folder(self.spark, version.path).write_text(_CONTENTS, json.dumps({**layout, "parts": kept + parts}))
+
+        version = self.versions.publish(write, kind, label)
+        return self._resolve(self._written(_ROWS, version.name)).select(self.schema.names)
+
+    def _write(self, rows: DataFrame, columns: list[str], path: str, gather: bool = False) -> None:
+        """Rows come in no order of a derived partition, so they are gathered to keep its files few."""
+        rows = self._placed(rows).select(self._with_partition(columns))
+        if self.partition_by:
+            rows = rows.hint("rebalance", self.partition_by) if gather and self.partition_by not in columns else rows
+            rows = rows.sortWithinPartitions(self.partition_by, *(self.key or [])[:1])
+        rows.write.parquet(path, partitionBy=self.partition_by)
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        lacks_partition = self.partition_by and self.partition_by not in rows.columns
+        return rows.withColumn(self.partition_by, self.partition_of) if lacks_partition else rows
 
-        return self._rows_of(self.versions.publish(write, kind, label))
+    def _with_partition(self, columns: list[str]) -> list[str]:
+        return list(dict.fromkeys(filter(None, [*columns, self.partition_by])))
 
-    def _rows_of(self, version: Version) -> DataFrame:
-        return self._scan("rows", [version], self.schema).select(self.schema.names)
+    def _folder(self, part: Part) -> Folder:
+        return Folder(self.spark, "/".join([self.path, *filter(None, part)]))
 
-    def _scan(self, part: str, versions: list[Version], schema: StructType) -> DataFrame:
-        root = f"{self.path}/{part}"
-        reader = self.spark.read.schema(StructType([*schema, StructField("version", StringType())]))
-        return reader.option("basePath", root).parquet(*[f"{root}/{version.name}" for version in versions])
+    def _written(self, area: str, version: str) -> list[Part]:
+        names = self._folder(Part(area, version, "")).names()
+        partitions = [name for name in names if "=" in name] if self.partition_by or not names else [""]
+        return [Part(area, version, partition) for partition in partitions]
+
+    def _parts_after(self, version: Version | None) -> list[Part]:
+        return [Part(*part) for part in _contents(self.spark, version)["parts"]] if version else []
+
+    def _resolve(self, parts: list[Part]) -> DataFrame:
+        rows = self._scan(_ROWS, parts, self.schema)
+        if any(part.area == _REPLACED for part in parts):
+            keys = self._scan(_REPLACED, parts, subset(self.schema, self.key))
+            keys = keys.select(*self.key, F.col("version").alias("replaced_in"))
+            rows = splittable_join(rows, keys, self.key, "left_anti", F.col("version") < F.col("replaced_in"))
+        return rows
+
+    def _scan(self, area: str, parts: list[Part], schema: StructType) -> DataFrame:
+        from_path = [name for name in self._with_partition(["version"]) if name not in schema.names]
+        schema = StructType([*schema, *(StructField(name, StringType()) for name in from_path)])
+        if not (paths := [self._folder(part).path for part in parts if part.area == area]):
+            return no_rows(self.spark, schema)
+        with default_settings(self.spark, _LISTING):
+            return self.spark.read.schema(schema).option("basePath", f"{self.path}/{area}").parquet(*paths)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -135,15 +259,14 @@ def publish(rows: DataFrame, path: str, label: str | None = None) -> DataFrame:
 
 
 def open_table(spark: SparkSession, path: str, schema: StructType | None = None) -> StoredTable:
-    """Open a table that some job published, taking its layout from its files."""
-    live = VersionedFolder(spark, f"{path}/rows").live()
-    if not live:
+    """Open a table that some job published, with the layout that its last write recorded."""
+    version = VersionedFolder(spark, f"{path}/{_ROWS}").newest()
+    if not version:
         raise FileNotFoundError(f"Nothing has been published at {path}")
-    entries = (name for version in live for name in Folder(spark, version.path).names())
-    partition_by = next((name.partition("=")[0] for name in entries if "=" in name), None)
-    upsert = next((version for version in live if version.kind == REPLACE), None)
-    key = spark.read.parquet(f"{path}/replaced/{upsert.name}").columns if upsert else None
-    if schema is None:
-        reader = spark.read.options(basePath=f"{path}/rows", mergeSchema=True)
-        schema = reader.parquet(*[version.path for version in live]).drop("version").schema
-    return StoredTable(spark, path, schema, key, partition_by)
+    layout = _contents(spark, version)
+    schema = schema or StructType.fromJson(layout["schema"])
+    return StoredTable(spark, path, schema, layout["key"], layout["partition_by"])
+
+
+def _contents(spark: SparkSession, version: Version) -> dict:
+    return json.loads(Folder(spark, version.path).read_text(_CONTENTS))

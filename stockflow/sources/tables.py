@@ -1,11 +1,16 @@
 """Read input tables with their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from stockflow.schemas import MONTH, SNAPSHOT, STOCK_HISTORY, TABLES
+from stockflow.functions.times import month_start
+from stockflow.schemas import CAPTURED, MONTH, SNAPSHOT, STOCK_HISTORY, TABLES
 from stockflow.sources.stored import StoredTable, open_table
 
+# The partitions of a table of state. Choose about one per gigabyte of it when the table is first written.
+SHOP_BUCKETS = 8
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the named input table."""
@@ -19,13 +24,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_path(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read either plain Parquet or a table that another job published."""
-    if StoredTable(spark, path, schema).versions.live():
+    if StoredTable(spark, path, schema).versions.newest():
         return open_table(spark, path, schema).read()
     return spark.read.schema(schema).parquet(path)
 
 
 def scan_history(spark: SparkSession, path: str) -> DataFrame:
-    """The stock history at ``path``."""
+    """The stock history at ``path``, or as ``table:<name>`` a catalog table, whose buckets then spare the shuffles."""
+    if path.startswith("table:"):
+        return spark.table(path.removeprefix("table:"))
     return read_path(spark, path, STOCK_HISTORY)
 
 
@@ -36,4 +43,12 @@ def snapshot_table(spark: SparkSession, path: str, schema: StructType) -> Stored
     tiny files.
     """
     dated = StructType([*schema, StructField(MONTH, DateType())])
-    return StoredTable(spark, path, dated, key=SNAPSHOT, partition_by=MONTH)
+    return StoredTable(spark, path, dated, SNAPSHOT, MONTH, month_start(F.col(CAPTURED)))
+
+
+def shop_table(
+    spark: SparkSession, path: str, schema: StructType, key: list[str], buckets: int = SHOP_BUCKETS
+) -> StoredTable:
+    """A table of state in buckets of shops, so that an update opens only the buckets of its shops."""
+    bucket = F.pmod(F.xxhash64("shop_id"), F.lit(buckets))
+    return StoredTable(spark, path, schema, key, f"shop_bucket_of_{buckets}", bucket)

@@ -1,15 +1,18 @@
-"""Publish results as numbered folders, so that a stopped job never damages what readers see.
+"""Publish results so that a stopped job never damages what readers see.
 
 Spark's overwrite mode deletes the old files before the new ones are complete. Here every write
-goes to a new folder, ``version=<number>-<kind>-<label>``, which counts only once it holds a marker
-file. Nothing is overwritten or deleted. The label names the batch or run that made the write; a
-write whose label is already published is skipped, which is what makes retries and restarts safe.
+goes to a new numbered folder, which counts only once it is marked. Its label names the batch or run
+that made it; a write whose label is already published is skipped, which is what makes retries and
+restarts safe. A path has one writer at a time and any number of readers.
 
-A folder has one writer at a time and any number of readers.
+Superseded folders beyond a retention are removed if this run of the application made them. Those of
+earlier runs are only listed, for whoever looks after the storage.
 """
 
 import re
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterable
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -17,67 +20,127 @@ from pyspark.sql import SparkSession
 from stockflow.sources.filesystem import Folder
 
 FULL = "full"
-APPEND = "append"
-REPLACE = "replace"
 
-_MARKER = "_PUBLISHED"
-_NAME = re.compile(rf"version=(\d{{8}})-({FULL}|{APPEND}|{REPLACE})(?:-([\w.-]+))?")
+# How many superseded writes stay readable, for readers that are still at work on them.
+RETENTION = 4
+
+_MARKERS = "_published"
+_COPY_MARKER, _SUPERSEDED_MARKER = "_COPY-", "_SUPERSEDED"
+_NAME = re.compile(r"version=(\d{8})-[a-z]+(?:-([\w.-]+))?")
 
 
 class Version(NamedTuple):
-    """One write: the whole content, added rows, or rows that replace those of some keys."""
+    """One write."""
 
     number: int
-    kind: str
     label: str | None
     name: str
     path: str
 
 
 class VersionedFolder:
-    """The writes made under one path."""
+    """The writes made under one path, each in ``version=<number>-<kind>-<label>``.
+
+    Their markers lie together and outlast them, so a label is remembered after its files are gone.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._folder = Folder(spark, path)
 
-    def publish(
-        self, write: Callable[[Version], None], kind: str = FULL, label: str | None = None
-    ) -> Version:
+    def publish(self, write: Callable[[Version], None], kind: str = FULL, label: str | None = None) -> Version:
         """Let ``write`` fill a new version, unless one with this label is already published."""
         if label and (done := self.find(label)):
             return done
-        number = 1 + max((attempt.number for attempt in self._attempts()), default=0)
-        version = self._parse(f"version={number:08d}-{kind}" + (f"-{label}" if label else ""))
-        if version is None:
-            raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-': {label!r}")
+        number = 1 + max((attempt.number for attempt in self._parse(self._folder.names())), default=0)
+        [version] = self._parse([f"version={number:08d}-{kind}{_label_suffix(label)}"])
+        (self._folder / version.name).claim()
         write(version)
-        (self._folder / version.name).touch(_MARKER)
+        (self._folder / _MARKERS).touch(version.name)
         return version
 
+    def published(self) -> list[Version]:
+        """The completed writes, oldest first."""
+        return self._parse((self._folder / _MARKERS).names())
+
     def find(self, label: str) -> Version | None:
         """The published version with this label."""
-        labelled = (attempt for attempt in self._attempts() if attempt.label == label)
-        return next(filter(self._is_published, labelled), None)
-
-    def live(self, before: str | None = None) -> list[Version]:
-        """The newest full version and the changes since, now or just before a labelled write."""
-        limit = self.find(before) if before else None
-        versions = []
-        for attempt in reversed(self._attempts()):
-            if (limit is None or attempt.number < limit.number) and self._is_published(attempt):
-                versions.append(attempt)
-                if attempt.kind == FULL:
-                    break
-        return versions[::-1]
-
-    def _attempts(self) -> list[Version]:
-        return [version for version in map(self._parse, self._folder.names()) if version]
-
-    def _parse(self, name: str) -> Version | None:
-        match = _NAME.fullmatch(name)
-        if not match:
-            return None
-        return Version(int(match[1]), match[2], match[3], name, (self._folder / name).path)
-
-    def _is_published(self, version: Version) -> bool:
-        return (self._folder / version.name).contains(_MARKER)
+        return next((version for version in self.published() if version.label == label), None)
+
+    def newest(self, before: str | None = None) -> Version | None:
+        """The last completed write, now or just before a labelled one."""
+        newest = None
+        for version in self.published():
+            if before and version.label == before:
+                break
+            newest = version
+        return newest
+
+    def _parse(self, names: list[str]) -> list[Version]:
+        matches = filter(None, map(_NAME.fullmatch, names))
+        return [Version(int(match[1]), match[2], match[0], (self._folder / match[0]).path) for match in matches]
+
+
+class FixedFolder:
+    """A path that holds nothing but the files of the last finished write, for tools that know no versions.
+
+    Drafts and superseded copies lie beside it, in ``_<name>.copies``. A finished draft is put in
+    place by two renames, between which the path is briefly absent, but never partly filled where
+    the file system renames folders atomically.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, retention: int = RETENTION) -> None:
+        self._folder, self._retention = Folder(spark, path), retention
+        parent, _, name = self._folder.full_path.rpartition("/")
+        self._copies = Folder(spark, f"{parent}/_{name}.copies")
+
+    def publish(self, write: Callable[[str], None], label: str | None = None) -> None:
+        """Replace the folder with what ``write`` puts at the path it is given."""
+        self.promote(self.stage(write, label))
+
+    def stage(self, write: Callable[[str], None], label: str | None = None) -> str:
+        """Write a draft that readers do not see yet, unless its label is in place, and return its name."""
+        current = self._current()
+        if label and current and current.split("-", 2)[2:] == [label]:
+            return current
+        numbers = (name[:8] for name in [current or "", *self._copies.names()])
+        number = 1 + max(map(int, filter(str.isdecimal, numbers)), default=0)
+        name = f"{number:08d}-{uuid.uuid4().hex}{_label_suffix(label)}"
+        draft = (self._copies / name).claim()
+        write(draft.path)
+        draft.touch(_COPY_MARKER + name)
+        return name
+
+    def promote(self, draft: str) -> list[str]:
+        """Put a staged draft in place, and then :meth:`expire` what it supersedes."""
+        if (current := self._current()) != draft:
+            if self._folder.exists():
+                self._folder.move_to(self._copies / (current or f"empty-{uuid.uuid4().hex}"))
+            (self._copies / draft).move_to(self._folder)
+            if current:
+                (self._copies / current).touch(_SUPERSEDED_MARKER)
+        return self.expire()
+
+    def expire(self) -> list[str]:
+        """Remove this run's unfinished drafts and copies beyond the retention. Returns those of other runs."""
+        names = self._copies.names()[::-1]
+        superseded = (name for name in names if (self._copies / name / _SUPERSEDED_MARKER).exists())
+        kept = set(islice(superseded, self._retention))
+        return remove_own(self._copies / name for name in names if name not in kept)
+
+    def _current(self) -> str | None:
+        names = self._folder.names()
+        current = next((name.removeprefix(_COPY_MARKER) for name in names if name.startswith(_COPY_MARKER)), None)
+        if names and not current:
+            raise FileExistsError(f"{self._folder.path} holds files that no export wrote. Choose another path.")
+        return current
+
+
+def remove_own(folders: Iterable[Folder]) -> list[str]:
+    """Remove those of the folders that this run made, and return the paths of the others."""
+    return [folder.path for folder in folders if not folder.remove_if_own()]
+
+
+def _label_suffix(label: str | None) -> str:
+    if label and not re.fullmatch(r"[\w.-]+", label):
+        raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-': {label!r}")
+    return f"-{label}" if label else ""

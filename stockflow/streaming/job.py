@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 from stockflow.session import scratch_scope
 from stockflow.sources.stored import StoredTable
 
+BATCH_BYTES = 32 * 2**30
+
 
 class StreamJob(ABC):
     """Watches the folder ``inbox`` and keeps its tables and its checkpoint below ``output``.
@@ -29,6 +31,7 @@ class StreamJob(ABC):
         self.spark = spark
         self.inbox = inbox
         self.output = output
+        self.watch_options = {"maxFileAge": "36500d"}
 
     @abstractmethod
     def source(self) -> DataFrame:
@@ -42,8 +45,12 @@ class StreamJob(ABC):
         """The job's table as it stands."""
         return self.table.read()
 
-    def start(self, interval: str | None = None) -> StreamingQuery:
-        """Resume from the checkpoint, with a batch every ``interval`` or else only until caught up."""
+    def start(self, interval: str | None = None, batch_bytes: int = BATCH_BYTES) -> StreamingQuery:
+        """Resume from the checkpoint, with a batch every ``interval`` or else only until caught up.
+
+        A batch takes files up to about ``batch_bytes``, and leaves the rest of a backlog to the next.
+        """
+        self.watch_options["maxBytesPerTrigger"] = str(batch_bytes)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.source()
@@ -53,13 +60,13 @@ class StreamJob(ABC):
             .start()
         )
 
-    def run(self, interval: str | None = None) -> None:
+    def run(self, interval: str | None = None, batch_bytes: int = BATCH_BYTES) -> None:
         """:meth:`start` the job and wait for it to end."""
-        self.start(interval).awaitTermination()
+        self.start(interval, batch_bytes).awaitTermination()
 
     def watch_parquet(self) -> DataFrame:
         """The Parquet files that land in the inbox, however old they are."""
-        return self.spark.readStream.schema(self.schema).option("maxFileAge", "36500d").parquet(self.inbox)
+        return self.spark.readStream.schema(self.schema).options(**self.watch_options).parquet(self.inbox)
 
     def _process(self, batch: DataFrame, number: int) -> None:
         with scratch_scope():

@@ -2,17 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, TimestampType
+from pyspark.sql.types import LongType, StringType, TimestampNTZType, TimestampType
 
-from stockflow.operators.snapshots import keep_greatest, number_snapshot_rows, with_month
+from stockflow.operators.snapshots import keep_greatest, number_snapshot_rows
 from stockflow.schemas import CAPTURED, FILED_SIGHTING, INCOMING_SNAPSHOTS, MONTH, SIGHTING, SNAPSHOT, struct_of, subset
+from stockflow.session import materialize
 from stockflow.sources.snapshot_files import FILE_PREFIX, impossible_stamps, snapshot_records, stamp_snapshots
 from stockflow.sources.snapshot_folders import many_small_files, watch_snapshots
 from stockflow.sources.stored import StoredTable
-from stockflow.sources.tables import snapshot_table
-from stockflow.streaming.job import StreamJob
+from stockflow.sources.tables import SHOP_BUCKETS, shop_table, snapshot_table
+from stockflow.streaming.job import BATCH_BYTES, StreamJob
 
-_SEEN_FILE = struct_of(file_path=StringType(), shop_id=LongType(), uri=StringType(), seen_at=TimestampType())
+_SEEN_FILE = struct_of(
+    file_path=StringType(), shop_id=LongType(), snapshot_timestamp=TimestampNTZType(), seen_at=TimestampType()
+)
 _IMPOSSIBLE_STAMP = struct_of(file_path=StringType(), shop_id=LongType(), stamp=StringType())
 
 
@@ -24,26 +27,27 @@ class SnapshotFileStream(StreamJob):
     ) -> None:
         super().__init__(spark, inbox, output)
         self._prefix, self._shop_id = prefix, shop_id
-        self._files = StoredTable(spark, f"{output}/files", _SEEN_FILE)
+        self._files = snapshot_table(spark, f"{output}/files", _SEEN_FILE)
         self._impossible = StoredTable(spark, f"{output}/impossible_stamps", _IMPOSSIBLE_STAMP)
         self.table = snapshot_table(spark, f"{output}/history", FILED_SIGHTING)
 
     def source(self) -> DataFrame:
-        return watch_snapshots(self.spark, self.inbox, self._prefix, self._shop_id)
+        return watch_snapshots(self.spark, self.inbox, self._prefix, self._shop_id, **self.watch_options)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        names = self._files.append(batch.withColumn("seen_at", F.current_timestamp()), label)
+        names = materialize(batch.drop("content"))
         self._impossible.append(impossible_stamps(names, self._prefix), label)
         # Files that share a snapshot are numbered as they came, so stored rows keep their numbers.
-        known, new = (stamp_snapshots(files, self._prefix) for files in (self._files.read(), names))
-        parts = known.join(new.select(SNAPSHOT).distinct(), SNAPSHOT, "left_semi")
+        stamped = stamp_snapshots(names, self._prefix).filter(F.isnotnull(CAPTURED))
+        new = self._files.append(stamped.withColumn("seen_at", F.current_timestamp()), label)
+        parts = self._files.lookup(new, SNAPSHOT)
         records = snapshot_records(batch, names, self._prefix)
         numbered = number_snapshot_rows(records, parts, "file_path", "record_no", ["seen_at", "file_path"])
-        self.table.append(with_month(numbered), label)
+        self.table.append(numbered, label)
 
-    def run(self, interval: str | None = None) -> None:
+    def run(self, interval: str | None = None, batch_bytes: int = BATCH_BYTES) -> None:
         with many_small_files(self.spark):
-            super().run(interval)
+            super().run(interval, batch_bytes)
 
     def result(self) -> DataFrame:
         return self.table.read().drop(MONTH)
@@ -54,9 +58,9 @@ class LatestSnapshotStream(StreamJob):
 
     schema = subset(INCOMING_SNAPSHOTS, [*SIGHTING.names, "run_no"])
 
-    def __init__(self, spark: SparkSession, inbox: str, output: str) -> None:
+    def __init__(self, spark: SparkSession, inbox: str, output: str, buckets: int = SHOP_BUCKETS) -> None:
         super().__init__(spark, inbox, output)
-        self.table = StoredTable(spark, f"{output}/catalogue", self.schema, key=["shop_id"])
+        self.table = shop_table(spark, f"{output}/catalogue", self.schema, ["shop_id"], buckets)
 
     def source(self) -> DataFrame:
         return self.watch_parquet()

@@ -10,12 +10,13 @@ from stockflow.analytics.stock import stock_alerts
 from stockflow.analytics.trends import shop_daily_sales
 from stockflow.functions.times import local_date, month_start
 from stockflow.operators.joins import splittable_join
-from stockflow.operators.series import collapse_snapshots, drop_null_keys, latest_stock, snapshot_changes
-from stockflow.operators.snapshots import in_months, months_of, shop_months, with_month
+from stockflow.operators.series import collapse_snapshots, drop_null_keys, in_order, latest_stock, snapshot_changes
+from stockflow.operators.snapshots import reach_of, with_month
 from stockflow.plans.incremental import MaintainedReport
-from stockflow.schemas import CAPTURED, MONTH, SHOP_MONTH, SIGHTING, SNAPSHOT, VARIANT, subset
+from stockflow.schemas import CAPTURED, MONTH, SIGHTING, VARIANT, subset
+from stockflow.session import materialize, side_by_side
 from stockflow.sources.stored import StoredTable, no_rows
-from stockflow.sources.tables import snapshot_table
+from stockflow.sources.tables import SHOP_BUCKETS, shop_table, snapshot_table
 from stockflow.streaming.job import StreamJob
 
 
@@ -24,84 +25,107 @@ class InventoryReportStream(StreamJob):
 
     schema = subset(SIGHTING, INVENTORY.input_columns)
 
-    def __init__(self, spark: SparkSession, inbox: str, output: str) -> None:
+    def __init__(self, spark: SparkSession, inbox: str, output: str, buckets: int = SHOP_BUCKETS) -> None:
         super().__init__(spark, inbox, output)
         self._sightings = snapshot_table(spark, f"{output}/sightings", self.schema)
-        self._report = MaintainedReport(spark, output, INVENTORY)
+        self._report = MaintainedReport(spark, output, INVENTORY, buckets)
         self.table = self._report.table
 
     def source(self) -> DataFrame:
-        return with_month(drop_null_keys(self.watch_parquet()))
+        return drop_null_keys(self.watch_parquet())
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        changed = shop_months(self._sightings.append(batch, label))
-        sightings = in_months(self._sightings.read(), months_of(changed))
-        self._report.update(changed, splittable_join(sightings, changed, SHOP_MONTH, "left_semi"), label)
+        added = self._sightings.append(batch, label)
+        self._report.update(added, lambda segments: reach_of(segments)(self._sightings.read()), label)
 
 
 class _SeriesStream(StreamJob):
     """A job whose rows depend on a variant's stock and on its stock when last seen before.
 
-    A batch can change a shop's results from its earliest new row onwards. Sightings are read back
-    only from that month on; anything older comes from a small table of month-end stock.
+    The results of a batch's variants are worked out with and without the batch, and only the
+    difference is written. For a variant whose rows come in order, the last two daily closes of each
+    month stand in for its past. The log is read only for variants with a late row, from that month on.
     """
 
     schema = subset(SIGHTING, [*VARIANT, CAPTURED, "variant_qty"])
 
-    def __init__(self, spark: SparkSession, inbox: str, output: str) -> None:
+    def __init__(self, spark: SparkSession, inbox: str, output: str, buckets: int) -> None:
         super().__init__(spark, inbox, output)
-        self._sightings = snapshot_table(spark, f"{output}/sightings", self.schema)
-        self._month_ends = StoredTable(spark, f"{output}/month_ends", self._sightings.schema, key=SHOP_MONTH)
+        self._log = snapshot_table(spark, f"{output}/sightings", self.schema)
+        self._month_ends = shop_table(spark, f"{output}/month_ends", self._log.schema, SEGMENT, buckets)
 
     @abstractmethod
-    def restate(self, stock: DataFrame, captures: DataFrame, label: str) -> None:
-        """Rewrite the results of the given ``captures`` from a ``stock`` series that covers them."""
+    def restate(self, before: DataFrame, after: DataFrame, label: str) -> None:
+        """Change the results by as much as they differ between two stock series."""
 
     def source(self) -> DataFrame:
-        return with_month(drop_null_keys(self.watch_parquet()))
+        return drop_null_keys(self.watch_parquet())
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        changed = shop_months(self._sightings.append(batch, label))
-        months = months_of(changed)
-        if not months:
-            return
-        shops = changed.groupBy("shop_id").agg(F.min("changed_from").alias("changed_from"))
-        is_recent = F.col(MONTH) >= month_start(F.col("changed_from"))
-        sightings = self._sightings.read().filter(F.col(MONTH) >= months[0])
-        recent = splittable_join(sightings, shops, ["shop_id"]).filter(is_recent)
-        earlier = splittable_join(self._month_ends.read(), shops, ["shop_id"]).filter(~is_recent)
-
-        stock = collapse_snapshots(recent)
-        series = stock.select(self.schema.names).unionByName(self._last_stock(earlier, VARIANT))
-        captures = recent.filter(F.col(CAPTURED) >= F.col("changed_from")).select(SNAPSHOT).distinct()
-        self._month_ends.upsert(with_month(self._last_stock(with_month(stock), SEGMENT)), label)
-        self.restate(series, captures, label)
-
-    def _last_stock(self, stock: DataFrame, key: list[str]) -> DataFrame:
-        return latest_stock(stock, key).withColumnRenamed("last_seen", CAPTURED).select(self.schema.names)
+        new = self._log.append(collapse_snapshots(batch), label)
+        past = self._past_of(new, label)
+        before, after = (collapse_snapshots(rows.repartition(*VARIANT)) for rows in (past, past.union(new)))
+        month_ends = self._last_closes(after).join(new.select(SEGMENT).distinct(), SEGMENT, "left_semi")
+        side_by_side(
+            self.spark,
+            lambda: self._month_ends.upsert(month_ends, label),
+            lambda: self.restate(before, after, label),
+        )
+
+    def _past_of(self, new: DataFrame, label: str) -> DataFrame:
+        """Enough of the earlier stock of the new rows' variants to tell what those rows change."""
+        starts = materialize(new.groupBy(VARIANT).agg(F.min(CAPTURED).alias("start")))
+        is_late = F.max(CAPTURED).over(in_order(F.desc(CAPTURED))) >= F.col("start")
+        ends = self._month_ends.read(label, touching=starts).join(starts, VARIANT)
+        ends = materialize(ends.withColumn("replay_from", F.when(is_late, month_start(F.col("start")))))
+
+        late = ends.select(*VARIANT, "replay_from").dropna().distinct()
+        first_month, first_shop, last_shop = late.agg(F.min("replay_from"), F.min("shop_id"), F.max("shop_id")).first()
+        is_replayed = F.coalesce(F.col(MONTH) >= F.col("replay_from"), F.lit(False))
+        past = ends.filter(~is_replayed).select(new.columns)
+        if first_month is None:
+            return past
+        in_reach = (F.col(MONTH) >= first_month) & F.col("shop_id").between(first_shop, last_shop)
+        logged = self._log.read(label).filter(in_reach)
+        return materialize(past.union(splittable_join(logged, late, VARIANT).filter(is_replayed).select(new.columns)))
+
+    @staticmethod
+    def _last_closes(stock: DataFrame) -> DataFrame:
+        days = with_month(stock).withColumn("day", local_date(F.col(CAPTURED)))
+        closes = latest_stock(days, [*SEGMENT, "day"]).withColumnRenamed("last_seen", CAPTURED)
+        return closes.withColumn("age", F.row_number().over(in_order(F.desc("day"), SEGMENT))).filter(F.col("age") <= 2)
 
 
 class DailySalesStream(_SeriesStream):
     """Keep each shop's daily units sold and closing stock live, correcting past days."""
 
-    def __init__(self, spark: SparkSession, inbox: str, output: str) -> None:
-        super().__init__(spark, inbox, output)
-        days = shop_daily_sales(no_rows(spark, self.schema))
-        self.table = StoredTable(spark, f"{output}/daily_sales", days.schema, key=["shop_id", "sale_date"])
+    _FIGURES = ("variants", "closing_stock", "units_sold")
+
+    def __init__(self, spark: SparkSession, inbox: str, output: str, buckets: int = SHOP_BUCKETS) -> None:
+        super().__init__(spark, inbox, output, buckets)
+        schema, key = shop_daily_sales(no_rows(spark, self.schema)).schema, ["shop_id", "sale_date"]
+        self.table = StoredTable(spark, f"{output}/daily_sales", schema, key, MONTH, month_start(F.col("sale_date")))
 
-    def restate(self, stock: DataFrame, captures: DataFrame, label: str) -> None:
-        changed_days = captures.select("shop_id", local_date(F.col(CAPTURED)).alias("sale_date"))
-        self.table.upsert(shop_daily_sales(stock).join(changed_days, self.table.key, "left_semi"), label)
+    def restate(self, before: DataFrame, after: DataFrame, label: str) -> None:
+        taken_back = shop_daily_sales(before).withColumns({name: -F.col(name) for name in self._FIGURES})
+        corrections = self._add_up(shop_daily_sales(after).union(taken_back))
+        differs = F.greatest(*map(F.abs, self._FIGURES)) > 0
+        self.table.merge(materialize(corrections.filter(differs)), self._add_up, label)
+
+    def _add_up(self, days: DataFrame) -> DataFrame:
+        return days.groupBy(self.table.key).agg(*[F.sum(name).alias(name) for name in self._FIGURES])
 
 
 class StockAlertStream(_SeriesStream):
     """Raise alerts as variants sell out, go oversold or return, and withdraw those disproved later."""
 
-    def __init__(self, spark: SparkSession, inbox: str, output: str) -> None:
-        super().__init__(spark, inbox, output)
-        alerts = stock_alerts(snapshot_changes(no_rows(spark, self.schema)))
-        self.table = StoredTable(spark, f"{output}/alerts", alerts.schema, key=SNAPSHOT)
+    def __init__(self, spark: SparkSession, inbox: str, output: str, buckets: int = SHOP_BUCKETS) -> None:
+        super().__init__(spark, inbox, output, buckets)
+        schema, key = stock_alerts(snapshot_changes(no_rows(spark, self.schema))).schema, [*VARIANT, CAPTURED, "alert"]
+        self.table = StoredTable(spark, f"{output}/alerts", schema, key, MONTH, month_start(F.col(CAPTURED)))
 
-    def restate(self, stock: DataFrame, captures: DataFrame, label: str) -> None:
-        alerts = stock_alerts(snapshot_changes(stock)).join(captures, SNAPSHOT, "left_semi")
-        self.table.upsert(alerts, label, keys=captures)
+    def restate(self, before: DataFrame, after: DataFrame, label: str) -> None:
+        old, new = (stock_alerts(snapshot_changes(stock)) for stock in (before, after))
+        both = old.withColumn("change", F.lit(-1)).union(new.withColumn("change", F.lit(1)))
+        changes = materialize(both.groupBy(new.columns).agg(F.sum("change").alias("change")).filter("change != 0"))
+        self.table.upsert(changes.filter("change > 0"), label, keys=changes.filter("change < 0"))

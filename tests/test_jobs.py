@@ -1,6 +1,5 @@
 """What the batch jobs leave on disk, also when they are stopped, restarted and run again."""
 
-import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -21,6 +20,10 @@ def stored(spark, path: Path, *columns: str) -> list[tuple]:
     return rows_of(open_table(spark, str(path)).read(), *columns)
 
 
+def parquet_column(file: Path, name: str) -> list:
+    return pq.ParquetFile(file).read([name])[name].to_pylist()
+
+
 def crawled(folder: Path, crawl_id: int, when: str, **products: str | None) -> tuple[str, str]:
     """The paths of one crawl that lists the given products; those without HTML were not fetched."""
     pages = [page(f"/products/{handle}", html, crawl_id) for handle, html in products.items() if html]
@@ -51,6 +54,17 @@ def test_a_recrawl_replaces_only_its_own_stamp(spark, tmp_path):
     assert stored(spark, tmp_path / "latest", "variant_title", "variant_qty") == [("Black", 4)]
 
 
+def test_an_accepted_recrawl_without_variants_clears_its_stamp(spark, tmp_path):
+    def run(crawl_id: int, when: str, *variants: str) -> tuple[list[tuple], list[tuple]]:
+        inputs = crawled(tmp_path, crawl_id, when, bag=block("bag", *variants))
+        archive = extract.extract_snapshots(spark, *inputs, str(tmp_path))
+        return rows_of(archive, "crawl_id"), stored(spark, tmp_path / "latest", "crawl_id")
+
+    assert run(1, "2025-07-31 09:00", variant("Black", 5)) == ([(1,)], [(1,)])
+    assert run(2, "2025-07-31 09:00") == ([], [])
+    assert run(3, "2025-07-30 09:00", variant("Older", 5)) == ([(3,)], [])
+
+
 def test_no_failure_log_is_written_when_nothing_failed(spark, tmp_path):
     inputs = crawled(tmp_path, 1, "2025-07-30 09:00", bag=block("bag"))
     assert extract.log_failed_links(spark, *inputs, str(tmp_path / "log")).isEmpty()
@@ -58,12 +72,14 @@ def test_no_failure_log_is_written_when_nothing_failed(spark, tmp_path):
 
 
 def test_malformed_blocks_are_quarantined(spark, tmp_path):
-    _, pages = crawled(
-        tmp_path, 1, "2025-07-30 09:00", bag=block("bag", variant("Black", "null")) + block("cut", variant("});", 1))
-    )
+    blocks = [block("bag", variant("Black", "null")), block("cut", variant("});", 1)), block("deep", "[" * 200_000)]
+    _, pages = crawled(tmp_path, 1, "2025-07-30 09:00", bag="".join(blocks))
     variants = extract.extract_nested_variants(spark, pages, str(tmp_path))
     assert rows_of(variants, "variant_title", "variant_available", "variant_qty") == [("Black", False, None)]
-    assert stored(spark, tmp_path / "quarantine", "product_handle") == [("cut",)]
+    assert stored(spark, tmp_path / "quarantine", "product_handle", "reason") == [
+        ("cut", "malformed"),
+        ("deep", "nested too deeply"),
+    ]
 
 
 def test_a_malformed_price_quarantines_its_whole_snapshot(spark, tmp_path):
@@ -106,16 +122,17 @@ def test_merging_survives_a_stop_and_ignores_earlier_runs(spark, tmp_path, stop_
 
     def merge(*rows: dict) -> list[tuple]:
         summary = history.merge_snapshots(spark, write_table(tmp_path, "incoming_snapshots", list(rows)), table)
-        return rows_of(summary, "total_qty", "merge_action")
+        return rows_of(summary, "total_qty", "merge_action", "run_no")
 
     history.store_history(spark, write_table(tmp_path, "stock_history", numbered(series("2025-06-01", [9, 8]))), table)
     rerun = sighting("2025-06-02", 5, run_no=2, row_seq=1)
     with stop_at("table"):
         merge(rerun)
     assert stored(spark, table, "variant_qty") == [(8,), (9,)]
-    assert merge(rerun) == [(5, "replaced"), (9, "kept")]
-    assert merge(rerun, sighting("2025-06-02", 70, run_no=1, row_seq=2)) == [(5, "kept"), (9, "kept")]
-    assert merge(sighting("2025-06-02", 1, run_no=2, row_seq=3)) == [(6, "replaced"), (9, "kept")]
+    assert merge(rerun) == [(5, "replaced", 2), (9, "kept", None)]
+    assert merge(rerun, sighting("2025-06-02", 70, run_no=1, row_seq=2)) == [(5, "replaced", 2), (9, "kept", None)]
+    assert merge(sighting("2025-06-02", 1, run_no=2, row_seq=3)) == [(6, "replaced", 2), (9, "kept", None)]
+    assert merge(sighting("2025-06-03", 1, run_no=0, row_seq=4))[:2] == [(1, "inserted", 0), (6, "kept", None)]
 
 
 @pytest.mark.parametrize("stage", ["deliveries", "segments", "report"])
@@ -136,6 +153,20 @@ def test_an_incremental_report_resumes_after_any_write(spark, tmp_path, stop_at,
         assert rows_of(report, "variant_title", "total_sales", "total_added") == [("Black", 20, 18)]
 
 
+def test_a_batch_that_was_cut_short_may_resume_after_a_later_one(spark, tmp_path, stop_at):
+    base = write_table(tmp_path, "stock_history", numbered(series("2025-01-15", [9])))
+
+    def update(when: str, qty: int) -> list[tuple]:
+        batch = write_table(tmp_path, "incoming_snapshots", [sighting(when, qty, run_no=1, row_seq=qty)])
+        return rows_of(incremental.update_inventory_report(spark, base, batch, str(tmp_path), when), "total_sales")
+
+    update("2025-01-14", 9)
+    with stop_at("/report/"):
+        update("2025-01-16", 1)
+    update("2025-01-17", 5)
+    assert update("2025-01-16", 1) == [(8,)]
+
+
 def test_an_incremental_report_is_not_rebuilt_once_its_first_folders_have_expired(spark, tmp_path):
     base = write_table(tmp_path, "stock_history", numbered(series("2025-01-15", [9, 8])))
 
@@ -146,9 +177,31 @@ def test_an_incremental_report_is_not_rebuilt_once_its_first_folders_have_expire
 
     update("kept", "2025-02-01", 2)
     for table in ("segments", "report"):
-        maintenance.compact_table(spark, str(tmp_path / "kept" / table))
-    shutil.copytree(tmp_path / "kept", tmp_path / "expired", ignore=shutil.ignore_patterns("*-full-start"))
-    assert update("expired", "2025-03-01", 5) == [(7,)]
+        maintenance.compact_table(spark, str(tmp_path / "kept" / table), retention=0)
+    assert not list(tmp_path.glob("kept/*/rows/*-full-start"))
+    assert update("kept", "2025-03-01", 5) == [(7,)]
+
+
+@pytest.mark.parametrize("when, sales", [("2025-02-20", 8), ("2025-01-20", 9)], ids=["in order", "late"])
+def test_a_one_row_delivery_opens_one_bucket_and_rewrites_one_variant(spark, tmp_path, when, sales):
+    keys = [{"shop_id": shop, "product_id": product} for shop in range(20) for product in range(3)]
+    rows = numbered(row for key in keys for row in series("2025-01-15", [9, 8, 7], days=10, **key))
+    base = write_table(tmp_path, "stock_history", rows)
+
+    def update(batch_id: str, *deliveries: dict) -> None:
+        batch = write_table(tmp_path, "incoming_snapshots", list(deliveries))
+        incremental.update_inventory_report(spark, base, batch, str(tmp_path / "out"), batch_id)
+
+    update("none")
+    # The files that the update must not need are damaged on purpose.
+    others = [file for file in tmp_path.glob("out/**/*.parquet") if 1 not in parquet_column(file, "shop_id")]
+    assert len(others) > 8
+    for file in others:
+        file.write_bytes(b"unreadable")
+    update("one", sighting(when, 1, run_no=1, row_seq=1))
+    for table, column, values in (("report", "total_sales", [sales]), ("segments", "product_id", [1])):
+        [file] = tmp_path.glob(f"out/{table}/rows/*-batch-one/*/*.parquet")
+        assert parquet_column(file, column) == values
 
 
 def test_current_stock_counts_a_retried_batch_once(spark, tmp_path):
@@ -184,13 +237,14 @@ def test_a_failed_refresh_keeps_the_old_report_and_its_restart_skips_finished_st
     finished = stage_files()
     assert refresh("tuesday", 4) == [(16,)]
     assert stage_files() == finished
+    assert [parquet_column(file, "variant_qty") for file in output.glob("history/rows/*-tuesday/*/*.parquet")] == [[4]]
     assert ("July", 16) in stored(spark, output / "calendar_report/table", "time_dimension", "qty_sold_total")
 
 
 def test_ordered_export_files_are_in_order_by_name(spark, tmp_path):
     rows = [row for product in range(30, 0, -1) for row in series("2025-06-01", range(5), product_id=product)]
     history.export_ordered_series(spark, write_table(tmp_path, "stock_history", numbered(rows)), str(tmp_path / "out"))
-    files = sorted((tmp_path / "out").glob("*/*.parquet"))
+    files = sorted((tmp_path / "out").glob("**/*.parquet"))
     found = [
         (row["product_id"], row["variant_qty"]) for file in files for row in pq.ParquetFile(file).read().to_pylist()
     ]
@@ -205,12 +259,24 @@ def test_jobs_chain_on_the_command_line(spark, tmp_path):
         ",bag,,10000001,True,,,,,Black ,True,3,30.0,ILS,,,,2025-06-29 21:16:00",
     ]
     (tmp_path / "all.csv").write_text("\r\n".join(records))
-    cli.main(f"import-history-csv --csv {tmp_path}/all.csv --shop-id 3 --output {tmp_path}/history".split())
+    cli.main(f"import-history-csv --csv {tmp_path}/all.csv --shop-id 3 --output {tmp_path}".split())
     cli.main(f"publish-inventory-report --history {tmp_path}/history --output {tmp_path}/report".split())
     assert stored(spark, tmp_path / "report/table", "shop_id", "variant_title", "revenue") == [(3, "Black ", 150)]
 
-    folder = Path(maintenance.export_table_csv(spark, f"{tmp_path}/history", f"{tmp_path}/csv", by_snapshot=True))
-    assert {file.parent.name for file in folder.glob("shop_id=3/*/*.csv")} == {
+    maintenance.export_table_csv(spark, f"{tmp_path}/history", f"{tmp_path}/csv", by_snapshot=True)
+    assert {file.parent.name for file in tmp_path.glob("csv/shop_id=3/*/*.csv")} == {
         "snapshot_id=2025-06-28_21-16",
         "snapshot_id=2025-06-29_21-16",
     }
+
+
+def test_maintenance_keeps_every_figure_and_leaves_fewer_files(spark, data_dir):
+    result = cli.QUERIES["maintain_history_store"](spark, data_dir).toArrow()
+    figures = connect(data_dir).sql("""
+        SELECT shop_id, date_trunc('month', snapshot_timestamp)::DATE AS month_start, count(*) AS stored_rows,
+               count(DISTINCT snapshot_timestamp) AS snapshots, coalesce(sum(variant_qty), 0)::BIGINT AS total_qty,
+               max(arrived_at) AS last_arrived_at
+        FROM stock_history GROUP BY ALL
+    """)
+    assert_same(result.drop(["files_before", "files_after"]), figures.to_arrow_table())
+    assert set(result["files_after"].to_pylist()) == {1} < set(result["files_before"].to_pylist())

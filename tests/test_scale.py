@@ -12,7 +12,7 @@ from stockflow.extraction.products import product_blocks
 from stockflow.operators.series import collapse_snapshots
 from stockflow.operators.snapshots import in_months, newest_snapshots
 from stockflow.plans.history import bucket_stock_series
-from stockflow.sources.tables import read_table, table_path
+from stockflow.sources.tables import read_table, scan_history, table_path
 from tests.support import assert_same, at
 
 
@@ -72,7 +72,8 @@ def test_a_variant_with_a_third_of_all_sightings_is_reduced_before_the_shuffle(s
 
 
 def test_reports_over_the_bucketed_series_need_no_shuffle(spark, data_dir, history, tmp_path):
-    bucketed = bucket_stock_series(spark, table_path(data_dir, "stock_history"), "series", f"{tmp_path}/series", 4)
+    bucket_stock_series(spark, table_path(data_dir, "stock_history"), "series", f"{tmp_path}/series", 4)
+    bucketed = scan_history(spark, "table:series")
     for report in (inventory_report, calendar_report):
         assert shuffled_columns(report(bucketed)) == []
         assert_same(report(bucketed), report(history))

@@ -6,10 +6,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql.types import StructType
 
+from stockflow.plans.maintenance import compact_table
 from stockflow.session import CHECKPOINT_SETTING, default_settings, scratch_folder, scratch_scope
-from stockflow.sources import stored
+from stockflow.sources import filesystem, stored
 from stockflow.sources.csv_export import publish_csv, read_csv
 from stockflow.sources.stored import StoredTable, open_table
+from stockflow.sources.tables import shop_table
 from tests.support import assert_same, frame, rows_of
 
 SCHEMA = "key int, value string, part int"
@@ -26,14 +28,22 @@ def values(rows) -> str:
     return "".join(value for (value,) in rows_of(rows, "value"))
 
 
+def live_writes(table: StoredTable) -> int:
+    return len({part.version for part in table.parts()})
+
+
+def data_files(table: StoredTable) -> set[Path]:
+    return set(Path(table.path).glob("**/*.parquet"))
+
+
 def test_upsert_replaces_whole_keys_and_can_delete(spark, table):
     table.upsert(frame(spark, SCHEMA, [(1, "e", 1), (4, "f", 3)]), "first")
-    table.upsert(frame(spark, SCHEMA, []), "second", keys=frame(spark, "key int", [(2,), (4,)]))
+    table.upsert(frame(spark, SCHEMA, []), "second", keys=frame(spark, "key int, part int", [(2, 2), (4, 3)]))
     table.append(frame(spark, SCHEMA, [(2, "g", 2)]))
     assert [values(table.read(before)) for before in ("first", "second", None)] == ["abcd", "cdef", "deg"]
     assert_same(open_table(spark, table.path).read(), table.read())
     open_table(spark, table.path).compact()
-    assert (values(table.read()), len(table.versions.live())) == ("deg", 1)
+    assert (values(table.read()), live_writes(table)) == ("deg", 1)
 
 
 def test_a_stopped_write_is_invisible_and_a_retried_one_counts_once(spark, table, stop_at):
@@ -46,11 +56,63 @@ def test_a_stopped_write_is_invisible_and_a_retried_one_counts_once(spark, table
     assert values(table.read()) == "abcde"
 
 
-def test_unpartitioned_tables_compact_themselves(spark, table, monkeypatch):
+@pytest.mark.parametrize("write, expected", [("upsert", "cdz"), ("append", "abcdxyz")])
+def test_tables_and_logs_compact_themselves(spark, table, monkeypatch, write, expected):
     monkeypatch.setattr(stored, "COMPACT_AFTER", 2)
     for value in "xyz":
-        table.upsert(frame(spark, SCHEMA, [(1, value, 1)]))
-    assert (values(table.read()), len(table.versions.live())) == ("cdz", 4 if table.partition_by else 2)
+        getattr(table, write)(frame(spark, SCHEMA, [(1, value, 1)]))
+    assert (values(table.read()), live_writes(table)) == (expected, 3 if table.partition_by else 2)
+
+
+def test_maintenance_removes_what_is_superseded_or_unfinished_and_remembers_batches(spark, table, stop_at):
+    rows = frame(spark, SCHEMA, [(5, "e", 1)])
+    table.append(rows, "batch-1")
+    with stop_at("rows"):
+        compact_table(spark, table.path, retention=0)
+    assert values(table.read()) == "abcde"
+
+    compact_table(spark, table.path, retention=0)
+    files = data_files(table)
+    assert len(files) == (2 if table.partition_by else 1)
+    table.append(rows, "batch-1")
+    assert (values(compact_table(spark, table.path, retention=0)), data_files(table)) == ("abcde", files)
+
+
+def test_parts_of_well_sized_files_are_not_rewritten(spark, table):
+    table.overwrite(spark.range(50_000, numPartitions=1).selectExpr("int(id) AS key", "uuid() AS value", "1 AS part"))
+    [large] = Path(table.versions.newest().path).glob("**/*.parquet")
+    for value in "xy":
+        table.append(frame(spark, SCHEMA, [(-1, value, 1)]))
+    assert compact_table(spark, table.path, file_bytes=2**20, retention=0).count() == 50_002
+    assert len(data_files(table) - {large}) == 1 and large.exists()
+
+
+def test_the_retention_keeps_earlier_states_readable(spark, table):
+    earlier = table.read()
+    table.overwrite(frame(spark, SCHEMA, [(1, "z", 1)]))
+    assert (table.expire(retention=1), values(earlier)) == ([], "abcd")
+
+
+def test_what_another_run_made_is_listed_but_never_removed(spark, table, tmp_path, monkeypatch):
+    publish_csv(table.read(), f"{tmp_path}/csv")
+    monkeypatch.setattr(filesystem, "_made_in_this_run", set())
+    first, files = table.versions.newest(), data_files(table)
+    publish_csv(table.overwrite(frame(spark, SCHEMA, [(1, "z", 1)])), f"{tmp_path}/csv", retention=0)
+    assert table.expire(retention=0) == [first.path]
+    assert files < data_files(table) and len(list(tmp_path.glob("_csv.copies/*"))) == 1
+
+
+def test_an_export_refuses_a_folder_of_other_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError, match="no export wrote"):
+        publish_csv(frame(spark, "a string", [("x",)]), str(tmp_path))
+
+
+def test_state_cannot_be_opened_with_another_number_of_buckets(spark, tmp_path):
+    shops = frame(spark, "shop_id long", [(1,)])
+    shop_table(spark, str(tmp_path), shops.schema, ["shop_id"], buckets=4).overwrite(shops)
+    with pytest.raises(ValueError, match="not partitioned by"):
+        shop_table(spark, str(tmp_path), shops.schema, ["shop_id"], buckets=5).read()
 
 
 def test_a_label_cannot_lead_out_of_the_table(spark, table):
