@@ -1,8 +1,7 @@
 """Cluster products by the weekdays on which they sell."""
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +10,12 @@ from pyspark.sql import functions as F
 from stockflow.functions.aggregates import sums_by_weekday
 from stockflow.operators.series import daily_sales
 from stockflow.schemas import PRODUCT
-from stockflow.session import materialize
+from stockflow.session import materialize, side_by_side
 from stockflow.sources.stored import publish
 from stockflow.sources.tables import scan_history
 
+MAX_STEPS = 100
+
 
 def weekday_profiles(history: DataFrame, min_units: int = 30) -> DataFrame:
     """The products that sold at least ``min_units``, with their units and shares by weekday."""
@@ -28,26 +29,27 @@ def weekday_profiles(history: DataFrame, min_units: int = 30) -> DataFrame:
     )
 
 
-def assign_clusters(profiles: DataFrame, clusters: int = 4, restarts: int = 4) -> DataFrame:
-    """Add each profile's ``cluster_id``, from the tightest of several k-means runs made side by side."""
+def assign_clusters(profiles: DataFrame, clusters: int = 4, restarts: int = 4, max_steps: int = MAX_STEPS) -> DataFrame:
+    """Add each profile's ``cluster_id``, from the tightest of several k-means runs, and that run's ``fit_steps``."""
     if profiles.isEmpty():
-        return profiles.withColumn("cluster_id", F.lit(0))
+        return profiles.withColumns({"cluster_id": F.lit(0), "fit_steps": F.lit(0)})
     vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
 
-    @inheritable_thread_target(profiles.sparkSession)
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, predictionCol="cluster_id", maxIter=50, tol=1e-3).fit(vectors)
+        return KMeans(k=clusters, seed=seed, predictionCol="cluster_id", maxIter=max_steps, tol=1e-3).fit(vectors)
 
-    with ThreadPoolExecutor(restarts) as pool:
-        tightest = min(pool.map(fit, range(restarts)), key=lambda model: model.summary.trainingCost)
-    return tightest.transform(vectors).drop("features")
+    models = side_by_side(profiles.sparkSession, *[partial(fit, seed) for seed in range(restarts)])
+    tightest = min(models, key=lambda model: model.summary.trainingCost)
+    return tightest.transform(vectors).drop("features").withColumn("fit_steps", F.lit(tightest.summary.numIter))
 
 
-def cluster_weekday_patterns(spark: SparkSession, history: str, output: str, clusters: int = 4) -> DataFrame:
+def cluster_weekday_patterns(
+    spark: SparkSession, history: str, output: str, clusters: int = 4, max_steps: int = MAX_STEPS
+) -> DataFrame:
     """Publish the clustered ``products`` and the cluster ``centres``, and return the former."""
-    assigned = assign_clusters(materialize(weekday_profiles(scan_history(spark, history))), clusters)
-    products = publish(assigned, f"{output}/products")
+    profiles = materialize(weekday_profiles(scan_history(spark, history)))
+    products = publish(assign_clusters(profiles, clusters, max_steps=max_steps), f"{output}/products")
     centre = F.array([F.avg(F.col("profile")[weekday]) for weekday in range(7)])
     centres = products.groupBy("cluster_id").agg(F.count("*").alias("products"), centre.alias("centre"))
     publish(centres, f"{output}/centres")
-    return products.drop("profile")
+    return products.drop("profile", "fit_steps")

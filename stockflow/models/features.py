@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from stockflow.functions.aggregates import total
 from stockflow.functions.stock import units_sold
 from stockflow.functions.times import local_date
+from stockflow.operators.joins import splittable_join
 from stockflow.operators.series import before_now, daily_sales, drop_null_keys, in_order
 from stockflow.schemas import CAPTURED, VARIANT
 from stockflow.session import materialize
@@ -61,19 +62,27 @@ def split_examples(history: DataFrame, horizon_days: int) -> Examples:
 
 
 def current_examples(history: DataFrame, horizon_days: int) -> DataFrame:
-    """The features, at the history's end, of every variant seen in its last fortnight."""
-    return build_examples(history, horizon_days, held_out_days=0).filter(F.col("period") == 0)
+    """The features, at the history's end, of every variant seen in its shop's last fortnight of captures.
+
+    A shop in an outage therefore keeps its variants, with the days that they have gone unseen.
+    """
+    examples = build_examples(history, horizon_days, held_out_days=0, fill_to_cutoff=True)
+    current = materialize(examples.filter(F.col("period") == 0))
+    shops = current.groupBy("shop_id").agg(F.max("last_date").alias("last_capture"))
+    return splittable_join(current, shops, ["shop_id"]).filter(F.datediff("last_capture", "last_date") < PERIOD_DAYS)
 
 
-def build_examples(history: DataFrame, horizon_days: int, held_out_days: int) -> DataFrame:
-    """One example per variant and fortnight up to the cutoff, which has ``period`` 0."""
+def build_examples(
+    history: DataFrame, horizon_days: int, held_out_days: int, fill_to_cutoff: bool = False
+) -> DataFrame:
+    """One example per variant and fortnight up to its last, or on to the cutoff, which has ``period`` 0."""
     horizon, remainder = divmod(horizon_days, PERIOD_DAYS)
     if remainder or horizon < 1:
         raise ValueError(f"The horizon must be a positive multiple of {PERIOD_DAYS} days.")
     last_date = drop_null_keys(history).select(local_date(F.max(CAPTURED))).first()[0]
     cutoff = F.date_sub(F.lit(last_date).cast("date"), held_out_days)
     ahead = in_order("period").rowsBetween(1, horizon)
-    sums = _fortnights(history, cutoff).select(
+    sums = _fortnights(history, cutoff, fill_to_cutoff).select(
         *VARIANT,
         "period",
         "stock",
@@ -101,11 +110,11 @@ def build_examples(history: DataFrame, horizon_days: int, held_out_days: int) ->
             (F.col("ever.closes_unread") / (F.col("ever.closes") + 10)).alias("unread_share"),
             *[feature for span in _LOOKBACKS for feature in _lookback_features(span)],
         )
-        .drop("last_date", *_LOOKBACKS)
+        .drop(*_LOOKBACKS)
     )
 
 
-def _fortnights(history: DataFrame, cutoff: Column) -> DataFrame:
+def _fortnights(history: DataFrame, cutoff: Column, fill_to_cutoff: bool) -> DataFrame:
     """Each variant's activity per fortnight, with empty fortnights filling its gaps.
 
     A missing or repeated quantity looks like a huge sale, so demand while in stock is measured on
@@ -129,7 +138,8 @@ def _fortnights(history: DataFrame, cutoff: Column) -> DataFrame:
         "sellouts": F.count_if(had_stock & is_out),
     }
     is_observed = F.col("period") == F.col("observed")
-    next_observed = F.coalesce(F.lead("observed").over(in_order("observed")), F.col("observed") + 1)
+    last_period = F.lit(0) if fill_to_cutoff else F.col("observed")
+    next_observed = F.coalesce(F.lead("observed").over(in_order("observed")), last_period + 1)
     return (
         daily.groupBy(*VARIANT, F.ceil(F.datediff("sale_date", cutoff) / PERIOD_DAYS).alias("observed"))
         .agg(

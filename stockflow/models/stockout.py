@@ -14,14 +14,15 @@ from stockflow.sources.stored import publish
 from stockflow.sources.tables import scan_history
 
 HORIZON_DAYS = 14
+MAX_STEPS = 25
 
 
 def _in_stock(examples: DataFrame) -> DataFrame:
     return examples.filter(F.col("stock") > 0)
 
 
-def fit_risk(training: DataFrame) -> PipelineModel:
-    """A logistic regression, fitted by a few Newton steps of one pass each.
+def fit_risk(training: DataFrame, max_steps: int = MAX_STEPS) -> PipelineModel:
+    """A logistic regression, fitted by Newton steps of one pass each until it has converged.
 
     Until both outcomes have been seen, the model weighs recent demand against stock.
     """
@@ -29,7 +30,7 @@ def fit_risk(training: DataFrame) -> PipelineModel:
     if labelled.select("label").distinct().count() < 2:
         return PipelineModel([SQLTransformer(statement="SELECT *, cover_28d AS risk FROM __THIS__")])
     regression = GeneralizedLinearRegression(
-        family="binomial", regParam=0.01, maxIter=6, tol=1e-3, predictionCol="risk"
+        family="binomial", regParam=0.01, maxIter=max_steps, tol=1e-3, predictionCol="risk"
     )
     return Pipeline(stages=[assembler(), regression]).fit(labelled)
 
@@ -51,19 +52,20 @@ def risk_metrics(predictions: DataFrame) -> DataFrame:
     )
 
 
-def train_stockout_risk(spark: SparkSession, history: str, output: str) -> DataFrame:
+def train_stockout_risk(spark: SparkSession, history: str, output: str, max_steps: int = MAX_STEPS) -> DataFrame:
     """Fit on all but the last two weeks, and return the risks for those beside what happened.
 
-    Publishes the ``model``, the ``predictions`` and their ``metrics``.
+    Publishes the ``model``, the ``predictions`` and their ``metrics``, with the steps that the fit took.
     """
     examples = split_examples(scan_history(spark, history), HORIZON_DAYS)
-    model = fit_risk(examples.training)
+    model = fit_risk(examples.training, max_steps)
     save_model(spark, model, output)
     tested = predict_risk(model, examples.test).select(
         *VARIANT, F.col("stock").alias("stock_at_cutoff"), "sold_out", "risk"
     )
     predictions = publish(tested, f"{output}/predictions")
-    publish(risk_metrics(predictions), f"{output}/metrics")
+    steps = model.stages[-1].summary.numIterations if len(model.stages) > 1 else 0
+    publish(risk_metrics(predictions).withColumn("fit_steps", F.lit(steps)), f"{output}/metrics")
     return predictions
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stockflow.analytics.profiles import active_variants, activity_sketches, price_quantiles
 from stockflow.models import clusters, forecast, stockout
 from stockflow.models.demand import smoothed_demand
-from stockflow.models.features import FEATURES, split_examples
+from stockflow.models.features import FEATURES, current_examples, split_examples
 from stockflow.models.hidden_sales import hidden_sales_estimate
 from stockflow.schemas import VARIANT
 from stockflow.sources.stored import open_table
@@ -165,3 +165,13 @@ def test_hidden_sales_make_up_for_held_out_snapshots(history):
     sparse_observed, sparse_estimated = totals(history.filter(kept.isNotNull()))
     assert sparse_observed < observed < estimated
     assert abs(sparse_estimated - estimated) < 0.5 * (observed - sparse_observed)
+
+
+def test_a_shop_in_an_outage_keeps_its_listed_variants_for_scoring(spark):
+    rows = series("2025-01-01", [9] * 60) + series("2025-01-01", [9] * 20, shop_id=2)
+    rows += series("2025-01-01", [9] * 5, shop_id=2, variant_title="Delisted")
+    examples = current_examples(history_of(spark, rows), 14)
+    assert rows_of(examples, "shop_id", "variant_title", "log_days_unseen") == [
+        (1, "Black", 0),
+        (2, "Black", pytest.approx(np.log1p(40))),
+    ]
