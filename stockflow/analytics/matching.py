@@ -1,26 +1,16 @@
-"""Recognise the same goods in different listings, within and across shops."""
+"""Find products with the same or nearly the same title, within and across shops."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.analytics.catalog import renamed_variant_chains
-from stockflow.functions.text import OPTION_SEPARATOR, words
-from stockflow.functions.unicode import fold_text
+from stockflow.functions.text import words
 from stockflow.operators.components import connected_components, link_by_evidence, sized_groups
-from stockflow.operators.joins import splittable_join, tiled_join
-from stockflow.operators.series import clean_snapshots, drop_null_keys, latest_values, snapshot_changes
+from stockflow.operators.joins import tiled_join
+from stockflow.operators.series import latest_values
 from stockflow.operators.similarity import similar_sets
-from stockflow.schemas import PRODUCT, VARIANT
+from stockflow.schemas import PRODUCT
 from stockflow.session import materialize
 
-# What shops append to the handle of a copied or relisted product, besides a counter.
-HANDLE_SUFFIXES = ["copy", "new", "old"]
-
-# What shops call the only variant of a product without options.
-PLACEHOLDER_OPTIONS = ["default", "default title", "standard"]
-
-_MODEL_CODE = r"\A[a-z]{1,4}[0-9]+[a-z]?\z"
-
 
 def _title_sets(history: DataFrame) -> DataFrame:
     """Each ``product`` with the distinct words of its latest title as ``tokens``, and their ``set_id``."""
@@ -65,84 +55,3 @@ def similar_product_titles(history: DataFrame, threshold: float = 0.7) -> DataFr
         *[second[name].alias(f"other_{name}") for name in PRODUCT],
         "similarity",
     )
-
-
-def _terms(folded: Column) -> Column:
-    return F.regexp_extract_all(F.coalesce(folded, F.lit("")), F.lit(r"[\p{L}\p{N}]+"), 0)
-
-
-def _identity_keys(title: Column, handle: Column) -> Column:
-    """What identifies a good, given the terms of a listing's title and handle.
-
-    The brand with a model code survives translation and added sales talk. The handle, often in
-    English even where the title is not, is compared with both the handles and the titles of others.
-    """
-
-    def name_key(terms: Column) -> Column:
-        distinct = F.sort_array(F.array_distinct(terms))
-        return F.when(F.size(distinct) > 1, F.concat(F.lit("name:"), F.array_join(distinct, " ")))
-
-    def is_suffix(term: Column) -> Column:
-        return (term.rlike(r"\A[0-9]+\z") | term.isin(HANDLE_SUFFIXES)) & ~F.array_contains(title, term)
-
-    def model_key(terms: Column) -> Column:
-        brand, code = F.get(terms, 0), F.get(terms, 1)
-        return F.when(code.rlike(_MODEL_CODE), F.concat_ws(":", F.lit("model"), brand, code))
-
-    stem = F.filter(handle, lambda term: ~is_suffix(term))
-    keys = F.array(model_key(title), model_key(stem), name_key(title), name_key(stem))
-    return F.array_distinct(F.array_compact(keys))
-
-
-def resolve_goods(listings: DataFrame) -> DataFrame:
-    """Give each listing a ``good_id``, named after the least listing that shows the same good.
-
-    ``listings`` has one row per product with its title and handle. Listings that share an identity
-    key are connected, directly or through others, without any being compared pair by pair.
-    """
-    terms = listings.select(
-        F.struct(PRODUCT).alias("node"),
-        _terms(fold_text("product_title_he")).alias("title"),
-        _terms(fold_text("product_handle")).alias("handle"),
-    )
-    keyed = materialize(terms.select("node", _identity_keys(F.col("title"), F.col("handle")).alias("keys")))
-    matched = connected_components(link_by_evidence(keyed.select("node", F.explode("keys").alias("key")), ["key"]))
-    leader = F.coalesce("leader", "node")
-    good_id = F.concat_ws(":", leader["shop_id"], leader["product_id"]).alias("good_id")
-    return keyed.join(matched, "node", "left").select("node.*", good_id)
-
-
-def _option_keys(variants: DataFrame, glossary: DataFrame | None) -> DataFrame:
-    """Each variant's options, taken from its original title, evened out and sorted."""
-    options = variants.select(*VARIANT, F.explode(F.split(fold_text("original_title"), OPTION_SEPARATOR)).alias("term"))
-    options = options.withColumn("term", F.array_join(_terms(F.col("term")), " "))
-    if glossary is not None:
-        options = options.join(glossary, "term", "left").withColumn("term", F.coalesce("translation", "term"))
-    named = F.when(~F.col("term").isin("", *PLACEHOLDER_OPTIONS), F.col("term"))
-    return options.groupBy(VARIANT).agg(
-        F.array_join(F.sort_array(F.collect_set(named)), OPTION_SEPARATOR).alias("good_variant")
-    )
-
-
-def match_products_across_shops(history: DataFrame, glossary: DataFrame | None = None) -> DataFrame:
-    """Place every variant in one catalogue of real goods, with market-wide sales totals.
-
-    ``good_id`` names the good and ``good_variant`` its options. Beside the listing's own
-    ``units_sold`` stand the shops and units of the good and of that form of it. Repeated sightings
-    count once, so that a shop's page layout does not inflate the market.
-
-    ``glossary`` may give a ``translation`` for each lower-case option ``term``, such as a colour.
-    """
-    goods = resolve_goods(latest_values(drop_null_keys(history), ["product_title_he", "product_handle"], PRODUCT))
-    sales = snapshot_changes(clean_snapshots(history)).groupBy(VARIANT).agg(F.sum("units_sold").alias("units_sold"))
-    variants = _option_keys(renamed_variant_chains(history), glossary).join(sales, VARIANT, "left")
-    catalogue = materialize(variants.fillna({"units_sold": 0}).join(goods, PRODUCT))
-
-    form = ["good_id", "good_variant"]
-    result = catalogue
-    for level, key in (("good", ["good_id"]), ("variant", form)):
-        market = catalogue.groupBy(key).agg(
-            F.count_distinct("shop_id").alias(f"{level}_shops"), F.sum("units_sold").alias(f"{level}_units")
-        )
-        result = splittable_join(result, market, key)
-    return result.select(*VARIANT, *form, "units_sold", "good_shops", "good_units", "variant_shops", "variant_units")

@@ -8,7 +8,15 @@ from stockflow.functions.text import title_key
 from stockflow.functions.times import month_start
 from stockflow.operators.joins import splittable_join
 from stockflow.operators.ranking import BLOCK, running_totals
-from stockflow.operators.series import before_now, daily_sales, drop_null_keys, in_order, movements, so_far
+from stockflow.operators.series import (
+    before_now,
+    daily_sales,
+    drop_null_keys,
+    in_order,
+    latest_values,
+    movements,
+    so_far,
+)
 from stockflow.operators.snapshots import newest_snapshots
 from stockflow.schemas import CAPTURED, VARIANT
 from stockflow.session import materialize
@@ -97,3 +105,42 @@ def cross_shop_prices(history: DataFrame) -> DataFrame:
     compared = splittable_join(offers.join(ranked, [*good, "price"]), ranked.groupBy(good).agg(median), good)
     shop_count = F.col("shops_total").alias("shop_count")
     return compared.select(*good, "shop_id", "price", shop_count, "median_price", "price_rank")
+
+
+def chained_price_index(history: DataFrame, shops: DataFrame) -> DataFrame:
+    """The monthly price level of each line of trade, from 100, chained from like-for-like changes.
+
+    A variant's quote is its last positive price of a month. Only quotes that have one in the same
+    currency a month earlier move the index, so products that come and go do not.
+    """
+    month, by_month, quote = F.col("month_start"), in_order("month_start"), ["variant_price", "variant_currency"]
+    priced = drop_null_keys(history).filter((F.col("variant_price") > 0) & F.isnotnull("variant_currency"))
+    dated = priced.withColumn("month_start", month_start(F.col(CAPTURED)))
+    quotes = latest_values(dated, quote, [*VARIANT, "month_start"])
+    old_price, old_currency = (F.lag(name).over(by_month) for name in quote)
+    is_matched = (F.add_months(F.lag(month).over(by_month), 1) == month) & (old_currency == F.col("variant_currency"))
+    by_shop = (
+        quotes.withColumn("change", F.when(is_matched, F.log("variant_price") - F.log(old_price)))
+        .groupBy("shop_id", "month_start")
+        .agg(F.count("*").alias("quoted"), F.count("change").alias("matched"), F.sum("change").alias("change"))
+    )
+    by_segment = (
+        by_shop.join(shops, "shop_id", "left")
+        .groupBy(F.coalesce("segment", F.lit("(none)")).alias("segment"), month.alias("quoted_month"))
+        .agg(*[F.sum(name).alias(name) for name in ("quoted", "matched", "change")])
+    )
+    next_quoted = F.lead("quoted_month").over(in_order("quoted_month", ["segment"]))
+    is_quoted = month == F.col("quoted_month")
+    ratio = F.when(is_quoted & (F.col("matched") > 0), F.exp(F.col("change") / F.col("matched"))).otherwise(1.0)
+    return (
+        by_segment.withColumn("held_until", F.coalesce(F.add_months(next_quoted, -1), "quoted_month"))
+        .withColumn("month_start", F.explode(F.sequence("quoted_month", "held_until", F.expr("INTERVAL 1 MONTH"))))
+        .select(
+            "segment",
+            "month_start",
+            F.when(is_quoted, F.col("quoted")).otherwise(0).alias("quoted_variants"),
+            F.when(is_quoted, F.col("matched")).otherwise(0).alias("matched_variants"),
+            ratio.alias("monthly_ratio"),
+            (100 * F.product(ratio).over(so_far("month_start", ["segment"]))).alias("price_index"),
+        )
+    )

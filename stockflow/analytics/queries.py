@@ -2,7 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockflow.analytics import catalog, failures, matching, pricing, profiles, quality, reports, sales, stock, trends
+from stockflow.analytics import (
+    catalog,
+    failures,
+    goods,
+    matching,
+    pricing,
+    profiles,
+    quality,
+    reports,
+    sales,
+    stock,
+    trends,
+)
 from stockflow.operators import series
 from stockflow.sources.snapshot_files import audit_files
 from stockflow.sources.tables import read_table
@@ -117,6 +129,11 @@ def stockout_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock.stockout_episodes(_history(spark, data_dir))
 
 
+def restock_wait_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely a shop's sold-out variant is to be still out after so many days."""
+    return stock.restock_wait_curve(_history(spark, data_dir))
+
+
 def lost_sales_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demand for each variant while it was out of stock."""
     return stock.lost_sales_estimate(_history(spark, data_dir))
@@ -172,6 +189,11 @@ def cross_shop_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.cross_shop_prices(_history(spark, data_dir))
 
 
+def chained_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly price level of each line of trade, from like-for-like changes."""
+    return pricing.chained_price_index(_history(spark, data_dir), read_table(spark, data_dir, "shops"))
+
+
 def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The variants that were listed, dropped or brought back."""
     return catalog.catalog_changes(_history(spark, data_dir))
@@ -199,7 +221,7 @@ def similar_title_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_products_across_shops(spark: SparkSession, data_dir: str) -> DataFrame:
     """One catalogue of real goods, with market-wide sales totals."""
-    return matching.match_products_across_shops(_history(spark, data_dir))
+    return goods.match_products_across_shops(_history(spark, data_dir), read_table(spark, data_dir, "option_glossary"))
 
 
 def snapshot_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

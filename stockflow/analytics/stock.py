@@ -53,6 +53,11 @@ def dense_daily_stock(history: DataFrame) -> DataFrame:
 
 def stockout_episodes(history: DataFrame) -> DataFrame:
     """Every spell in which a variant was sold out or oversold, with its length and depth."""
+    return _numbered_episodes(history).drop("episode")
+
+
+def _numbered_episodes(history: DataFrame) -> DataFrame:
+    """``episode`` counts the snapshots in stock before the spell, so it is 0 if the series starts with it."""
     in_stock = F.col("variant_qty") > 0
     duration = minutes_between(F.col("started_at"), F.coalesce("restocked_at", "last_seen"))
     return (
@@ -70,7 +75,25 @@ def stockout_episodes(history: DataFrame) -> DataFrame:
             F.max(CAPTURED).alias("last_seen"),
         )
         .withColumn("duration_minutes", duration)
-        .drop("episode", "last_seen")
+        .drop("last_seen")
+    )
+
+
+def restock_wait_curve(history: DataFrame) -> DataFrame:
+    """Per shop, the Kaplan-Meier share of sold-out variants that are still out after ``wait_days``.
+
+    A stockout that has not ended counts for as long as it was seen. One that was under way when its
+    variant was first seen has no known start and is left out.
+    """
+    by_wait = in_order("wait_days", ["shop_id"])
+    at_risk = F.sum(F.col("restocked") + F.col("unfinished")).over(in_order(F.desc("wait_days"), ["shop_id"]))
+    return (
+        _numbered_episodes(history)
+        .filter(F.col("episode") > 0)
+        .groupBy("shop_id", F.ceil(F.col("duration_minutes") / (24 * 60)).alias("wait_days"))
+        .agg(F.count("restocked_at").alias("restocked"), F.count_if(F.isnull("restocked_at")).alias("unfinished"))
+        .select("shop_id", "wait_days", at_risk.alias("at_risk"), "restocked", "unfinished")
+        .withColumn("still_out_share", F.product(1 - F.col("restocked") / F.col("at_risk")).over(by_wait))
     )
 
 

@@ -1,29 +1,52 @@
-"""Matching listings across shops and languages."""
+"""Matching listings and their variants across shops and languages. The listings are made up for the tests."""
 
+import random
+
+import pandas as pd
 from pyspark.sql import functions as F
 
-from stockflow.analytics.matching import match_products_across_shops, resolve_goods
+from stockflow.analytics import queries
+from stockflow.analytics.goods import LISTING_COLUMNS, match_products_across_shops, resolve_goods
 from stockflow.operators.series import drop_null_keys, latest_values
-from stockflow.schemas import PRODUCT
+from stockflow.schemas import OPTION_GLOSSARY, PRODUCT, SIGHTING, VARIANT, subset
 from stockflow.sources.tables import read_table
 from tests.support import frame, history_of, rows_of, series
 
+COLOURS = {"Black": "שחור", "Red": "אדום", "Green": "ירוק", "Blue": "כחול"}
+KINDS = {"Slim Case": "כיסוי דק", "Fast Charger": "מטען מהיר", "Desk Stand": "מעמד שולחני"}
+
+
+def precision_and_recall(rows: pd.DataFrame, found: list[str], true: list[str]) -> tuple[float, float]:
+    def pairs(columns: list[str]) -> int:
+        sizes = rows.groupby(columns).size()
+        return max((sizes * (sizes - 1)).sum(), 1)
+
+    return pairs(found + true) / pairs(found), pairs(found + true) / pairs(true)
+
 
 def test_listings_meet_through_model_codes_names_and_handles(spark):
     listings = [
-        ("Lamux™ L9 Slim Pump", "lamux-l9-slim-pump-16", "0:1"),
-        ("'LAMUX\N{NO-BREAK SPACE}L9 משאבה", None, "0:1"),
-        ("Lamux L10 Slim Pump", "lamux-l10-slim-pump", "2:1"),
-        ("Café Oval Flask", "item", "3:1"),
-        ("בקבוק אובלי", "oval-flask-cafe-2-new", "3:1"),
-        ("Laptop sleeve 14", "laptop-sleeve-14", "5:1"),
-        ("Laptop sleeve 15", "laptop-sleeve-15-copy", "6:1"),
-        (None, "item", "7:1"),
-        ("", None, "8:1"),
+        ("Lamux™ L9 Slim Pump", "lamux-l9-slim-pump-16", None, "0:1"),
+        ("'LAMUX\N{NO-BREAK SPACE}L9 משאבה", None, None, "0:1"),
+        ("Lamux L10 Slim Pump", "lamux-l10-slim-pump", 50, "2:1"),
+        ("Café Oval Flask", "item", None, "3:1"),
+        ("בקבוק אובלי", "oval-flask-cafe-2-new", None, "3:1"),
+        ("Laptop sleeve 14", "laptop-sleeve-14", None, "5:1"),
+        ("Laptop sleeve 15", "laptop-sleeve-15-copy", None, "6:1"),
+        (None, "item", None, "7:1"),
+        ("", None, None, "8:1"),
+        ("משאבה Lamux L9", None, None, "0:1"),
+        ("Lamux L10 שסתום", None, 5, "10:1"),
+        ("Galaxy S24 Case", None, 20, "11:1"),
+        ("Galaxy S24 Charger", None, 20, "12:1"),
+        ("New! Galaxy S24 case", None, 25, "11:1"),
+        ("Galaxy S24 מגן", None, 20, "14:1"),
+        ("Vitamin D3 Drops", None, 9, "15:1"),
+        ("Vitamin D3 Gummies", None, 9, "16:1"),
     ]
-    schema = "shop_id long, product_id long, product_title_he string, product_handle string"
-    goods = resolve_goods(frame(spark, schema, [(shop, 1, *listing) for shop, listing in enumerate(listings)]))
-    assert rows_of(goods, "shop_id", "good_id") == [(shop, listing[2]) for shop, listing in enumerate(listings)]
+    rows = [(shop, 1, *listing[:3], "ILS") for shop, listing in enumerate(listings)]
+    goods = resolve_goods(frame(spark, subset(SIGHTING, [*PRODUCT, *LISTING_COLUMNS]), rows))
+    assert rows_of(goods, "shop_id", "good_id") == [(shop, listing[3]) for shop, listing in enumerate(listings)]
 
 
 def test_market_totals_span_renames_option_order_and_translations(spark):
@@ -31,26 +54,51 @@ def test_market_totals_span_renames_option_order_and_translations(spark):
         return series(start, quantities, shop_id=shop_id, variant_title=variant_title, product_title_he="Lamux L9 Pump")
 
     rows = offer(1, "Black / L", [9, 8]) + offer(1, "Onyx / L", [8, 6], "2025-01-03")
-    rows += offer(2, "l  / שחור", [9, 5]) * 2 + offer(2, "Default Title", [9, 1])
-    glossary = frame(spark, "term string, translation string", [("שחור", "black")])
+    rows += offer(2, "l  / שחור", [9, 5]) * 2 + offer(2, "Default Title", [9, 1]) + offer(2, "ורוד", [9, 9])
+    entries = [
+        (1, "שחור ", "Black"), (2, "שחור", "BLACK\t"), *[(3, "שחור", "Red")] * 3, (4, "שחור", " "), (5, None, "x")
+    ]
+    glossary = frame(spark, OPTION_GLOSSARY, [(entry_id, *entry) for entry_id, entry in enumerate(entries)])
     catalogue = match_products_across_shops(history_of(spark, rows), glossary)
     assert rows_of(catalogue, "units_sold", "good_variant", "variant_shops", "variant_units", "good_units") == [
+        (0, "ורוד", 1, 0, 15),
         (1, "black / l", 2, 7, 15),
         (2, "black / l", 2, 7, 15),
         (4, "black / l", 2, 7, 15),
         (8, "", 1, 8, 15),
     ]
+    assert rows_of(catalogue.select(F.explode("untranslated_options"))) == [("ורוד",)]
+
+
+def test_goods_and_variants_are_matched_without_a_glossary_or_leading_codes(spark):
+    dice, rows, truth = random.Random(0), [], []
+    for good in range(120):
+        model, kind = f"Zorvik Q{max(good, good // 2 * 2 + 1) if good < 10 else good}", list(KINDS)[good % 3]
+        colours = dice.sample(sorted(COLOURS), dice.choice([1, 1, 2, 3]))
+        for shop, in_hebrew in enumerate(dice.choices([True, False], k=4)):
+            hebrew_forms = [f"{KINDS[kind]} {model}", f"חדש {model} {KINDS[kind]}"]
+            forms = hebrew_forms if in_hebrew else [f"Sale: {model} {kind} XL"]
+            product = {"shop_id": shop, "product_id": good, "product_title_he": dice.choice(forms)}
+            for colour in colours:
+                variant = {"variant_title": f"{COLOURS[colour] if in_hebrew else colour} / M"}
+                rows += series("2025-01-01", [5], **product, **variant)
+                truth.append({**product, **variant, "colour": colour})
+    catalogue = match_products_across_shops(history_of(spark, rows), frame(spark, OPTION_GLOSSARY, []))
+    matched = catalogue.toPandas().merge(pd.DataFrame(truth), on=VARIANT)
+    for found, true in ((["good_id"], ["product_id"]), (["good_id", "good_variant"], ["product_id", "colour"])):
+        precision, recall = precision_and_recall(matched, found, true)
+        assert precision == 1 and recall > 0.9
 
 
 def test_titles_alone_recover_the_goods_that_held_out_handles_name(spark, data_dir):
     history = drop_null_keys(read_table(spark, data_dir, "stock_history"))
-    listings = latest_values(history, ["product_title_he", "product_handle"], PRODUCT).dropna()
+    listings = latest_values(history, LISTING_COLUMNS, PRODUCT).dropna(subset=["product_title_he", "product_handle"])
     # A handle spells out brand, model and two English words, at times after a Hebrew one.
     named = listings.select(*PRODUCT, F.regexp_extract("product_handle", r"\w+(-\w+){1,3}", 0).alias("name"))
     matched = resolve_goods(listings.withColumn("product_handle", F.lit(""))).join(named, PRODUCT).toPandas()
+    assert min(precision_and_recall(matched, ["good_id"], ["name"])) >= 0.95
 
-    def pairs(*columns: str) -> int:
-        sizes = matched.groupby(list(columns)).size()
-        return (sizes * (sizes - 1)).sum()
 
-    assert pairs("good_id", "name") >= 0.95 * max(pairs("good_id"), pairs("name"), 1)
+def test_most_hebrew_options_of_the_history_are_translated(spark, data_dir):
+    hebrew = queries.match_products_across_shops(spark, data_dir).filter(F.col("variant_title").rlike(r"\p{IsHebrew}"))
+    assert hebrew.agg(F.avg(F.size("untranslated_options"))).first()[0] < 0.25
