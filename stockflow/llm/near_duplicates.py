@@ -26,6 +26,7 @@ from stockflow.llm.columns import text_or_empty
 from stockflow.llm.exact_duplicates import sha256
 from stockflow.llm.groups import map_groups
 from stockflow.llm.shingles import minhash_signatures, shingle_sets
+from stockflow.llm.sieve import Sieve
 from stockflow.llm.words import text_slices
 from stockflow.operators.components import connected_components
 from stockflow.operators.joins import splittable_join
@@ -94,41 +95,54 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that :func:`near_duplicates` keeps, with all their columns, and repeated ones once."""
-    kept = _groups(docs, similarity).filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    rows = docs.select(F.struct("*").alias("row"), _identity())
-    chosen = rows.join(kept.select(F.struct("doc_id", "digest").alias("identity")), "identity", "left_semi")
-    return chosen.dropDuplicates(["identity"]).select("row.*")
+    identity = ["doc_id", "digest"]
+    stays = F.max(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("stays")
+    counted = _groups(docs, similarity).groupBy(identity).agg(stays, F.count("*").alias("rows"))
+    surplus = materialize(counted.filter("rows > 1 OR NOT stays"))
+    doubtful, clear = Sieve(surplus, "digest").split(docs.select(F.struct("*").alias("row"), "doc_id", _digest()))
+    staying = splittable_join(doubtful, surplus.filter("NOT stays"), identity, "left_anti").dropDuplicates(identity)
+    return clear.unionByName(staying).select("row.*")
 
 
-def _identity() -> Column:
-    return F.struct("doc_id", sha256(text_or_empty()).alias("digest")).alias("identity")
+def _digest() -> Column:
+    return sha256(text_or_empty()).alias("digest")
 
 
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's ``doc_id, digest, n_shingles, component_id``. A ``node`` is a distinct text."""
-    texts = spread(docs.select("doc_id", "text")).select(_identity(), "text")
-    rows = materialize(texts.withColumn("sketch", _sketch("text", similarity)).select("identity", "sketch.*"))
-    first_copy = [F.min(name).alias(name) for name in rows.columns]
-    distinct = rows.filter(F.col("n_shingles") > 0).groupBy("identity.digest").agg(*first_copy).drop("digest")
+    texts = spread(docs.select("doc_id", "text")).select("*", _digest())
+    rows = materialize(texts.withColumn("sketch", _sketch("text", similarity)).select("doc_id", "digest", "sketch.*"))
+    first_copy = [F.min(name).alias(name) for name in ("doc_id", "n_shingles", "signature")]
+    distinct = rows.filter(F.col("n_shingles") > 0).groupBy("digest").agg(*first_copy)
     nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
-    members = materialize(_bucket_followers(nodes, similarity))
+    members = _bucket_followers(nodes, similarity)
+    candidates = _candidates(members, nodes, texts)
 
     def confirmed(survivors: DataFrame) -> DataFrame:
-        return materialize(_confirm(materialize(survivors), nodes, texts, similarity))
+        return _confirm(splittable_join(survivors, candidates.select("node", "text"), ["node"]), similarity)
 
-    leaders = connected_components(confirmed(_screen_leaders(members, nodes, similarity)))
-    further = confirmed(_screen_tiles(_open_tiles(members, leaders, similarity.tile_texts), nodes, similarity))
+    leaders = connected_components(confirmed(_screen_leaders(members, candidates, similarity)))
+    tiles = _open_tiles(members, leaders, similarity.tile_texts)
+    further = materialize(confirmed(_screen_tiles(tiles, candidates, similarity)))
     if not further.isEmpty():
         leaders = connected_components(leaders.union(further))
 
-    linked = nodes.join(leaders, "node").select("identity.*", "leader")
+    linked = candidates.join(leaders, "node").select("digest", "doc_id", "leader")
     names = linked.groupBy("leader").agg(F.min("doc_id").alias("group_id"))
     renamed = splittable_join(linked, names, ["leader"]).select("digest", "group_id")
-    by_text = nodes.select("identity.digest", F.col("identity.doc_id").alias("copy_id")).join(renamed, "digest", "left")
-    labelled = splittable_join(rows.select("identity.*", "n_shingles"), by_text, ["digest"], "left")
+    by_text = nodes.select("digest", F.col("doc_id").alias("copy_id")).join(renamed, "digest", "left")
+    labelled = splittable_join(rows.drop("signature"), by_text, ["digest"], "left")
     return labelled.withColumn("component_id", F.coalesce("group_id", "copy_id", "doc_id"))
 
 
+def _candidates(members: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The nodes that share a bucket, with their ``text``. Other texts stay where they are scanned."""
+    sharing = members.select(F.explode(F.array("node", "head")).alias("node")).distinct()
+    wanted = materialize(nodes.join(sharing, "node", "left_semi"))
+    found = Sieve(wanted, "digest").possible(texts.select("digest", "text")).dropDuplicates(["digest"])
+    return materialize(wanted.join(found, "digest"))
+
+
 def _sketch(text: str, similarity: Similarity) -> Column:
     @F.arrow_udf("n_shingles long, signature binary")
     def sketch(batch: pa.Array) -> pa.Array:
@@ -147,8 +161,9 @@ def _bucket_followers(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     bucket = F.xxhash64(band, F.substring("signature", band * rows + 1, rows))
     banded = bands.select(bucket.alias("bucket"), band, "node")
     counted = banded.groupBy("bucket").agg(F.min("node").alias("head"), F.max("node").alias("last"))
-    heads = counted.filter(F.col("head") != F.col("last")).drop("last")
-    return splittable_join(banded, heads, ["bucket"]).filter(F.col("node") != F.col("head"))
+    heads = materialize(counted.filter(F.col("head") != F.col("last")).drop("last"))
+    members = splittable_join(Sieve(heads, "bucket").possible(banded), heads, ["bucket"])
+    return materialize(members.filter(F.col("node") != F.col("head")))
 
 
 def _open_tiles(members: DataFrame, leaders: DataFrame, tile_texts: int) -> DataFrame:
@@ -228,11 +243,11 @@ def _screen_tiles(tiles: DataFrame, nodes: DataFrame, similarity: Similarity) ->
     return map_groups(seated, "tile", screen, "tile string, node long, partners array<long>")
 
 
-def _confirm(survivors: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _confirm(survivors: DataFrame, similarity: Similarity) -> DataFrame:
     """Edges between the survivors whose full sets reach the threshold.
 
-    Only their texts are brought to the tiles. A pair that is already connected within its tile is
-    skipped, so a tile returns fewer edges than it has texts.
+    A pair that is already connected within its tile is skipped, so a tile returns fewer edges than
+    it has texts.
     """
     threshold = Fraction(str(similarity.threshold))
 
@@ -249,6 +264,4 @@ def _confirm(survivors: DataFrame, nodes: DataFrame, texts: DataFrame, similarit
                         group.update(dict.fromkeys(merged, merged))
                         yield node, partner
 
-    wanted = materialize(nodes.join(survivors, "node", "left_semi").select("identity", "node"))
-    found = texts.join(wanted, "identity").dropDuplicates(["node"]).select("node", "text")
-    return map_groups(splittable_join(survivors, found, ["node"]), "tile", confirm, "node long, partner long")
+    return map_groups(survivors, "tile", confirm, "node long, partner long")
