@@ -6,7 +6,7 @@ are compared batch by batch, and it is dropped as soon as the posterior probabil
 the threshold is negligible. Survivors are confirmed on their full shingle sets.
 
 No bucket is capped or expanded into rows of pairs. Exact copies count as one text. A first pass
-compares each text only with the leaders of its buckets, which settles a large group of near copies
+compares each text only with the heads of its buckets, which settles a large group of near copies
 in linear work. A second pass takes the buckets that still span several groups and compares just
 their unconnected texts, in tiles of bounded size.
 """
@@ -19,7 +19,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.llm.columns import text_or_empty
@@ -155,15 +155,21 @@ def _sketch(text: str, similarity: Similarity) -> Column:
 
 
 def _bucket_followers(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """``bucket, band, node, head`` for all members of a bucket but its head, which is the least."""
+    """``bucket, band, node, head`` for all members of a bucket but its head.
+
+    The head is the member with the most company over all of its buckets. That is the original of
+    a group of edited copies, which may all be close to it without being close to each other.
+    """
     band, rows = F.col("band"), similarity.band_rows
     bands = nodes.withColumn("band", F.explode(F.lit(np.arange(similarity.bands, dtype=np.int32))))
     bucket = F.xxhash64(band, F.substring("signature", band * rows + 1, rows))
     banded = bands.select(bucket.alias("bucket"), band, "node")
-    counted = banded.groupBy("bucket").agg(F.min("node").alias("head"), F.max("node").alias("last"))
-    heads = materialize(counted.filter(F.col("head") != F.col("last")).drop("last"))
-    members = splittable_join(Sieve(heads, "bucket").possible(banded), heads, ["bucket"])
-    return materialize(members.filter(F.col("node") != F.col("head")))
+    shared = materialize(banded.groupBy("bucket").count().filter(F.col("count") > 1))
+    members = splittable_join(Sieve(shared, "bucket").possible(banded), shared, ["bucket"])
+    members = materialize(members.withColumn("company", F.sum("count").over(Window.partitionBy("node"))))
+    heads = members.groupBy("bucket").agg(F.max(F.struct("company", "node"))["node"].alias("head"))
+    followers = splittable_join(members, heads, ["bucket"]).filter(F.col("node") != F.col("head"))
+    return materialize(followers.select("bucket", "band", "node", "head"))
 
 
 def _open_tiles(members: DataFrame, leaders: DataFrame, tile_texts: int) -> DataFrame:

@@ -69,7 +69,8 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert rows_of(kept, "doc_id", "row") == [(doc_id, "row") for doc_id in (2, 7, 8, 9)]
 
 
-def test_a_large_group_of_near_copies_needs_no_tiles(spark, monkeypatch):
+@pytest.mark.parametrize("changes", [1, 3], ids=["all close", "close only to the original"])
+def test_a_large_group_of_near_copies_needs_no_tiles(spark, monkeypatch, changes):
     chance, seats, open_tiles = random.Random(0), [], module._open_tiles
     base = prose(chance, 200)
 
@@ -78,7 +79,8 @@ def test_a_large_group_of_near_copies_needs_no_tiles(spark, monkeypatch):
         return tiles
 
     monkeypatch.setattr(module, "_open_tiles", counted)
-    result = near_duplicates(documents(spark, [(doc_id, edited(chance, base, 1)) for doc_id in range(1500)]))
+    rows = [(doc_id, base if doc_id == 777 else edited(chance, base, changes)) for doc_id in range(1500)]
+    result = near_duplicates(documents(spark, rows))
     assert rows_of(result.select("component_id").distinct()) == [(0,)]
     assert seats == [0]
 
