@@ -3,7 +3,8 @@
 Copies are combined three times: within the task that reads them, within each salt of their digest,
 and across the salts. The content is part of the grouping key every time, so equal digests alone
 never merge two texts. However often a text repeats, the first shuffle carries it once per task
-and the second once per salt.
+and the second once per salt. A text whose digest no other row has is equal to none, and its
+content does not travel at all.
 """
 
 from collections.abc import Callable
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.llm.columns import WHITE_SPACE, text_or_empty
+from stockflow.llm.sieve import Sieve
 from stockflow.operators.joins import splittable_join
 from stockflow.session import materialize
 
@@ -61,8 +63,8 @@ def drop_exact_duplicates(
     """The rows that :func:`exact_duplicates` keeps, with all their columns, whatever their names."""
     rows, winners = _rows_and_winners(docs, normalize, digest, salts)
     key = [*_TEXT_KEY, "claim"]
-    kept = rows.join(winners.withColumnRenamed("winner", "claim"), key, "left_semi")
-    return kept.dropDuplicates(key).select("row.*")
+    kept = rows.filter("contested").join(winners.withColumnRenamed("winner", "claim"), key, "left_semi")
+    return rows.filter("NOT contested").unionByName(kept.dropDuplicates(key)).select("row.*")
 
 
 def _rows_and_winners(
@@ -71,14 +73,17 @@ def _rows_and_winners(
     """The rows with their ``claim`` to stay, and the least claim of each text, both under ``_TEXT_KEY``.
 
     ``rival_content`` is empty unless different texts were found to share the digest, so matching
-    rows to their winner is exact without moving the texts again.
+    rows to their winner is exact without moving the texts again. Rows that are not ``contested``
+    are alone with their digest.
     """
     text = text_or_empty()
     claim = F.struct((-F.length(text)).alias("shortness"), F.isnull("doc_id").alias("nameless"), "doc_id")
     rows = docs.select(F.struct("*").alias("row"), claim.alias("claim"), normalize(text).alias("content"))
     rows = rows.withColumn("digest", digest(F.col("content")))
+    repeated = materialize(rows.groupBy("digest").count().filter(F.col("count") > 1))
+    rows = Sieve(repeated, "digest").flag(rows, "contested")
 
-    groups = _combine(rows.drop("row"), salts)
+    groups = _combine(rows.withColumn("content", F.when(F.col("contested"), F.col("content"))), salts)
     rival_content = F.when(F.col("shared"), F.col("content")).otherwise("").alias("rival_content")
     checked = groups.withColumn("shared", F.count("*").over(Window.partitionBy("digest")) > 1)
     winners = materialize(checked.select("digest", rival_content, "shared", "winner", "group_size"))
