@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Iterator
+from itertools import filterfalse, islice
 from pathlib import Path
 
 import numpy as np
@@ -11,15 +12,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stockflow.llm.words import bounds_of, split_words, text_slices
+from stockflow.llm.words import bounds_of, replace_words, split_words, text_slices
 from stockflow.session import ship_with_tasks, spread
 
 ship_with_tasks(__name__)
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS = 800_000
 _WORDS_PER_CALL = 256
+# Other letters may turn into a letter and an accent when normalised, which then joins the punctuation.
+_LATIN_1_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_CLOSING_MARKS = ".,;:!?"
 
 
 def load_tokenizer(name: str, folder: str | None = None) -> Tokenizer:
@@ -35,8 +39,8 @@ def token_pieces(
     A document is its ids followed by ``end_id``. Only one of more than ``capacity`` ids is cut, into
     full pieces and a rest. ``ids`` holds little-endian unsigned 32-bit integers.
 
-    Set ``by_word`` for a tokenizer that drops white space and never looks across it. Each distinct
-    word is then encoded once, which gives the same ids several times faster.
+    Set ``by_word`` for a tokenizer that ignores case and ends a word at white space or punctuation.
+    Each distinct word is then encoded once, which gives the same ids several times faster.
 
     A null or empty text is ``end_id`` alone. Repeated rows and null ids each give their own pieces,
     other columns are ignored, and an empty table gives no rows.
@@ -79,21 +83,26 @@ def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> list[bytes]:
 
 
 def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array, known: dict[str, bytes]) -> list[bytes]:
-    """Frequent words come early, so ``known`` simply stops growing when it is full."""
-    words = split_words(texts)
-    vocabulary = words.vocabulary.to_pylist()
-    encoded = list(map(known.get, vocabulary))
-    missing = [place for place, ids in enumerate(encoded) if ids is None]
-    for first in range(0, len(missing), _WORDS_PER_CALL):
-        places = missing[first : first + _WORDS_PER_CALL]
-        new = [vocabulary[place] for place in places]
+    """Frequent words come early, so ``known`` forgets its newest words when it is full."""
+    spelled = split_words(texts)
+    words = replace_words(spelled, _plain_forms(spelled.vocabulary))
+    vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
+    missing = filterfalse(known.__contains__, vocabulary)
+    while new := list(islice(missing, _WORDS_PER_CALL)):
         encoding = tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
         ids = np.array(encoding.ids, ID_TYPE).tobytes()
         counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(new))
         cuts = (bounds_of(counts) * ID_TYPE.itemsize).tolist()
-        for place, start, end in zip(places, cuts, cuts[1:]):
-            encoded[place] = ids[start:end]
-        if len(known) < _REMEMBERED_WORDS:
-            known.update((word, encoded[place]) for word, place in zip(new, places))
-    by_text = pa.LargeListArray.from_arrays(words.bounds, pa.array(encoded, pa.large_binary()).take(words.ids))
+        known.update(zip(new, [ids[start:end] for start, end in zip(cuts, cuts[1:])]))
+    encoded = pa.array(list(map(known.__getitem__, vocabulary)), pa.large_binary())
+    while len(known) > _REMEMBERED_WORDS:
+        known.popitem()
+    by_text = pa.LargeListArray.from_arrays(words.bounds, encoded.take(words.ids))
     return pc.binary_join(by_text, pa.scalar(b"", pa.large_binary())).to_pylist()
+
+
+def _plain_forms(spellings: pa.Array) -> pa.ListArray:
+    """Turn spellings such as ``Word,`` into ``word`` and ``,``, and leave all others whole."""
+    is_plain = pc.match_substring_regex(spellings, f"^[{_LATIN_1_LETTERS}]+[{_CLOSING_MARKS}]*$")
+    parted = pc.replace_substring_regex(pc.ascii_lower(spellings), f"[{_CLOSING_MARKS}]", r" \0", max_replacements=1)
+    return pc.ascii_split_whitespace(pc.if_else(is_plain, parted, spellings))

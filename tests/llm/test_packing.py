@@ -11,7 +11,8 @@ from stockflow.llm.tokens import load_tokenizer, token_pieces
 from tests.llm.texts import documents, odd_texts, prose, with_clashing_columns
 from tests.support import frame, rows_of
 
-AWKWARD = ["ΟΔΟΣ ΟΔΟΣ.", "e \u0301 e\u0301", "it 's it's", "a<|endoftext|>b <|startoftext|>", "\u2003 \x1c\x85 x", "12 3"]
+AWKWARD = ["ΟΔΟΣ ΟΔΟΣ.", "e \u0301 e\u0301", "it 's it's", "a<|endoftext|>b <|startoftext|>", "\u2003 \x1c\x85 x"]
+AWKWARD += ["12 3.", "Word, WORD!? word.x É. İ, <|ENDOFTEXT|>. ...", "it'S."]
 ROWS = [*enumerate([*odd_texts(), *AWKWARD, *(prose(random.Random(n), n) for n in range(60))]), (3, "One"), (None, "x")]
 
 
