@@ -11,8 +11,8 @@ from stockflow.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Working arrays take about ten times the bytes of their text, so batches are taken in slices.
-SLICE_BYTES = 6 << 20
+# Working arrays take some twenty times the bytes of their text, so batches are taken in slices.
+SLICE_BYTES = 3 << 20
 
 
 class Words(NamedTuple):
