@@ -1,8 +1,9 @@
 """Tokenize documents and cut them into pieces that fit a training sequence."""
 
 import os
-from collections.abc import Iterator
-from itertools import filterfalse, islice
+import struct
+from collections.abc import Callable, Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stockflow.llm.words import bounds_of, replace_words, split_words, text_slices
+from stockflow.llm.words import replace_words, split_words, text_slices
 from stockflow.session import ship_with_tasks, spread
 
 ship_with_tasks(__name__)
@@ -20,9 +21,8 @@ ship_with_tasks(__name__)
 ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_WORDS = 800_000
-_WORDS_PER_CALL = 256
 # Other letters may turn into a letter and an accent when normalised, which then joins the punctuation.
-_LATIN_1_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_LATIN_1_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 _CLOSING_MARKS = ".,;:!?"
 
 
@@ -39,8 +39,9 @@ def token_pieces(
     A document is its ids followed by ``end_id``. Only one of more than ``capacity`` ids is cut, into
     full pieces and a rest. ``ids`` holds little-endian unsigned 32-bit integers.
 
-    Set ``by_word`` for a tokenizer that ignores case and ends a word at white space or punctuation.
-    Each distinct word is then encoded once, which gives the same ids several times faster.
+    Set ``by_word`` for a tokenizer that ignores case, ends a word at white space or punctuation, and
+    puts no marker before it. Each distinct word is then encoded once, which gives the same ids
+    several times faster.
 
     A null or empty text is ``end_id`` alone. Repeated rows and null ids each give their own pieces,
     other columns are ignored, and an empty table gives no rows.
@@ -50,16 +51,13 @@ def token_pieces(
     end, piece_bytes = np.array([end_id], ID_TYPE).tobytes(), capacity * ID_TYPE.itemsize
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Spark gives each task one core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, known = shared.value
+        encode = _word_encoder(*shared.value) if by_word else partial(_encode_whole, shared.value[0])
         for batch in batches:
             done = 0
             for texts in text_slices(batch["text"]):
-                encoded = _encode_by_word(encoder, texts, known) if by_word else _encode_whole(encoder, texts)
                 pieces = [
                     (row, piece, ids[start : start + piece_bytes])
-                    for row, ids in enumerate((body + end for body in encoded), done)
+                    for row, ids in enumerate((body + end for body in encode(texts)), done)
                     for piece, start in enumerate(range(0, len(ids), piece_bytes))
                 ]
                 rows, numbers, ids = zip(*pieces)
@@ -77,28 +75,43 @@ def token_pieces(
     )
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> list[bytes]:
-    encodings = (tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
-    return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
-
-
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array, known: dict[str, bytes]) -> list[bytes]:
-    """Frequent words come early, so ``known`` forgets its newest words when it is full."""
-    spelled = split_words(texts)
-    words = replace_words(spelled, _plain_forms(spelled.vocabulary))
-    vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-    missing = filterfalse(known.__contains__, vocabulary)
-    while new := list(islice(missing, _WORDS_PER_CALL)):
-        encoding = tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(new))
-        cuts = (bounds_of(counts) * ID_TYPE.itemsize).tolist()
-        known.update(zip(new, [ids[start:end] for start, end in zip(cuts, cuts[1:])]))
-    encoded = pa.array(list(map(known.__getitem__, vocabulary)), pa.large_binary())
-    while len(known) > _REMEMBERED_WORDS:
-        known.popitem()
-    by_text = pa.LargeListArray.from_arrays(words.bounds, encoded.take(words.ids))
-    return pc.binary_join(by_text, pa.scalar(b"", pa.large_binary())).to_pylist()
+    return [_packed(tokenizer.encode(text, add_special_tokens=False).ids) for text in texts.to_pylist()]
+
+
+def _word_encoder(tokenizer: Tokenizer, known: dict[str, bytes]) -> Callable[[pa.Array], list[bytes]]:
+    """Encodes texts word by word. Frequent words come early, so ``known`` simply stops growing when it is full.
+
+    The tokenizer spends most of its time preparing text for its model. It is asked once how it
+    prepares each letter, and words of nothing but letters go to the model directly.
+    """
+    model = tokenizer.model
+    normalize, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+    prepared = {ord(letter): split(normalize(letter))[0][0] for letter in _LATIN_1_LETTERS}
+    letters = set(_LATIN_1_LETTERS)
+
+    def learn(word: str) -> bytes:
+        if letters.issuperset(word):
+            ids = _packed([token.id for token in model.tokenize(word.translate(prepared))])
+        else:
+            ids = _packed(tokenizer.encode(word, add_special_tokens=False).ids)
+        if len(known) < _REMEMBERED_WORDS:
+            known[word] = ids
+        return ids
+
+    def encode(texts: pa.Array) -> list[bytes]:
+        spelled = split_words(texts)
+        words = replace_words(spelled, _plain_forms(spelled.vocabulary))
+        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
+        encoded = pa.array([known.get(word) or learn(word) for word in vocabulary], pa.large_binary())
+        by_text = pa.LargeListArray.from_arrays(words.bounds, encoded.take(words.ids))
+        return pc.binary_join(by_text, pa.scalar(b"", pa.large_binary())).to_pylist()
+
+    return encode
 
 
 def _plain_forms(spellings: pa.Array) -> pa.ListArray:

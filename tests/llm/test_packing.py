@@ -4,8 +4,10 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from stockflow.llm import tokens
 from stockflow.llm.packing import Evolution, Island, assemble_sequences, pack_pieces
 from stockflow.llm.tokens import load_tokenizer, token_pieces
 from tests.llm.texts import documents, odd_texts, prose, with_clashing_columns
@@ -70,3 +72,10 @@ def test_odd_lengths_and_columns(spark):
     assert pack_pieces(pieces.limit(0), 10).count() == 0
     with pytest.raises(ValueError, match="does not fit"):
         pack_pieces(pieces, 9)
+
+
+def test_encoding_by_word_equals_encoding_whole_texts_of_any_characters():
+    chance, tokenizer = random.Random(0), load_tokenizer("word_bpe_49k.json")
+    pieces = [*map(chr, range(0x370)), *"aeT .,!'" * 60, "'s", "<|endoftext|>", "ש", "😀"]
+    texts = pa.array(["".join(chance.choices(pieces, k=40)) for _ in range(20_000)])
+    assert tokens._word_encoder(tokenizer, {})(texts) == tokens._encode_whole(tokenizer, texts)
