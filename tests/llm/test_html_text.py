@@ -78,16 +78,16 @@ def test_blocks_references_and_broken_markup(html, text):
 def test_links_lower_the_density_and_the_greatest_sum_marks_the_article():
     assert composite_density(100, 4, 0, 0, 0.2) > composite_density(100, 4, 50, 2, 0.2) > 0
     assert composite_density(100, 4, 100, 4, 0.2) == 0
-    nodes = parse_nodes(f"<div>{'<a href>some link text</a>' * 30}</div><section>{'<p>some plain text</p>' * 3}</section>")
+    links, paragraphs = "<a href>some link text</a>" * 30, "<p>some plain text</p>" * 3
+    nodes = parse_nodes(f"<div>{links}</div><section>{paragraphs}</section>")
     measure_densities(nodes)
     assert nodes[0].peak.tag == "section"
 
 
-@given(
-    st.lists(
-        st.sampled_from("<p> </p> <div> </div> <a/href> <header> <li> <td> <h1> <article> <nav> <![ <!-- & &#9999999; x <".split())
-    )
-)
+FRAGMENTS = "<p> </p> <div> </div> <a/href> <header> <li> <td> <h1> <article> <nav> <![ <!-- & &#9999999; x <".split()
+
+
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_no_markup_raises(pieces):
     assert "\n\n" not in extract_article("".join(pieces))
 
