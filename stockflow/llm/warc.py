@@ -1,8 +1,8 @@
 """Write pages as deduplicated WARC 1.1 archives, read archives, and resolve their revisit records.
 
-Which page keeps its payload is decided by shuffling headers alone, by payload digest. Archives go
-through Spark's own writer and reader, so they work on every file system that Spark reaches and a
-lost task leaves no file behind.
+Which page keeps its payload is decided by shuffling headers alone, by payload digest, and payloads
+that occur once are written where they are scanned. Archives go through Spark's own writer and
+reader, so they work on every file system that Spark reaches and a lost task leaves no file behind.
 """
 
 from collections.abc import Iterable, Iterator
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.llm.columns import text_or_empty
+from stockflow.llm.sieve import Sieve
 from stockflow.operators.joins import splittable_join
 from stockflow.session import materialize, ship_with_tasks
 from stockflow.sources.filesystem import Folder, escape_glob
@@ -60,7 +61,9 @@ def write_archives(pages: DataFrame, folder: str, captured_at: datetime, min_rev
     originals = materialize(counted.filter(F.col("captures") > 1).drop("captures"))
 
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    records = splittable_join(captures, originals, ["digest"], "left").select(_record(date))
+    doubtful, single = Sieve(originals, "digest").split(captures)
+    resolved = splittable_join(doubtful, originals, ["digest"], "left")
+    records = resolved.unionByName(single, allowMissingColumns=True).select(_record(date))
     writer = records.write.option("zlib.compress.level", "BEST_SPEED")
     writer.text(folder, compression="gzip", lineSep=_BLANK_LINE.decode())
 
