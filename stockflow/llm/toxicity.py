@@ -202,7 +202,7 @@ def _inverse_frequencies(corpus: DataFrame, terms: pa.Array) -> np.ndarray:
 
 def _entries(examples: DataFrame, terms: pa.Array, max_postings: int) -> pa.Table:
     """The distinct bags of the examples, ordered so that a block of the index holds similar ones."""
-    bags = examples.select("doc_id", "toxic", _bag("text", terms).alias("bag")).filter(F.size("bag.terms") > 0)
+    bags = examples.select("doc_id", "toxic", _bag("text", terms).alias("bag"))
     entries = bags.groupBy("bag.terms", "bag.counts").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("examples"), F.count_if("toxic").alias("toxic")
     )
