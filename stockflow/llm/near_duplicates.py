@@ -27,10 +27,10 @@ from stockflow.llm.exact_duplicates import sha256
 from stockflow.llm.groups import map_groups
 from stockflow.llm.shingles import minhash_signatures, shingle_sets
 from stockflow.llm.sieve import Sieve
-from stockflow.llm.words import text_slices
+from stockflow.llm.words import for_python, text_slices
 from stockflow.operators.components import connected_components
 from stockflow.operators.joins import splittable_join
-from stockflow.session import materialize, ship_with_tasks, spread
+from stockflow.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -110,7 +110,7 @@ def _digest() -> Column:
 
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's ``doc_id, digest, n_shingles, component_id``. A ``node`` is a distinct text."""
-    texts = spread(docs.select("doc_id", "text")).select("*", _digest())
+    texts = for_python(docs.select("doc_id", "text")).select("*", _digest())
     rows = materialize(texts.withColumn("sketch", _sketch("text", similarity)).select("doc_id", "digest", "sketch.*"))
     first_copy = [F.min(name).alias(name) for name in ("doc_id", "n_shingles", "signature")]
     distinct = rows.filter(F.col("n_shingles") > 0).groupBy("digest").agg(*first_copy)

@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stockflow.llm.words import replace_words, split_words, text_slices
-from stockflow.session import ship_with_tasks, spread
+from stockflow.llm.words import for_python, replace_words, split_words, text_slices
+from stockflow.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 800_000
+_REMEMBERED_WORDS = 340_000
 # Other letters may turn into a letter and an accent when normalised, which then joins the punctuation.
 _LATIN_1_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 _CLOSING_MARKS = ".,;:!?"
@@ -65,7 +65,7 @@ def token_pieces(
                 yield pa.record_batch(columns, ["doc_id", "piece", "ids"])
                 done += len(texts)
 
-    texts = spread(docs.select(F.col("doc_id").cast("long"), "text"))
+    texts = for_python(docs.select(F.col("doc_id").cast("long"), "text"))
     return texts.mapInArrow(cut, "doc_id long, piece int, ids binary").select(
         "doc_id",
         "piece",

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from stockflow.llm.block_max import BlockMaxIndex, SparseVector
 from stockflow.llm.terms import count_terms, plain_words, term_forms, texts_per_word
-from stockflow.llm.words import text_slices
+from stockflow.llm.words import for_python, text_slices
 from stockflow.session import materialize, ship_with_tasks, spread
 
 ship_with_tasks(__name__)
@@ -102,7 +102,7 @@ def fit_toxicity(corpus: DataFrame, labels: DataFrame, settings: Settings = Sett
     Repeated documents are examples each. Without toxic examples, or any, all scores are low. Other
     columns are ignored.
     """
-    corpus = spread(corpus.select(F.col("doc_id").cast("long"), "text"))
+    corpus = for_python(corpus.select(F.col("doc_id").cast("long"), "text"))
     marked = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.max(F.col("toxic") == 1).alias("toxic"))
     sample = materialize(marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(settings.max_examples))
     examples = corpus.join(F.broadcast(sample), "doc_id")
@@ -126,12 +126,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     rows and other columns pass through, so an empty table stays empty.
     """
     verdict = model.verdict("text")
-    return spread(docs).withColumns({"score": verdict["score"], "evidence": verdict["evidence"]})
+    return for_python(docs).withColumns({"score": verdict["score"], "evidence": verdict["evidence"]})
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
     """The rows that score below ``threshold``, with all their columns."""
-    return spread(docs).filter(model.verdict("text")["score"] < threshold)
+    return for_python(docs).filter(model.verdict("text")["score"] < threshold)
 
 
 def term_bags(batch: pa.Array, terms: pa.Array) -> Iterator[Bag]:

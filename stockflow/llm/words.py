@@ -6,14 +6,17 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
-from stockflow.session import ship_with_tasks
+from stockflow.session import ship_with_tasks, spread
 
 ship_with_tasks(__name__)
 
 # Working arrays take some twenty times the bytes of their text, so batches are taken in slices.
 SLICE_BYTES = 3 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 class Words(NamedTuple):
     """The words of some texts: text ``i`` is ``ids[bounds[i]:bounds[i + 1]]``, as places in ``vocabulary``."""
@@ -23,13 +26,28 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
+def for_python(texts: DataFrame) -> DataFrame:
+    """Spread texts over the cores, and have the session send them to Python a slice at a time.
+
+    An executor holds several copies of every Arrow batch outside its heap. The limit must outlast
+    this call, since results are lazy; one that the user has set is left alone.
+    """
+    settings = texts.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, SLICE_BYTES)
+    return spread(texts)
+
+
 def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
     """The texts in order, in slices of about ``SLICE_BYTES``. No text is cut, and null becomes empty."""
     texts = texts.fill_null("")
-    filled = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // SLICE_BYTES
+    filled = bounds_of(pc.binary_length(texts).to_numpy())[:-1] // SLICE_BYTES
     cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1), len(texts)]
     for start, end in zip(cuts, cuts[1:]):
         yield texts[start:end]
+    # Workers outlive their tasks, and allocators keep freed memory unless they are asked for it.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def split_words(texts: pa.Array) -> Words:
