@@ -3,7 +3,8 @@
 After Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes" (2011). Each term's
 postings are cut at the same entry numbers, and the greatest weight of every block is kept. These
 maxima bound a query's score in each block, so blocks are scored from the most promising on, until
-no other can reach the k-th best score.
+no other can reach the k-th best score. A cell is one term in one block; only those with postings are
+stored, so the index grows with the postings however many terms there are.
 """
 
 from collections.abc import Sequence
@@ -26,27 +27,31 @@ class BlockMaxIndex:
 
     def __init__(self, vectors: Sequence[SparseVector], terms: int, block_entries: int = 128) -> None:
         self.block_entries = block_entries
-        blocks = len(vectors) // block_entries + 1
+        self.blocks = len(vectors) // block_entries + 1
         entries = owners_of(bounds_of(np.array([len(own) for own, _ in vectors], np.int64)))
         posted = np.concatenate([np.empty(0, np.int64), *(own for own, _ in vectors)])
         weights = np.concatenate([np.empty(0), *(own for _, own in vectors)])
 
-        cells = posted * blocks + entries // block_entries
+        cells = posted * self.blocks + entries // block_entries
         order = np.argsort(cells, kind="stable")
         self.places, self.weights = (entries[order] % block_entries).astype(np.int32), weights[order]
-        self.starts = bounds_of(np.bincount(cells, minlength=terms * blocks)).astype(np.int32)
-        self.maxima = np.zeros((terms, blocks))
-        np.maximum.at(self.maxima.reshape(-1), cells, weights)
+        filled, sizes = np.unique(cells, return_counts=True)
+        self.starts = bounds_of(sizes)
+        self.maxima = np.maximum.reduceat(self.weights, self.starts[:-1])
+        self.cell_blocks = (filled % self.blocks).astype(np.int32)
+        self.first_cells = bounds_of(np.bincount(filled // self.blocks, minlength=terms))
 
     def search(self, query: SparseVector, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` entries with the greatest positive inner products, and those. Ties go to the first."""
         terms, weights = query
-        ceilings = weights @ self.maxima[terms]
+        sizes = self.first_cells[terms + 1] - self.first_cells[terms]
+        cells, weights = ranges(self.first_cells[terms], sizes), np.repeat(weights, sizes)
+        ceilings = np.bincount(self.cell_blocks[cells], weights * self.maxima[cells], self.blocks)
         waiting = np.argsort(-ceilings, kind="stable")[: np.count_nonzero(ceilings)]
         entries, scores, bar, step = np.empty(0, np.int64), np.empty(0), 10.0**-_DIGITS, 2
         while len(waiting):
             blocks, waiting = waiting[:step], waiting[step:]
-            found = self._score_blocks(query, blocks)
+            found = self._score_blocks((cells, weights), blocks)
             block, place = np.nonzero(found >= bar)
             entries = np.concatenate([entries, blocks[block] * self.block_entries + place])
             scores = np.concatenate([scores, found[block, place]])
@@ -57,12 +62,15 @@ class BlockMaxIndex:
         return entries, scores
 
     def _score_blocks(self, query: SparseVector, blocks: np.ndarray) -> np.ndarray:
-        terms, weights = query
-        cells = (blocks[:, None] + terms * self.maxima.shape[1]).ravel()
+        """The scores of all entries of the blocks, for a query given as cells and their terms' weights."""
+        ranks = np.full(self.blocks, -1)
+        ranks[blocks] = np.arange(len(blocks))
+        ranks = ranks[self.cell_blocks[query[0]]]
+        wanted = ranks >= 0
+        cells, weights = query[0][wanted], query[1][wanted]
         sizes = self.starts[cells + 1] - self.starts[cells]
         postings = ranges(self.starts[cells], sizes)
-        block, term = np.divmod(np.arange(len(cells)), len(terms))
-        places = np.repeat(block * self.block_entries, sizes) + self.places[postings]
-        products = np.repeat(weights[term], sizes) * self.weights[postings]
+        places = np.repeat(ranks[wanted] * self.block_entries, sizes) + self.places[postings]
+        products = np.repeat(weights, sizes) * self.weights[postings]
         sums = np.bincount(places, products, len(blocks) * self.block_entries)
         return sums.round(_DIGITS).reshape(len(blocks), -1)

@@ -14,6 +14,9 @@ ship_with_tasks(__name__)
 # Stems let an inflected form that no example has match its relatives. They are written with a star.
 STEM_LETTERS = (4, 5, 6, 7)
 
+# Roots are rounded to binary fractions, whose sums are exact however the texts are partitioned.
+_STEPS = 1024
+
 
 class TermCounts(NamedTuple):
     """How often text ``texts[i]`` has term ``terms[i]``, ordered by text and term; and each text's words."""
@@ -40,18 +43,19 @@ def term_forms(vocabulary: pa.Array) -> list[pa.Array]:
     return [vocabulary, *(pc.binary_join_element_wise(stem, star, glue) for stem in stems)]
 
 
-def texts_per_word(words: Words) -> np.ndarray:
-    """How many of the texts have each word of the vocabulary."""
+def damped_uses(words: Words) -> np.ndarray:
+    """For each word of the vocabulary, the sum over the texts of the root of how often they have it."""
     size = len(words.vocabulary)
-    uses = pa.array(owners_of(words.bounds) * size + words.ids).unique().to_numpy()
-    return np.bincount(uses % max(size, 1), minlength=size)
+    uses, counts = np.unique(owners_of(words.bounds) * size + words.ids, return_counts=True)
+    return np.bincount(uses % max(size, 1), np.round(np.sqrt(counts) * _STEPS) / _STEPS, size).astype(float)
 
 
 def count_terms(words: Words, terms: pa.Array) -> TermCounts:
     """Count the listed ``terms`` among the words and their stems."""
     owners, keys = owners_of(words.bounds), []
-    for form in term_forms(words.vocabulary):
-        found = pc.index_in(form, terms).fill_null(-1).to_numpy()[words.ids]
+    forms = term_forms(words.vocabulary)
+    for numbers in np.split(pc.index_in(pa.concat_arrays(forms), terms).fill_null(-1).to_numpy(), len(forms)):
+        found = numbers[words.ids]
         keys.append(owners[found >= 0] * len(terms) + found[found >= 0])
     distinct, counts = np.unique(np.concatenate(keys), return_counts=True)
     return TermCounts(*np.divmod(distinct, max(len(terms), 1)), counts, np.diff(words.bounds))

@@ -1,15 +1,16 @@
 """Score toxicity by the votes of the nearest labelled examples, under exact TF-IDF cosine.
 
-A few words make a text toxic, so under a full vocabulary its neighbours would be whatever shares
-its language and topic. The vocabulary is therefore the terms that the examples tie to the label,
-plus one term that stands for every word and keeps the length of a text in its vector. Document
-frequencies come from the whole corpus.
-
-The examples go into a block-max index of bounded size, which is sent to the tasks, so the scored
-corpus is never shuffled. Neighbours vote by inverse distance, and a logistic curve fitted to the
-examples' leave-one-out votes turns a vote into a probability.
+A few words make a text toxic, so under plain TF-IDF its neighbours would be whatever shares its
+language and topic. Every term of the toxic examples is therefore weighted by the probability that it
+marks toxicity, which rises smoothly with the evidence. One more term stands for every word and keeps
+the length of a text in its vector. Document frequencies come from the whole corpus.
+
+The examples go into a block-max index, which is sent to the tasks, so the scored corpus is never
+shuffled. Neighbours vote by inverse distance, and a logistic curve fitted to the examples'
+leave-one-out votes turns a vote into a probability.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cache
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.llm.block_max import BlockMaxIndex, SparseVector
-from stockflow.llm.terms import count_terms, plain_words, term_forms, texts_per_word
+from stockflow.llm.terms import count_terms, damped_uses, plain_words, term_forms
 from stockflow.llm.words import for_python, text_slices
 from stockflow.session import materialize, ship_with_tasks, spread
 
@@ -29,6 +30,9 @@ ship_with_tasks(__name__)
 
 # Added to every cosine distance, so that an identical example's vote is large but finite.
 _LEAST_DISTANCE = 0.01
+_ROUNDING = 1e-12
+# Weights enter a cosine squared, so all terms below this together move it by less than its rounding.
+_VANISHING_WEIGHT = 1e-8
 _VOTE_DIGITS = 3
 _ANY_WORD = "*"
 _VERDICT = "score double, evidence array<struct<doc_id: long, similarity: double, toxic_share: double>>"
@@ -39,24 +43,30 @@ Bag = tuple[tuple[int, ...], tuple[int, ...]]
 
 @dataclass(frozen=True)
 class Settings:
-    """How the classifier is fitted. The three maxima bound the model, whatever the size of the data.
+    """How the classifier is fitted.
 
-    A term is used if its G statistic against the label reaches ``min_g_statistic`` and it is
-    ``min_lift`` times as common in toxic examples as in clean ones. Beyond ``max_examples`` labelled
-    ids, or ``max_postings`` in the index, examples are sampled by a hash of their id.
+    A marker is a term ``marker_lift`` times as common in toxic texts as in clean ones, and
+    ``marker_odds`` are the odds that a term is one before any label is seen.
+
+    Beyond ``max_examples`` labelled ids, examples are sampled by a hash of their id. To trade recall
+    for a smaller model, set ``max_terms``, which keeps the heaviest terms, or ``max_postings``, which
+    samples the examples in the index.
     """
 
     neighbours: int = 5
-    min_g_statistic: float = 15.0
-    min_lift: float = 20.0
-    max_terms: int = 2000
+    marker_lift: float = 100.0
+    marker_odds: float = 0.003
+    max_terms: int | None = None
     max_examples: int = 100_000
-    max_postings: int = 2_000_000
+    max_postings: int | None = None
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Labelled examples, ready to vote. Examples with the same bag of terms share an entry of the index."""
+    """Labelled examples, ready to vote. Examples with the same bag of terms share an entry of the index.
+
+    ``idf`` holds each term's inverse document frequency times its weight.
+    """
 
     terms: pa.Array
     idf: np.ndarray
@@ -81,11 +91,18 @@ class ToxicityModel:
         return judge(text)
 
     def ballot(self, bag: Bag, without: tuple[int, int] = (-1, 0)) -> tuple[float, list[tuple[int, float, float]]]:
-        """The weighted share of toxic examples among the nearest, and these. ``without`` is an entry and a label."""
-        entries, cosines = self.index.search(tf_idf(bag, self.idf), self.neighbours + 1)
+        """The weighted share of toxic examples among the nearest, and these. ``without`` is an entry and a label.
+
+        An example is related to the text if it is nearer than one with nothing but the length term
+        would be. Unrelated ones share a single seat, so that they cannot outvote a rare language.
+        """
+        query = tf_idf(bag, self.idf)
+        entries, cosines = self.index.search(query, self.neighbours + 1)
+        related = cosines > query[1][-1:].sum() + _ROUNDING
         absent = entries == without[0]
         examples, toxic = self.examples[entries] - absent, self.toxic[entries] - absent * without[1]
         seats = np.diff(np.minimum(np.cumsum(examples), self.neighbours), prepend=0)
+        seats = np.where(related, seats, seats / max(seats[~related].sum(), 1))
         shares, weights = toxic / np.maximum(examples, 1), seats / (1 - cosines + _LEAST_DISTANCE)
         voters = zip(*(values[seats > 0].tolist() for values in (self.doc_ids[entries], cosines, shares)))
         return (float(weights @ shares / weights.sum()) if seats.any() else 0.0), list(voters)
@@ -107,11 +124,13 @@ def fit_toxicity(corpus: DataFrame, labels: DataFrame, settings: Settings = Sett
     sample = materialize(marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(settings.max_examples))
     examples = corpus.join(F.broadcast(sample), "doc_id")
 
-    terms = _choose_terms(examples, settings)
-    idf = _inverse_frequencies(corpus, terms)
+    terms, weights = _weigh_terms(examples, settings)
+    idf = _inverse_frequencies(corpus, terms) * np.append(weights, 1)
     entries = _entries(examples, terms, settings.max_postings)
-    bags = zip(entries["terms"].to_pylist(), entries["counts"].to_pylist())
-    index = BlockMaxIndex([tf_idf(bag, idf) for bag in bags], len(idf))
+    vectors = [tf_idf((own.values, counts.values), idf) for own, counts in zip(entries["terms"], entries["counts"])]
+    # Every text has the last term, so blocks can be skipped only if its weight is alike within each.
+    order = np.lexsort((entries["digest"].to_numpy(), [-own[-1:].sum() for _, own in vectors]))
+    entries, index = entries.take(order), BlockMaxIndex([vectors[entry] for entry in order], len(idf))
     columns = (entries[name].to_numpy() for name in ("doc_id", "examples", "toxic"))
     model = ToxicityModel(terms, idf, index, *columns, settings.neighbours)
     numbered = entries.append_column("entry", [np.arange(len(entries))])
@@ -122,7 +141,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score`` and ``evidence`` for each row's ``text``, replacing columns of those names.
 
     A null or wordless text has no neighbours and gets the least score. Texts of any length count
-    whole, and equal texts score alike. Equally near examples vote in the order of their bags. All
+    whole, and equal texts score alike. Equally near examples vote in a fixed order. All
     rows and other columns pass through, so an empty table stays empty.
     """
     verdict = model.verdict("text")
@@ -152,36 +171,34 @@ def tf_idf(bag: Bag, idf: np.ndarray) -> SparseVector:
     return terms, weights / (np.linalg.norm(weights) or 1)
 
 
-def _choose_terms(examples: DataFrame, settings: Settings) -> pa.Array:
-    """The terms that speak for toxicity, the most telling first.
+def _weigh_terms(examples: DataFrame, settings: Settings) -> tuple[pa.Array, np.ndarray]:
+    """The terms of the toxic examples, the most telling first, and the probability that each is a marker.
 
-    An example counts once for each distinct word that has the term. Repeating a word therefore
-    proves nothing, while a stem gains from every form of it.
+    Every use in a toxic example multiplies a term's odds, and every use in a clean one divides them.
+    Repeats of a word within an example count by their root, while a stem gains from every form of it.
     """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, label in ((batch, label) for batch in batches for label in (True, False)):
             for words in map(plain_words, text_slices(batch["text"].filter(pc.equal(batch["toxic"], label)))):
-                uses = texts_per_word(words)
+                uses = damped_uses(words)
                 for form in [*term_forms(words.vocabulary), pa.repeat(_ANY_WORD, len(uses))]:
                     used = pa.table({"term": form, "toxic": uses * label, "clean": uses * (not label)}).drop_null()
                     sums = used.group_by("term", use_threads=False).aggregate([("toxic", "sum"), ("clean", "sum")])
                     yield from sums.rename_columns(used.column_names).to_batches()
 
-    tallies = examples.select("text", "toxic").mapInArrow(tally, "term string, toxic long, clean long")
+    tallies = examples.select("text", "toxic").mapInArrow(tally, "term string, toxic double, clean double")
     totals = tallies.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     totals = materialize(totals.filter(F.col("toxic") > 0))
     _, all_toxic, all_clean = totals.filter(F.col("term") == _ANY_WORD).first() or (None, 0, 0)
 
-    toxic, clean = F.col("toxic"), F.col("clean")
-    share = (toxic + clean) / max(all_toxic + all_clean, 1)
-    g_statistic = 2 * sum(
-        F.when(count > 0, count * F.log(count / (share * overall))).otherwise(0)
-        for count, overall in ((toxic, all_toxic), (clean, all_clean))
-    )
-    lifted = toxic * float(all_clean) >= settings.min_lift * clean * all_toxic
-    chosen = totals.filter(lifted & (g_statistic >= settings.min_g_statistic)).orderBy(g_statistic.desc(), "term")
-    return pa.array([row.term for row in chosen.limit(settings.max_terms).collect()], pa.string())
+    toxic, clean, lift = F.col("toxic"), F.col("clean"), settings.marker_lift
+    mean_lift = 1 + (lift - 1) * all_toxic / max(all_toxic + all_clean, 1)
+    log_odds = math.log(settings.marker_odds) + toxic * math.log(lift) - (toxic + clean) * math.log(mean_lift)
+    counting = totals.filter((F.col("term") != _ANY_WORD) & (log_odds > math.log(_VANISHING_WEIGHT)))
+    weighed = counting.select("term", log_odds.alias("log_odds")).toArrow()
+    weighed = weighed.sort_by([("log_odds", "descending"), ("term", "ascending")])[: settings.max_terms]
+    return weighed["term"].combine_chunks(), _logistic(weighed["log_odds"].to_numpy())
 
 
 def _bag(text: str, terms: pa.Array) -> Column:
@@ -195,20 +212,21 @@ def _bag(text: str, terms: pa.Array) -> Column:
 def _inverse_frequencies(corpus: DataFrame, terms: pa.Array) -> np.ndarray:
     """Smoothed, over all documents that have words, which are those with the last term."""
     frequencies = np.zeros(len(terms) + 1)
-    for term, count in corpus.select(F.explode(_bag("text", terms)["terms"])).groupBy("col").count().collect():
-        frequencies[term] = count
+    counted = corpus.select(F.explode(_bag("text", terms)["terms"])).groupBy("col").count().toArrow()
+    frequencies[counted["col"].to_numpy()] = counted["count"].to_numpy()
     return 1 + np.log((1 + frequencies[-1]) / (1 + frequencies))
 
 
-def _entries(examples: DataFrame, terms: pa.Array, max_postings: int) -> pa.Table:
-    """The distinct bags of the examples, ordered so that a block of the index holds similar ones."""
+def _entries(examples: DataFrame, terms: pa.Array, max_postings: int | None) -> pa.Table:
+    """The distinct bags of the examples, each with a digest that settles ties in their order."""
     bags = examples.select("doc_id", "toxic", _bag("text", terms).alias("bag"))
     entries = bags.groupBy("bag.terms", "bag.counts").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("examples"), F.count_if("toxic").alias("toxic")
     )
-    postings = F.sum(F.size("terms")).over(Window.orderBy(F.desc("examples"), F.xxhash64("doc_id")))
-    bounded = entries.withColumn("postings", postings).filter(F.col("postings") <= max_postings)
-    return bounded.drop("postings").sortWithinPartitions("terms", "counts").toArrow()
+    if max_postings is not None:
+        postings = F.sum(F.size("terms")).over(Window.orderBy(F.desc("examples"), F.xxhash64("doc_id")))
+        entries = entries.withColumn("postings", postings).filter(F.col("postings") <= max_postings).drop("postings")
+    return entries.withColumn("digest", F.xxhash64("terms", "counts")).toArrow()
 
 
 def _calibrate(model: ToxicityModel, entries: DataFrame) -> ToxicityModel:

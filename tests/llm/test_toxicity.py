@@ -1,14 +1,18 @@
 """Toxicity: the index against brute force, and the classifier on held-out texts."""
 
 import random
+import zlib
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from stockflow.llm.block_max import BlockMaxIndex
+from stockflow.llm.queries import toxicity_scores
+from stockflow.llm.tables import read_corpus
 from stockflow.llm.toxicity import Settings, drop_toxic, fit_toxicity, score_toxicity, term_bags, tf_idf
-from tests.llm.texts import WORDS, documents, odd_texts, prose, with_clashing_columns
+from tests.llm.texts import WORDS, documents, odd_texts, prose, vocabulary, with_clashing_columns
 from tests.support import frame, rows_of
 
 # Nonsense made up for the tests, standing in for insults and for a stem with many endings.
@@ -68,6 +72,44 @@ def test_held_out_texts_are_told_apart_with_calibrated_scores(spark, model):
     assert np.mean(list(scores.values())) == pytest.approx(0.2, abs=0.02)
 
 
+def test_a_handful_of_toxic_examples_is_enough_to_find_others(spark, data_dir):
+    folder = str(Path(data_dir).with_name("sf0.001"))
+    scores = toxicity_scores(spark, folder).join(read_corpus(spark, folder, "labels"), "doc_id").collect()
+    assert {35, 169} <= {row.doc_id for row in scores if row.held_out and row.predicted}
+    assert all(row.predicted == row.toxic for row in scores if not (row.held_out and row.toxic))
+
+
+def test_most_insults_are_found_in_a_language_with_three_toxic_examples(spark, data_dir):
+    docs, labels = (read_corpus(spark, f"{Path(data_dir).parent}/sf0.01", name) for name in ("documents", "labels"))
+    rows = docs.join(labels, "doc_id").select("doc_id", "toxic", "lang").orderBy("doc_id").collect()
+    held_out = [row for row in rows if zlib.crc32(b"%d" % row.doc_id) % 3 == 1]
+    surplus = [row for row in rows if row not in held_out and row.toxic and row.lang == "en"][3:]
+    model = fit_toxicity(docs, labels_of(spark, [row[:2] for row in rows if row not in held_out + surplus]))
+    scores = dict(rows_of(score_toxicity(docs, model), "doc_id", "score"))
+    assert np.mean([scores[row.doc_id] >= 0.7 for row in held_out if row.toxic and row.lang == "en"]) > 0.6
+    assert all(scores[row.doc_id] < 0.7 for row in held_out if not row.toxic)
+
+
+@pytest.mark.xfail(strict=True, reason="Words that the two examples share by chance weigh as much as their insults.")
+def test_insults_are_found_in_a_language_with_two_toxic_examples(spark):
+    # A second language and its insults, made up for the test. Two of its ten examples are toxic.
+    chance, words = random.Random(1), vocabulary(500, seed=1)
+    rare = [
+        (2000 + number, " ".join(chance.choices(words, k=60) + ["ulk", "yrp", "oxq"] * toxic), toxic)
+        for number, toxic in enumerate([1, 0, 0, 0, 0] * 12)
+    ]
+    labels = labels_of(spark, [(doc_id, toxic) for doc_id, _, toxic in TRAINING + rare[:10]])
+    model = fit_toxicity(documents(spark, [row[:2] for row in ROWS + rare]), labels)
+    kept = drop_toxic(documents(spark, [row[:2] for row in rare[10:]]), model, 0.7)
+    assert {doc_id for (doc_id,) in rows_of(kept, "doc_id")} == {doc_id for doc_id, _, toxic in rare[10:] if not toxic}
+
+
+def test_no_term_is_lost_for_being_rare_or_one_of_many(spark):
+    rows = [(0, " ".join(WORDS)), (1, " ".join(map(str, range(9000))))]
+    model = fit_toxicity(documents(spark, rows), labels_of(spark, [(0, 1), (1, 0)]))
+    assert set(WORDS) <= set(model.terms.to_pylist()) and model.idf.min() > 0
+
+
 def test_the_evidence_is_the_nearest_example(spark, model):
     def unit_vectors(rows: list[tuple]) -> np.ndarray:
         dense = np.zeros((len(rows), len(model.idf)))
