@@ -79,7 +79,7 @@ class ToxicityModel:
     slope: float = 0.0
 
     def verdict(self, text: Column | str) -> Column:
-        """A struct of the ``score`` from 0 to 1 and, as ``evidence``, the neighbours that voted."""
+        """A struct of the ``score`` from 0 to 1 and, as ``evidence``, the related neighbours that voted."""
 
         @F.arrow_udf(_VERDICT)
         def judge(batch: pa.Array) -> pa.Array:
@@ -93,8 +93,9 @@ class ToxicityModel:
     def ballot(self, bag: Bag, without: tuple[int, int] = (-1, 0)) -> tuple[float, list[tuple[int, float, float]]]:
         """The weighted share of toxic examples among the nearest, and these. ``without`` is an entry and a label.
 
-        An example is related to the text if it is nearer than one with nothing but the length term
-        would be. Unrelated ones share a single seat, so that they cannot outvote a rare language.
+        Unrelated examples share a single seat, so that they cannot outvote a rare language. They stand
+        for the base rate and say nothing about this text, so they are not returned. An example is related
+        if it is nearer than one with nothing but the length term would be.
         """
         query = tf_idf(bag, self.idf)
         entries, cosines = self.index.search(query, self.neighbours + 1)
@@ -104,7 +105,7 @@ class ToxicityModel:
         seats = np.diff(np.minimum(np.cumsum(examples), self.neighbours), prepend=0)
         seats = np.where(related, seats, seats / max(seats[~related].sum(), 1))
         shares, weights = toxic / np.maximum(examples, 1), seats / (1 - cosines + _LEAST_DISTANCE)
-        voters = zip(*(values[seats > 0].tolist() for values in (self.doc_ids[entries], cosines, shares)))
+        voters = zip(*(values[related & (seats > 0)].tolist() for values in (self.doc_ids[entries], cosines, shares)))
         return (float(weights @ shares / weights.sum()) if seats.any() else 0.0), list(voters)
 
     def _verdict(self, bag: Bag) -> tuple[float, list[tuple[int, float, float]]]:
@@ -140,6 +141,7 @@ def fit_toxicity(corpus: DataFrame, labels: DataFrame, settings: Settings = Sett
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score`` and ``evidence`` for each row's ``text``, replacing columns of those names.
 
+    The evidence names only examples that weighted terms tie to the text, so many clean texts have none.
     A null or wordless text has no neighbours and gets the least score. Texts of any length count
     whole, and equal texts score alike. Equally near examples vote in a fixed order. All
     rows and other columns pass through, so an empty table stays empty.

@@ -119,8 +119,20 @@ def test_the_evidence_is_the_nearest_example(spark, model):
         return dense
 
     scored = score_toxicity(documents(spark, [row[:2] for row in HELD_OUT]), model).orderBy("doc_id").collect()
-    for row, cosines in zip(scored, unit_vectors(HELD_OUT) @ unit_vectors(TRAINING).T):
-        assert row.evidence[0].similarity == pytest.approx(cosines.max()) == cosines[row.evidence[0].doc_id]
+    texts = unit_vectors(HELD_OUT)
+    for row, text, cosines in zip(scored, texts, texts @ unit_vectors(TRAINING).T):
+        [entry], [similarity] = model.index.search((np.flatnonzero(text), text[text > 0]), 1)
+        assert similarity == pytest.approx(cosines.max()) == cosines[model.doc_ids[entry]]
+        related = [(model.doc_ids[entry], pytest.approx(similarity))] if similarity > text[-1] + 1e-12 else []
+        assert [voter[:2] for voter in row.evidence[:1]] == related
+        assert row.evidence or row.score < 0.7
+
+
+def test_an_example_that_shares_no_term_is_never_evidence(spark, model):
+    rows = [row[:2] for row in ROWS] + [(len(ROWS), "0 1 2")]
+    terms = [set(bag[0][:-1]) for bag in term_bags(pa.array([text for _, text in rows]), model.terms)]
+    for row in score_toxicity(documents(spark, rows), model).collect():
+        assert all(terms[row.doc_id] & terms[voter.doc_id] for voter in row.evidence)
 
 
 def test_odd_rows_are_scored_and_only_toxic_ones_dropped(spark, model):
