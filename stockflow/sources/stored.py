@@ -4,7 +4,8 @@ import json
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +14,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from stockflow.operators.joins import splittable_join
 from stockflow.schemas import subset
-from stockflow.session import default_settings, materialize
+from stockflow.session import default_settings, materialize, side_by_side
+from stockflow.sizing import SPLIT_BYTES, sized_session
 from stockflow.sources.filesystem import Folder
 from stockflow.sources.versions import FULL, RETENTION, Version, VersionedFolder, remove_own
 
@@ -142,7 +144,7 @@ class StoredTable:
 
         Folders of well-sized files that no key replaces are left as they are.
         """
-        parts, partitions, merged, file_counts = self.parts(), defaultdict(list), [], {}
+        parts, partitions, merges = self.parts(), defaultdict(list), []
         for part in parts:
             partitions[part.partition].append(part)
         for partition, own in partitions.items():
@@ -152,14 +154,25 @@ class StoredTable:
                 small = [part for part in own if has_keys or 2 * sum(sizes[part]) < file_bytes * len(sizes[part])]
                 files = [size for part in small for size in sizes[part]]
                 if has_keys or len(files) > math.ceil(sum(files) / file_bytes):
-                    merged += small
-                    file_counts[partition.partition("=")[2]] = math.ceil(sum(files) / file_bytes)
-        if merged:
-            value = F.col(self.partition_by).cast("string") if self.partition_by else F.lit("")
-            counts = F.map_from_arrays(F.lit(list(file_counts)), F.lit(list(file_counts.values())))
-            file = F.pmod(F.xxhash64(*self.schema.names), counts[value])
-            rows = self._resolve(merged).repartition(sum(file_counts.values()), value, file)
-            self._publish(rows, "merged", None, kept=sorted(set(parts) - set(merged)))
+                    merges.append((small, math.ceil(sum(files) / file_bytes)))
+
+        def write(version: Version) -> None:
+            sized = replace(self, spark=sized_session(self.spark, self.path))
+            side_by_side(sized.spark, *(partial(sized._merge_files, *merge, file_bytes, version) for merge in merges))
+            kept = sorted(set(parts).difference(*(small for small, _ in merges)))
+            self._record(version, kept + self._written(_ROWS, version.name))
+
+        if merges:
+            self.versions.publish(write, "merged")
+
+    def _merge_files(self, parts: list[Part], count: int, file_bytes: int, version: Version) -> None:
+        """Stream parts of one partition into ``count`` files.
+
+        Shuffled, a file's rows are many times its size, so that is done only for files smaller than a split.
+        """
+        rows = self._resolve(parts).select([name for name in self.schema.names if name != self.partition_by])
+        rows = rows.coalesce(count) if count == 1 or file_bytes >= SPLIT_BYTES else rows.repartition(count)
+        rows.write.parquet(self._folder(Part(_ROWS, version.name, parts[0].partition)).path)
 
     def expire(self, retention: int = RETENTION) -> list[str]:
         """Remove this run's folders that neither the table nor its last ``retention`` states need.
@@ -191,7 +204,7 @@ class StoredTable:
         self, rows: DataFrame, kind: str, label: str | None, kept: list[Part], keys: DataFrame | None = None
     ) -> DataFrame:
         def write(version: Version) -> None:
-            self._write(rows, self.schema.names, version.path, gather=kind != "merged")
+            self._write(rows, self.schema.names, version.path, gather=True)
             parts = self._written(_ROWS, version.name)
             if kind == "replace":
                 replaced = self._placed(self._resolve(parts) if keys is None else keys)
@@ -199,12 +212,15 @@ class StoredTable:
                 self._write(distinct, self.key, self._folder(Part(_REPLACED, version.name, "")).claim().path)
                 occupied = {part.partition for part in kept}
                 parts += [part for part in self._written(_REPLACED, version.name) if part.partition in occupied]
-            layout = {"schema": self.schema.jsonValue(), "key": self.key, "partition_by": self.partition_by}
-            Folder(self.spark, version.path).write_text(_CONTENTS, json.dumps({**layout, "parts": kept + parts}))
+            self._record(version, kept + parts)
 
         version = self.versions.publish(write, kind, label)
         return self._resolve(self._written(_ROWS, version.name)).select(self.schema.names)
 
+    def _record(self, version: Version, parts: list[Part]) -> None:
+        layout = {"schema": self.schema.jsonValue(), "key": self.key, "partition_by": self.partition_by}
+        Folder(self.spark, version.path).write_text(_CONTENTS, json.dumps({**layout, "parts": parts}))
+
     def _write(self, rows: DataFrame, columns: list[str], path: str, gather: bool = False) -> None:
         """Rows come in no order of a derived partition, so they are gathered to keep its files few."""
         rows = self._placed(rows).select(self._with_partition(columns))

@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.types import StructType
 
 from stockflow.plans.maintenance import compact_table
@@ -13,6 +14,7 @@ from stockflow.sources.csv_export import publish_csv, read_csv
 from stockflow.sources.stored import StoredTable, open_table
 from stockflow.sources.tables import shop_table
 from tests.support import assert_same, frame, rows_of
+from tests.test_scale import plan
 
 SCHEMA = "key int, value string, part int"
 
@@ -87,6 +89,19 @@ def test_parts_of_well_sized_files_are_not_rewritten(spark, table):
     assert len(data_files(table) - {large}) == 1 and large.exists()
 
 
+def test_small_files_are_merged_without_a_shuffle_or_a_sort(spark, table, monkeypatch):
+    table.append(frame(spark, SCHEMA, [(5, "e", 1), (6, "f", 2)]))
+    write, plans = DataFrameWriter.parquet, []
+
+    def recording(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    assert values(compact_table(spark, table.path, retention=0)) == "abcdef"
+    assert plans and not any(") Exchange" in text or ") Sort" in text for text in plans)
+
+
 def test_the_retention_keeps_earlier_states_readable(spark, table):
     earlier = table.read()
     table.overwrite(frame(spark, SCHEMA, [(1, "z", 1)]))
