@@ -5,8 +5,8 @@ bytes, while a sort or an aggregate needs some hundreds. Tasks of Spark's usual
 gigabytes of memory and spill. The settings here make them smaller, and never larger than the user chose.
 """
 
-from collections.abc import Sequence
-from contextlib import suppress
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, suppress
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
@@ -38,6 +38,23 @@ def sized_session(spark: SparkSession, *paths: str, row_size: float = 1) -> Spar
     return copy
 
 
+@contextmanager
+def sized_tasks(spark: SparkSession, *paths: str, row_size: float = 1) -> Iterator[None]:
+    """Suit the tasks of ``spark`` itself to the sightings at ``paths``, for the length of a block."""
+    changes = _task_settings(spark, paths, row_size)
+    earlier = {name: spark.conf.get(name, None) for name in changes}
+    for name, value in changes.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def _task_settings(spark: SparkSession, paths: Sequence[str], row_size: float) -> dict[str, str]:
     """The settings that have to change. An input that fits one task needs none."""
     size = sum(Folder(spark, path).total_bytes() for path in paths)

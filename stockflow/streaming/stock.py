@@ -1,9 +1,11 @@
 """Streams of history rows: the live inventory report, daily sales and stock alerts."""
 
 from abc import abstractmethod
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from stockflow.analytics.segments import INVENTORY, SEGMENT
 from stockflow.analytics.stock import stock_alerts
@@ -15,9 +17,26 @@ from stockflow.operators.snapshots import reach_of, with_month
 from stockflow.plans.incremental import MaintainedReport
 from stockflow.schemas import CAPTURED, MONTH, SIGHTING, VARIANT, subset
 from stockflow.session import materialize, side_by_side
+from stockflow.sizing import sized_tasks
 from stockflow.sources.stored import StoredTable, no_rows
 from stockflow.sources.tables import SHOP_BUCKETS, shop_table, snapshot_table
-from stockflow.streaming.job import StreamJob
+from stockflow.streaming.job import BATCH_BYTES, StreamJob
+
+
+class _HistoryStream(StreamJob):
+    """A job that logs its rows in ``<output>/sightings``. Late rows bring the log back, so both size its tasks."""
+
+    def start(self, interval: str | None = None, batch_bytes: int = BATCH_BYTES) -> StreamingQuery:
+        # A stream splits its files by the settings that it was started with.
+        with self._sized(self.spark):
+            return super().start(interval, batch_bytes)
+
+    def _process(self, batch: DataFrame, number: int) -> None:
+        with self._sized(self.spark), self._sized(batch.sparkSession):
+            super()._process(batch, number)
+
+    def _sized(self, spark: SparkSession) -> AbstractContextManager:
+        return sized_tasks(spark, self.inbox, f"{self.output}/sightings", row_size=len(self.schema) / len(SIGHTING))
 
 
 class InventoryReportStream(StreamJob):
@@ -39,7 +58,7 @@ class InventoryReportStream(StreamJob):
         self._report.update(added, lambda segments: reach_of(segments)(self._sightings.read()), label)
 
 
-class _SeriesStream(StreamJob):
+class _SeriesStream(_HistoryStream):
     """A job whose rows depend on a variant's stock and on its stock when last seen before.
 
     The results of a batch's variants are worked out with and without the batch, and only the

@@ -66,3 +66,14 @@ def test_a_large_history_is_read_in_small_splits_with_the_users_other_settings(s
     assert history.rdd.getNumPartitions() >= TASKS
     assert {name: history.sparkSession.conf.get(name) for name in chosen} == chosen
     assert spark.read.parquet(table_path(large, "stock_history")).rdd.getNumPartitions() == 1
+
+
+@pytest.fixture
+def small_batches(large, monkeypatch):
+    """Limits for an inbox and a log, whose many tiny files are mostly headers."""
+    monkeypatch.setattr(sizing, "SPLIT_BYTES", 20_000)
+    monkeypatch.setattr(sizing, "INPUT_BYTES_PER_PARTITION", 9000)
+
+
+def test_daily_sales_get_more_tasks_as_the_stream_grows(steps_of, small_batches):
+    assert max(series_partitions(steps_of("stream_daily_sales"))) >= TASKS
