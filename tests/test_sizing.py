@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from stockflow import sizing
 from stockflow.cli import QUERIES
+from stockflow.operators import series as operators
 from stockflow.session import default_settings
 from stockflow.sources.tables import read_table, table_path
 from tests.brute_force import expected_result
-from tests.support import assert_same, connect, numbered, series, sighting, write_tables
+from tests.support import assert_same, connect, history_of, numbered, series, sighting, write_tables
 from tests.test_scale import plan
 
 TASKS = 12
@@ -77,3 +78,16 @@ def small_batches(large, monkeypatch):
 
 def test_daily_sales_get_more_tasks_as_the_stream_grows(steps_of, small_batches):
     assert max(series_partitions(steps_of("stream_daily_sales"))) >= TASKS
+
+
+def test_a_refresh_gets_more_tasks_for_a_larger_history(steps_of):
+    assert min(series_partitions(steps_of("refresh_shop_reports"))) >= TASKS
+
+
+def test_only_crowded_series_are_collapsed_before_they_are_gathered(spark, monkeypatch):
+    monkeypatch.setattr(operators, "CROWDED_SIGHTINGS", 10)
+    crowded, usual = (series("2025-01-30", [3, None], product_id=product) for product in (1, 2))
+    history = history_of(spark, crowded * 50 + usual * 2)
+    gathered = operators.gather_series(history)
+    assert dict(gathered.groupBy("product_id").count().collect()) == {1: 2, 2: 4}
+    assert_same(operators.movement_totals(gathered), operators.movement_totals(history))
