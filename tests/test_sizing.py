@@ -91,3 +91,7 @@ def test_only_crowded_series_are_collapsed_before_they_are_gathered(spark, monke
     gathered = operators.gather_series(history)
     assert dict(gathered.groupBy("product_id").count().collect()) == {1: 2, 2: 4}
     assert_same(operators.movement_totals(gathered), operators.movement_totals(history))
+
+
+def test_stock_alerts_get_more_tasks_as_the_stream_grows(steps_of, small_batches):
+    assert max(series_partitions(steps_of("stream_stock_alerts"))) >= TASKS
