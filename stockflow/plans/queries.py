@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from stockflow.analytics.segments import CALENDAR, INVENTORY, SegmentedReport
 from stockflow.functions.aggregates import total
 from stockflow.functions.times import format_stamp
+from stockflow.operators.series import ATTRIBUTES
 from stockflow.operators.snapshots import overlay_snapshots, winning_runs
 from stockflow.plans import current_stock, extract, history, maintenance, reports
 from stockflow.plans.incremental import IncrementalReport
@@ -50,7 +51,8 @@ def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     output = scratch_folder(spark, "reports")
     folders = f"{output}/inventory", f"{output}/calendar"
     stored, incoming = (read_table(spark, data_dir, name) for name in ("stock_history", "incoming_snapshots"))
-    for sightings in (stored, overlay_snapshots(stored, winning_runs(incoming))):
+    reported = incoming.select("run_no", "row_seq", *VARIANT, CAPTURED, "variant_qty", *ATTRIBUTES)
+    for sightings in (stored, overlay_snapshots(stored, winning_runs(reported))):
         reports.replace_reports(sightings, *folders, retention=0)
     reports.draft_reports(stored, *folders)
 

@@ -95,3 +95,14 @@ def test_only_crowded_series_are_collapsed_before_they_are_gathered(spark, monke
 
 def test_stock_alerts_get_more_tasks_as_the_stream_grows(steps_of, small_batches):
     assert max(series_partitions(steps_of("stream_stock_alerts"))) >= TASKS
+
+
+def gathers_series(steps: list[tuple[str, DataFrame]]) -> bool:
+    """Whether sightings go straight to their series' task, and not by way of their snapshot's."""
+    shuffle = r"variant_title#\w+, (snapshot_month#\w+, )?\d+\), REPARTITION_BY_COL"
+    return any(re.search(shuffle, text) for text, _ in steps)
+
+
+def test_published_reports_shuffle_the_series_once_in_small_tasks(steps_of):
+    steps = steps_of("publish_reports")
+    assert max(series_partitions(steps)) >= TASKS and gathers_series(steps)
