@@ -31,6 +31,7 @@ def _session_for(spark: SparkSession, path: str, schema: StructType) -> SparkSes
 
 def read_path(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read either plain Parquet or a table that another job published."""
+    spark = _session_for(spark, path, schema)
     if StoredTable(spark, path, schema).versions.newest():
         return open_table(spark, path, schema).read()
     return spark.read.schema(schema).parquet(path)

@@ -106,3 +106,8 @@ def gathers_series(steps: list[tuple[str, DataFrame]]) -> bool:
 def test_published_reports_shuffle_the_series_once_in_small_tasks(steps_of):
     steps = steps_of("publish_reports")
     assert max(series_partitions(steps)) >= TASKS and gathers_series(steps)
+
+
+def test_a_history_is_sorted_into_its_months_in_small_tasks(steps_of):
+    (_, stored), *_ = steps_of("merge_history")
+    assert stored.rdd.getNumPartitions() >= TASKS
