@@ -111,3 +111,7 @@ def test_published_reports_shuffle_the_series_once_in_small_tasks(steps_of):
 def test_a_history_is_sorted_into_its_months_in_small_tasks(steps_of):
     (_, stored), *_ = steps_of("merge_history")
     assert stored.rdd.getNumPartitions() >= TASKS
+
+
+def test_collapsing_gets_more_tasks_for_a_larger_history(steps_of):
+    assert min(series_partitions(steps_of("collapse_snapshots"))) >= TASKS
