@@ -115,3 +115,7 @@ def test_a_history_is_sorted_into_its_months_in_small_tasks(steps_of):
 
 def test_collapsing_gets_more_tasks_for_a_larger_history(steps_of):
     assert min(series_partitions(steps_of("collapse_snapshots"))) >= TASKS
+
+
+def test_daily_closes_get_more_tasks_for_a_larger_history(steps_of):
+    assert min(series_partitions(steps_of("daily_close_sales"))) >= TASKS
