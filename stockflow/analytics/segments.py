@@ -21,7 +21,7 @@ from stockflow.analytics.reports import (
 )
 from stockflow.functions.aggregates import last_non_null, sums_by_weekday
 from stockflow.functions.stock import units_added, units_sold
-from stockflow.operators.series import daily_sales, in_order, movements
+from stockflow.operators.series import daily_sales, gather_series, in_order, movements
 from stockflow.operators.snapshots import with_month
 from stockflow.schemas import CAPTURED, MONTH, VARIANT
 
@@ -48,7 +48,7 @@ class SegmentedReport:
     def summarise(self, history: DataFrame) -> DataFrame:
         """One segment per variant and month of ``history``."""
         dated = with_month(history)
-        return with_latest(self.measure(dated), dated, self.attributes, SEGMENT)
+        return with_latest(self.measure(gather_series(dated, SEGMENT)), dated, self.attributes, SEGMENT, gathered=True)
 
 
 def _with_carry_over(stretches: DataFrame, key: list[str]) -> DataFrame:
