@@ -124,3 +124,7 @@ def test_daily_closes_get_more_tasks_for_a_larger_history(steps_of):
 def test_the_incremental_calendar_shuffles_the_series_once_in_small_tasks(steps_of):
     steps = steps_of("incremental_calendar_report")
     assert max(series_partitions(steps)) >= TASKS and gathers_series(steps)
+
+
+def test_attribute_versions_get_more_tasks_for_a_larger_history(steps_of):
+    assert min(series_partitions(steps_of("product_attribute_versions"))) >= TASKS
