@@ -1,5 +1,7 @@
 """Streams of whole snapshots: CSV files into the history, and deliveries into the catalogue."""
 
+from functools import cache, partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, TimestampNTZType, TimestampType
@@ -26,13 +28,15 @@ class SnapshotFileStream(StreamJob):
         self, spark: SparkSession, inbox: str, output: str, prefix: str = FILE_PREFIX, shop_id: int | None = None
     ) -> None:
         super().__init__(spark, inbox, output)
-        self._prefix, self._shop_id = prefix, shop_id
+        self._prefix = prefix
+        # Merely defining the stream has Spark list the whole folder, so a resumed job keeps its definition.
+        self._watch = cache(partial(watch_snapshots, spark, inbox, prefix, shop_id))
         self._files = snapshot_table(spark, f"{output}/files", _SEEN_FILE)
         self._impossible = StoredTable(spark, f"{output}/impossible_stamps", _IMPOSSIBLE_STAMP)
         self.table = snapshot_table(spark, f"{output}/history", FILED_SIGHTING)
 
     def source(self) -> DataFrame:
-        return watch_snapshots(self.spark, self.inbox, self._prefix, self._shop_id, **self.watch_options)
+        return self._watch(**self.watch_options)
 
     def apply(self, batch: DataFrame, label: str) -> None:
         names = materialize(batch.drop("content"))
