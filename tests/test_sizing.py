@@ -128,3 +128,8 @@ def test_the_incremental_calendar_shuffles_the_series_once_in_small_tasks(steps_
 
 def test_attribute_versions_get_more_tasks_for_a_larger_history(steps_of):
     assert min(series_partitions(steps_of("product_attribute_versions"))) >= TASKS
+
+
+def test_the_incremental_inventory_shuffles_the_series_once_in_small_tasks(steps_of):
+    steps = steps_of("incremental_inventory_report")
+    assert max(series_partitions(steps)) >= TASKS and gathers_series(steps)
