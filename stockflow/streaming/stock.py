@@ -39,7 +39,7 @@ class _HistoryStream(StreamJob):
         return sized_tasks(spark, self.inbox, f"{self.output}/sightings", row_size=len(self.schema) / len(SIGHTING))
 
 
-class InventoryReportStream(StreamJob):
+class InventoryReportStream(_HistoryStream):
     """Keep the inventory report live while history rows stream in, late and out of order."""
 
     schema = subset(SIGHTING, INVENTORY.input_columns)
