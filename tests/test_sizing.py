@@ -138,3 +138,7 @@ def test_the_incremental_inventory_shuffles_the_series_once_in_small_tasks(steps
 def test_the_live_inventory_shuffles_the_series_once_in_small_tasks(steps_of, small_batches):
     steps = steps_of("stream_inventory_report")
     assert max(series_partitions(steps)) >= TASKS and gathers_series(steps)
+
+
+def test_quality_checks_get_more_tasks_for_a_larger_history(steps_of):
+    assert min(series_partitions(steps_of("history_quality_checks"))) >= TASKS
