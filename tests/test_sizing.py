@@ -142,3 +142,7 @@ def test_the_live_inventory_shuffles_the_series_once_in_small_tasks(steps_of, sm
 
 def test_quality_checks_get_more_tasks_for_a_larger_history(steps_of):
     assert min(series_partitions(steps_of("history_quality_checks"))) >= TASKS
+
+
+def test_valuation_gets_more_tasks_for_a_larger_history(steps_of):
+    assert min(series_partitions(steps_of("month_end_valuation"))) >= TASKS
