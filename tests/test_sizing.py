@@ -71,9 +71,9 @@ def test_a_large_history_is_read_in_small_splits_with_the_users_other_settings(s
 
 @pytest.fixture
 def small_batches(large, monkeypatch):
-    """Limits for an inbox and a log, whose many tiny files are mostly headers."""
+    """Limits by which the inbox and the log, some 15 KB together, are also worth ``TASKS`` tasks."""
     monkeypatch.setattr(sizing, "SPLIT_BYTES", 20_000)
-    monkeypatch.setattr(sizing, "INPUT_BYTES_PER_PARTITION", 9000)
+    monkeypatch.setattr(sizing, "INPUT_BYTES_PER_PARTITION", 3000)
 
 
 def test_daily_sales_get_more_tasks_as_the_stream_grows(steps_of, small_batches):
