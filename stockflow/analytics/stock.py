@@ -1,5 +1,7 @@
 """Stock levels: sell-outs, restocks, cover, age and value."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -264,7 +266,7 @@ def stock_age(history: DataFrame) -> DataFrame:
     )
 
 
-def stock_alerts(changes: DataFrame) -> DataFrame:
+def stock_alerts(changes: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """The snapshot changes at which a variant sold out, went oversold or came back into stock."""
     before, after = F.col("previous_qty"), F.col("variant_qty")
     alerts = F.array(
@@ -273,5 +275,5 @@ def stock_alerts(changes: DataFrame) -> DataFrame:
         F.when((before <= 0) & (after > 0), "back_in_stock"),
     )
     crossings = changes.filter(F.signum(before) != F.signum(after))
-    raised = crossings.select(*VARIANT, CAPTURED, F.explode(alerts).alias("alert"), before, after)
+    raised = crossings.select(*VARIANT, CAPTURED, F.explode(alerts).alias("alert"), before, after, *carry)
     return raised.filter(F.isnotnull("alert"))

@@ -50,6 +50,19 @@ def before_now(order: Order = CAPTURED, key: Sequence[str] = VARIANT) -> WindowS
     return in_order(order, key).rowsBetween(Window.unboundedPreceding, -1)
 
 
+def same_moment(order: Order = CAPTURED, key: Sequence[str] = VARIANT) -> WindowSpec:
+    """The rows of one series that tie with the current one."""
+    return in_order(order, key).rangeBetween(Window.currentRow, Window.currentRow)
+
+
+def last_of_each(
+    series: DataFrame, period: Column, order: Order = CAPTURED, key: Sequence[str] = VARIANT, count: int = 1
+) -> DataFrame:
+    """The last ``count`` rows of a series in each period. Rows that are already in ``order`` are not sorted again."""
+    ends_period = ~period.eqNullSafe(F.lead(period, count).over(in_order(order, key)))
+    return series.withColumn("ends_period", ends_period).filter("ends_period").drop("ends_period")
+
+
 def names_a_variant() -> Column:
     """Whether a sighting has both a product id and a variant title. Never null."""
     title = F.col("variant_title")

@@ -12,7 +12,15 @@ from stockflow.analytics.stock import stock_alerts
 from stockflow.analytics.trends import shop_daily_sales
 from stockflow.functions.times import local_date, month_start
 from stockflow.operators.joins import splittable_join
-from stockflow.operators.series import collapse_snapshots, drop_null_keys, in_order, latest_stock, snapshot_changes
+from stockflow.operators.series import (
+    before_now,
+    collapse_snapshots,
+    drop_null_keys,
+    in_order,
+    last_of_each,
+    same_moment,
+    snapshot_changes,
+)
 from stockflow.operators.snapshots import reach_of, with_month
 from stockflow.plans.incremental import MaintainedReport
 from stockflow.schemas import CAPTURED, MONTH, SIGHTING, VARIANT, subset
@@ -74,22 +82,27 @@ class _SeriesStream(_HistoryStream):
         self._month_ends = shop_table(spark, f"{output}/month_ends", self._log.schema, SEGMENT, buckets)
 
     @abstractmethod
-    def restate(self, before: DataFrame, after: DataFrame, label: str) -> None:
-        """Change the results by as much as they differ between two stock series."""
+    def restate(self, stock: DataFrame, label: str) -> None:
+        """Change the results by as much as they differ between a series' ``known_qty`` and its ``variant_qty``."""
 
     def source(self) -> DataFrame:
         return drop_null_keys(self.watch_parquet())
 
     def apply(self, batch: DataFrame, label: str) -> None:
         new = self._log.append(collapse_snapshots(batch), label)
-        past = self._past_of(new, label)
-        before, after = (collapse_snapshots(rows.repartition(*VARIANT)) for rows in (past, past.union(new)))
-        month_ends = self._last_closes(after).join(new.select(SEGMENT).distinct(), SEGMENT, "left_semi")
-        side_by_side(
-            self.spark,
-            lambda: self._month_ends.upsert(month_ends, label),
-            lambda: self.restate(before, after, label),
-        )
+        stock = self._merge(self._past_of(new, label), new)
+        month_ends = self._last_closes(stock).join(new.select(SEGMENT).distinct(), SEGMENT, "left_semi")
+        side_by_side(self.spark, lambda: self._month_ends.upsert(month_ends, label), lambda: self.restate(stock, label))
+
+    @staticmethod
+    def _merge(past: DataFrame, new: DataFrame) -> DataFrame:
+        """Each snapshot's stock, and as ``known_qty`` what it was without the new rows: null if it had no others.
+
+        Both are summed over the one sort that the later steps need too, so a task holds its rows only once.
+        """
+        rows = past.withColumn("known_qty", F.col("variant_qty")).unionByName(new, allowMissingColumns=True)
+        sums = [F.sum(name).over(same_moment()).alias(name) for name in ("variant_qty", "known_qty")]
+        return last_of_each(rows.select(*VARIANT, CAPTURED, *sums), F.col(CAPTURED))
 
     def _past_of(self, new: DataFrame, label: str) -> DataFrame:
         """Enough of the earlier stock of the new rows' variants to tell what those rows change."""
@@ -110,9 +123,8 @@ class _SeriesStream(_HistoryStream):
 
     @staticmethod
     def _last_closes(stock: DataFrame) -> DataFrame:
-        days = with_month(stock).withColumn("day", local_date(F.col(CAPTURED)))
-        closes = latest_stock(days, [*SEGMENT, "day"]).withColumnRenamed("last_seen", CAPTURED)
-        return closes.withColumn("age", F.row_number().over(in_order(F.desc("day"), SEGMENT))).filter(F.col("age") <= 2)
+        closes = with_month(last_of_each(stock, local_date(F.col(CAPTURED))))
+        return last_of_each(closes, F.col(MONTH), count=2)
 
 
 class DailySalesStream(_SeriesStream):
@@ -125,9 +137,10 @@ class DailySalesStream(_SeriesStream):
         schema, key = shop_daily_sales(no_rows(spark, self.schema)).schema, ["shop_id", "sale_date"]
         self.table = StoredTable(spark, f"{output}/daily_sales", schema, key, MONTH, month_start(F.col("sale_date")))
 
-    def restate(self, before: DataFrame, after: DataFrame, label: str) -> None:
+    def restate(self, stock: DataFrame, label: str) -> None:
+        before = stock.filter(F.isnotnull("known_qty")).withColumn("variant_qty", F.col("known_qty"))
         taken_back = shop_daily_sales(before).withColumns({name: -F.col(name) for name in self._FIGURES})
-        corrections = self._add_up(shop_daily_sales(after).union(taken_back))
+        corrections = self._add_up(shop_daily_sales(stock).union(taken_back))
         differs = F.greatest(*map(F.abs, self._FIGURES)) > 0
         self.table.merge(materialize(corrections.filter(differs)), self._add_up, label)
 
@@ -143,8 +156,12 @@ class StockAlertStream(_SeriesStream):
         schema, key = stock_alerts(snapshot_changes(no_rows(spark, self.schema))).schema, [*VARIANT, CAPTURED, "alert"]
         self.table = StoredTable(spark, f"{output}/alerts", schema, key, MONTH, month_start(F.col(CAPTURED)))
 
-    def restate(self, before: DataFrame, after: DataFrame, label: str) -> None:
-        old, new = (stock_alerts(snapshot_changes(stock)) for stock in (before, after))
-        both = old.withColumn("change", F.lit(-1)).union(new.withColumn("change", F.lit(1)))
-        changes = materialize(both.groupBy(new.columns).agg(F.sum("change").alias("change")).filter("change != 0"))
-        self.table.upsert(changes.filter("change > 0"), label, keys=changes.filter("change < 0"))
+    def restate(self, stock: DataFrame, label: str) -> None:
+        known_before = F.last("known_qty", ignorenulls=True).over(before_now())
+        steps = snapshot_changes(stock.withColumn("known_before", known_before))
+        old = F.col("known_before").alias("previous_qty"), F.col("known_qty").alias("variant_qty")
+        new = F.col("previous_qty"), F.col("variant_qty")
+        sides = F.array(F.struct(*old, F.lit(False).alias("stands")), F.struct(*new, F.lit(True).alias("stands")))
+        changed = steps.filter(~F.struct(*old).eqNullSafe(F.struct(*new))).select(*VARIANT, CAPTURED, F.inline(sides))
+        alerts = materialize(stock_alerts(changed, carry=["stands"]))
+        self.table.upsert(alerts.filter("stands"), label, keys=alerts.filter("NOT stands"))

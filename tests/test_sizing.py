@@ -146,3 +146,18 @@ def test_quality_checks_get_more_tasks_for_a_larger_history(steps_of):
 
 def test_valuation_gets_more_tasks_for_a_larger_history(steps_of):
     assert min(series_partitions(steps_of("month_end_valuation"))) >= TASKS
+
+
+def tree(rows: DataFrame) -> str:
+    """The plan with one operator to a line, last step first, as it is before any of it has run."""
+    return rows.select("*")._jdf.queryExecution().executedPlan().toString()
+
+
+def holders(text: str) -> list[str]:
+    """The sorts and hash tables of a plan that hold a row for every product or variant and snapshot."""
+    return re.findall(r"(Sort|HashAggregate)(?: |\(keys=)\[[^\]]*product_id#[^\]]*snapshot_timestamp#", text)
+
+
+def test_old_and_new_alerts_come_from_one_sort_of_the_series(steps_of):
+    raising = [tree(rows) for text, rows in steps_of("stream_stock_alerts") if "sold_out" in text]
+    assert raising and all(holders(text) == ["Sort"] for text in raising)
