@@ -8,7 +8,7 @@ Functions that take a ``key`` follow variants by default. Adding a period to the
 period a series of its own.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -19,6 +19,7 @@ from stockflow.functions.aggregates import last_non_null, total
 from stockflow.functions.stock import units_added, units_sold
 from stockflow.functions.times import local_date, wall_seconds
 from stockflow.schemas import CAPTURED, VARIANT
+from stockflow.session import materialize
 
 Order = str | Column | list[str | Column]
 
@@ -75,22 +76,56 @@ def drop_null_keys(history: DataFrame) -> DataFrame:
 
 
 def collapse_snapshots(
-    history: DataFrame, carry: Sequence[str] = (), key: Sequence[str] = VARIANT
+    history: DataFrame, carry: Sequence[str] = (), key: Sequence[str] = VARIANT, sort_by: Sequence[str] = ()
 ) -> DataFrame:
     """One row per variant and snapshot.
 
     Repeated sightings add up, and a quantity that is missing throughout counts as 0. Each column
     in ``carry`` takes its last non-null value within the snapshot.
+
+    With ``sort_by``, or to carry text, this is done by :func:`gather_snapshots`.
     """
-    return (
-        drop_null_keys(history)
-        .groupBy(*key, CAPTURED)
-        .agg(
-            total("variant_qty").alias("variant_qty"),
-            F.count("*").alias("source_rows"),
+    sightings = drop_null_keys(history)
+    if sort_by or _has_text(history, carry):
+        counted = sightings.withColumn("source_rows", F.lit(1))
+        return gather_snapshots(counted, ["variant_qty", "source_rows"], carry, key, sort_by or [CAPTURED])
+    return sightings.groupBy(*key, CAPTURED).agg(
+        total("variant_qty").alias("variant_qty"),
+        F.count("*").alias("source_rows"),
+        *[last_non_null(name, "row_seq") for name in carry],
+    )
+
+
+def gather_snapshots(
+    sightings: DataFrame,
+    sums: Sequence[str] = (),
+    carry: Sequence[str] = (),
+    key: Sequence[str] = VARIANT,
+    sort_by: Sequence[str] = (CAPTURED,),
+) -> DataFrame:
+    """One row per series and snapshot, with the totals of ``sums`` and the last non-null values of ``carry``.
+
+    An aggregate would hold nearly a whole file split in memory, and merge few of its rows. Here scans
+    only pass rows on, and each series is collapsed in the sort that later windows over ``sort_by`` reuse.
+    That is the capture time, after any periods that follow from it.
+    """
+    order, position = list(sort_by), ["row_seq"] if carry else []
+
+    def combine(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*key, *order).agg(
+            *[F.max(name).alias(name) for name in position],
+            *[F.sum(name).alias(name) for name in sums],
             *[last_non_null(name, "row_seq") for name in carry],
         )
+
+    crowded, snapshot = materialize(_crowded(sightings, key)), same_moment(order, key)
+    merged = _gather(sightings.select(*key, *order, *position, *sums, *carry), crowded, combine).select(
+        *key,
+        *order,
+        *[F.coalesce(F.sum(name).over(snapshot), F.lit(0)).alias(name) for name in sums],
+        *[last_non_null(name, "row_seq", over=snapshot) for name in carry],
     )
+    return last_of_each(merged, F.col(CAPTURED), order, key)
 
 
 def gather_series(history: DataFrame, key: Sequence[str] = VARIANT) -> DataFrame:
@@ -100,9 +135,23 @@ def gather_series(history: DataFrame, key: Sequence[str] = VARIANT) -> DataFrame
     rows a second time. Only the crowded series, of which there can be but few, are treated so.
     """
     sightings = drop_null_keys(history).select(*key, CAPTURED, "variant_qty")
-    crowded = F.broadcast(sightings.groupBy(*key).count().filter(F.col("count") > CROWDED_SIGHTINGS).select(*key))
-    reduced = collapse_snapshots(sightings.join(crowded, list(key), "left_semi"), key=key).drop("source_rows")
-    return sightings.join(crowded, list(key), "left_anti").unionByName(reduced).repartition(*_product_first(key))
+    crowded = _crowded(sightings, key)
+    return _gather(sightings, crowded, lambda rows: collapse_snapshots(rows, key=key).drop("source_rows"))
+
+
+def _crowded(sightings: DataFrame, key: Sequence[str]) -> DataFrame:
+    return sightings.groupBy(*key).count().filter(F.col("count") > CROWDED_SIGHTINGS).select(*key)
+
+
+def _gather(sightings: DataFrame, crowded: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Partition sightings by series, after ``combine`` has reduced those of the ``crowded`` keys."""
+    key, crowded = crowded.columns, F.broadcast(crowded)
+    reduced = combine(sightings.join(crowded, key, "left_semi"))
+    return sightings.join(crowded, key, "left_anti").unionByName(reduced).repartition(*_product_first(key))
+
+
+def _has_text(rows: DataFrame, columns: Sequence[str]) -> bool:
+    return any(kind == "string" for name, kind in rows.dtypes if name in columns)
 
 
 def clean_snapshots(history: DataFrame) -> DataFrame:

@@ -161,3 +161,30 @@ def holders(text: str) -> list[str]:
 def test_old_and_new_alerts_come_from_one_sort_of_the_series(steps_of):
     raising = [tree(rows) for text, rows in steps_of("stream_stock_alerts") if "sold_out" in text]
     assert raising and all(holders(text) == ["Sort"] for text in raising)
+
+
+def sorts_after_gathering(rows: DataFrame) -> bool:
+    """Whether a plan sorts sightings only once they are in their series' task, apart from those of crowded series."""
+    gathered, shuffle, scans = tree(rows).partition("REPARTITION_BY_COL")
+    return bool(shuffle) and set(holders(gathered)) == {"Sort"} and not holders(scans.partition("FileScan")[0])
+
+
+def test_collapsing_sorts_no_file_split(steps_of):
+    *_, (_, rows) = steps_of("collapse_snapshots")
+    assert sorts_after_gathering(rows)
+
+
+@pytest.mark.parametrize("crowded_above", [0, 2, 100])
+def test_crowded_and_usual_series_carry_the_same_values(spark, monkeypatch, crowded_above):
+    monkeypatch.setattr(operators, "CROWDED_SIGHTINGS", crowded_above)
+    rows = [
+        sighting("2025-01-30 12:00", 2, product_id=1, product_handle="old", variant_price=1.0),
+        sighting("2025-01-30 12:00", 3, product_id=1, product_handle="new", variant_price=None),
+        sighting("2025-01-30 12:00", None, product_id=1, product_handle=None, variant_price=None),
+        sighting("2025-01-31 12:00", None, product_id=1, product_handle=None, variant_price=4.0),
+        sighting("2025-01-30 12:00", 7, product_id=2, product_handle="other", variant_price=5.0),
+    ]
+    carry = ["product_handle", "variant_price"]
+    collapsed = operators.collapse_snapshots(history_of(spark, rows), carry)
+    found = sorted(map(tuple, collapsed.select("product_id", "variant_qty", "source_rows", *carry).collect()))
+    assert found == [(1, 0, 1, None, 4.0), (1, 5, 3, "new", 1.0), (2, 7, 1, "other", 5.0)]
