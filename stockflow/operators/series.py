@@ -35,6 +35,9 @@ ATTRIBUTES = [
 # A series of more sightings than this is collapsed before it is brought into one task.
 CROWDED_SIGHTINGS = 100_000
 
+# Sorting by date first lets later windows over the dates reuse the sort.
+_BY_DATE = ["sale_date", CAPTURED]
+
 
 def in_order(order: Order = CAPTURED, key: Sequence[str] = VARIANT) -> WindowSpec:
     """The rows of one series, oldest first."""
@@ -183,12 +186,17 @@ def snapshot_changes(stock: DataFrame, key: Sequence[str] = VARIANT) -> DataFram
 
 def daily_close(stock: DataFrame, carry: Sequence[str] = (), key: Sequence[str] = VARIANT) -> DataFrame:
     """One row per variant and observed date, with its last stock and non-null values, and the ``next_date``."""
-    # Sorting by date first lets later windows over the dates reuse this sort.
-    next_date = F.lead("sale_date").over(in_order(["sale_date", CAPTURED], key))
-    same_date = in_order("sale_date", key).rangeBetween(Window.currentRow, Window.currentRow)
+    return _close_dates(_with_date(stock), carry, key)
+
+
+def _with_date(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("sale_date", local_date(F.col(CAPTURED)))
+
+
+def _close_dates(stock: DataFrame, carry: Sequence[str], key: Sequence[str]) -> DataFrame:
+    same_date = same_moment("sale_date", key)
     return (
-        stock.withColumn("sale_date", local_date(F.col(CAPTURED)))
-        .withColumn("next_date", next_date)
+        stock.withColumn("next_date", F.lead("sale_date").over(in_order(_BY_DATE, key)))
         .withColumns({name: last_non_null(name, CAPTURED, over=same_date) for name in carry})
         .filter(~F.col("sale_date").eqNullSafe(F.col("next_date")))
         .select(*key, "sale_date", "next_date", "variant_qty", *carry)
@@ -220,6 +228,9 @@ def movements(history: DataFrame, carry: Sequence[str] = (), key: Sequence[str]
 
 def daily_sales(history: DataFrame, carry: Sequence[str] = (), key: Sequence[str] = VARIANT) -> DataFrame:
     """From sightings to the changes between daily closes."""
+    if _has_text(history, carry):
+        stock = collapse_snapshots(_with_date(history), carry, key, sort_by=_BY_DATE)
+        return daily_changes(_close_dates(stock, carry, key), key)
     return daily_changes(daily_close(collapse_snapshots(history, carry, key), carry, key), key)
 
 

@@ -188,3 +188,14 @@ def test_crowded_and_usual_series_carry_the_same_values(spark, monkeypatch, crow
     collapsed = operators.collapse_snapshots(history_of(spark, rows), carry)
     found = sorted(map(tuple, collapsed.select("product_id", "variant_qty", "source_rows", *carry).collect()))
     assert found == [(1, 0, 1, None, 4.0), (1, 5, 3, "new", 1.0), (2, 7, 1, "other", 5.0)]
+
+
+def sorts_once(rows: DataFrame) -> bool:
+    """Whether all of a plan's work on the gathered series shares one sort."""
+    sorts = re.findall(r"Sort \[[^\]]*product_id#", tree(rows).partition("REPARTITION_BY_COL")[0])
+    return sorts_after_gathering(rows) and len(sorts) == 1
+
+
+def test_snapshots_and_daily_closes_share_one_sort(steps_of):
+    *_, (_, rows) = steps_of("daily_close_sales")
+    assert sorts_once(rows)
