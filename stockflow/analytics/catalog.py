@@ -3,11 +3,17 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockflow.functions.aggregates import last_non_null
 from stockflow.functions.times import month_start, wall_seconds
 from stockflow.operators.chains import follow_chains
 from stockflow.operators.components import connected_components, link_by_evidence, sized_groups
-from stockflow.operators.series import collapse_snapshots, drop_null_keys, in_order, number_runs, so_far
+from stockflow.operators.series import (
+    collapse_snapshots,
+    drop_null_keys,
+    gather_snapshots,
+    in_order,
+    number_runs,
+    so_far,
+)
 from stockflow.operators.snapshots import shop_captures
 from stockflow.schemas import CAPTURED, PRODUCT, SNAPSHOT, VARIANT
 from stockflow.session import materialize
@@ -18,12 +24,8 @@ VERSIONED_ATTRIBUTES = ["product_handle", "product_title_he", "tags"]
 def product_attribute_versions(history: DataFrame) -> DataFrame:
     """The validity periods of each product's handle, title and tags. A null changes nothing."""
     carried = {name: F.last(name, ignorenulls=True).over(so_far(key=PRODUCT)) for name in VERSIONED_ATTRIBUTES}
-    states = (
-        history.filter(F.isnotnull("product_id"))
-        .groupBy(*PRODUCT, CAPTURED)
-        .agg(*[last_non_null(name, "row_seq") for name in VERSIONED_ATTRIBUTES])
-        .withColumns(carried)
-    )
+    sightings = history.filter(F.isnotnull("product_id"))
+    states = gather_snapshots(sightings, carry=VERSIONED_ATTRIBUTES, key=PRODUCT).withColumns(carried)
     return (
         number_runs(states, VERSIONED_ATTRIBUTES, PRODUCT)
         .filter("starts_run")

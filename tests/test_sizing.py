@@ -199,3 +199,8 @@ def sorts_once(rows: DataFrame) -> bool:
 def test_snapshots_and_daily_closes_share_one_sort(steps_of):
     *_, (_, rows) = steps_of("daily_close_sales")
     assert sorts_once(rows)
+
+
+def test_attribute_versions_come_from_one_sort_of_each_product(steps_of):
+    rows = next(rows for _, rows in steps_of("product_attribute_versions") if "version_no" in rows.columns)
+    assert sorts_once(rows)
