@@ -12,6 +12,7 @@ from stockflow.operators.series import (
     collapse_snapshots,
     daily_changes,
     drop_null_keys,
+    gather_snapshots,
     in_order,
     movements,
     names_a_variant,
@@ -32,17 +33,17 @@ def history_quality_checks(history: DataFrame) -> DataFrame:
         "price_conflicts": (price < F.col("price_min")) | (price > F.col("price_max")),
         "flag_conflicts": F.col("variant_available") != (stock > 0),
     }
-    variants = history.groupBy(*VARIANT, CAPTURED).agg(
-        F.count("*").alias("rows"), *[F.count_if(fault).alias(name) for name, fault in faults.items()]
+    counts = history.groupBy(SNAPSHOT).agg(
+        F.count("*").alias("row_count"),
+        F.count_if(~keyed).alias("keyless_rows"),
+        *[F.count_if(fault).alias(name) for name, fault in faults.items()],
     )
+    # Only repeats have to be counted by variant, and their keys alone are enough for that.
+    variants = gather_snapshots(history.filter(keyed).withColumn("rows", F.lit(1)), ["rows"])
+    repeats = variants.filter(F.col("rows") > 1).groupBy(SNAPSHOT).agg(F.sum(F.col("rows") - 1).alias("repeats"))
     return (
-        variants.groupBy(SNAPSHOT)
-        .agg(
-            F.sum("rows").alias("row_count"),
-            total("rows", where=~keyed).alias("keyless_rows"),
-            total(F.col("rows") - 1, where=keyed).alias("repeated_rows"),
-            *[F.sum(name).alias(name) for name in faults],
-        )
+        splittable_join(counts, repeats, SNAPSHOT, "left")
+        .select(*SNAPSHOT, "row_count", "keyless_rows", F.coalesce("repeats", F.lit(0)).alias("repeated_rows"), *faults)
         .withColumn("previous_row_count", F.lag("row_count").over(in_order(key=["shop_id"])))
         .withColumn("looks_partial", F.coalesce(F.col("row_count") * 2 < F.col("previous_row_count"), F.lit(False)))
     )

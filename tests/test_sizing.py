@@ -204,3 +204,8 @@ def test_snapshots_and_daily_closes_share_one_sort(steps_of):
 def test_attribute_versions_come_from_one_sort_of_each_product(steps_of):
     rows = next(rows for _, rows in steps_of("product_attribute_versions") if "version_no" in rows.columns)
     assert sorts_once(rows)
+
+
+def test_quality_checks_keep_no_counters_per_variant_and_snapshot(steps_of):
+    *_, (_, rows) = steps_of("history_quality_checks")
+    assert sorts_once(rows)
