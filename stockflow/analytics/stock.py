@@ -15,6 +15,7 @@ from stockflow.operators.series import (
     daily_sales,
     drop_null_keys,
     in_order,
+    last_of_each,
     movements,
     number_runs,
     so_far,
@@ -220,14 +221,16 @@ def month_end_valuation(history: DataFrame) -> DataFrame:
         "units_oversold": oversold,
         "refund_liability": oversold * cents,
     }
+    snapshots = collapse_snapshots(history, ["variant_price"], sort_by=[CAPTURED]).withColumns(
+        {
+            "month": month_start(F.col(CAPTURED)),
+            "variant_price": F.last("variant_price", ignorenulls=True).over(so_far()),
+        }
+    )
     changes = (
-        collapse_snapshots(history, ["variant_price"])
-        .repartition(*VARIANT)
-        .groupBy(*VARIANT, month_start(F.col(CAPTURED)).alias("month"))
-        .agg(F.max_by(stock, CAPTURED).alias("variant_qty"), last_non_null("variant_price", CAPTURED))
-        .withColumn("variant_price", F.last("variant_price", ignorenulls=True).over(so_far("month")))
+        last_of_each(snapshots, F.col("month"))
         .withColumns(figures)
-        .withColumns({name: F.col(name) - F.lag(name, 1, 0).over(in_order("month")) for name in figures})
+        .withColumns({name: F.col(name) - F.lag(name, 1, 0).over(in_order()) for name in figures})
         .groupBy("shop_id", "month")
         .agg(*[F.sum(name).alias(name) for name in figures])
     )

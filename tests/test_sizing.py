@@ -209,3 +209,8 @@ def test_attribute_versions_come_from_one_sort_of_each_product(steps_of):
 def test_quality_checks_keep_no_counters_per_variant_and_snapshot(steps_of):
     *_, (_, rows) = steps_of("history_quality_checks")
     assert sorts_once(rows)
+
+
+def test_month_ends_come_from_one_sort_of_the_series(steps_of):
+    *_, (_, rows) = steps_of("month_end_valuation")
+    assert sorts_once(rows)
