@@ -21,6 +21,8 @@ from stockflow.schemas import CAPTURED, MONTH, SNAPSHOT
 from stockflow.session import materialize
 
 ROWS_PER_PART = 2**40
+# So many neighbouring rows of a snapshot stay together while copies are removed.
+BLOCK_ROWS = 512
 
 
 def keep_greatest(rows: DataFrame, group: list[str], order: list[str]) -> DataFrame:
@@ -36,9 +38,14 @@ def newest_snapshots(rows: DataFrame) -> DataFrame:
 
 
 def winning_runs(deliveries: DataFrame) -> DataFrame:
-    """The rows of each snapshot's greatest run, with exact copies taken once."""
+    """The rows of each snapshot's greatest run, with exact copies taken once.
+
+    Neighbouring rows repeat their product's texts. Shuffled in blocks they compress, here and in later steps.
+    """
     numbered = deliveries.filter(F.isnotnull("run_no"))
-    return keep_greatest(numbered, SNAPSHOT, ["run_no"]).distinct()
+    block = {"block_month": month_start(F.col(CAPTURED)), "block_no": F.floor(F.col("row_seq") / BLOCK_ROWS)}
+    winners = keep_greatest(numbered, SNAPSHOT, ["run_no"]).withColumns(block)
+    return winners.repartition("shop_id", *block).distinct().drop(*block)
 
 
 def union_snapshots(*parts: DataFrame) -> DataFrame:

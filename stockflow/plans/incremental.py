@@ -9,7 +9,7 @@ from stockflow.analytics.segments import CALENDAR, INVENTORY, SEGMENT, Segmented
 from stockflow.operators.joins import splittable_join
 from stockflow.operators.series import drop_null_keys
 from stockflow.operators.snapshots import overlay_snapshots, reach_of, union_snapshots, winning_runs, with_month
-from stockflow.schemas import CAPTURED, INCOMING_SNAPSHOTS, SIGHTING, SNAPSHOT, VARIANT, subset
+from stockflow.schemas import CAPTURED, INCOMING_SNAPSHOTS, MONTH, SIGHTING, SNAPSHOT, VARIANT, subset
 from stockflow.session import materialize
 from stockflow.sources.stored import no_rows
 from stockflow.sources.tables import SHOP_BUCKETS, read_path, scan_history, shop_table, snapshot_table
@@ -17,12 +17,23 @@ from stockflow.sources.tables import SHOP_BUCKETS, read_path, scan_history, shop
 # Takes keys of segments, and returns at least all the sightings that those now have.
 Recall = Callable[[DataFrame], DataFrame]
 
+_SHOP_MONTH = ["shop_id", MONTH]
+
+
+def _shop_months_of(segments: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A filter for sightings: the months of each shop in which it has one of the segments.
+
+    These are few enough to broadcast long after the segments are not, so the sightings need no shuffle.
+    """
+    months = materialize(segments.select(_SHOP_MONTH).distinct())
+    return lambda rows: splittable_join(with_month(rows), months, _SHOP_MONTH, "left_semi")
+
 
 class MaintainedReport:
     """A report in ``<path>/report``, with the monthly segments it is made from in ``<path>/segments``.
 
     An update reads only the buckets of its shops and writes only its variants. Sightings that follow
-    a segment's end extend it. Only one that falls within a segment has that variant's month read again.
+    a segment's end extend it. Only one that falls within a segment has that shop's month read again.
     """
 
     def __init__(
@@ -46,18 +57,22 @@ class MaintainedReport:
         changed = fresh.select(SEGMENT).union(revised)
         if not self._segments.has(label):
             self._segments.upsert(self._changed_segments(fresh, revised, recall), label, keys=changed)
-        self.table.upsert(self._definition.combine(self._segments.lookup(changed, VARIANT)), label, keys=changed)
+        # A variant has one segment a month, so reading, choosing and combining them can share one shuffle.
+        variants = changed.select(VARIANT).distinct()
+        segments = self._segments.read(touching=changed, by=VARIANT).join(variants, VARIANT, "left_semi")
+        self.table.upsert(self._definition.combine(segments), label, keys=changed)
 
     def _changed_segments(self, fresh: DataFrame, revised: DataFrame, recall: Recall) -> DataFrame:
-        stored = self._segments.lookup(fresh, SEGMENT)
+        stored = materialize(self._segments.lookup(fresh, SEGMENT))
         ends = stored.select(*SEGMENT, F.col("last_seen").alias("end"))
         overlapped = fresh.join(ends, SEGMENT).filter(F.col("first_seen") <= F.col("end"))
         reopened = materialize(overlapped.select(SEGMENT).union(revised).distinct())
         stretches = stored.unionByName(fresh)
-        if not reopened.isEmpty():
-            rebuilt = self._definition.summarise(splittable_join(recall(reopened), reopened, SEGMENT, "left_semi"))
-            stretches = stretches.join(reopened, SEGMENT, "left_anti").unionByName(rebuilt)
-        return self._definition.splice(stretches)
+        if reopened.isEmpty():
+            return self._definition.splice(stretches)
+        rebuilt = self._definition.summarise(_shop_months_of(reopened)(recall(reopened)))
+        extended = self._definition.splice(stretches.join(reopened, SEGMENT, "left_anti"))
+        return extended.unionByName(rebuilt.join(reopened, SEGMENT, "left_semi"))
 
 
 class IncrementalReport:
@@ -99,7 +114,8 @@ class IncrementalReport:
 
     def _merged(self, segments: DataFrame) -> DataFrame:
         narrowed = reach_of(segments)
-        return overlay_snapshots(narrowed(self._history), materialize(winning_runs(narrowed(self._deliveries.read()))))
+        delivered = _shop_months_of(segments)(narrowed(self._deliveries.read()))
+        return overlay_snapshots(narrowed(self._history), materialize(winning_runs(delivered)))
 
 
 def _update(report: IncrementalReport, deliveries: DataFrame, batch_id: str) -> DataFrame:

@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -73,18 +73,22 @@ class StoredTable:
             raise ValueError(f"{self.path} is not partitioned by {self.partition_by}.")
         return parts
 
-    def read(self, before: str | None = None, touching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, before: str | None = None, touching: DataFrame | None = None, by: list[str] | None = None
+    ) -> DataFrame:
         """The rows as they stand, or as they stood before a labelled write.
 
         With ``touching``, only the partitions in which those rows belong are opened. The result is
         unaffected by later writes for as long as the retention lasts.
+
+        With ``by``, key columns whose values have few rows each, the rows come partitioned by those.
         """
         parts = self.parts(before)
         if parts and self.partition_by and touching is not None:
             values = self._placed(touching).select(self.partition_by).distinct().collect()
             wanted = {f"{self.partition_by}={value}" for (value,) in values}
             parts = [part for part in parts if part.partition in wanted]
-        return self._resolve(parts).select(self.schema.names)
+        return self._resolve(parts, by).select(self.schema.names)
 
     def lookup(self, keys: DataFrame, on: list[str], before: str | None = None) -> DataFrame:
         """The rows that match ``keys``, read from their partitions alone."""
@@ -247,13 +251,18 @@ class StoredTable:
     def _parts_after(self, version: Version | None) -> list[Part]:
         return [Part(*part) for part in _contents(self.spark, version)["parts"]] if version else []
 
-    def _resolve(self, parts: list[Part]) -> DataFrame:
+    def _resolve(self, parts: list[Part], by: list[str] | None = None) -> DataFrame:
         rows = self._scan(_ROWS, parts, self.schema)
-        if any(part.area == _REPLACED for part in parts):
-            keys = self._scan(_REPLACED, parts, subset(self.schema, self.key))
-            keys = keys.select(*self.key, F.col("version").alias("replaced_in"))
-            rows = splittable_join(rows, keys, self.key, "left_anti", F.col("version") < F.col("replaced_in"))
-        return rows
+        if not any(part.area == _REPLACED for part in parts):
+            return rows.repartition(*by) if by else rows
+        keys = self._scan(_REPLACED, parts, subset(self.schema, self.key))
+        keys = keys.select(*self.key, F.col("version").alias("replaced_in"))
+        is_replaced = F.col("version") < F.col("replaced_in")
+        if not by:
+            return splittable_join(rows, keys, self.key, "left_anti", is_replaced)
+        both = rows.unionByName(keys, allowMissingColumns=True).repartition(*by)
+        both = both.withColumn("replaced_in", F.max("replaced_in").over(Window.partitionBy(self.key)))
+        return both.filter(F.isnotnull("version") & (F.isnull("replaced_in") | ~is_replaced))
 
     def _scan(self, area: str, parts: list[Part], schema: StructType) -> DataFrame:
         from_path = [name for name in self._with_partition(["version"]) if name not in schema.names]

@@ -214,3 +214,11 @@ def test_quality_checks_keep_no_counters_per_variant_and_snapshot(steps_of):
 def test_month_ends_come_from_one_sort_of_the_series(steps_of):
     *_, (_, rows) = steps_of("month_end_valuation")
     assert sorts_once(rows)
+
+
+def test_reopened_segments_are_rebuilt_without_shuffling_the_history_by_segment(spark, steps_of):
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        steps = steps_of("incremental_inventory_report")
+    reading = [text for text, rows in steps if any("stock_history" in path for path in rows.inputFiles())]
+    assert any("LeftSemi" in text and "total_sales" in text for text in reading)
+    assert not any(re.search(r"Exchange hashpartitioning\(.*coalesce\(variant_title#", text) for text in reading)

@@ -48,6 +48,15 @@ def test_upsert_replaces_whole_keys_and_can_delete(spark, table):
     assert (values(table.read()), live_writes(table)) == ("deg", 1)
 
 
+def test_rows_read_by_key_lose_the_replaced_ones_in_the_same_shuffle(spark, table):
+    table.upsert(frame(spark, SCHEMA, [(1, "e", 1), (4, "f", 3), (None, "x", 1)]), "first")
+    table.upsert(frame(spark, SCHEMA, []), "second", keys=frame(spark, "key int, part int", [(2, 2), (None, 1)]))
+    table.append(frame(spark, SCHEMA, [(2, "g", 2)]))
+    states = [table.read(before, by=["key"]) for before in ("first", "second", None)]
+    assert [plan(rows.groupBy("key").count()).count(") Exchange") for rows in states] == [1, 1, 1]
+    assert [values(rows) for rows in states] == ["abcd", "cdefx", "defg"]
+
+
 def test_a_stopped_write_is_invisible_and_a_retried_one_counts_once(spark, table, stop_at):
     rows = frame(spark, SCHEMA, [(5, "e", 1)])
     with stop_at("rows"):
