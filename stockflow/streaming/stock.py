@@ -35,10 +35,15 @@ class _HistoryStream(StreamJob):
     """A job that logs its rows in ``<output>/sightings``. Late rows bring the log back, so both size its tasks."""
 
     def start(self, interval: str | None = None, batch_bytes: int = BATCH_BYTES) -> StreamingQuery:
-        # A stream splits its files by the settings that it was started with.
+        # A stream keeps a copy of the settings that it was started with.
         with self._sized(self.spark):
             return super().start(interval, batch_bytes)
 
+    def run(self, interval: str | None = None, batch_bytes: int = BATCH_BYTES) -> None:
+        # Its files, however, are split by the settings that the session itself has when a batch is planned.
+        with self._sized(self.spark):
+            super().run(interval, batch_bytes)
+
     def _process(self, batch: DataFrame, number: int) -> None:
         with self._sized(self.spark), self._sized(batch.sparkSession):
             super()._process(batch, number)

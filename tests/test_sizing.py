@@ -1,6 +1,7 @@
 """A larger history gets more tasks, not larger ones. The limits are scaled down to a small table."""
 
 import re
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,6 +13,7 @@ from stockflow.cli import QUERIES
 from stockflow.operators import series as operators
 from stockflow.session import default_settings
 from stockflow.sources.tables import read_table, table_path
+from stockflow.streaming.stock import StockAlertStream
 from tests.brute_force import expected_result
 from tests.support import assert_same, connect, history_of, numbered, series, sighting, write_tables
 from tests.test_scale import plan
@@ -222,3 +224,13 @@ def test_reopened_segments_are_rebuilt_without_shuffling_the_history_by_segment(
     reading = [text for text, rows in steps if any("stock_history" in path for path in rows.inputFiles())]
     assert any("LeftSemi" in text and "total_sales" in text for text in reading)
     assert not any(re.search(r"Exchange hashpartitioning\(.*coalesce\(variant_title#", text) for text in reading)
+
+
+def test_a_large_batch_of_a_stream_is_read_in_small_splits(spark, large, tmp_path, monkeypatch):
+    inbox, splits = tmp_path / "inbox", []
+    inbox.mkdir()
+    shutil.copy(table_path(large, "stock_history"), inbox)
+    job = StockAlertStream(spark, str(inbox), str(tmp_path / "output"))
+    monkeypatch.setattr(job, "apply", lambda batch, _: splits.append(batch.rdd.getNumPartitions()))
+    job.run()
+    assert min(splits) >= TASKS
