@@ -6,7 +6,8 @@ through the cumulative weights, and a source's n-th slot takes its n-th block. E
 mix is therefore within a few blocks of the target shares, and the whole meets them to the word.
 
 Neither documents, slots nor sources are ever gathered in one place: all ranks and running sums
-are computed in blocks.
+are computed in blocks. Running sums read their input twice, and Spark plans a query anew after
+each of its stages, so the steps are stored one by one. That keeps planning small in memory.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -66,11 +67,15 @@ class Mix:
 
     def documents(self) -> DataFrame:
         """The rows of ``docs``, whole and unchanged, once for every epoch that takes half their words or more."""
-        taken = self.spans.groupBy("row", "epoch").agg(F.sum("length").alias("taken")).join(self.sizes, "row")
         key = F.struct("doc_id", "source", "text_hash").alias("key")
-        copies = taken.filter(2 * F.col("taken") >= F.col("size")).groupBy(key).agg(F.count("*").alias("copies"))
+        spans = self.spans.join(self.sizes.select("row", "size", key), "row")
+        taken = spans.groupBy("row", "epoch", "size", "key").agg(F.sum("length").alias("taken"))
+        epochs = taken.filter(2 * F.col("taken") >= F.col("size")).select("key", "epoch")
         rows = self.docs.select(F.struct("*").alias("doc"), "doc_id", "source", _text_hash()).select("doc", key)
-        chosen = rows.dropDuplicates(["key"]).join(copies, "key")
+        # One aggregate both merges repeated rows and counts their epochs, so the texts are shuffled once.
+        together = rows.unionByName(epochs, allowMissingColumns=True).groupBy("key")
+        counted = together.agg(F.first("doc", ignorenulls=True).alias("doc"), F.count("epoch").alias("copies"))
+        chosen = counted.filter(F.col("doc").isNotNull() & (F.col("copies") > 0))
         return chosen.select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
 
 
@@ -96,9 +101,10 @@ def mix_sources(
     measured = docs.select("doc_id", "source", _text_hash(), word_count(text_or_empty()).alias("size"))
     sizes = materialize(measured.withColumn("row", F.monotonically_increasing_id()))
     sources = materialize(_with_blocks(_targets(sizes, weights, volume, max_epochs), block_words))
-    spans = _cut_blocks(sizes, sources, block_words, seed).join(_schedule(sources), ["source_no", "block"])
-    columns = ["slot", "offset", "source", "doc_id", "row", "epoch", "start", "length"]
-    return Mix(docs, sizes, sources.select("source", "source_size", "weight", "target"), spans.select(columns))
+    schedule = materialize(_schedule(sources))
+    placed = _cut_blocks(sizes, sources, block_words, seed).join(schedule, ["source_no", "block"])
+    spans = materialize(placed.select("slot", "offset", "source", "doc_id", "row", "epoch", "start", "length"))
+    return Mix(docs, sizes, sources.select("source", "source_size", "weight", "target"), spans)
 
 
 def _text_hash() -> Column:
@@ -117,10 +123,11 @@ def _targets(sizes: DataFrame, weights: Weights, volume: float, max_epochs: int)
     # Taken from the last source to fill up, the running sums cover those that are still open.
     by_room = [F.try_divide(room, "weight").desc_nulls_last(), F.col("source_no")]
     amounts = {"open_room": room, "open_weight": F.col("weight"), "words": F.col("source_size")}
-    sums = running_totals(with_sort_blocks(weighed, by_room), [], by_room, **amounts)
+    blocked = with_sort_blocks(weighed, by_room)
+    sums = running_totals(blocked, [], by_room, **amounts)
     left = volume * F.col("words_total") - (F.col("open_room_total") - F.col("open_room"))
     level = sums.agg(F.max(F.try_divide(left, "open_weight"))).first()[0] or 0.0
-    return sums.select(*weighed.columns, F.least(room.cast("double"), level * F.col("weight")).alias("target"))
+    return blocked.select(*weighed.columns, F.least(room.cast("double"), level * F.col("weight")).alias("target"))
 
 
 def _with_blocks(sources: DataFrame, block_words: int) -> DataFrame:
@@ -149,7 +156,7 @@ def _schedule(sources: DataFrame) -> DataFrame:
     cells = _count_through(shares, "cell", whole_division(first, _CELL_POINTS), whole_division(last, _CELL_POINTS))
     dealt = slots.join(cells.hint("merge"), "cell").filter(F.col("point").between(first, last))
     dealt = dealt.select("source_no", F.col("id").alias("slot"), F.shiftright("id", bits // 2 + 1).alias(BLOCK))
-    ranked = running_totals(dealt, ["source_no"], ["slot"], rank=F.lit(1))
+    ranked = running_totals(materialize(dealt), ["source_no"], ["slot"], rank=F.lit(1))
     return ranked.select("source_no", (F.col("rank") - 1).alias("block"), "slot")
 
 
@@ -167,7 +174,9 @@ def _cut_blocks(sizes: DataFrame, sources: DataFrame, block_words: int, seed: in
     # A pile grows with the root of its source, so that there are never many piles or large ones.
     piles = F.ceil(F.least(F.col("documents") / _SORT_ROWS, F.sqrt("documents")))
     drawn = rows.withColumn("epoch", F.explode(epochs)).withColumns({"draw": draw, BLOCK: F.pmod(draw, piles)})
-    laid = running_totals(drawn, ["source_no", "epoch"], ["draw", "row"], through=F.col("size"))
+    columns = ["source", "source_no", "source_size", "quota", "doc_id", "row", "size", "epoch", "draw", BLOCK]
+    stored = materialize(drawn.select(columns))
+    laid = running_totals(stored, ["source_no", "epoch"], ["draw", "row"], through=F.col("size"))
 
     begin = F.col("epoch") * F.col("source_size") + F.col("through") - F.col("size")
     end = F.least(begin + F.col("size"), "quota")

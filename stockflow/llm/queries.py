@@ -46,7 +46,7 @@ URL_RULES = [
 
 def pack_documents(docs: DataFrame) -> DataFrame:
     """Where each piece of the documents stands in the training sequences, with a checksum of its ids."""
-    tokenizer = tokens.load_tokenizer(TOKENIZER_FILE)
+    tokenizer = tokens.tokenizer_json(TOKENIZER_FILE)
     pieces = tokens.token_pieces(docs, tokenizer, END_OF_DOCUMENT, SEQUENCE_TOKENS, by_word=True)
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 

@@ -26,18 +26,24 @@ _LATIN_1_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 _CLOSING_MARKS = ".,;:!?"
 
 
+def tokenizer_json(name: str, folder: str | None = None) -> str:
+    """The text of a tokenizer's JSON file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
+
+
 def load_tokenizer(name: str, folder: str | None = None) -> Tokenizer:
     """The tokenizer in a JSON file of ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
-    return Tokenizer.from_file(str(Path(folder or os.environ["TOKENIZER_DIR"], name)))
+    return Tokenizer.from_str(tokenizer_json(name, folder))
 
 
 def token_pieces(
-    docs: DataFrame, tokenizer: Tokenizer, end_id: int, capacity: int, by_word: bool = False
+    docs: DataFrame, tokenizer: Tokenizer | str, end_id: int, capacity: int, by_word: bool = False
 ) -> DataFrame:
     """Tokenize ``docs(doc_id, text)`` into ``doc_id, piece, start, length, ids``.
 
     A document is its ids followed by ``end_id``. Only one of more than ``capacity`` ids is cut, into
-    full pieces and a rest. ``ids`` holds little-endian unsigned 32-bit integers.
+    full pieces and a rest. ``ids`` holds little-endian unsigned 32-bit integers. A tokenizer given
+    as its JSON text is built only in the tasks, which spares the caller the memory of its vocabulary.
 
     Set ``by_word`` for a tokenizer that ignores case, ends a word at white space or punctuation, and
     puts no marker before it. Each distinct word is then encoded once, which gives the same ids
@@ -46,12 +52,15 @@ def token_pieces(
     A null or empty text is ``end_id`` alone. Repeated rows and null ids each give their own pieces,
     other columns are ignored, and an empty table gives no rows.
     """
-    # A vocabulary has a fixed size. Each worker fills its own copy of the dictionary, across tasks.
-    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, {}))
+    # A vocabulary has a fixed size. Each worker keeps its own tokenizer and known words, across tasks.
+    shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": tokenizer, "known": {}})
     end, piece_bytes = np.array([end_id], ID_TYPE).tobytes(), capacity * ID_TYPE.itemsize
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _word_encoder(*shared.value) if by_word else partial(_encode_whole, shared.value[0])
+        own = shared.value
+        if isinstance(own["tokenizer"], str):
+            own["tokenizer"] = Tokenizer.from_str(own["tokenizer"])
+        encode = _word_encoder(**own) if by_word else partial(_encode_whole, own["tokenizer"])
         for batch in batches:
             done = 0
             for texts in text_slices(batch["text"]):

@@ -1,15 +1,19 @@
 """Source mixing: targets, the blocks that meet them, and the evenness of the schedule."""
 
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
 
 from stockflow.llm.mixing import cyclic_weights, mix_sources, named_weights
+from stockflow.session import default_settings, materialize
 from tests.llm.texts import documents, prose, with_clashing_columns, words_of
 from tests.support import rows_of
+from tests.test_scale import shuffled_columns
 
 BLOCK_WORDS = 16
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def corpus() -> list[tuple]:
@@ -74,6 +78,21 @@ def test_whole_documents_repeat_as_the_mix_takes_them(mix):
     assert Counter(rows_of(taken, "doc_id")) == +expected
 
 
+def test_no_step_of_a_mix_has_a_large_plan(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr("stockflow.llm.mixing.materialize", lambda rows: steps.append(rows) or materialize(rows))
+    with default_settings(spark, NO_BROADCASTS):
+        mix = mix_sources(materialize(documents(spark, corpus())), cyclic_weights([3, 1, 2]), 1.5, 2, BLOCK_WORDS)
+        assert max(len(shuffled_columns(step)) for step in [*steps, mix.usage(), mix.documents()]) <= 6
+
+
+def test_whole_documents_are_shuffled_once(spark):
+    mix = mix_sources(materialize(documents(spark, corpus())), cyclic_weights([3, 1, 2]), 1.5, 2, BLOCK_WORDS)
+    with default_settings(spark, NO_BROADCASTS):
+        shuffles = shuffled_columns(mix.documents())
+    assert sum(bool(re.search(r"\b(text|doc|first)#", columns)) for columns in shuffles) == 1
+
+
 def test_partitioning_changes_nothing(spark, mix):
     again = mix_sources(documents(spark, corpus()[::-1]).repartition(5), cyclic_weights([3, 1, 2]), 1.5, 2, BLOCK_WORDS)
     assert rows_of(again.spans.drop("row")) == rows_of(mix.spans.drop("row"))

@@ -9,7 +9,7 @@ import pytest
 
 from stockflow.llm import tokens
 from stockflow.llm.packing import Evolution, Island, assemble_sequences, pack_pieces
-from stockflow.llm.tokens import load_tokenizer, token_pieces
+from stockflow.llm.tokens import load_tokenizer, token_pieces, tokenizer_json
 from tests.llm.texts import documents, odd_texts, prose, with_clashing_columns
 from tests.support import frame, rows_of
 
@@ -79,3 +79,13 @@ def test_encoding_by_word_equals_encoding_whole_texts_of_any_characters():
     pieces = [*map(chr, range(0x370)), *"aeT .,!'" * 60, "'s", "<|endoftext|>", "ש", "😀"]
     texts = pa.array(["".join(chance.choices(pieces, k=40)) for _ in range(20_000)])
     assert tokens._word_encoder(tokenizer, {})(texts) == tokens._encode_whole(tokenizer, texts)
+
+
+@pytest.mark.parametrize("by_word", [False, True])
+def test_a_tokenizer_given_as_json_cuts_the_same_pieces(spark, by_word):
+    docs = frame(spark, "doc_id long, text string", [(1, "One word, É two. " * 9), (2, None), (3, "שלום 😀")])
+    built, as_json = (
+        rows_of(token_pieces(docs, read("word_bpe_49k.json"), 1, 16, by_word))
+        for read in (load_tokenizer, tokenizer_json)
+    )
+    assert as_json == built and len(built) > 3
